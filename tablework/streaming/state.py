@@ -1,0 +1,86 @@
+"""State for streams, kept in tables: running results, rows already seen and rows that wait."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablework.operators.columns import stack
+from tablework.operators.joins import join_lookup
+from tablework.sinks.tables import Batch, Table
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the length of a block. Lost copies are recomputed from the batch's files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def key_bucket(key: str, buckets: int) -> str:
+    """SQL for the partition of a keyed table. The number of buckets is fixed for the table's life."""
+    return f"pmod(xxhash64({key}), {buckets})"
+
+
+def fold_into(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], by: str, batch: Batch) -> None:
+    """Combine a batch with the partitions of `table` that it touches, and replace only those.
+
+    `reduce` merges rows with the same key and must accept its own output. `by` is SQL for a row's
+    partition, which must follow from its key.
+    """
+    if table.has_taken(batch):
+        return
+    with cached(reduce(rows)) as changes:
+        touched = [row[0] for row in changes.selectExpr(by).distinct().collect()]
+        table.replace_partitions(reduce(stack([table.read(touched), changes])), by, batch=batch)
+
+
+def near_keys(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of `history` within the range of keys in `rows`.
+
+    Ids rise with time, so this filter lets a scan skip most old files by their statistics.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(low, high))
+
+
+@contextmanager
+def first_arrivals(rows: DataFrame, key: str, seen: Table, batch: Batch) -> Iterator[DataFrame]:
+    """Give one copy of each row whose `key` no earlier batch had, and then record those keys as seen.
+
+    They are recorded last, so that a batch which stops half way is given the same rows again.
+    """
+    seen.create_empty(rows.select(key).schema)
+    with cached(rows.distinct().join(near_keys(seen.read(), rows, key), key, "left_anti")) as fresh:
+        yield fresh
+        seen.append(fresh.select(key), batch)
+
+
+class WaitingRoom:
+    """Joins a stream of children to a stream of parents with a unique `key`, whichever arrives first.
+
+    Parents are kept for good. A child is kept only until its parent has come.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str):
+        self.key = key
+        self.parents = Table(spark, f"{folder}/parents")
+        self.waiting = Table(spark, f"{folder}/waiting")
+
+    @contextmanager
+    def admit(self, parents: DataFrame, children: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """Give the children that this batch unites with their parent, with the columns of both.
+
+        The room changes only after the block, so a batch that stops in it is given the same pairs again.
+        """
+        self.parents.create_empty(parents.schema)
+        self.waiting.create_empty(children.schema)
+        # Waiting children have missed all earlier parents, so only the new ones decide the range.
+        known = stack([near_keys(self.parents.read(), children, self.key), parents]).withColumn("_met", F.lit(True))
+        with cached(join_lookup(stack([self.waiting.read(), children]), known, self.key)) as joined:
+            yield joined.where("_met").drop("_met")
+            self.waiting.replace(joined.where("_met IS NULL").select(*children.columns), batch=batch)
+        self.parents.append(parents, batch)
