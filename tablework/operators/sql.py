@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.functions.names import quoted
 
 
+def words_of(query: str) -> set[str]:
+    """The words of a query in lower case. The names of the tables that it reads are among them."""
+    return set(re.findall(r"\w+", query.lower()))
+
+
 def run_sql(
     spark: SparkSession,
     query: str,
@@ -20,8 +25,8 @@ def run_sql(
     `:name` markers are bound to `parameters` as values, so they cannot alter the query, and an
     unbound marker is an error. Tables that the text never names are not opened.
     """
-    used = [name for name in tables if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", query, re.IGNORECASE)]
-    views = {name: f"source_{uuid.uuid4().hex}" for name in used}
+    words = words_of(query)
+    views = {name: f"source_{uuid.uuid4().hex}" for name in tables if words_of(name) <= words}
     if views:
         aliases = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
         query = f"WITH {aliases}\n({query.strip().rstrip(';')}\n)"
