@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablework.errors import SchemaMismatch
 from tablework.functions.names import Names, as_list, column, quoted
+from tablework.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
@@ -23,10 +24,14 @@ _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _skew_matters(facts: DataFrame, lookup: DataFrame) -> bool:
+    """False if Spark will broadcast the lookup, or the facts are so few that one task can take them."""
+    threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(facts) > threshold / 10 and _estimated_bytes(lookup) > threshold
 
 
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
@@ -56,11 +61,11 @@ def join_lookup(
 
     profile = facts if profile is None else profile
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = [] if is_small(profile) or is_small(lookup) else _hot_hashes(profile, key_hash)
+    hot = _hot_hashes(profile, key_hash) if _skew_matters(profile, lookup) else []
     if not hot:
         return facts.join(lookup, keys, how)
 
-    salts = min(MAX_SALTS, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = min(MAX_SALTS, 4 * shuffle_partitions(facts.sparkSession))
     hot_list = ", ".join(f"{value}L" for value in hot)
     row_hash = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, facts.columns))})"
     salt = f"if({key_hash} IN ({hot_list}), pmod({row_hash}, {salts}), 0)"

@@ -17,7 +17,7 @@ from tablework.workspace import stage
 BLOCK = "_block"
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def in_blocks(rows: DataFrame, keys: Names, order_by: Names) -> DataFrame:
@@ -82,11 +82,11 @@ def with_offsets(rows: DataFrame, order_by: Sequence[str | Column], name: str =
     _require_order(order_by)
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     staged = stage(ordered.withColumn(name, F.monotonically_increasing_id()))
-    block = f"int(shiftright({name}, {_ROW_BITS}))"
+    block = f"int(shiftright({name}, {ROW_BITS}))"
     sizes = dict(staged.groupBy(F.expr(block)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{start}L' for start in starts)})[{block}]"
-    return staged.withColumn(name, F.expr(f"{start} + {name} % {1 << _ROW_BITS}"))
+    return staged.withColumn(name, F.expr(f"{start} + {name} % {1 << ROW_BITS}"))
 
 
 def page(rows: DataFrame, order_by: Sequence[str | Column], offset: int, limit: int) -> DataFrame:

@@ -58,12 +58,13 @@ def _value_of(literal: Column) -> Column:
     return F.when(quote.isin("'", '"'), text).when(F.upper(literal) != "NULL", literal)
 
 
-def recognise(statements: DataFrame, text: Column) -> DataFrame:
-    """Add each statement's `action` (null if it has no known shape) and `target`, and what it sets.
+def recognise(statements: DataFrame) -> DataFrame:
+    """Replace each statement's `text` by its `action` (null if it has no known shape) and `target`, and what it sets.
 
     That is `query`, or else column `names` and `tuples` of values. If `is_keyed`, the last of these
     are the column and value of the WHERE clause.
     """
+    text = F.col("text")
     action = F.coalesce(*(F.when(text.rlike(_whole(shape)), name) for name, shape in _SHAPES.items()))
 
     def part(group: int) -> Column:
@@ -85,7 +86,7 @@ def recognise(statements: DataFrame, text: Column) -> DataFrame:
             "tuples": F.when(~has_query, F.transform(literals, lambda values: F.transform(values, _value_of))),
             "is_keyed": ~is_insert & (second != ""),
         }
-    ).drop("main", "second")
+    ).drop("text", "main", "second")
 
 
 def _text_for(field: StructField) -> str:

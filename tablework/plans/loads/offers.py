@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.parsing import cast_if_matches
 from tablework.operators.columns import stack
-from tablework.operators.records import field_named, file_headers, is_ragged, under_headers
+from tablework.operators.records import RAGGED, file_headers, in_slot, under_headers
 from tablework.plans.goods.master import working_copy
 from tablework.sinks.copies import copy_into
 from tablework.sinks.tables import Table
@@ -24,13 +24,13 @@ def merge_offers(records: DataFrame, master: Table, quarantine: Table) -> DataFr
     problem = F.expr(f"coalesce(problem, if({usable}, NULL, 'the header must name goods_id and supplier_price once'))")
     headers = stage(file_headers(records).withColumn("problem", problem))
 
-    offers = under_headers(records, headers.where("problem IS NULL")).withColumns(
+    offers = under_headers(records, headers.where("problem IS NULL"), ["goods_id", "supplier_price"]).withColumns(
         {
-            "goods_id": cast_if_matches(field_named("goods_id"), r"\d+", "bigint"),
-            "supplier_price": cast_if_matches(field_named("supplier_price"), r"\d{1,16}(\.\d{1,2})?", "decimal(18,2)"),
+            "goods_id": cast_if_matches(in_slot(0), r"\d+", "bigint"),
+            "supplier_price": cast_if_matches(in_slot(1), r"\d{1,16}(\.\d{1,2})?", "decimal(18,2)"),
         }
     )
-    flaw = F.when(is_ragged(), "wrong number of fields").when(F.isnull("goods_id"), "no valid goods_id")
+    flaw = F.when(F.col("is_ragged"), RAGGED).when(F.isnull("goods_id"), "no valid goods_id")
     offers = offers.withColumn("problem", flaw.when(F.isnull("supplier_price"), "no valid supplier_price"))
 
     rejected = stack([offers.select("file", "position", "problem", "fields"), headers.select("file", "problem")])

@@ -43,8 +43,8 @@ def _turn_literal(turn: tuple[int, int]) -> str:
 
 def _judge(statements: DataFrame, tables: Tables) -> DataFrame:
     """Recognise the statements, and give each the `problem` that keeps it from running, if any."""
-    ordered = statements.selectExpr("struct(file_id, statement_no) AS turn", "statement_text")
-    recognised = stage(recognise(ordered, without_comments(F.col("statement_text"))).drop("statement_text"))
+    text = without_comments(F.col("statement_text")).alias("text")
+    recognised = stage(recognise(statements.select(F.struct("file_id", "statement_no").alias("turn"), text)))
     first_views = recognised.where("action = 'create_view'").groupBy("target").agg(F.expr("min(turn) AS first_turn"))
     is_taken = F.col("target").isin([name.lower() for name in tables]) | F.expr("turn > first_turn")
     problem = (

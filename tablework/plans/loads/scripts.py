@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.operators.joins import join_lookup
+from tablework.operators.ordering import with_offsets
 from tablework.plans.goods.master import working_copy
 from tablework.sinks.tables import Table
 from tablework.sources.databases import FolderDatabase
-from tablework.sources.text import split_statements
+from tablework.sources.text import list_files, read_lines, split_statements
 from tablework.sources.uploads import Inbox
 from tablework.workspace import stage, work_folder
 
@@ -20,6 +21,12 @@ def uploaded_statements(uploads: DataFrame, terminator: str = ";") -> DataFrame:
     return split_statements(inbox.script_lines(), terminator).withColumnRenamed("file", "file_id")
 
 
+def folder_statements(spark: SparkSession, folder: str, terminator: str = ";") -> DataFrame:
+    """The statements of the scripts under `folder`. `file_id` numbers the files in the order of their paths."""
+    statements = stage(split_statements(read_lines(spark, folder), terminator))
+    return join_lookup(statements, with_offsets(list_files(spark, folder), ["file"], "file_id"), "file")
+
+
 def without_comments(statement: Column) -> Column:
     """The statement without its lines that start with `--`."""
     return F.regexp_replace(statement, r"(?md)^[^\S\n]*--.*", "")

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""Starting a Spark session and reading its settings."""
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +25,8 @@ def start_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from tablework.errors import ExportIncomplete
 from tablework.functions.measures import unit_total
 from tablework.functions.text import safe_file_name
 from tablework.operators.joins import attach_totals, join_lookup
+from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
 from tablework.sinks.workbooks import has_oversized_text, read_workbooks, write_books
@@ -47,7 +48,8 @@ class CohortExport:
 
         run = run_name()
         folders.create_folder(self.spark, f"{self.folder}/{run}")
-        written = write_books(listed, f"{self.folder}/{run}").groupBy("book").agg(unit_total("row_count"))
+        workbooks = write_books(listed, f"{self.folder}/{run}", shuffle_partitions(self.spark))
+        written = workbooks.groupBy("book").agg(unit_total("row_count"))
         recorded = attach_totals(pending, [written], "book").withColumn("run", F.lit(run))
         manifest = self.manifest.replace(recorded if done is None else done.unionByName(recorded))
 

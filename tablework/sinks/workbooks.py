@@ -1,5 +1,6 @@
 """Spreadsheet exports. Spark renders the cells, and every task zips its own rows into workbooks."""
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
@@ -13,6 +14,7 @@ from tablework.functions.names import column
 from tablework.functions.parsing import SECONDS_PER_DAY, SERIAL_EPOCH, from_serial
 from tablework.functions.text import exceeds_utf16_units
 from tablework.operators.columns import text_columns
+from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import new_export
 from tablework.sources.workbooks import read_sheet_records
@@ -23,6 +25,9 @@ MAX_DATA_ROWS = 1_048_575
 MAX_CELL_UNITS = 32_767
 MAX_NUMBER_DIGITS = 15
 
+# A result up to this size stays in one workbook.
+MIN_ROWS_PER_TASK = 10_000
+
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
@@ -90,7 +95,7 @@ def has_oversized_text(rows: DataFrame) -> Column:
 
 
 def write_books(
-    rows: DataFrame, folder: str, order_by: Sequence[str] = (), row_limit: int = MAX_DATA_ROWS
+    rows: DataFrame, folder: str, tasks: int, order_by: Sequence[str] = (), row_limit: int = MAX_DATA_ROWS
 ) -> DataFrame:
     """Plan to write each row to a workbook whose name starts with its `_book` column.
 
@@ -102,13 +107,19 @@ def write_books(
     fields = [field for field in rows.schema if field.name != "_book"]
     labels = [field.name for field in fields]
     order = [column(name) for name in ["_book", *order_by]]
-    spread = rows.repartitionByRange(*order, *map(column, labels[:1]), F.xxhash64(*map(column, labels)))
+    spread = rows.repartitionByRange(tasks, *order, *map(column, labels))
     cells = F.concat(*(_cell(index, column(field.name), field.dataType) for index, field in enumerate(fields)))
     # A total order makes every attempt at a task write the same files.
     rendered = spread.sortWithinPartitions(*order, *map(column, labels)).select("_book", cells.alias("cells"))
     return _zip(rendered, folder, labels, row_limit)
 
 
+def _task_count(spark: SparkSession, row_total: int) -> int:
+    """Rendering costs far more than the rows' size suggests, so tasks are counted from the rows."""
+    worthwhile = min(math.ceil(row_total / MIN_ROWS_PER_TASK), shuffle_partitions(spark))
+    return max(1, worthwhile, math.ceil(row_total / MAX_DATA_ROWS))
+
+
 def export_workbooks(
     rows: DataFrame,
     folder: str,
@@ -119,12 +130,13 @@ def export_workbooks(
     """Write `rows` as workbooks of at most `row_limit` rows, and return their time-stamped folder.
 
     No value is shortened. Rows with a text too long for a cell go to `rejects`; without that
-    table they fail the export.
+    table they fail the export. The rows are read several times, so stage a costly result first.
     """
     spark = rows.sparkSession
     with new_export(spark, folder) as path:
         fitting = rows if rejects is None else rows.where(~has_oversized_text(rows))
-        if not write_books(fitting.withColumn("_book", F.lit("part")), path, order_by, row_limit).count():
+        tasks = _task_count(spark, rows.count())
+        if not write_books(fitting.withColumn("_book", F.lit("part")), path, tasks, order_by, row_limit).count():
             _zip(spark.sql("SELECT 'part', string(NULL)"), path, rows.columns, row_limit).count()
         if rejects is not None:
             rejects.replace(rows.where(has_oversized_text(rows)))

@@ -1,9 +1,11 @@
 """Databases as read-only mappings from table name to DataFrame."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablework import folders
 from tablework.functions.names import quoted
@@ -27,6 +29,20 @@ class Database(Mapping[str, DataFrame]):
         """One row with the table's exact `row_count`."""
         return self[name].selectExpr("count(*) AS row_count")
 
+    def declared_widths(self) -> DataFrame:
+        """The varchar columns of all tables: `table_name`, `column_name` and `declared_bytes`."""
+        schema = "table_name string, column_name string, declared_bytes bigint"
+        return self.spark.createDataFrame(list(self._varchar_columns()), schema)
+
+    def _varchar_columns(self) -> Iterator[tuple[str, str, int]]:
+        raise ValueError("this kind of database declares no column widths")
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+    def __contains__(self, name: object) -> bool:
+        return any(name == listed for listed in self)
+
 
 class FolderDatabase(Database):
     """A folder of tables: Parquet data called `<name>.parquet` or `<name>`, or tables that jobs wrote.
@@ -43,6 +59,14 @@ class FolderDatabase(Database):
         """The table of this name, to write to. It need not exist yet."""
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def writable(self, name: str, schema: StructType | None = None) -> Table:
+        """The table of this name, ready to be changed. An absent one is created with `schema`.
+
+        Plain Parquet data is never changed: it is copied into a table, which then stands for it.
+        """
+        table = self.table(name)
+        return table.create(self[name]) if schema is None or name in self else table.create_empty(schema)
+
     def _shows(self, name: str) -> bool:
         return self.only is None or name in self.only
 
@@ -51,10 +75,10 @@ class FolderDatabase(Database):
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._shows(name):
-            if folders.exists(self.spark, f"{self.folder}/{name}.parquet"):
-                return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
             if self.table(name).exists():
                 return self.table(name).read()
+            if folders.exists(self.spark, f"{self.folder}/{name}.parquet"):
+                return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
             if self._is_plain_folder(name):
                 return self.spark.read.parquet(f"{self.folder}/{name}")
         raise KeyError(f"{self.folder} has no table {name}")
@@ -67,16 +91,14 @@ class FolderDatabase(Database):
         }
         return iter(sorted(filter(self._shows, names)))
 
-    def __len__(self) -> int:
-        return sum(1 for _ in self)
-
 
 class CatalogDatabase(Database):
-    """A namespace of the session's catalog."""
+    """A namespace of the session's catalog. A varchar is taken to hold `bytes_per_character` per character."""
 
-    def __init__(self, spark: SparkSession, namespace: str):
+    def __init__(self, spark: SparkSession, namespace: str, bytes_per_character: int = 3):
         super().__init__(spark)
         self.namespace = namespace
+        self.bytes_per_character = bytes_per_character
 
     def __getitem__(self, name: str) -> DataFrame:
         full_name = f"{self.namespace}.{quoted(name)}"
@@ -88,8 +110,12 @@ class CatalogDatabase(Database):
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").where("NOT isTemporary")
         return iter(sorted(row.tableName for row in listed.collect()))
 
-    def __len__(self) -> int:
-        return sum(1 for _ in self)
+    def _varchar_columns(self) -> Iterator[tuple[str, str, int]]:
+        for name in self:
+            described = self.spark.sql(f"DESCRIBE TABLE {self.namespace}.{quoted(name)}").collect()
+            for column_name, data_type in {row.col_name: row.data_type for row in described}.items():
+                if width := re.fullmatch(r"varchar\((\d+)\)", data_type):
+                    yield name, column_name, int(width[1]) * self.bytes_per_character
 
 
 class NamedQuery(NamedTuple):

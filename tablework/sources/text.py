@@ -1,11 +1,14 @@
 """Text files as ordered lines and multi-line statements. A large file is read by many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tablework.operators.ordering import BLOCK, running_sums
+from tablework.operators.ordering import BLOCK, ROW_BITS, running_sums
+
+BYTE_ORDER_MARK = "\ufeff"
+LINES_PER_BLOCK = 8192
 
 _WHITE_SPACE = " \t\n\r\f\v"
 
@@ -20,8 +23,14 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_sep
 
 
 def in_reading_order(scanned: DataFrame) -> DataFrame:
-    """Add `line_order`, which rises within a block. Apply it before anything shuffles the lines."""
-    return scanned.withColumn("line_order", F.monotonically_increasing_id())
+    """Add `line_order`, which rises within a block. Apply it before anything shuffles the lines.
+
+    Blocks are also cut to a fixed number of lines, which spreads the work on a file that only one
+    task can read, such as a compressed one. A scan always gives its lines in the same order, so a
+    retried task numbers them alike.
+    """
+    ordered = scanned.withColumn("line_order", F.monotonically_increasing_id() % (1 << ROW_BITS))
+    return ordered.withColumn(BLOCK, F.expr(f"{BLOCK} + line_order div {LINES_PER_BLOCK}"))
 
 
 def read_lines(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
@@ -35,6 +44,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.selectExpr("_metadata.file_path AS file")
 
 
+def without_carriage_return(line: Column) -> Column:
+    """The line without the CR of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_statements(lines: DataFrame, terminator: str = ";") -> DataFrame:
     """Gather non-blank lines into statements, each closed by a line that ends with `terminator`.
 
@@ -49,7 +63,7 @@ def split_statements(lines: DataFrame, terminator: str = ";") -> DataFrame:
         raise ValueError("the terminator must be visible text or a newline")
     content = F.rtrim("text", F.lit(_WHITE_SPACE))
     filled = lines.where(content != "").withColumns(
-        {"closes": content.endswith(ending), "text": F.regexp_replace("text", r"\r\z", "")}
+        {"closes": content.endswith(ending), "text": without_carriage_return(F.col("text"))}
     )
     numbered = running_sums(filled, "file", "line_order", closed="int(closes)")
     ordered_lines = f"sort_array(collect_list(struct({BLOCK}, line_order, text))).text"

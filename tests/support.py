@@ -3,12 +3,18 @@
 import os
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablework.sinks import tables
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
 
 
@@ -70,3 +76,21 @@ def settings(spark: SparkSession, values: dict[str, object]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publish(folder_ending: str, after: int = 0):
+    """Make the write to the table whose path ends so fail at its last step, once `after` have passed."""
+    publish, passed = tables.publish, count()
+
+    def stop_or_publish(spark, folder, *rest):
+        if folder.endswith(folder_ending) and next(passed) == after:
+            raise Stop
+        publish(spark, folder, *rest)
+
+    with patch.object(tables, "publish", stop_or_publish), pytest.raises((Stop, StreamingQueryException)):
+        yield
