@@ -31,7 +31,11 @@ from tablework.sources.text import read_lines
 from tablework.workspace import stage
 
 _DATABASE_HELP = "a folder of tables, catalog:<namespace> or a JDBC URL"
-_EXPORTERS = {"csv": export_csv, "excel": lambda rows, folder: export_workbooks(stage(rows), folder), "script": export_script}
+_EXPORTERS = {
+    "csv": export_csv,
+    "excel": lambda rows, folder: export_workbooks(stage(rows), folder),
+    "script": export_script,
+}
 
 
 def open_database(spark: SparkSession, location: str) -> Database:
@@ -68,7 +72,8 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the days of a range that the merchant history lacks."""
-    written = backfill(open_database(spark, args.source), Table(spark, args.history), args.first, args.end)
+    source, history = open_database(spark, args.source), Table(spark, args.history)
+    written = backfill(source, history, args.first, args.end, args.rebuild)
     print(f"{written.count()} rows")
 
 
@@ -82,7 +87,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         schema = common_schema(infer_column_types(records))
     loader = FileLoader(target, schema)
     loader.load_folder(args.folder, args.type, args.sep, args.line_sep)
-    loader.manifest.read().groupBy("verdict").agg({"file": "count", "loaded_rows": "sum", "rejected_rows": "sum"}).show()
+    verdicts = loader.manifest.read().groupBy("verdict")
+    verdicts.agg({"file": "count", "loaded_rows": "sum", "rejected_rows": "sum"}).show()
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,8 +160,12 @@ def _parser() -> argparse.ArgumentParser:
     source, query, keyed, output, form, history = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--source", required=True, help=_DATABASE_HELP)
     query.add_argument("--sql", required=True, help="the query")
-    query.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME")
-    query.add_argument("--named", type=_pair, action="append", default=[], metavar="NAME=SQL", help="a result for --sql to read")
+    query.add_argument(
+        "--param", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME"
+    )
+    query.add_argument(
+        "--named", type=_pair, action="append", default=[], metavar="NAME=SQL", help="a result for --sql to read"
+    )
     keyed.add_argument("--target", required=True, help="a folder of tables or a JDBC URL")
     keyed.add_argument("--table", required=True)
     keyed.add_argument("--keys", nargs="+", default=[])
@@ -167,10 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("data_dir")
     run.add_argument("--output", help="the folder to export to")
-    command("rollup", _rollup, source, history).add_argument("--day", type=date.fromisoformat, help="by default yesterday")
+    rollup = command("rollup", _rollup, source, history)
+    rollup.add_argument("--day", type=date.fromisoformat, help="by default yesterday")
     fill = command("backfill", _backfill, source, history)
     fill.add_argument("--first", type=date.fromisoformat, required=True)
     fill.add_argument("--end", type=date.fromisoformat, required=True, help="the first day that is left out")
+    fill.add_argument("--rebuild", metavar="NAME", help="write existing days anew; the same name resumes")
     load = command("load", _load)
     load.add_argument("folder")
     load.add_argument("--type", choices=FILE_TYPES, required=True)

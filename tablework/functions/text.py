@@ -30,4 +30,5 @@ def safe_file_name(text: Column, length: int = 150) -> Column:
     Letters beyond ASCII are percent-encoded, since a JVM without a UTF-8 locale cannot open them.
     """
     words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    return F.substring(F.url_encode(F.translate(F.coalesce(F.nullif(words, F.lit("")), F.lit("unnamed")), " ", "_")), 1, length)
+    name = F.when(words != "", F.translate(words, " ", "_")).otherwise("unnamed")
+    return F.substring(F.url_encode(name), 1, length)

@@ -75,6 +75,5 @@ def diff_rows(
         .when(changed == "", "same")
         .otherwise("changed")
     )
-    return joined.select(
-        *map(column, keys), verdict.alias("verdict"), F.when(old.isNotNull() & new.isNotNull(), changed).alias("changed_columns")
-    )
+    changes = F.when(old.isNotNull() & new.isNotNull(), changed)
+    return joined.select(*map(column, keys), verdict.alias("verdict"), changes.alias("changed_columns"))

@@ -108,7 +108,10 @@ def _around_loops(trees: DataFrame, loops: DataFrame) -> DataFrame:
     reach = running_maxima(members.drop("size", "total"), "loop", "distance", nearer="distance + height")
     reach = running_maxima(reach, "loop", "distance", backwards=True, farther="distance + height")
     return join_lookup(reach, wholes, "loop", profile=members).selectExpr(
-        "node", "size", "total", "greatest(height, farther_before - distance, nearer_before + length - distance) AS height"
+        "node",
+        "size",
+        "total",
+        "greatest(height, farther_before - distance, nearer_before + length - distance) AS height",
     )
 
 

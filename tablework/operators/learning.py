@@ -53,7 +53,9 @@ class Propensity(_Stored):
             total, positive = training.selectExpr("count(*)", "count_if(label = 1)").first()
             if positive in (0, total):
                 return cls(dict(features), [0.0] * len(features), math.log((positive + 1) / (total - positive + 1)))
-            model = LogisticRegression(regParam=1 / total, maxIter=40, tol=1e-5).fit(training)
+            # A lasso penalty of about one standard error drops the features that only fit noise.
+            lasso = LogisticRegression(regParam=0.5 / math.sqrt(total), elasticNetParam=1.0, maxIter=40, tol=1e-5)
+            model = lasso.fit(training)
         finally:
             training.unpersist()
         weights = [round(float(weight), _DECIMALS) for weight in model.coefficients.toArray()]
@@ -68,7 +70,9 @@ class Propensity(_Stored):
 def score_quality(scored: DataFrame, label: str, score: str = "probability") -> dict[str, float | int | None]:
     """How well probabilities match outcomes. The area under the ROC curve uses four decimals of the score."""
     bins = scored.groupBy(F.expr(f"round({score}, 4) AS bin")).agg(
-        F.expr(f"count_if({label}) AS hits"), F.expr(f"count_if(NOT {label}) AS misses"), F.expr(f"sum({score}) AS expected")
+        F.expr(f"count_if({label}) AS hits"),
+        F.expr(f"count_if(NOT {label}) AS misses"),
+        F.expr(f"sum({score}) AS expected"),
     )
     hits = misses = ordered_pairs = expected = 0
     for row in sorted(bins.collect()):
@@ -115,6 +119,10 @@ class Segmentation(_Stored):
     def segment(self) -> Column:
         """The number, from 1, of the centre nearest to a row with the columns that the features use."""
         point = self._standardised().values()
-        distances = [" + ".join(f"pow({sql} - ({value}D), 2)" for sql, value in zip(point, centre)) for centre in self.centres]
-        ranked = ", ".join(f"struct({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances, 1))
+        distances = [
+            " + ".join(f"pow({sql} - ({value}D), 2)" for sql, value in zip(point, centre)) for centre in self.centres
+        ]
+        ranked = ", ".join(
+            f"struct({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances, 1)
+        )
         return F.expr(f"array_min(array({ranked})).segment")

@@ -21,7 +21,9 @@ def value_periods(versions: DataFrame, key: str, order_by: str, value: str) -> D
     numbered = running_sums(marked, "key", "turn", periods="int(starts)")
 
     # A version that starts a period also counts towards the one before, as its end.
-    roles = numbered.selectExpr("*", "explode(if(starts AND periods_before > 0, array(true, false), array(true))) AS own")
+    roles = numbered.selectExpr(
+        "*", "explode(if(starts AND periods_before > 0, array(true, false), array(true))) AS own"
+    )
     periods = roles.groupBy("key", F.expr("periods_before + int(starts AND own) AS period_no")).agg(
         F.expr("min(value) FILTER (WHERE own) AS value"),
         F.expr("min(turn) AS valid_from"),

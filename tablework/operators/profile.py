@@ -58,7 +58,9 @@ def length_quantiles(tables: Tables, names: Iterable[str], percents: Sequence[in
         )
 
     frames = {name: tables[name] for name in names}
-    measured = stack(_per_column(rows, name, text_columns(rows), lengths) for name, rows in frames.items() if text_columns(rows))
+    measured = stack(
+        _per_column(rows, name, text_columns(rows), lengths) for name, rows in frames.items() if text_columns(rows)
+    )
     picks = {f"p{percent}_bytes": F.get("quantiles", index) for index, percent in enumerate(percents)}
     return measured.withColumns(picks).drop("quantiles")
 
@@ -66,7 +68,9 @@ def length_quantiles(tables: Tables, names: Iterable[str], percents: Sequence[in
 def value_profile(rows: DataFrame, table: str) -> DataFrame:
     """Exact null, distinct and commonest-value counts for every column, and whether it is a key."""
     values = ", ".join(f"string({quoted(name)})" for name in rows.columns)
-    frequencies = rows.selectExpr(f"posexplode(array({values})) AS (column_no, value)").groupBy("column_no", "value").count()
+    cells = rows.selectExpr(f"posexplode(array({values})) AS (column_no, value)")
+    frequencies = cells.groupBy("column_no", "value").count()
+    # One row of count 0 per column, so that the columns of an empty table are reported too.
     column_numbers = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id) AS column_no")
     counted = stack([frequencies, column_numbers.withColumn("count", F.lit(0))]).groupBy("column_no").agg(
         F.expr("sum(count) AS row_count"),

@@ -68,7 +68,10 @@ def recognise(statements: DataFrame) -> DataFrame:
     action = F.coalesce(*(F.when(text.rlike(_whole(shape)), name) for name, shape in _SHAPES.items()))
 
     def part(group: int) -> Column:
-        parts = (F.when(F.col("action") == name, F.regexp_extract(text, _whole(shape), group)) for name, shape in _SHAPES.items())
+        parts = (
+            F.when(F.col("action") == name, F.regexp_extract(text, _whole(shape), group))
+            for name, shape in _SHAPES.items()
+        )
         return F.coalesce(*parts)
 
     main, second, is_insert = F.col("main"), F.col("second"), F.col("action") == "insert"
@@ -118,7 +121,9 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of `table` after recognised, valid `changes` to it, which their `turn` puts in order."""
     key, *others = table.schema
     row = ", ".join(f"{_typed(field)} AS {quoted(field.name)}" for field in table.schema)
-    typed = changes.withColumn("tuple", F.explode("tuples")).selectExpr("turn", "action", "is_keyed", "names", f"struct({row}) AS row")
+    typed = changes.withColumn("tuple", F.explode("tuples")).selectExpr(
+        "turn", "action", "is_keyed", "names", f"struct({row}) AS row"
+    )
 
     last_updates = [
         f"max(struct(turn, row.{quoted(field.name)} AS value))"

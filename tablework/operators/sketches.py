@@ -57,9 +57,8 @@ def overlaps(summaries: DataFrame, names: Sequence[str]) -> DataFrame:
         for (left_no, left), (right_no, right) in combinations(enumerate(names), 2)
     ]
     paired = side_by_side.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_name, right_name, one, other)")
-    one, other, both = (
-        f"coalesce(theta_sketch_estimate({summary}), 0)" for summary in ("one", "other", "theta_intersection(one, other)")
-    )
+    sets = "one", "other", "theta_intersection(one, other)"
+    one, other, both = (f"coalesce(theta_sketch_estimate({summary}), 0)" for summary in sets)
     return paired.selectExpr(
         "left_name",
         "right_name",

@@ -61,7 +61,10 @@ def _winners(offers: DataFrame, holders: DataFrame, keys: list[str], chain_rows:
     pending, row_total = stage_counted(_unblocked(offers.dropna("all", subset=keys), holders, keys))
     winners, stalled = [], False
     while row_total:
-        turns = _first_along_chains(pending, keys, row_total, chain_rows) if stalled else _first_on_all_keys(pending, keys)
+        if stalled:
+            turns = _first_along_chains(pending, keys, row_total, chain_rows)
+        else:
+            turns = _first_on_all_keys(pending, keys)
         winners.append(stage(pending.join(turns, "turn", "left_semi")))
         pending, left = stage_counted(_unblocked(pending, winners[-1], keys))
         # The steps alternate, since settling the heads of chains may free many rows at once.

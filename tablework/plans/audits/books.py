@@ -10,9 +10,9 @@ from tablework.functions.names import column
 from tablework.operators.columns import stack
 from tablework.operators.joins import attach_totals
 from tablework.plans.retail import CONFIRMED_REFUND, LIVE, SALE
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
-from tablework.workspace import stage, work_folder
+from tablework.workspace import stage
 
 # Each child column, and the table to whose first column it refers.
 REFERENCES = {
@@ -45,7 +45,9 @@ def audit_references(tables: Tables, references: Mapping[str, str], orphans: Tab
         child, name = path.split(".", 1)
         used = opened[child].groupBy(column(name).alias("key")).count()
         known = parent.select(column(parent.columns[0]).alias("key"), F.expr("true AS is_known"))
-        fates = used.join(known, "key", "left").selectExpr("key IS NULL AS is_null", "if(is_known, NULL, key) AS orphan_key", "count")
+        fates = used.join(known, "key", "left").selectExpr(
+            "key IS NULL AS is_null", "if(is_known, NULL, key) AS orphan_key", "count"
+        )
         return fates.withColumn("child_column", F.lit(path))
 
     usages = stack(usage(path, opened[parent]) for path, parent in references.items())
@@ -63,8 +65,11 @@ def audit_references(tables: Tables, references: Mapping[str, str], orphans: Tab
 
 def disagreeing_trades(tables: Tables) -> DataFrame:
     """The live trades whose header does not match their lines or their confirmed refunds."""
-    lines = tables["trade_lines"].groupBy("trade_id").agg(row_count("line_count"), money_total("line_total", "line_fee"))
-    refunds = tables["refunds"].where(CONFIRMED_REFUND).groupBy("trade_id").agg(money_total("refund_total", "back_money"))
+    lines = tables["trade_lines"].groupBy("trade_id").agg(
+        row_count("line_count"), money_total("line_total", "line_fee")
+    )
+    confirmed = tables["refunds"].where(CONFIRMED_REFUND)
+    refunds = confirmed.groupBy("trade_id").agg(money_total("refund_total", "back_money"))
     checked = attach_totals(tables["trades"].where(LIVE), [lines, refunds], "trade_id").selectExpr(
         "trade_id",
         "order_amount",
@@ -78,8 +83,9 @@ def disagreeing_trades(tables: Tables) -> DataFrame:
 
 def cost_book_gaps(trades: DataFrame, settlements: DataFrame) -> DataFrame:
     """Sales with no cost entry or several, and entries for anything else. Repeated entries count once."""
-    entries = settlements.where(f"kind = 'cost' AND {LIVE} AND trade_id IS NOT NULL").select("entry_id", "trade_id", "amount")
-    booked = entries.distinct().groupBy("trade_id").agg(row_count("entry_count"), money_total("booked_amount", "amount"))
+    costs = settlements.where(f"kind = 'cost' AND {LIVE} AND trade_id IS NOT NULL")
+    entries = costs.select("entry_id", "trade_id", "amount").distinct()
+    booked = entries.groupBy("trade_id").agg(row_count("entry_count"), money_total("booked_amount", "amount"))
     orders = trades.selectExpr("trade_id", "merchant_id", f"{SALE} AS is_due")
     findings = orders.join(booked, "trade_id", "full").selectExpr(
         "trade_id",
@@ -95,7 +101,7 @@ def cost_book_gaps(trades: DataFrame, settlements: DataFrame) -> DataFrame:
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that references between the tables resolve, which a sharded database cannot enforce."""
-    return audit_references(FolderDatabase(spark, data_dir), REFERENCES, Table(spark, work_folder(spark, "orphan_keys")))
+    return audit_references(FolderDatabase(spark, data_dir), REFERENCES, work_table(spark, "orphan_keys"))
 
 
 def trade_amount_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

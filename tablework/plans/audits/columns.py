@@ -10,7 +10,7 @@ from tablework.functions.text import fold_key, has_wide_character
 from tablework.operators.columns import relabel, stack
 from tablework.operators.profile import measure_declared_columns, stack_columns, value_profile
 from tablework.plans.retail import BUSINESS_TABLES
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import work_table
 from tablework.sinks.workbooks import export_workbooks
 from tablework.sources.databases import FolderDatabase, Tables
 from tablework.workspace import stage, work_folder
@@ -46,7 +46,11 @@ def folded_key_clashes(tables: Tables, paths: Iterable[str]) -> DataFrame:
     keys = _with_row_id(tables, paths).withColumnRenamed("column_path", "key_column")
     return (
         keys.groupBy("key_column", fold_key(F.col("value")).alias("folded_key"))
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT value) AS spellings"), F.expr("min(row_id) AS first_id"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT value) AS spellings"),
+            F.expr("min(row_id) AS first_id"),
+        )
         .where("row_count > 1")
     )
 
@@ -83,7 +87,7 @@ def collation_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_fit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the values that a target with declared widths and three-byte characters would cut or refuse."""
     findings = unfit_values(FolderDatabase(spark, data_dir), TARGET_WIDTHS)
-    return Table(spark, work_folder(spark, "unfit_values")).replace(findings)
+    return work_table(spark, "unfit_values").replace(findings)
 
 
 def column_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

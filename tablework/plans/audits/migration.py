@@ -59,7 +59,9 @@ def check_content(source: DataFrame, target: DataFrame, slice_by: Column, result
     `results` gets `source_checksums`, `target_checksums` and the slices to `copy_again`.
     """
     sides = {"source_checksums": source, "target_checksums": target}
-    report = compare_checksums(*(results.table(name).replace(checksums(rows, slice_by)) for name, rows in sides.items()))
+    report = compare_checksums(
+        *(results.table(name).replace(checksums(rows, slice_by)) for name, rows in sides.items())
+    )
     results.table("copy_again").replace(report.where("verdict != 'ok'").select("slice", "verdict"))
     return report
 

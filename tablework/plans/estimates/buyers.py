@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tablework.functions.measures import row_count, unit_total
 from tablework.operators.sketches import distinct_summary
 from tablework.plans.retail import SALE
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.workspace import work_folder
 
 
 def daily_buyer_summaries(trades: DataFrame) -> DataFrame:
@@ -22,10 +21,12 @@ def monthly_buyers(summaries: DataFrame) -> DataFrame:
     """Merge daily summaries by month: per merchant, and under a null merchant for the whole platform."""
     dated = summaries.withColumn("sale_month", F.trunc("sale_day", "month"))
     months = dated.groupingSets([["merchant_id", "sale_month"], ["sale_month"]], "merchant_id", "sale_month")
-    return months.agg(unit_total("order_count"), F.hll_sketch_estimate(F.hll_union_agg("buyer_summary")).alias("buyers"))
+    return months.agg(
+        unit_total("order_count"), F.hll_sketch_estimate(F.hll_union_agg("buyer_summary")).alias("buyers")
+    )
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily buyer summaries, and estimate monthly distinct buyers from those alone."""
-    summaries = Table(spark, work_folder(spark, "daily_buyers"))
+    summaries = work_table(spark, "daily_buyers")
     return monthly_buyers(summaries.replace(daily_buyer_summaries(FolderDatabase(spark, data_dir)["trades"])))

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tablework.operators.columns import stack
 from tablework.operators.profile import length_quantiles, stack_columns
 from tablework.operators.sketches import equal_count_cuts, frequent_values, key_summary, overlaps
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
-from tablework.workspace import work_folder
 
-ROUTING_KEYS = ("trade_lines.goods_id", "trades.merchant_id", "trades.member_id", "settlements.merchant_id", "goods.sharding_key")
+ROUTING_KEYS = (
+    "trade_lines.goods_id",
+    "trades.merchant_id",
+    "trades.member_id",
+    "settlements.merchant_id",
+    "goods.sharding_key",
+)
 RANGE_KEYS = ("trades.trade_id", "trades.merchant_id", "trade_lines.goods_id", "settlements.merchant_id")
 TABLES_WITH_GOODS = ("goods", "goods_bak", "goods_skus", "trade_lines")
 TABLES_WITH_TEXT = ("merchants", "members", "goods", "trades")
@@ -39,7 +44,7 @@ def approx_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many product ids any two tables share, to foresee the inserts and clashes of a copy."""
-    summaries = Table(spark, work_folder(spark, "key_summaries"))
+    summaries = work_table(spark, "key_summaries")
     return key_overlaps(FolderDatabase(spark, data_dir), TABLES_WITH_GOODS, "goods_id", summaries)
 
 

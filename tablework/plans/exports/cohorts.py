@@ -40,7 +40,9 @@ def _list_sales(members_of_lists: DataFrame, trades: DataFrame) -> DataFrame:
 
     per_merchant = bought.groupBy("merchant_id").agg(*totals, F.expr("count(member_id) AS buyers"))
     per_list = join_lookup(members_of_lists, per_merchant, "merchant_id", "inner").groupBy("file_id")
-    per_list = stage(per_list.agg(*totals, F.expr("max(buyers) AS buyers"), F.expr("max_by(merchant_id, buyers) AS largest")))
+    per_list = stage(
+        per_list.agg(*totals, F.expr("max(buyers) AS buyers"), F.expr("max_by(merchant_id, buyers) AS largest"))
+    )
 
     buyers = bought.select("merchant_id", "member_id").where("member_id IS NOT NULL")
     others = join_lookup(members_of_lists, per_list.select("file_id", "largest"), "file_id", "inner")
@@ -58,7 +60,8 @@ def summarise_lists(lists: DataFrame, entries: DataFrame, trades: DataFrame) ->
         row_count("unknown_entries", "merchant_id IS NULL"),
         F.expr("count(merchant_id) AS merchant_count"),
     )
-    return attach_totals(lists, [coverage, _list_sales(entries.select("file_id", "merchant_id").dropna(), trades)], "file_id")
+    sales = _list_sales(entries.select("file_id", "merchant_id").dropna(), trades)
+    return attach_totals(lists, [coverage, sales], "file_id")
 
 
 def cohort_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tablework.operators.joins import enrich
 from tablework.plans.retail import GOODS_COLUMNS, LIVE, ON_SALE
 from tablework.sinks.delimited import export_csv, read_csv_export
 from tablework.sinks.scripts import export_upsert_script, overwrite_clause
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sinks.workbooks import export_workbooks, read_workbooks
 from tablework.sources.databases import Database, FolderDatabase
 from tablework.workspace import work_folder
@@ -27,7 +27,9 @@ RECRUITING_MERCHANTS = """
 """
 
 
-def export_query_csv(database: Database, sql: str, folder: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def export_query_csv(
+    database: Database, sql: str, folder: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run a query with `:name` parameters, export the result as CSV and read it back."""
     result = database.query(sql, parameters)
     export_csv(result, folder)
@@ -68,7 +70,7 @@ def query_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = FolderDatabase(spark, data_dir)["trades"].where(LIVE)
     pay_time = whole_seconds(F.col("pay_time")).alias("pay_time")
     result = trades.select("trade_id", "trade_no", "channel", "order_amount", pay_time, "buyer_memo")
-    rejects = Table(spark, work_folder(spark, "oversized_trades"))
+    rejects = work_table(spark, "oversized_trades")
     written = export_workbooks(result, work_folder(spark, "trades_workbooks"), rejects=rejects)
     return read_workbooks(spark, written, result.schema)
 
@@ -77,7 +79,9 @@ def table_dump_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the products as multi-row upsert statements with safely escaped literals."""
     goods = FolderDatabase(spark, data_dir)["goods"].select(*GOODS_COLUMNS)
     folder = work_folder(spark, "goods_dump")
-    written = export_upsert_script(goods, folder, "goods", order_by="goods_id", on_duplicate=overwrite_clause(["new_time"]))
+    written = export_upsert_script(
+        goods, folder, "goods", order_by="goods_id", on_duplicate=overwrite_clause(["new_time"])
+    )
     return written.select("goods_id", "value_text", "statement_no")
 
 
@@ -85,7 +89,7 @@ def shard_routed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every order line to the shard of its product, if that product is on sale."""
     tables = FolderDatabase(spark, data_dir)
     lines = tables["trade_lines"].select("line_id", "trade_id", "goods_id", "num", "line_fee")
-    written = write_by_shard(lines, tables["goods"], "goods_id", Table(spark, work_folder(spark, "line_shards")), ON_SALE)
+    written = write_by_shard(lines, tables["goods"], "goods_id", work_table(spark, "line_shards"), ON_SALE)
     return written.withColumn("routed", F.isnotnull("sharding_key"))
 
 

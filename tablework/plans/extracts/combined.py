@@ -21,7 +21,9 @@ def lines_with_goods(spark: SparkSession, data_dir: str) -> DataFrame:
 def trades_with_guides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade, with its guide's number and name if it has a known one."""
     tables = FolderDatabase(spark, data_dir)
-    return enrich(tables["trades"].select("trade_id", "guide_id"), tables["guides"], "guide_id", ["guide_no", "guide_name"])
+    return enrich(
+        tables["trades"].select("trade_id", "guide_id"), tables["guides"], "guide_id", ["guide_no", "guide_name"]
+    )
 
 
 def goods_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,9 @@ def merchant_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant's province, city and district in one line, or null if one is unknown."""
     tables = FolderDatabase(spark, data_dir)
     lookups = tables["lookups"]
-    steps = (JoinStep(area_names(lookups, level), f"{level}_code", "left") for level in ("province", "city", "district"))
+    steps = (
+        JoinStep(area_names(lookups, level), f"{level}_code", "left") for level in ("province", "city", "district")
+    )
     address = "province_name || '--' || city_name || '--' || district_name AS address"
     return join_chain(tables["merchants"], steps).selectExpr("merchant_id", address)
 

@@ -21,7 +21,9 @@ def refund_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_list_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's price before markdown, which is its amount if none is given, and its refunds so far."""
     trades = FolderDatabase(spark, data_dir)["trades"]
-    return trades.selectExpr("trade_id", "ifnull(list_fee, order_amount) AS list_fee", "ifnull(total_back_money, 0) AS refunded")
+    return trades.selectExpr(
+        "trade_id", "ifnull(list_fee, order_amount) AS list_fee", "ifnull(total_back_money, 0) AS refunded"
+    )
 
 
 def trade_takings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,9 @@ def narrow_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's amount as a decimal(10,2) column would hold it, and whether that caps it."""
     narrow = saturate(F.col("order_amount"), 10, 2)
     trades = FolderDatabase(spark, data_dir)["trades"]
-    return trades.select("trade_id", narrow.alias("narrow_amount"), (narrow != F.col("order_amount")).alias("is_capped"))
+    return trades.select(
+        "trade_id", narrow.alias("narrow_amount"), (narrow != F.col("order_amount")).alias("is_capped")
+    )
 
 
 def guide_badges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +85,6 @@ def licence_reminder_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each licence, the day before its end, for a reminder, and the first day without it."""
     licensed = FolderDatabase(spark, data_dir)["merchants"].where("expired_time IS NOT NULL")
     last_day = F.to_date("expired_time")
-    return licensed.select("merchant_id", F.date_sub(last_day, 1).alias("remind_on"), F.date_add(last_day, 1).alias("closed_from"))
+    return licensed.select(
+        "merchant_id", F.date_sub(last_day, 1).alias("remind_on"), F.date_add(last_day, 1).alias("closed_from")
+    )

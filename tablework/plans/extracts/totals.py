@@ -16,7 +16,8 @@ DIRECT_EARNINGS = """
     SELECT merchant_id, listed_trades, finished_trades, earned
     FROM (SELECT merchant_id, count(*) AS listed_trades FROM trade_listing GROUP BY merchant_id) listed
     JOIN (
-        SELECT merchant_id, count(*) AS finished_trades, sum(total_fee) AS earned FROM trade_net_fee GROUP BY merchant_id
+        SELECT merchant_id, count(*) AS finished_trades, sum(total_fee) AS earned
+        FROM trade_net_fee GROUP BY merchant_id
     ) finished USING (merchant_id)
 """
 
@@ -53,7 +54,9 @@ def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trades and their highest id and arrival time, where the next extraction starts."""
     trades = FolderDatabase(spark, data_dir)["trades"]
-    return trades.selectExpr("count(*) AS trade_count", "max(trade_id) AS last_trade_id", "max(sync_time) AS last_sync_time")
+    return trades.selectExpr(
+        "count(*) AS trade_count", "max(trade_id) AS last_trade_id", "max(sync_time) AS last_sync_time"
+    )
 
 
 def requested_refunds(spark: SparkSession, data_dir: str) -> DataFrame:

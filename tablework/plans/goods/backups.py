@@ -10,9 +10,9 @@ from tablework.operators.unique_keys import judge_inserts
 from tablework.plans.goods.master import working_copy
 from tablework.plans.retail import GOODS_COLUMNS
 from tablework.sinks.copies import copy_into
-from tablework.sinks.tables import Batch, Table
+from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.workspace import stage, work_folder
+from tablework.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ _SHOWN = [*GOODS_COLUMNS, "real_sales_num", OUTCOME]
 def table_copy_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the backup's rows plainly. Those whose id is taken or repeated go to an error table."""
     tables = FolderDatabase(spark, data_dir)
-    errors = Table(spark, work_folder(spark, "goods_clashes"))
+    errors = work_table(spark, "goods_clashes")
     backup = tables["goods_bak"].drop("seq_no")
     copied = copy_into(working_copy(tables["goods"]), backup, "goods_id", errors=errors, batch=Batch("backup", 0))
     return copied.select(*_SHOWN)
@@ -32,7 +32,9 @@ def table_copy_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the first version of each new id. Ignoring outranks the update column that is also given."""
     tables = FolderDatabase(spark, data_dir)
     target = working_copy(tables["goods"])
-    copied = copy_into(target, tables["goods_bak"], "goods_id", update_columns="new_time", ignore=True, order_by="seq_no")
+    copied = copy_into(
+        target, tables["goods_bak"], "goods_id", update_columns="new_time", ignore=True, order_by="seq_no"
+    )
     return copied.select(*_SHOWN)
 
 
@@ -52,7 +54,7 @@ def restore_unique_goods(target: Table, backup: DataFrame) -> DataFrame:
     versions = stage(backup.distinct())
     judged = stage(judge_inserts(target.read(), versions, ["goods_id", "article_no"], "seq_no"))
     target.append(judged.where("blocked_by IS NULL").drop("seq_no", "blocked_by"))
-    outcome = "CASE blocked_by WHEN 'goods_id' THEN 'id_taken' WHEN 'article_no' THEN 'article_taken' ELSE 'inserted' END"
+    outcome = "nvl2(blocked_by, if(blocked_by = 'goods_id', 'id_taken', 'article_taken'), 'inserted')"
     return judged.selectExpr("seq_no", "goods_id", "article_no", f"{outcome} AS {OUTCOME}")
 
 
@@ -69,8 +71,9 @@ def table_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = FolderDatabase(spark, data_dir)
     backup = tables["goods_bak"]
-    target = Table(spark, work_folder(spark, "all_goods_versions"))
-    for rows in (tables["goods"].select(*GOODS_COLUMNS), backup.select("new_time", "supplier_price", "goods_id"), backup):
+    target = work_table(spark, "all_goods_versions")
+    inputs = [tables["goods"].select(*GOODS_COLUMNS), backup.select("new_time", "supplier_price", "goods_id"), backup]
+    for rows in inputs:
         try:
             target.append(rows)
         except SchemaMismatch as refusal:

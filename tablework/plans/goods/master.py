@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tablework.sinks.tables import Table
-from tablework.workspace import work_folder
+from tablework.sinks.tables import Table, work_table
 
 
 def working_copy(goods: DataFrame) -> Table:
     """A new table in the shared folder that starts with the given rows."""
     spark = goods.sparkSession
-    return Table(spark, work_folder(spark, "goods")).create(goods)
+    return work_table(spark, "goods").create(goods)

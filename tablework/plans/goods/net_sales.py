@@ -31,14 +31,17 @@ PLACEHOLDERS = {
 _SCRIPT_LITERALS = {0: "0", "": '""', PLACEHOLDER_TIME: f'"{PLACEHOLDER_TIME.date()}"'}
 
 
-def net_units(tables: Tables, start: date | None = None, end: date | None = None, period: Column | None = None) -> DataFrame:
+def net_units(
+    tables: Tables, start: date | None = None, end: date | None = None, period: Column | None = None
+) -> DataFrame:
     """`sold_units`, `returned_units` and `net_units` per product, for trades created from `start` up to `end`.
 
     `period`, an expression over the trade, splits the figures further. Returns are summed per line
     before the join, so a line with several of them is sold only once.
     """
     periods = [] if period is None else [period]
-    trades = tables["trades"].where(f"{COUNTS_AS_SOLD} AND {within('creation_time', start, end)}").select("trade_id", *periods)
+    in_range = within("creation_time", start, end)
+    trades = tables["trades"].where(f"{COUNTS_AS_SOLD} AND {in_range}").select("trade_id", *periods)
     lines = tables["trade_lines"].where("goods_id IS NOT NULL").select("line_id", "trade_id", "goods_id", "num")
     returns = tables["refunds"].groupBy("line_id").agg(unit_total("back_num"))
     sold = join_lookup(lines, trades, "trade_id", "inner").join(returns, "line_id", "left")

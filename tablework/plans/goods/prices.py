@@ -9,7 +9,7 @@ from tablework.operators.periods import value_periods
 from tablework.plans.goods.master import working_copy
 from tablework.sinks.copies import update_table
 from tablework.sinks.scripts import export_script, update_statement
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase
 from tablework.workspace import stage, work_folder
 
@@ -25,7 +25,8 @@ def lowest_prices(skus: DataFrame) -> DataFrame:
 def write_price_list(skus: DataFrame, price_list: Table, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write the products by ascending lowest price, each with its `row_offset` and `page_no`."""
     numbered = with_offsets(lowest_prices(skus), PRICE_ORDER)
-    return price_list.replace(numbered.withColumn("page_no", F.expr(f"row_offset div {page_size} + 1")).orderBy("row_offset"))
+    paged = numbered.withColumn("page_no", F.expr(f"row_offset div {page_size} + 1"))
+    return price_list.replace(paged.orderBy("row_offset"))
 
 
 def price_list_page(price_list: Table, offset: int, limit: int = PAGE_SIZE) -> DataFrame:
@@ -51,7 +52,7 @@ def lowest_price_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the price list in a total order, so that any page can be fetched by offset and limit."""
-    return write_price_list(FolderDatabase(spark, data_dir)["goods_skus"], Table(spark, work_folder(spark, "price_list")))
+    return write_price_list(FolderDatabase(spark, data_dir)["goods_skus"], work_table(spark, "price_list"))
 
 
 def goods_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,4 @@ def goods_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "version_count",
         "valid_to IS NULL AS is_current",
     )
-    return Table(spark, work_folder(spark, "price_history")).replace(periods)
+    return work_table(spark, "price_history").replace(periods)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tablework.functions.dates import ONE_DAY, within
 from tablework.functions.measures import money_total, row_count
 from tablework.plans.retail import LIVE
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.workspace import stage, work_folder
+from tablework.workspace import stage
 
 _ON_TIME = "delay <= 0"
 
@@ -46,7 +46,9 @@ def restate(trades: DataFrame, history: Table, arrived_since: date | None = None
             F.expr("max(delay) AS max_delay_days"),
         )
     )
-    restated = figures.selectExpr("merchant_id", "report_day", "restated_num AS order_num", "restated_amount AS order_amount")
+    restated = figures.selectExpr(
+        "merchant_id", "report_day", "restated_num AS order_num", "restated_amount AS order_amount"
+    )
     differing = restated.join(history.read(days), restated.columns, "left_anti")
     if wrong_days := [row.report_day for row in differing.select("report_day").distinct().collect()]:
         history.replace_partitions(restated.where(F.col("report_day").isin(wrong_days)), "report_day")
@@ -56,6 +58,6 @@ def restate(trades: DataFrame, history: Table, arrived_since: date | None = None
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the merchant days that nightly runs got wrong because of late orders, and restate them."""
     trades = FolderDatabase(spark, data_dir)["trades"]
-    history = Table(spark, work_folder(spark, "order_history"))
+    history = work_table(spark, "order_history")
     write_as_reported(trades, history)
     return restate(trades, history)

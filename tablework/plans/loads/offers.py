@@ -8,11 +8,13 @@ from tablework.operators.columns import stack
 from tablework.operators.records import RAGGED, file_headers, in_slot, under_headers
 from tablework.plans.goods.master import working_copy
 from tablework.sinks.copies import copy_into
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase
 from tablework.sources.uploads import Inbox
 from tablework.workspace import stage, work_folder
 
+OFFER_COLUMNS = ["goods_id", "supplier_price"]
+
 
 def merge_offers(records: DataFrame, master: Table, quarantine: Table) -> DataFrame:
     """Upsert the last price offered for each product, by file and then position, with its `file_id`.
@@ -20,11 +22,11 @@ def merge_offers(records: DataFrame, master: Table, quarantine: Table) -> DataFr
     Any file that names `goods_id` and `supplier_price` once is used, whatever else it holds.
     """
     records = stage(records)
-    usable = "sort_array(filter(header, name -> name IN ('goods_id', 'supplier_price'))) = array('goods_id', 'supplier_price')"
+    usable = " AND ".join(f"size(filter(header, name -> name = '{name}')) = 1" for name in OFFER_COLUMNS)
     problem = F.expr(f"coalesce(problem, if({usable}, NULL, 'the header must name goods_id and supplier_price once'))")
     headers = stage(file_headers(records).withColumn("problem", problem))
 
-    offers = under_headers(records, headers.where("problem IS NULL"), ["goods_id", "supplier_price"]).withColumns(
+    offers = under_headers(records, headers.where("problem IS NULL"), OFFER_COLUMNS).withColumns(
         {
             "goods_id": cast_if_matches(in_slot(0), r"\d+", "bigint"),
             "supplier_price": cast_if_matches(in_slot(1), r"\d{1,16}(\.\d{1,2})?", "decimal(18,2)"),
@@ -43,5 +45,7 @@ def csv_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read and validate the CSV uploads, and upsert the latest price per product into the master."""
     tables = FolderDatabase(spark, data_dir)
     inbox = Inbox(tables["upload_files"], work_folder(spark, "inbox"), "csv")
-    master = working_copy(tables["goods"].selectExpr("goods_id", "goods_name", "supplier_price", "bigint(NULL) AS file_id"))
-    return merge_offers(inbox.csv_records(), master, Table(spark, work_folder(spark, "rejected_offers")))
+    master = working_copy(
+        tables["goods"].selectExpr("goods_id", "goods_name", "supplier_price", "bigint(NULL) AS file_id")
+    )
+    return merge_offers(inbox.csv_records(), master, work_table(spark, "rejected_offers"))

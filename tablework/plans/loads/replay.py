@@ -1,7 +1,15 @@
 """Running whole scripts against a set of tables, logging each failure and going on."""
 
-from pyspark.errors import AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from collections import ChainMap
+
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    DateTimeException,
+    NumberFormatException,
+    SparkRuntimeException,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,14 +39,12 @@ _STATEMENT_FAULTS = (
 def query_with_views(sql: str, tables: Tables, views: DataFrame) -> DataFrame:
     """Run Spark SQL over `tables` and the stored `views` that it names. A view sees only earlier ones."""
     named = views.where(F.col("name").isin(list(words_of(sql)))).collect()
-    opened = {
-        view.name: query_with_views(view.query, tables, views.where(f"turn < {_turn_literal(view.turn)}")) for view in named
-    }
-    return run_sql(views.sparkSession, sql, {**tables, **opened})
+    opened = {view.name: query_with_views(view.query, tables, views.where(_turn("<", view.turn))) for view in named}
+    return run_sql(views.sparkSession, sql, ChainMap(opened, tables))
 
 
-def _turn_literal(turn: tuple[int, int]) -> str:
-    return f"struct({turn[0]}L AS file_id, {turn[1]}L AS statement_no)"
+def _turn(comparison: str, turn: tuple[int, int]) -> Column:
+    return F.expr(f"turn {comparison} struct({turn[0]}L AS file_id, {turn[1]}L AS statement_no)")
 
 
 def _judge(statements: DataFrame, tables: Tables) -> DataFrame:
@@ -65,22 +71,27 @@ def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase
     tables = dict(source)
     judged = _judge(statements, tables)
     valid = judged.where("problem IS NULL")
-    views = target.table(VIEWS).replace(valid.where("action = 'create_view'").selectExpr("target AS name", "query", "turn"))
+    views = target.table(VIEWS).replace(
+        valid.where("action = 'create_view'").selectExpr("target AS name", "query", "turn")
+    )
 
     def changed(changes: DataFrame) -> dict[str, DataFrame]:
-        return {name: apply_changes(rows, changes.where(F.col("target") == name.lower())) for name, rows in tables.items()}
+        return {
+            name: apply_changes(rows, changes.where(F.col("target") == name.lower())) for name, rows in tables.items()
+        }
 
     pending, faults = valid.where("query IS NULL"), []
     for insert in valid.where("action = 'insert_query'").orderBy("turn").toLocalIterator():
-        earlier = f"turn < {_turn_literal(insert.turn)}"
+        earlier = _turn("<", insert.turn)
         tables = {name: stage(rows) for name, rows in changed(pending.where(earlier)).items()}
-        pending = pending.where(f"NOT {earlier}")
+        pending = pending.where(~earlier)
         name = next(name for name in tables if name.lower() == insert.target)
         try:
             result = query_with_views(insert.query, tables, views.where(earlier))
-            tables[name] = tables[name].union(stage(conform(relabel(result, tables[name].columns), tables[name].schema)))
+            by_position = conform(relabel(result, tables[name].columns), tables[name].schema)
+            tables[name] = tables[name].union(stage(by_position))
         except _STATEMENT_FAULTS as fault:
-            faults.append(F.when(F.expr(f"turn = {_turn_literal(insert.turn)}"), str(fault).strip().splitlines()[0]))
+            faults.append(F.when(_turn("=", insert.turn), str(fault).strip().splitlines()[0]))
 
     for name, rows in changed(pending).items():
         target.table(name).replace(rows)

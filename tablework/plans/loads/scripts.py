@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import join_lookup
 from tablework.operators.ordering import with_offsets
 from tablework.plans.goods.master import working_copy
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase
 from tablework.sources.text import list_files, read_lines, split_statements
 from tablework.sources.uploads import Inbox
@@ -49,8 +49,8 @@ def replay_price_updates(statements: DataFrame, master: Table, log: Table) -> Da
     parsed, goods = stage(parsed), master.read()
 
     matched = join_lookup(parsed, goods.selectExpr("goods_id", "true AS is_known"), "goods_id")
-    result = "CASE WHEN goods_id IS NULL THEN 'not understood' WHEN is_known THEN 'applied' ELSE 'unmatched' END AS result"
-    log.replace(matched.selectExpr("file_id", "statement_no", "statement_text", result))
+    result = "CASE WHEN goods_id IS NULL THEN 'not understood' WHEN is_known THEN 'applied' ELSE 'unmatched' END"
+    log.replace(matched.selectExpr("file_id", "statement_no", "statement_text", f"{result} AS result"))
 
     last_updates = parsed.groupBy("goods_id").agg(
         F.expr("max_by(price, struct(file_id, statement_no)) AS last_price"),
@@ -66,12 +66,12 @@ def replay_price_updates(statements: DataFrame, master: Table, log: Table) -> Da
 def script_statement_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the multi-line statements of all uploaded scripts, and write them to a table."""
     statements = uploaded_statements(FolderDatabase(spark, data_dir)["upload_files"])
-    return Table(spark, work_folder(spark, "statements")).replace(statements)
+    return work_table(spark, "statements").replace(statements)
 
 
 def price_script_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the uploaded scripts' price updates against the product master, logging all the rest."""
     tables = FolderDatabase(spark, data_dir)
-    log = Table(spark, work_folder(spark, "replay_log"))
+    log = work_table(spark, "replay_log")
     replayed = replay_price_updates(uploaded_statements(tables["upload_files"]), working_copy(tables["goods"]), log)
     return replayed.select("goods_id", "supplier_price", "update_count", "last_file_id")

@@ -65,8 +65,8 @@ def member_histories(members: DataFrame, trades: DataFrame, cutoff: date, end: d
 
 
 def score_repurchase(members: DataFrame, trades: DataFrame, start: date, end: date, folder: str) -> DataFrame:
-    """Each member's probability of buying from `start` up to `end`, learned from the span before it."""
-    training = member_histories(members, trades, start - (end - start), start)
+    """Each member's probability of buying in the month from `start` up to `end`, learned from the month before."""
+    training = member_histories(members, trades, (start - ONE_DAY).replace(day=1), start)
     model = Propensity.fit(training, REPURCHASE_FEATURES, "bought")
     cases = member_histories(members, trades, start, end)
     return _score_with_stored_model(model, cases, ["member_id", "past_orders", "bought"], folder)
@@ -75,7 +75,9 @@ def score_repurchase(members: DataFrame, trades: DataFrame, start: date, end: da
 def refund_cases(trades: DataFrame, refunds: DataFrame, start: date | None, end: date) -> DataFrame:
     """The direct trades paid from `start` up to `end`, and whether each was `claimed` in time."""
     cases = trades.where(f"channel = 'direct' AND {within('pay_time', start, end)}")
-    requests = join_lookup(refunds.select("trade_id", "creation_time"), cases.select("trade_id", "pay_time"), "trade_id", "inner")
+    requests = join_lookup(
+        refunds.select("trade_id", "creation_time"), cases.select("trade_id", "pay_time"), "trade_id", "inner"
+    )
     in_time = requests.where(f"creation_time >= pay_time AND creation_time < pay_time + INTERVAL {CLAIM_DAYS} DAYS")
     claims = in_time.groupBy("trade_id").agg(row_count("claims"))
     return attach_totals(cases, [claims], "trade_id").withColumn("claimed", F.expr("claims > 0"))

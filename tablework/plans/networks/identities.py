@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tablework.functions.measures import row_count
 from tablework.operators.components import connected_groups
 from tablework.operators.joins import join_lookup
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.workspace import stage, work_folder
+from tablework.workspace import stage
 
 PLACEHOLDER_PHONE = "00000000000"
 
@@ -34,4 +34,4 @@ def group_accounts(members: DataFrame) -> DataFrame:
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table that maps each member to its person's group of accounts and the preferred one."""
     groups = group_accounts(FolderDatabase(spark, data_dir)["members"])
-    return Table(spark, work_folder(spark, "identity_groups")).replace(groups)
+    return work_table(spark, "identity_groups").replace(groups)

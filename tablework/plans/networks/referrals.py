@@ -18,7 +18,8 @@ def downline_sales(merchants: DataFrame, trades: DataFrame) -> DataFrame:
     """Each merchant's own sales, and the number, depth and sales of all merchants below it."""
     links = _referrals(merchants)
     sales = trades.where(SALE).groupBy(F.expr("merchant_id AS node")).agg(money_total("value", "order_amount"))
-    recruits = links.where("parent != node").select(F.expr("parent AS node")).groupBy("node").agg(row_count("direct_count"))
+    referrers = links.where("parent != node").selectExpr("parent AS node")
+    recruits = referrers.groupBy("node").agg(row_count("direct_count"))
     own = attach_totals(links.select("node"), [sales, recruits], "node")
     return descendant_totals(trace(links), own).selectExpr(
         "node AS merchant_id",

@@ -32,13 +32,16 @@ def rank_scores(rows: DataFrame, merits: Mapping[str, str], levels: int = 5) ->
     """
     rows = stage(rows)
     values = ", ".join(f"CAST({merit} AS decimal(38,2))" for merit in merits.values())
-    histogram = rows.selectExpr(f"posexplode(array({values})) AS (score_no, value)").groupBy("score_no", "value").count()
+    stacked = rows.selectExpr(f"posexplode(array({values})) AS (score_no, value)")
+    histogram = stacked.groupBy("score_no", "value").count()
     ranked = running_sums(in_blocks(histogram, "score_no", "value"), "score_no", "value", rows="count")
     level = F.expr(f"{levels} * rows_before div rows_overall AS level")
     starts = ranked.groupBy("score_no", level).agg(F.expr("min(value) AS value")).orderBy(F.desc("level")).collect()
 
     def score(score_no: int, merit: str) -> str:
-        cases = [f"WHEN {merit} >= {start.value:f} THEN {start.level + 1}" for start in starts if start.score_no == score_no]
+        cases = [
+            f"WHEN {merit} >= {start.value:f} THEN {start.level + 1}" for start in starts if start.score_no == score_no
+        ]
         return f"CASE {' '.join(cases)} END" if cases else "1"
 
     return rows.withColumns({name: F.expr(score(index, merit)) for index, (name, merit) in enumerate(merits.items())})
@@ -62,7 +65,9 @@ def signup_retention(members: DataFrame, trades: DataFrame) -> DataFrame:
 def latest_trade_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's most recent paid store order, as a whole row."""
     orders = FolderDatabase(spark, data_dir)["trades"].where(f"{STORE_ORDER} AND member_id IS NOT NULL")
-    shown = orders.select("member_id", "trade_id", "trade_no", "merchant_id", "guide_id", "order_amount", "creation_time")
+    shown = orders.select(
+        "member_id", "trade_id", "trade_no", "merchant_id", "guide_id", "order_amount", "creation_time"
+    )
     return latest_per_key(shown, "member_id", ["creation_time", "trade_id"])
 
 

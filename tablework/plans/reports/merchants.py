@@ -34,9 +34,13 @@ def sales_by_area(tables: Tables) -> DataFrame:
     grains = [levels, levels[:2], levels[:1]]
     grain = F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'province' ELSE 'all' END AS grain")
 
-    per_merchant = sales.groupBy("sale_month", "merchant_id").agg(row_count("order_count"), money_total("amount", "order_amount"))
+    per_merchant = sales.groupBy("sale_month", "merchant_id").agg(
+        row_count("order_count"), money_total("amount", "order_amount")
+    )
     totals = per_merchant.join(places, "merchant_id", "left").groupingSets(grains, *levels)
-    totals = totals.agg(grain, unit_total("order_count"), money_total("amount"), F.expr("count(merchant_id) AS sellers"))
+    totals = totals.agg(
+        grain, unit_total("order_count"), money_total("amount"), F.expr("count(merchant_id) AS sellers")
+    )
     purchases = sales.select("sale_month", "merchant_id", "member_id").where("member_id IS NOT NULL")
     buyers = join_lookup(purchases, places, "merchant_id").groupingSets(grains, *levels)
     buyers = buyers.agg(grain, F.expr("count(DISTINCT member_id) AS buyers"))
@@ -59,7 +63,8 @@ def trailing_sales(trades: DataFrame) -> DataFrame:
     visits = sales.groupBy("merchant_id", "member_id", F.expr("to_date(pay_time) AS day"))
     visits = visits.agg(row_count("orders"), money_total("amount", "order_amount"))
     next_visit = F.lead("day").over(by_day(["merchant_id", "member_id"], "day"))
-    stays = visits.withColumn("leaves", F.least(next_visit, F.date_add("day", 30))).groupBy("merchant_id", "day", "leaves")
+    leaves = F.least(next_visit, F.date_add("day", 30))
+    stays = visits.withColumn("leaves", leaves).groupBy("merchant_id", "day", "leaves")
     stays = stays.agg(unit_total("orders"), money_total("amount"), F.expr("count(member_id) AS buyers"))
     changes = stays.selectExpr(
         "merchant_id",
@@ -99,7 +104,8 @@ def idle_spells(trades: DataFrame, today: date, min_days: int = 14) -> DataFrame
 def age_open_entries(settlements: DataFrame, today: date) -> DataFrame:
     """The money still owed per merchant and book, split by its age. Repeated entries count once."""
     owed = settlements.where(f"{OWED} AND {OPEN} AND merchant_id IS NOT NULL AND {within('pay_time', end=today)}")
-    entries = owed.select("entry_id", "merchant_id", "kind", "amount", days_before(today, "pay_time").alias("age")).distinct()
+    age = days_before(today, "pay_time").alias("age")
+    entries = owed.select("entry_id", "merchant_id", "kind", "amount", age).distinct()
     return entries.groupBy("merchant_id", "kind").agg(
         row_count("open_count"),
         money_total("open_amount", "amount"),

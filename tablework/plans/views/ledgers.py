@@ -10,9 +10,8 @@ from tablework.operators.columns import stack
 from tablework.operators.joins import join_lookup
 from tablework.operators.sql import publish_view
 from tablework.plans.retail import CONFIRMED_REFUND, DIRECT_PAYMENT, REFUNDED_LINE, STORE_PAYMENT
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import work_table
 from tablework.sources.databases import FolderDatabase, Tables
-from tablework.workspace import work_folder
 
 # The ledger's words for "order paid" and "order refunded".
 PAID_REASON, REFUNDED_REASON = "订单成交", "订单退款"
@@ -102,7 +101,9 @@ def payment_entries(tables: Tables) -> DataFrame:
         "line_status IN ('WAIT_BUYER_CONFIRM_GOODS', 'TRADE_FINISHED') AS shipped",
         "refund_time AS booked_at",
     )
-    headers = trades.selectExpr("trade_id", "struct(trade_id, trade_no, merchant_id, guide_id, post_fee, channel) AS trade")
+    headers = trades.selectExpr(
+        "trade_id", "struct(trade_id, trade_no, merchant_id, guide_id, post_fee, channel) AS trade"
+    )
     paybacks = join_lookup(stack([direct, store]), headers, "trade_id").selectExpr(
         "order_type",
         "'2' AS trade_type",
@@ -155,7 +156,7 @@ def payment_refund_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def guide_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each guide's monthly commission statement to a table by month."""
     statements = monthly_statements(commission_entries(FolderDatabase(spark, data_dir)))
-    table = Table(spark, work_folder(spark, "guide_statements"))
+    table = work_table(spark, "guide_statements")
     table.replace_partitions(statements, "book_month")
     return table.read()
 

@@ -28,7 +28,9 @@ def recency_frequency_spend(tables: Tables, today: date | None = None) -> DataFr
     Without `today`, the days are counted to the date on which the result is read.
     """
     orders = tables["trades"].where(STORE_ORDER).groupBy("member_id")
-    orders = orders.agg(row_count("order_num"), money_total("spend", "order_amount"), F.expr("max(creation_time) AS latest"))
+    orders = orders.agg(
+        row_count("order_num"), money_total("spend", "order_amount"), F.expr("max(creation_time) AS latest")
+    )
     members = tables["members"].select("member_id", "guide_no", "vip_status")
     guides = tables["guides"].select("guide_no", "guide_id")
     as_of = f"DATE'{today}'" if today else "current_date()"

@@ -1,5 +1,7 @@
 """The shop scorecard: labels, channel sales and holdings of every merchant."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from tablework.functions.measures import money_total, row_count
 from tablework.operators.joins import JoinStep, attach_totals, join_chain
 from tablework.operators.sql import publish_view
 from tablework.plans.retail import CHANNEL_PAID, LIVE, ON_SALE
-from tablework.sinks.tables import Table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
-from tablework.workspace import work_folder
+
+logger = logging.getLogger(__name__)
 
 CHANNELS = ("mall", "agency", "store")
 
@@ -23,6 +26,12 @@ def category_labels(lookups: DataFrame) -> DataFrame:
     )
 
 
+def report_ambiguous_categories(lookups: DataFrame, findings: Table) -> None:
+    """Write the category keys that several dictionary rows define, and warn if there are any."""
+    if found := findings.replace(category_labels(lookups).where("definitions > 1")).count():
+        logger.warning("%d category keys have several definitions; see %s", found, findings.path)
+
+
 def area_names(lookups: DataFrame, level: str) -> DataFrame:
     """The dictionary of areas, as `<level>_code` and `<level>_name`."""
     return lookups.where("kind = 'area'").selectExpr(f"code AS {level}_code", f"main_name AS {level}_name")
@@ -62,8 +71,7 @@ def score_shops(tables: Tables) -> DataFrame:
 
 
 def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View of each shop's labels, sales and holdings. Ambiguous category keys go to a table."""
+    """View of each shop's labels, sales and holdings. Ambiguous category keys are reported."""
     tables = FolderDatabase(spark, data_dir)
-    ambiguous = category_labels(tables["lookups"]).where("definitions > 1")
-    Table(spark, work_folder(spark, "ambiguous_categories")).replace(ambiguous)
+    report_ambiguous_categories(tables["lookups"], work_table(spark, "ambiguous_categories"))
     return publish_view(score_shops(tables), "shop_scorecard")

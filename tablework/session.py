@@ -7,8 +7,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression costs several JVM calls each.
+    # Jobs run many short queries. These cut the fixed cost of describing and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -16,12 +23,8 @@ def start_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
     """Start a session on `local_cores` cores, or wherever spark-submit points if that is None."""
     builder = SparkSession.builder.appName("tablework").config(map=SETTINGS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.driver.memory", memory)
-            .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
-        )
+        sizes = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": memory}
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS | sizes)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -28,7 +28,9 @@ class CohortExport:
         self.id_column, self.name_column = id_column, name_column
         self.manifest = Table(spark, f"{folder}/_manifest")
 
-    def write(self, lists: DataFrame, entries: DataFrame, rows: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
+    def write(
+        self, lists: DataFrame, entries: DataFrame, rows: DataFrame, on: str, columns: Sequence[str]
+    ) -> DataFrame:
         """Write the lists that are not written yet, and return the rows of all as read back.
 
         `entries` has each list's id once per value of `on`. A list with a text that no cell can

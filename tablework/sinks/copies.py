@@ -29,22 +29,24 @@ def copy_into(
     2. `update_columns` take their values from the last source row, and `defaults` complete new rows;
     3. the clashing source rows go to `errors`, or without that table fail the copy before it writes.
 
-    Repeating a copy leaves the same rows. With a `batch`, a finished copy is not even repeated.
+    Only the second rewrites the table; the others append. Repeating a copy leaves the same rows,
+    and with a `batch` a finished copy is not even repeated.
     """
     if batch and target.has_taken(batch):
-        return merge.unchanged(target.read())
+        return merge.marked(target.read(), "kept")
     current = target.read()
     if ignore:
-        state = merge.insert_ignore(current, source, keys, order_by)
+        new = merge.new_rows(current, source, keys, order_by)
     elif update_columns:
         state = merge.upsert(current, source, keys, update_columns, order_by, defaults)
+        return target.replace(state, notes=[merge.OUTCOME], batch=batch)
     else:
-        state, clashes, clash_count = merge.insert(current, source, keys)
+        new, clashes, clash_count = merge.split_clashes(current, source, keys)
         if errors is not None:
             errors.replace(clashes)
         elif clash_count:
             raise KeyClash(f"{clash_count} source rows have a key that is taken or repeated")
-    return target.replace(state, notes=[merge.OUTCOME], batch=batch)
+    return merge.marked(current, "kept").union(merge.marked(target.append(new, batch), "inserted"))
 
 
 def update_table(target: Table, source: DataFrame, keys: Names, skip_nulls: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ Null is an empty field and the empty string is `""`, so no text is reserved as a
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tablework.functions.names import quoted
 from tablework.sinks.versions import current_export, new_export
@@ -25,13 +25,19 @@ _DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 
+def _is_lone_value(schema: StructType) -> bool:
+    """Whether the only column is not text. Its nulls are written as `""`, as readers skip blank lines."""
+    return len(schema) == 1 and not isinstance(schema[0].dataType, StringType)
+
+
 def export_csv(rows: DataFrame, folder: str, sep: str = ",") -> str:
     """Write `rows` as CSV files with a header each, and return the time-stamped folder they are in."""
-    if len(rows.columns) == 1:
-        refusal = "raise_error('a null in the only column would be a blank line, which CSV readers skip')"
+    null = '""' if _is_lone_value(rows.schema) else ""
+    if len(rows.columns) == 1 and not null:
+        refusal = "raise_error('a null in a single text column would be a blank line, which CSV readers skip')"
         rows = rows.where(f"if({quoted(rows.columns[0])} IS NULL, {refusal}, true)")
     with new_export(rows.sparkSession, folder) as path:
-        rows.write.options(**_DIALECT, sep=sep, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+        rows.write.options(**_DIALECT, sep=sep, nullValue=null, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 
@@ -39,5 +45,6 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType, sep: s
     """The rows of the last finished export in `folder`."""
     # Spark reads unquoted empty fields as null and also whatever equals `nullValue`, by default
     # the empty string. A value that is in no file keeps `""` a string.
-    reader = spark.read.options(**_DIALECT, sep=sep, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    null = "" if _is_lone_value(schema) else uuid.uuid4().hex
+    reader = spark.read.options(**_DIALECT, sep=sep, multiLine=True, mode="FAILFAST", nullValue=null)
     return reader.schema(schema).csv(current_export(spark, folder))

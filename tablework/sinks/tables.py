@@ -12,6 +12,7 @@ from tablework import folders
 from tablework.errors import CountMismatch
 from tablework.operators.columns import conform
 from tablework.sinks.versions import Version, current_version, publish, published_content, run_name
+from tablework.workspace import work_folder
 
 _PARTITION = "partition_key"
 
@@ -87,23 +88,24 @@ class Table:
         version = self._version()
         if _has_taken(version, batch):
             return self.read()
-        name = run_name()
-        rows.write.parquet(f"{self.path}/{name}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        name, written = self._write(rows)
         if expected_rows is not None and (found := written.count()) != expected_rows:
             raise CountMismatch(f"{self.path} got {found} rows instead of {expected_rows}")
         schema = StructType([field for field in rows.schema if field.name not in notes])
         self._publish(version, schema, {name: name}, batch)
         return written
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add `rows` by column name, creating the table if absent. Extra columns are refused."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add `rows` by column name, and return what was added as read back.
+
+        An absent table is created. Missing columns are null and extra ones are refused.
+        """
         version = self._version()
         if _has_taken(version, batch):
-            return
-        rows, name = self._fitted(rows, version), run_name()
-        rows.write.parquet(f"{self.path}/{name}")
-        self._publish(version, rows.schema, version.content.get("parts", {}) | {name: name}, batch)
+            return self.read(partitions=[])
+        name, written = self._write(self._fitted(rows, version))
+        self._publish(version, written.schema, version.content.get("parts", {}) | {name: name}, batch)
+        return written
 
     def replace_partitions(
         self, rows: DataFrame, by: str, covers: Iterable[object] = (), batch: Batch | None = None, regroup: bool = True
@@ -128,6 +130,16 @@ class Table:
         parts = version.content.get("parts", {}) | dict.fromkeys(map(str, covers)) | written
         self._publish(version, rows.schema, parts, batch)
 
+    def unused_folders(self) -> list[str]:
+        """The subfolders of replaced and stopped writes, which may be cleared while no job uses the table."""
+        used = {part.split("/")[0] for part in self._version().content.get("parts", {}).values() if part}
+        return [f"{self.path}/{name}" for name in folders.list_names(self.spark, self.path) if name not in used]
+
+    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        name = run_name()
+        rows.write.parquet(f"{self.path}/{name}")
+        return name, self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+
     def _version(self) -> Version:
         return current_version(self.spark, self.path)
 
@@ -141,3 +153,8 @@ class Table:
     def _publish(self, previous: Version, schema: StructType, parts: dict, batch: Batch | None) -> None:
         batches = previous.content.get("batches", {}) | dict([batch] if batch else [])
         publish(self.spark, self.path, previous, {"schema": schema.jsonValue(), "parts": parts, "batches": batches})
+
+
+def work_table(spark: SparkSession, purpose: str) -> Table:
+    """A table, not yet written, at a new place in the shared folder."""
+    return Table(spark, work_folder(spark, purpose))

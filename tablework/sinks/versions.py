@@ -6,6 +6,7 @@ run that is under way or was stopped. Each output folder has one writer at a tim
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from tablework import folders
 
+logger = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """What an output folder holds. Number 0 means that nothing was published yet."""
@@ -44,6 +47,7 @@ def published_content(spark: SparkSession, folder: str) -> dict:
 def publish(spark: SparkSession, folder: str, previous: Version, content: dict) -> None:
     """Make `content` the successor of `previous`. Fails if another run has done so meanwhile."""
     folders.create_text(spark, f"{folder}/_versions/{previous.number + 1:010d}.json", json.dumps(content))
+    logger.info("published version %d of %s", previous.number + 1, folder)
 
 
 def run_name() -> str:

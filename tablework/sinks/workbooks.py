@@ -1,6 +1,7 @@
 """Spreadsheet exports. Spark renders the cells, and every task zips its own rows into workbooks."""
 
 import math
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
@@ -29,6 +30,9 @@ MAX_NUMBER_DIGITS = 15
 MIN_ROWS_PER_TASK = 10_000
 
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+# Readers decode _xHHHH_ as a character, so an underscore that starts such text is itself encoded.
+_LOOKS_ESCAPED, _UNDERSCORE = "_(?=x[0-9A-Fa-f]{4})", "_x005F_"
+_TEXT_START, _TEXT_END = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 _TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
@@ -43,11 +47,11 @@ def _cell_start(index: int) -> str:
 def _escaped(text: Column) -> Column:
     for character, escape in _XML_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
+    return F.regexp_replace(text, _LOOKS_ESCAPED, _UNDERSCORE)
 
 
 def _text_cell(start: str, escaped: Column) -> Column:
-    return F.concat(F.lit(f'{start} t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
+    return F.concat(F.lit(start + _TEXT_START), escaped, F.lit(_TEXT_END))
 
 
 def _number_cell(start: str, number: Column) -> Column:
@@ -75,17 +79,14 @@ def _cell(index: int, value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(cell, F.lit(f"{start}/>"))
 
 
-def _header(spark: SparkSession, labels: Sequence[str]) -> str:
-    escaped = spark.sql("SELECT 1").select(F.transform(F.lit(list(labels)), _escaped)).first()[0]
-    return "".join(
-        f'{_cell_start(index)} t="inlineStr"><is><t xml:space="preserve">{label}</t></is></c>'
-        for index, label in enumerate(escaped)
-    )
+def _header_cell(index: int, label: str) -> str:
+    escaped = re.sub(_LOOKS_ESCAPED, _UNDERSCORE, label.translate(str.maketrans(_XML_ESCAPES)))
+    return _cell_start(index) + _TEXT_START + escaped + _TEXT_END
 
 
 def _zip(rendered: DataFrame, folder: str, labels: Sequence[str], row_limit: int) -> DataFrame:
-    spark = rendered.sparkSession
-    write = partial(write_sheets, folders.qualify(spark, folder), _header(spark, labels), row_limit)
+    header = "".join(_header_cell(index, label) for index, label in enumerate(labels))
+    write = partial(write_sheets, folders.qualify(rendered.sparkSession, folder), header, row_limit)
     return rendered.mapInArrow(write, "book string, row_count bigint")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tablework.operators.ordering import BLOCK, ROW_BITS, running_sums
+from tablework.workspace import stage
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 8192
@@ -26,11 +27,11 @@ def in_reading_order(scanned: DataFrame) -> DataFrame:
     """Add `line_order`, which rises within a block. Apply it before anything shuffles the lines.
 
     Blocks are also cut to a fixed number of lines, which spreads the work on a file that only one
-    task can read, such as a compressed one. A scan always gives its lines in the same order, so a
-    retried task numbers them alike.
+    task can read, such as a compressed one. The lines are staged, because a second scan may split
+    the files differently if the cluster has gained or lost executors.
     """
     ordered = scanned.withColumn("line_order", F.monotonically_increasing_id() % (1 << ROW_BITS))
-    return ordered.withColumn(BLOCK, F.expr(f"{BLOCK} + line_order div {LINES_PER_BLOCK}"))
+    return stage(ordered.withColumn(BLOCK, F.expr(f"{BLOCK} + line_order div {LINES_PER_BLOCK}")))
 
 
 def read_lines(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:

@@ -14,7 +14,7 @@ from tablework.operators.records import ACCEPTED
 from tablework.plans.loads.files import goods_loader
 from tablework.plans.retail import COUNTS_AS_SOLD, GOODS_COLUMNS, GOODS_SCHEMA
 from tablework.sinks.loader import FileLoader
-from tablework.sinks.tables import Batch, Table
+from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
 from tablework.sources.delimited import split_records
 from tablework.sources.text import in_reading_order, scan_lines
@@ -46,7 +46,9 @@ def keep_goods_replica(
     """
     bucket = key_bucket("goods_id", buckets)
     if not replica.exists():
-        replica.replace_partitions(goods.selectExpr(*GOODS_COLUMNS, "bigint(NULL) AS first_seq", "bigint(NULL) AS last_seq"), bucket)
+        replica.replace_partitions(
+            goods.selectExpr(*GOODS_COLUMNS, "bigint(NULL) AS first_seq", "bigint(NULL) AS last_seq"), bucket
+        )
 
     def process(rows: DataFrame, batch: Batch) -> None:
         fold_into(replica, rows, _merge_versions, bucket, batch)
@@ -60,7 +62,9 @@ def _add_units(rows: DataFrame) -> DataFrame:
     return totals.withColumn("net_units", F.expr("sold_units - returned_units"))
 
 
-def keep_net_sales(lines: Feed, returns: Feed, tables: Tables, counters: Table, every: str | None = None, buckets: int = 8) -> StreamingQuery:
+def keep_net_sales(
+    lines: Feed, returns: Feed, tables: Tables, counters: Table, every: str | None = None, buckets: int = 8
+) -> StreamingQuery:
     """Count units sold and returned per product. A return that comes before its line waits for it."""
     trades = tables["trades"].where(COUNTS_AS_SOLD).selectExpr("trade_id", "true AS counts")
     goods = tables["goods"].select("goods_id", "sharding_key")
@@ -74,8 +78,10 @@ def keep_net_sales(lines: Feed, returns: Feed, tables: Tables, counters: Table,
         judged = join_lookup(new_lines, near_keys(trades, new_lines, "trade_id"), "trade_id")
         judged = judged.selectExpr("line_id", "if(counts, goods_id, NULL) AS goods_id", "num AS sold_units")
         with cached(judged) as sold, room.admit(sold.drop("sold_units"), new_returns, batch) as returned:
-            units = stack([sold, returned]).groupBy("goods_id").agg(unit_total("sold_units"), unit_total("returned_units"))
-            fold_into(counters, units.join(goods, "goods_id"), _add_units, key_bucket("goods_id", buckets), batch)
+            moved = stack([sold, returned]).groupBy("goods_id")
+            units = moved.agg(unit_total("sold_units"), unit_total("returned_units"))
+            with cached(units.join(goods, "goods_id")) as changes:
+                fold_into(counters, changes, _add_units, key_bucket("goods_id", buckets), batch)
 
     counters.create_empty(_add_units(goods.selectExpr("*", "0L AS sold_units", "0L AS returned_units")).schema)
     both = stack([lines.stream(LINE_SCHEMA).withColumn("is_line", F.lit(True)), returns.stream(RETURN_SCHEMA)])
@@ -100,19 +106,21 @@ def watch_csv_folder(
         files = lines.selectExpr("file", "'csv' AS file_type").distinct()
         loader.load(files, split_records(in_reading_order(lines), F.col("sep")))
 
-    return for_each_batch(identify(scanned) if identify else scanned, f"{loader.target.path}/_checkpoint", process, every)
+    return for_each_batch(
+        identify(scanned) if identify else scanned, f"{loader.target.path}/_checkpoint", process, every
+    )
 
 
 def stream_goods_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the backed-up versions, out of order, into a replica of the products."""
-    tables, replica = FolderDatabase(spark, data_dir), Table(spark, work_folder(spark, "goods_replica"))
+    tables, replica = FolderDatabase(spark, data_dir), work_table(spark, "goods_replica")
     keep_goods_replica(tables["goods"], replay(tables["goods_bak"], VERSION_SCHEMA), replica).awaitTermination()
     return replica.read().drop("first_seq")
 
 
 def stream_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines and the returns into net units sold per product."""
-    tables, counters = FolderDatabase(spark, data_dir), Table(spark, work_folder(spark, "sales_counters"))
+    tables, counters = FolderDatabase(spark, data_dir), work_table(spark, "sales_counters")
     feeds = replay(tables["trade_lines"], LINE_SCHEMA), replay(tables["refunds"], RETURN_SCHEMA)
     keep_net_sales(*feeds, tables, counters).awaitTermination()
     return counters.read()
@@ -122,7 +130,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a drop folder of the CSV uploads into a table, and return the load log."""
     uploads = FolderDatabase(spark, data_dir)["upload_files"]
     inbox = Inbox(uploads, work_folder(spark, "inbox"), "csv")
-    loader = goods_loader(Table(spark, work_folder(spark, "loaded_goods")))
+    loader = goods_loader(work_table(spark, "loaded_goods"))
     files_per_batch = max(1, math.ceil(inbox.file_count / REPLAY_BATCHES))
     watch_csv_folder(inbox.folder_of("csv"), loader, identify_csv_upload, files_per_batch).awaitTermination()
     if not loader.manifest.exists():

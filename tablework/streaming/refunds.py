@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablework.operators.columns import stack
 from tablework.plans.retail import CONFIRMED_REFUND
-from tablework.sinks.tables import Batch, Table
+from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase
 from tablework.streaming.feeds import STREAM, Feed, for_each_batch, replay
 from tablework.streaming.state import WaitingRoom
-from tablework.workspace import work_folder
 
 TRADE_SCHEMA = "trade_id bigint, merchant_id bigint, pay_time timestamp_ntz"
 REFUND_SCHEMA = "refund_id bigint, trade_id bigint, status int, back_money decimal(18,2), confirm_time timestamp_ntz"
@@ -67,7 +66,7 @@ def close_refund_matches(matches: Table) -> None:
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trades and refunds, and flag the confirmed refunds with no payment in the week before."""
-    tables, matches = FolderDatabase(spark, data_dir), Table(spark, work_folder(spark, "refund_matches"))
+    tables, matches = FolderDatabase(spark, data_dir), work_table(spark, "refund_matches")
     feeds = replay(tables["trades"], TRADE_SCHEMA), replay(tables["refunds"], REFUND_SCHEMA)
     keep_refund_matches(*feeds, matches).awaitTermination()
     close_refund_matches(matches)

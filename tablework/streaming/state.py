@@ -29,13 +29,10 @@ def fold_into(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     """Combine a batch with the partitions of `table` that it touches, and replace only those.
 
     `reduce` merges rows with the same key and must accept its own output. `by` is SQL for a row's
-    partition, which must follow from its key.
+    partition, which must follow from its key. The rows are read twice.
     """
-    if table.has_taken(batch):
-        return
-    with cached(reduce(rows)) as changes:
-        touched = [row[0] for row in changes.selectExpr(by).distinct().collect()]
-        table.replace_partitions(reduce(stack([table.read(touched), changes])), by, batch=batch)
+    touched = [row[0] for row in rows.selectExpr(by).distinct().collect()]
+    table.replace_partitions(reduce(stack([table.read(touched), rows])), by, batch=batch)
 
 
 def near_keys(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -56,7 +53,7 @@ def first_arrivals(rows: DataFrame, key: str, seen: Table, batch: Batch) -> Iter
     seen.create_empty(rows.select(key).schema)
     with cached(rows.distinct().join(near_keys(seen.read(), rows, key), key, "left_anti")) as fresh:
         yield fresh
-        seen.append(fresh.select(key), batch)
+        seen.append(fresh.select(key).hint("rebalance"), batch)
 
 
 class WaitingRoom:

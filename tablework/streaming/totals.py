@@ -8,11 +8,10 @@ from tablework.functions.dates import days_before
 from tablework.functions.measures import money_total, row_count, unit_total
 from tablework.operators.ordering import latest_per_key
 from tablework.plans.retail import CLOSING_DAY, LIVE, NEVER_ORDERED, OPEN, OWED, SETTLED, STORE_ORDER, VALID_STATUS
-from tablework.sinks.tables import Batch, Table
+from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase
 from tablework.streaming.feeds import Feed, for_each_batch, replay
-from tablework.streaming.state import first_arrivals, fold_into, key_bucket
-from tablework.workspace import work_folder
+from tablework.streaming.state import cached, first_arrivals, fold_into, key_bucket
 
 PAYMENT_SCHEMA = """
     trade_id bigint, merchant_id bigint, order_status int, delete_flag int, pay_time timestamp_ntz,
@@ -46,7 +45,8 @@ def keep_daily_orders(trades: Feed, daily: Table, every: str | None = None) -> S
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
-        counts, sums = map(unit_total, ["order_num", "valid_order_num"]), map(money_total, ["order_total_amount", *valid_money])
+        counts = map(unit_total, ["order_num", "valid_order_num"])
+        sums = map(money_total, ["order_total_amount", *valid_money])
         return rows.groupBy("merchant_id", "report_day").agg(*counts, *sums)
 
     def process(rows: DataFrame, batch: Batch) -> None:
@@ -91,7 +91,9 @@ def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None,
     """
     orders = trades.stream(ORDER_SCHEMA).where(f"{STORE_ORDER} AND member_id IS NOT NULL")
     totals = orders.groupBy("member_id").agg(
-        row_count("order_num"), money_total("spend", "order_amount"), F.expr("max(struct(creation_time, trade_id)) AS latest")
+        row_count("order_num"),
+        money_total("spend", "order_amount"),
+        F.expr("max(struct(creation_time, trade_id)) AS latest"),
     )
     changed = totals.selectExpr(
         "member_id", "order_num", "spend", "latest.trade_id AS last_trade_id", "latest.creation_time AS last_order_time"
@@ -101,10 +103,8 @@ def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None,
         return latest_per_key(rows, "member_id", "order_num")
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        # The state store commits only if the batch is evaluated, even when the table has it already.
-        if profiles.has_taken(batch):
-            rows.count()
-        fold_into(profiles, rows, newest, key_bucket("member_id", buckets), batch)
+        with cached(rows):
+            fold_into(profiles, rows, newest, key_bucket("member_id", buckets), batch)
 
     profiles.create_empty(changed.schema)
     return for_each_batch(changed, f"{profiles.path}/_checkpoint", process, every, output_mode="update")
@@ -112,14 +112,14 @@ def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None,
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into daily order figures per merchant, adding late orders to their own day."""
-    daily = Table(spark, work_folder(spark, "daily_orders"))
+    daily = work_table(spark, "daily_orders")
     keep_daily_orders(replay(FolderDatabase(spark, data_dir)["trades"], PAYMENT_SCHEMA), daily).awaitTermination()
     return daily.read()
 
 
 def stream_settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the settlements, some of which come twice or late, into daily totals per merchant and book."""
-    totals = Table(spark, work_folder(spark, "settlement_totals"))
+    totals = work_table(spark, "settlement_totals")
     feed = replay(FolderDatabase(spark, data_dir)["settlements"], SETTLEMENT_SCHEMA)
     keep_settlement_totals(feed, totals).awaitTermination()
     return totals.read()
@@ -127,7 +127,7 @@ def stream_settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_member_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into buyer profiles. Days since the last order are added when they are read."""
-    profiles = Table(spark, work_folder(spark, "buyer_profiles"))
+    profiles = work_table(spark, "buyer_profiles")
     keep_buyer_profiles(replay(FolderDatabase(spark, data_dir)["trades"], ORDER_SCHEMA), profiles).awaitTermination()
     idle_days = F.coalesce(days_before(CLOSING_DAY, "last_order_time"), F.lit(NEVER_ORDERED))
     return profiles.read().withColumn("no_order_days", idle_days)

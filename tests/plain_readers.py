@@ -15,7 +15,7 @@ NULLS = ("", "NA", "NULL", None)
 
 def csv_records(upload: dict) -> list[list[str]]:
     """The header and records of a CSV upload; nothing if it is unreadable."""
-    text = io.StringIO((upload["body"] or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((upload["body"] or "").removeprefix("\ufeff"), newline="")
     try:
         return [record for record in csv.reader(text, delimiter=upload["sep"] or ",", strict=True) if record]
     except csv.Error:
@@ -41,11 +41,16 @@ def sheet_records(content: bytes | None) -> dict[int, dict[str, str | Decimal]]:
             return shared[int(text(cell, "v"))]
         return text(cell, "t") if kind == "inlineStr" else Decimal(text(cell, "v"))
 
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     rows = elements("xl/" + links[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
     return {
-        int(row.getAttribute("r")): {cell.getAttribute("r").rstrip("0123456789"): value(cell) for cell in row.childNodes if cell.childNodes}
+        int(row.getAttribute("r")): {
+            cell.getAttribute("r").rstrip("0123456789"): value(cell) for cell in row.childNodes if cell.childNodes
+        }
         for row in rows
         if row.childNodes
     }

@@ -8,7 +8,7 @@ from tablework.errors import SchemaMismatch
 from tablework.operators.profile import measure_declared_columns
 from tablework.plans.audits.columns import export_length_report
 from tablework.plans.audits.migration import check_content, check_row_counts, copy_database
-from tablework.plans.views.shops import category_labels
+from tablework.plans.views.shops import report_ambiguous_categories
 from tablework.sinks.versions import current_export
 from tablework.sources.databases import FolderDatabase
 from tests.plain_readers import sheet_records
@@ -50,7 +50,10 @@ def test_checksums_see_what_counts_miss(frame, database):
         None: ([("a", "b")], [], "count"),
     }
     source, target = (
-        frame("name string, x string, y string", [(name, *row) for name, sides in differences.items() for row in sides[side]])
+        frame(
+            "name string, x string, y string",
+            [(name, *row) for name, sides in differences.items() for row in sides[side]],
+        )
         for side in (0, 1)
     )
     results = database("results")
@@ -74,7 +77,9 @@ def test_database_copy_checks_first_and_resumes(database):
 
 def test_length_report_goes_on_past_missing_columns(spark, frame, tmp_path):
     tables = {"t": frame("name string, unused string, n int", [("订单", None, 1), ("abc", None, 2)])}
-    declared = frame(CATALOG, [("t", "name", 30), ("t", "unused", 3), ("t", "n", 3), ("t", "NAME", 3), ("gone", "name", 3)])
+    declared = frame(
+        CATALOG, [("t", "name", 30), ("t", "unused", 3), ("t", "n", 3), ("t", "NAME", 3), ("gone", "name", 3)]
+    )
     report = export_length_report(tables, declared, str(tmp_path))
     assert_rows(report.select("actual_bytes", "actual_chars"), [(6, 3), (None, None), *[(-1, -1)] * 3])
     [book] = Path(current_export(spark, str(tmp_path))).glob("*.xlsx")
@@ -87,7 +92,9 @@ def test_all_columns_of_a_table_are_measured_in_one_scan(spark, frame):
     assert plan_of(measured).count("FileScan") == 1
 
 
-def test_ambiguous_category_takes_its_lowest_code(like_sample):
+def test_ambiguous_category_takes_its_lowest_code_and_is_reported(like_sample, table, caplog):
     key = {"kind": "category", "item_type": 1, "sub_type": 2, "main_name": "a"}
     lookups = like_sample("lookups", [key | {"code": 2, "sub_name": "b"}, key | {"code": 1}])
-    assert_rows(category_labels(lookups), [(1, 2, None, 2)])
+    report_ambiguous_categories(lookups, table())
+    assert_rows(table().read(), [(1, 2, None, 2)])
+    assert "1 category keys" in caplog.text

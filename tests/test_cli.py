@@ -23,7 +23,10 @@ def run(spark):
 
 def test_list_names_and_describes_the_queries(run, capsys):
     run("list")
-    assert any(line.startswith("shop_scorecard") and "View of each shop" in line for line in capsys.readouterr().out.splitlines())
+    assert any(
+        line.startswith("shop_scorecard") and "View of each shop" in line
+        for line in capsys.readouterr().out.splitlines()
+    )
 
 
 def test_named_query_and_history_commands(run, table, tmp_path):
@@ -35,7 +38,9 @@ def test_named_query_and_history_commands(run, table, tmp_path):
 
 
 def test_files_are_loaded_changed_copied_checked_and_exported(spark, run, tmp_path, capsys):
-    for name, text in {"drop/a.csv": "id;price\n1;2\n", "drop/b.csv": "price;id\n2.5;2\n", "sql/1": "DELETE FROM p WHERE id=1;"}.items():
+    for name, text in {
+        "drop/a.csv": "id;price\n1;2\n", "drop/b.csv": "price;id\n2.5;2\n", "sql/1": "DELETE FROM p WHERE id=1;"
+    }.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     shop = tmp_path / "shop"
@@ -54,5 +59,12 @@ def test_files_are_loaded_changed_copied_checked_and_exported(spark, run, tmp_pa
         assert run("column-lengths", source=database.url, output=tmp_path / "lengths") == 0
 
     capsys.readouterr()
-    run("export", source=shop, named="dear=SELECT id FROM p WHERE price > :low", sql="TABLE dear", param="low=3", output=tmp_path / "out")
+    run(
+        "export",
+        source=shop,
+        named="dear=SELECT id FROM p WHERE price > :low",
+        sql="TABLE dear",
+        param="low=3",
+        output=tmp_path / "out",
+    )
     assert [part.read_text() for part in Path(capsys.readouterr().out.strip()).glob("part-*")] == ["id\n1\n"]

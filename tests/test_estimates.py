@@ -17,7 +17,9 @@ def values_of(folder, path):
 
 def is_quantile(value, ordered, share, error):
     below, up_to = bisect_left(ordered, value), bisect_right(ordered, value)
-    return below < up_to and below <= math.ceil((share + error) * len(ordered)) and up_to >= int((share - error) * len(ordered))
+    return below < up_to and below <= math.ceil((share + error) * len(ordered)) and up_to >= int(
+        (share - error) * len(ordered)
+    )
 
 
 def test_hot_keys(spark, rough_dir):
@@ -56,7 +58,8 @@ def test_monthly_buyers(spark, rough_dir):
     exact = duckdb_over(rough_dir).execute("""
         SELECT merchant_id, date_trunc('month', pay_time)::DATE AS sale_month, count(*), count(DISTINCT member_id)
         FROM trades
-        WHERE delete_flag = 0 AND order_status IN (1, 3, 4) AND pay_time IS NOT NULL AND merchant_id + member_id IS NOT NULL
+        WHERE delete_flag = 0 AND order_status IN (1, 3, 4) AND pay_time IS NOT NULL
+          AND merchant_id IS NOT NULL AND member_id IS NOT NULL
         GROUP BY GROUPING SETS ((merchant_id, sale_month), (sale_month))
     """)
     expected = {row[:2]: row[2:] for row in exact.fetchall()}
@@ -67,7 +70,9 @@ def test_monthly_buyers(spark, rough_dir):
 
 
 def test_sketches_stay_within_bounds_beyond_their_size(spark, table):
-    rows = spark.range(600_000).selectExpr("'all' AS g", "id", "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS v")
+    rows = spark.range(600_000).selectExpr(
+        "'all' AS g", "id", "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS v"
+    )
     [hot] = frequent_values(rows, "g", "v").collect()
     assert hot.v == -1 and abs(hot.estimated_rows - 6000) <= 600
     assert all(abs(row.cut_value - row.cut_no * 60_000) <= 3000 for row in equal_count_cuts(rows, "g", "id").collect())

@@ -23,7 +23,9 @@ def script_lines(spark, folder) -> list[str]:
 
 
 def test_csv_round_trip_is_exact(spark, as_if_large, frame, tmp_path):
-    texts = [None, "", "NULL", "\\N", " a ", '"', '\\"', "a,b", "\r", "a\r\nb", "\n", "#", "﻿", "\x00", "😀" * 70_000]
+    texts = [
+        None, "", "NULL", "\\N", " a ", '"', '\\"', "a,b", "\r", "a\r\nb", "\n", "#", "\ufeff", "\x00", "😀" * 70_000
+    ]
     values = (2**63 - 1, Decimal("-9999999999999999.99"), datetime(2018, 3, 11, 2, 30, 0, 1))
     schema = "a string, id bigint, price decimal(18,2), at timestamp_ntz, z string"
     rows = frame(schema, [(text, *values, text) for text in texts] + [{}])
@@ -31,11 +33,17 @@ def test_csv_round_trip_is_exact(spark, as_if_large, frame, tmp_path):
     assert_rows(read_csv_export(spark, str(tmp_path), rows.schema), rows)
 
 
+def test_nulls_of_a_single_number_column_survive(spark, frame, tmp_path):
+    rows = frame("id bigint", [(1,), (None,)])
+    export_csv(rows, str(tmp_path))
+    assert_rows(read_csv_export(spark, str(tmp_path), rows.schema), rows)
+
+
 def test_only_a_finished_export_replaces_the_last(spark, frame, tmp_path):
     folder = str(tmp_path)
     first, second = export_csv(spark.range(1), folder), export_csv(spark.range(2), folder)
     with pytest.raises(SparkRuntimeException, match="blank line"):
-        export_csv(frame("id bigint", [(1,), (None,)]), folder)
+        export_csv(frame("note string", [("",), (None,)]), folder)
     assert first != second == current_export(spark, folder)
 
 
@@ -59,7 +67,9 @@ def test_literals(as_if_large, frame, kind, value, literal):
 
 def test_upsert_statements_are_bounded_and_a_rerun_replaces_them(spark, as_if_large, frame, tmp_path):
     rows = frame("id int, `the note` string", [(3, "c"), (1, None), (2, "b")])
-    options = {"table": "t", "order_by": "id", "on_duplicate": overwrite_clause(["the note"]), "placeholders": {"n": "0"}}
+    options = {
+        "table": "t", "order_by": "id", "on_duplicate": overwrite_clause(["the note"]), "placeholders": {"n": "0"}
+    }
     export_upsert_script(rows, str(tmp_path), rows_per_statement=2, **options)
     assert script_lines(spark, tmp_path) == [
         f"INSERT INTO t(id, `the note`, n) VALUES {values} ON DUPLICATE KEY UPDATE `the note`=VALUES(`the note`);"

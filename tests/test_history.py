@@ -26,8 +26,12 @@ def trade(created, paid, amount=1, merchant_id=1, **others):
 
 @pytest.fixture
 def tables(like_sample):
-    merchants = [{"merchant_id": key, "creation_time": at(created)} for key, created in [(1, -9), (2, 0.9), (3, -9), (4, 1)]]
-    trades = [trade(0, 0, 10, order_status=1), trade(0.5, 0.5, 5, order_status=2), trade(1, 1), trade(0, 2, merchant_id=3)]
+    merchants = [
+        {"merchant_id": key, "creation_time": at(created)} for key, created in [(1, -9), (2, 0.9), (3, -9), (4, 1)]
+    ]
+    trades = [
+        trade(0, 0, 10, order_status=1), trade(0.5, 0.5, 5, order_status=2), trade(1, 1), trade(0, 2, merchant_id=3)
+    ]
     rows = {"merchants": merchants, "trades": trades, "settlements": [], "members": []}
     return {name: like_sample(name, content) for name, content in rows.items()}
 
@@ -35,7 +39,9 @@ def tables(like_sample):
 def test_days_are_half_open_and_recency_may_be_null_or_negative(tables):
     figures = daily_figures(tables, DAY, DAY + ONE_DAY)
     assert_rows(
-        figures.select("merchant_id", "order_num", "valid_order_num", "order_total_amount", "order_amount", "idle_days"),
+        figures.select(
+            "merchant_id", "order_num", "valid_order_num", "order_total_amount", "order_amount", "idle_days"
+        ),
         [(1, 2, 1, 15, 10, 0), (2, 0, 0, 0, 0, None), (3, 0, 0, 0, 0, -2)],
     )
 
@@ -64,6 +70,14 @@ def test_restarted_backfill_equals_single_days(tables, table):
     assert_rows(filled, stack(daily_figures(tables, day, day + ONE_DAY) for day in days_between(first, end)))
 
 
+def test_named_rebuild_writes_existing_days_once(tables, table):
+    end = DAY + 2 * ONE_DAY
+    backfill(tables | {"trades": tables["trades"].limit(0)}, table(), DAY, end)
+    files = set(backfill(tables, table(), DAY, end, rebuild="late orders").inputFiles())
+    assert table().read().where("order_num > 0").count() == 2
+    assert set(backfill(tables, table(), DAY, end, rebuild="late orders").inputFiles()) == files
+
+
 def test_day_filters_and_column_choice_reach_the_scans(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = plan_of(daily_figures(FolderDatabase(spark, data_dir("sf0.001")), DAY, DAY + ONE_DAY))
@@ -72,7 +86,9 @@ def test_day_filters_and_column_choice_reach_the_scans(spark):
 
 
 def test_restating_rewrites_only_wrong_days_and_only_once(like_sample, table):
-    trades = like_sample("trades", [trade(0, 0, 1), trade(0, 0, 2, sync_time=at(3)), trade(1, 1, 4), trade(2, 2, 8, sync_time=at(3))])
+    trades = like_sample(
+        "trades", [trade(0, 0, 1), trade(0, 0, 2, sync_time=at(3)), trade(1, 1, 4), trade(2, 2, 8, sync_time=at(3))]
+    )
     history = table()
     write_as_reported(trades, history)
     right_day = history.read([DAY + ONE_DAY]).inputFiles()

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from tablework.errors import KeyClash, SchemaMismatch
-from tablework.operators.merge import insert_ignore, upsert
+from tablework.operators.merge import new_rows, upsert
 from tablework.operators.unique_keys import judge_inserts
 from tablework.plans.goods.backups import copy_ignore_two_keys, restore_unique_goods
 from tablework.sinks.copies import copy_into, update_table
@@ -37,7 +37,7 @@ def one_at_a_time(target, source, overwrite):
 @given(st.lists(rows, unique_by=lambda row: row[0], max_size=4), st.lists(rows, min_size=4, max_size=14))
 def test_ignore_and_upsert_equal_row_by_row_writes(frame, target, source):
     old, new = frame(TARGET, target), frame(SOURCE, [(seq, *row) for seq, row in enumerate(source)][::-1])
-    assert_rows(insert_ignore(old, new, "id", "seq").drop("outcome"), one_at_a_time(target, source, False))
+    assert_rows(old.union(new_rows(old, new, "id", "seq")), one_at_a_time(target, source, False))
     assert_rows(upsert(old, new, "id", "v", "seq").drop("outcome"), one_at_a_time(target, source, True))
 
 
@@ -109,7 +109,9 @@ def blockers_one_at_a_time(target, offers):
 def test_two_keys_follow_long_chains(frame, chain_rows):
     draw = random.Random(2)
     chain = [(seq, seq // 2, f"c{(seq + 1) // 2}") for seq in range(200)]
-    tangle = [(200 + seq, draw.choice([None, *range(500, 512)]), draw.choice([None, *"abcdefghij"])) for seq in range(40)]
+    tangle = [
+        (200 + seq, draw.choice([None, *range(500, 512)]), draw.choice([None, *"abcdefghij"])) for seq in range(40)
+    ]
     target = [(500, "a"), (501, "a"), (502, None)]
     source = frame("seq int, id int, article string", chain + tangle)
     judged = judge_inserts(frame("id int, article string", target), source, ["id", "article"], "seq", chain_rows)

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from tablework.operators.learning import Propensity, Segmentation, score_quality
-from tablework.plans.models.propensities import member_repurchase_model, refund_risk_model, score_refund_risk, score_repurchase
+from tablework.plans.models.propensities import (
+    member_repurchase_model,
+    refund_risk_model,
+    score_refund_risk,
+    score_repurchase,
+)
 from tablework.plans.models.segments import member_rfm_clusters
 from tablework.plans.retail import CLOSING_DAY, MONTH_START
 from tablework.sinks.versions import published_content
@@ -53,7 +58,8 @@ def test_refund_risk_is_predicted_without_looking_ahead(spark, sample_dir, tmp_p
     truth = duckdb_over(sample_dir).execute("""
         SELECT trade_id, ifnull(order_amount, 0) AS baseline, EXISTS (
             SELECT 1 FROM refunds r
-            WHERE r.trade_id = t.trade_id AND r.creation_time >= pay_time AND r.creation_time < pay_time + INTERVAL 14 DAY
+            WHERE r.trade_id = t.trade_id
+              AND r.creation_time >= pay_time AND r.creation_time < pay_time + INTERVAL 14 DAY
         ) AS claimed
         FROM trades t WHERE channel = 'direct' AND pay_time >= DATE '2018-05-15' AND pay_time < DATE '2018-06-15'
     """)
@@ -91,4 +97,6 @@ def test_models_cope_with_rows_that_are_all_alike(frame):
 
 def test_tied_scores_count_half(frame):
     scored = frame("probability double, y boolean", [(0.1, False), (0.5, False), (0.5, True), (0.9, True)])
-    assert score_quality(scored, "y") == {"rows": 4, "actual_share": 0.5, "mean_probability": 0.5, "area_under_roc": 0.875}
+    assert score_quality(scored, "y") == {
+        "rows": 4, "actual_share": 0.5, "mean_probability": 0.5, "area_under_roc": 0.875
+    }

@@ -44,7 +44,9 @@ def test_hierarchy_equals_walking_up_from_every_node(as_if_large, frame, parents
         for steps, ancestor in enumerate(path[1:], 1):
             below[ancestor].append((steps, node))
     totals = [
-        (node, node, len(found), sum(value for _, value in found), max(found, default=[0])[0]) for node, found in below.items()
+        (
+            node, node, len(found), sum(value for _, value in found), max(found, default=[0])[0]
+        ) for node, found in below.items()
     ]
 
     links = frame("node bigint, parent bigint", parents.items())

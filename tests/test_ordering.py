@@ -4,7 +4,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.operators.ordering import BLOCK, in_blocks, latest_per_key, page, running_maxima, running_sums, with_offsets
+from tablework.operators.ordering import (
+    BLOCK,
+    in_blocks,
+    latest_per_key,
+    page,
+    running_maxima,
+    running_sums,
+    with_offsets,
+)
 from tablework.operators.periods import value_periods
 from tests.support import assert_rows
 
@@ -48,7 +56,9 @@ def test_paging_needs_an_order(rows):
 
 
 def test_latest_row_is_taken_whole(frame):
-    orders = frame("k int, t int, id int, note string", [(1, 5, 1, "a"), (1, 5, 2, None), (1, None, 3, "c"), (2, None, 4, "d")])
+    orders = frame(
+        "k int, t int, id int, note string", [(1, 5, 1, "a"), (1, 5, 2, None), (1, None, 3, "c"), (2, None, 4, "d")]
+    )
     assert_rows(latest_per_key(orders, "k", ["t", "id"]), [(1, 5, 2, None), (2, None, 4, "d")])
 
 

@@ -38,7 +38,13 @@ def test_later_statements_see_earlier_ones(as_if_large, replay):
     assert reasons == [None] * 6
     assert_rows(
         target["t"],
-        [(1, "x", None), (None, "c", None), (2, "it's; (1, '2')\n", None), (3, "NULL", None), (4, "n = 1 WHERE id = 1", -7)],
+        [
+            (1, "x", None),
+            (None, "c", None),
+            (2, "it's; (1, '2')\n", None),
+            (3, "NULL", None),
+            (4, "n = 1 WHERE id = 1", -7),
+        ],
     )
 
 

@@ -27,11 +27,15 @@ def arrive(spark, like_sample, tmp_path):
 
 def test_late_order_rewrites_only_its_own_week(arrive, table):
     order = {"merchant_id": 1, "delete_flag": 0, "order_status": 1, "order_amount": Decimal(2)}
-    keep_daily_orders(arrive("trades", order | {"pay_time": MARCH}, order | {"pay_time": JUNE}), table()).awaitTermination()
+    keep_daily_orders(
+        arrive("trades", order | {"pay_time": MARCH}, order | {"pay_time": JUNE}), table()
+    ).awaitTermination()
     june_files = table().read([date(2018, 5, 28)]).inputFiles()
     keep_daily_orders(arrive("trades", order | {"pay_time": MARCH}), table()).awaitTermination()
 
-    assert_rows(table().read().select("report_day", "order_num", "order_amount"), [(MARCH.date(), 2, 4), (JUNE.date(), 1, 2)])
+    assert_rows(
+        table().read().select("report_day", "order_num", "order_amount"), [(MARCH.date(), 2, 4), (JUNE.date(), 1, 2)]
+    )
     assert table().read([date(2018, 5, 28)]).inputFiles() == june_files != []
 
 
@@ -49,7 +53,9 @@ def test_repeated_entry_counts_once_across_a_stop(arrive, table, stopped_at):
 def test_older_order_counts_but_is_not_the_latest(arrive, table):
     order = {"member_id": 1, "channel": "store", "channel_status": "TRADE_FINISHED", "order_amount": Decimal(2)}
     with stopping_before_publish("table", after=1):
-        keep_buyer_profiles(arrive("trades", order | {"trade_id": 1, "creation_time": JUNE}), table()).awaitTermination()
+        keep_buyer_profiles(
+            arrive("trades", order | {"trade_id": 1, "creation_time": JUNE}), table()
+        ).awaitTermination()
     late = arrive("trades", order | {"trade_id": 2, "creation_time": MARCH}, order | {"trade_id": 3})
     keep_buyer_profiles(late, table()).awaitTermination()
     assert_rows(table().read(), [(1, 3, 6, 1, JUNE)])
@@ -67,7 +73,10 @@ def test_version_numbers_decide_whatever_arrives_first(arrive, like_sample, tabl
 
 @pytest.mark.parametrize("stopped_at", ["waiting", "parents"])
 def test_return_may_come_before_or_after_its_line(arrive, like_sample, table, stopped_at):
-    tables = {"trades": like_sample("trades", [{"trade_id": 1, "order_type": 2}]), "goods": like_sample("goods", [{"goods_id": 9}])}
+    tables = {
+        "trades": like_sample("trades", [{"trade_id": 1, "order_type": 2}]),
+        "goods": like_sample("goods", [{"goods_id": 9}]),
+    }
 
     def run(lines, returned_lines):
         lines = arrive("trade_lines", *({"line_id": key, "trade_id": 1, "goods_id": 9, "num": 10} for key in lines))

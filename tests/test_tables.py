@@ -28,6 +28,8 @@ def test_failed_write_leaves_the_old_rows(spark, table, write):
     with pytest.raises(SparkRuntimeException):
         getattr(target, write)(spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id"))
     assert_rows(target.read(), [(0,), (1,)])
+    [stopped] = target.unused_folders()
+    assert not any(stopped in path for path in target.read().inputFiles())
 
 
 def test_write_with_the_wrong_count_is_not_published(spark, table):
@@ -113,13 +115,17 @@ def test_catalog_gives_tables_and_declared_widths(spark, tmp_path):
 
 def test_constants_keep_the_types(as_if_large, frame):
     rows = frame("n int, price decimal(5,2), at timestamp_ntz, day date, note string", [{"note": "x"}])
-    values = {"n": 1, "price": Decimal("1.5"), "at": datetime(2018, 3, 11, 2, 30), "day": date(2018, 1, 1), "note": None}
+    values = {
+        "n": 1, "price": Decimal("1.5"), "at": datetime(2018, 3, 11, 2, 30), "day": date(2018, 1, 1), "note": None
+    }
     changed = set_constants(rows, values)
     assert changed.dtypes == rows.dtypes
     assert_rows(changed, [values.values()])
 
 
-@pytest.mark.parametrize("values", [{"other": 1}, {"n": "1"}, {"n": 2**31}, {"n": True}, {"price": Decimal("1.005")}, {"price": 1000}])
+@pytest.mark.parametrize(
+    "values", [{"other": 1}, {"n": "1"}, {"n": 2**31}, {"n": True}, {"price": Decimal("1.005")}, {"price": 1000}]
+)
 def test_unfit_constants_are_refused(frame, values):
     with pytest.raises(SchemaMismatch):
         set_constants(frame("n int, price decimal(5,2)", []), values)

@@ -54,7 +54,9 @@ def test_statements_close_at_line_ends(spark, drop, text, terminator, expected):
 
 
 def test_statements_span_splits(spark, as_if_large, drop):
-    statements = ["\n".join(f"第{number}条 line {line}" for line in range(number % 5 * 9 + 1)) + ";" for number in range(15)]
+    statements = [
+        "\n".join(f"第{number}条 line {line}" for line in range(number % 5 * 9 + 1)) + ";" for number in range(15)
+    ]
     with settings(spark, SMALL_SPLITS):
         lines = read_lines(spark, drop(script="\n\n".join(statements)))
         assert lines.select(BLOCK).distinct().count() > 10
@@ -82,9 +84,11 @@ def test_quoted_line_breaks_span_splits(spark, as_if_large, drop, sep):
 
 def test_every_file_and_record_gets_a_verdict(table, drop):
     loader = FileLoader(table(), StructType.fromDDL(SCHEMA), {"total": "price"})
-    bad_values = ["1.005,1,", "10000,1,", "1e2,1,", ", 1,", ",1.0,", f",{2**63},", ",,2018-02-30 00:00:00", ",,2018-02-03", "1,2"]
+    bad_values = [
+        "1.005,1,", "10000,1,", "1e2,1,", ", 1,", ",1.0,", f",{2**63},", ",,2018-02-30 00:00:00", ",,2018-02-03", "1,2"
+    ]
     folder = drop(
-        good='﻿name,id\r\n\r\n" a,""b""\r\n",-1\r\n"NULL",NA\r\n',
+        good='\ufeffname,id\r\n\r\n" a,""b""\r\n",-1\r\n"NULL",NA\r\n',
         mixed="\n".join(["price,id,at", "1.500,7,2018-03-11 02:30:00", *bad_values]),
         extra="id,other\n1,2",
         twice="id,id\n1,2",
@@ -96,7 +100,11 @@ def test_every_file_and_record_gets_a_verdict(table, drop):
 
     assert_rows(
         loader.target.read().select("source_position", *loader.schema.names),
-        [(3, -1, ' a,"b"\r\n', None, None), (5, None, None, None, None), (2, 7, None, Decimal("1.5"), datetime(2018, 3, 11, 2, 30))],
+        [
+            (3, -1, ' a,"b"\r\n', None, None),
+            (5, None, None, None, None),
+            (2, 7, None, Decimal("1.5"), datetime(2018, 3, 11, 2, 30)),
+        ],
     )
     assert_rows(
         by_name(loader.manifest.read(), "verdict", "missing_columns", "loaded_rows", "rejected_rows", "total"),
@@ -107,7 +115,9 @@ def test_every_file_and_record_gets_a_verdict(table, drop):
             *((name, "unreadable", None, 0, 0, 0) for name in ("unclosed", "stray", "blank")),
         ],
     )
-    reasons = {(name, line): reason for name, line, reason in by_name(loader.quarantine.read(), "position", "reason").collect()}
+    reasons = {
+        (name, line): reason for name, line, reason in by_name(loader.quarantine.read(), "position", "reason").collect()
+    }
     assert len(reasons) == 5 + len(bad_values)
     assert reasons["extra", None] == "unknown columns: other"
     assert reasons["mixed", 3] == "price is no decimal(6,2)"
@@ -133,5 +143,7 @@ def test_existing_table_decides_the_columns(table, frame, drop):
 
 
 def test_unpacked_bodies_keep_their_own_byte_order_mark(like_sample, tmp_path):
-    uploads = like_sample("upload_files", [{"file_id": -3, "file_name": "../x", "file_type": "sql", "body": "﻿a;"}])
-    assert_rows(Inbox(uploads, str(tmp_path), "sql").script_lines().select("file", "text"), [(-3, "﻿a;")])
+    uploads = like_sample(
+        "upload_files", [{"file_id": -3, "file_name": "../x", "file_type": "sql", "body": "\ufeffa;"}]
+    )
+    assert_rows(Inbox(uploads, str(tmp_path), "sql").script_lines().select("file", "text"), [(-3, "\ufeffa;")])

@@ -65,7 +65,9 @@ def test_type_inference(spark, rough_dir):
         whole = [record for record in records if len(record) == len(header)]
         for index, name in enumerate(header):
             values = [record[index] for record in whole if record[index] not in NULLS]
-            expected.append((upload["file_id"], index + 1, name, len(values), len(whole) - len(values), inferred_type(values)))
+            expected.append(
+                (upload["file_id"], index + 1, name, len(values), len(whole) - len(values), inferred_type(values))
+            )
     assert_rows(csv_type_inference(spark, rough_dir), expected)
 
 

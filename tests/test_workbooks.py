@@ -40,7 +40,9 @@ def workbook(rows: str, strings: str = "") -> bytes:
 
 
 def row(*values: str | Decimal | int) -> str:
-    cells = (f'<c t="inlineStr"><is><t>{v}</t></is></c>' if isinstance(v, str) else f"<c><v>{v}</v></c>" for v in values)
+    cells = (
+        f'<c t="inlineStr"><is><t>{v}</t></is></c>' if isinstance(v, str) else f"<c><v>{v}</v></c>" for v in values
+    )
     return f"<row>{''.join(cells)}</row>"
 
 
@@ -62,7 +64,9 @@ def test_cells_of_every_kind_are_read():
 
 def test_cells_are_typed_and_damaged_files_load_nothing(as_if_large, table, tmp_path):
     header = row("id", "price", "at")
-    good = row(Decimal("4.1E+14"), Decimal("2.675"), Decimal("43170.104166666664")) + row("12", "3.1", "2018-01-02 03:04:05")
+    good = row(
+        Decimal("4.1E+14"), Decimal("2.675"), Decimal("43170.104166666664")
+    ) + row("12", "3.1", "2018-01-02 03:04:05")
     bad = row(Decimal("1.5")) + row("1.0") + row(1, "free") + row(1, 1, "43170") + row(1, 1, 10**9)
     folder = tmp_path / "drop"
     folder.mkdir()
@@ -75,16 +79,24 @@ def test_cells_are_typed_and_damaged_files_load_nothing(as_if_large, table, tmp_
     loader.load_folder(str(folder), "excel")
     assert_rows(
         loader.target.read().select("source_position", *loader.schema.names),
-        [(2, 41 * 10**13, Decimal("2.68"), datetime(2018, 3, 11, 2, 30)), (3, 12, Decimal("3.1"), datetime(2018, 1, 2, 3, 4, 5))],
+        [
+            (2, 41 * 10**13, Decimal("2.68"), datetime(2018, 3, 11, 2, 30)),
+            (3, 12, Decimal("3.1"), datetime(2018, 1, 2, 3, 4, 5)),
+        ],
     )
     assert_rows(loader.manifest.read().select("verdict", "rejected_rows"), [("accepted", 5), *[("unreadable", 0)] * 2])
 
 
 def test_every_value_survives_a_round_trip(spark, as_if_large, frame, tmp_path):
-    texts = [None, "", " a ", "\r\n\t", "<&>\"'", "&row;", "_x0041_", "_x0041\x01", "\x00￿", "😀" * 16383, "007"]
+    texts = [None, "", " a ", "\r\n\t", "<&>\"'", "&row;", "_x0041_", "_x0041\x01", "\x00\uffff", "😀" * 16383, "007"]
     numbers = [{"id": 2**63 - 1}, {"id": -(10**15) + 1}, {"ratio": 1e-300}, {"ratio": 0.1 + 0.2}, {"flag": False}]
     money = [{"price": Decimal("9999999999999999.99")}, {"price": Decimal("-0.01")}]
-    times = [datetime(2018, 3, 11, 2, 30), datetime(2018, 1, 1, 0, 0, 0, 5), datetime(1850, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]
+    times = [
+        datetime(2018, 3, 11, 2, 30),
+        datetime(2018, 1, 1, 0, 0, 0, 5),
+        datetime(1850, 1, 1),
+        datetime(9999, 12, 31, 23, 59, 59),
+    ]
     rows = frame(
         "`名称 <a.b>` string, id bigint, price decimal(18,2), ratio double, flag boolean, at timestamp_ntz, day date",
         [{"名称 <a.b>": text} for text in texts] + numbers + money + [{"at": at, "day": at.date()} for at in times],
@@ -117,11 +129,18 @@ def test_failed_list_is_reported_and_completed_by_a_restart(spark, frame, tmp_pa
     export = CohortExport(spark, str(tmp_path / "export"), "id", "name")
 
     with pytest.raises(ExportIncomplete, match="1 lists"):
-        export.write(lists, entries, frame("k int, memo string", [(1, "first"), (2, "x" * 40_000)]), "k", ["id", "memo"])
+        export.write(
+            lists, entries, frame("k int, memo string", [(1, "first"), (2, "x" * 40_000)]), "k", ["id", "memo"]
+        )
     written = export.write(lists, entries, frame("k int, memo string", [(1, "again"), (2, "cut")]), "k", ["id", "memo"])
 
     assert_rows(written, [(1, "first"), (2, "first"), (4, "cut")])
-    assert_rows(export.manifest.read().select("id", "row_count", "error"), [(1, 1, None), (2, 1, None), (3, 0, None), (4, 1, None)])
+    assert_rows(
+        export.manifest.read().select("id", "row_count", "error"),
+        [(1, 1, None), (2, 1, None), (3, 0, None), (4, 1, None)],
+    )
     files = list(tmp_path.rglob("*.xlsx"))
     assert {path.parent.parent for path in files} == {tmp_path / "export"}
-    assert sorted(path.name.split("-")[0] for path in files) == ["%E9%87%8D%E7%82%B9_a.1", "%E9%87%8D%E7%82%B9_a.2", "unnamed.4"]
+    assert sorted(path.name.split("-")[0] for path in files) == [
+        "%E9%87%8D%E7%82%B9_a.1", "%E9%87%8D%E7%82%B9_a.2", "unnamed.4"
+    ]
