@@ -7,12 +7,13 @@ threshold; beyond it, hot keys are found in a sample and spread over many tasks.
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.errors import SchemaMismatch
 from tablework.functions.names import Names, as_list, column, quoted
 from tablework.session import shuffle_partitions
+from tablework.workspace import stage
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
@@ -20,7 +21,7 @@ MIN_SAMPLED_ROWS = 5
 MAX_SALTED_KEYS = 1000
 MAX_SALTS = 1024
 
-_SALT = "_salt"
+_SALT, _SHARE = "_salt", "_share"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -34,10 +35,27 @@ def _skew_matters(facts: DataFrame, lookup: DataFrame) -> bool:
     return _estimated_bytes(facts) > threshold / 10 and _estimated_bytes(lookup) > threshold
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+def _key_hash(keys: list[str], like: DataFrame) -> str:
+    """SQL for a hash of the keys in the types that `like` has, as only those hash alike on both sides."""
+    types = dict(like.dtypes)
+    return "xxhash64(" + ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys) + ")"
+
+
+def _hot_key_test(rows: DataFrame, key_hash: str) -> str | None:
+    """SQL that is true for the keys that are frequent in a sample of `rows`; None if there are none."""
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=1)
     frequent = sample.groupBy("key_hash").count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+    hot = [f"{row.key_hash}L" for row in frequent.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+    return f"{key_hash} IN ({', '.join(hot)})" if hot else None
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
+
+
+def _salt(rows: DataFrame, is_hot: str, *spread_by: str) -> Column:
+    row_hash = f"xxhash64({', '.join([*spread_by, *map(quoted, rows.columns)])})"
+    return F.expr(f"if({is_hot}, pmod({row_hash}, {_salt_count(rows)}), 0)")
 
 
 def join_lookup(
@@ -60,21 +78,30 @@ def join_lookup(
         raise SchemaMismatch(f"both sides have the column {', '.join(sorted(shared))}")
 
     profile = facts if profile is None else profile
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = _hot_hashes(profile, key_hash) if _skew_matters(profile, lookup) else []
-    if not hot:
+    is_hot = _skew_matters(profile, lookup) and _hot_key_test(profile, _key_hash(keys, like=facts))
+    if not is_hot:
         return facts.join(lookup, keys, how)
+    salted = facts.withColumn(_SALT, _salt(facts, is_hot, "spark_partition_id()"))
+    copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, if({is_hot}, {_salt_count(facts) - 1}L, 0L)))"))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
 
-    salts = min(MAX_SALTS, 4 * shuffle_partitions(facts.sparkSession))
-    hot_list = ", ".join(f"{value}L" for value in hot)
-    row_hash = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, facts.columns))})"
-    salt = f"if({key_hash} IN ({hot_list}), pmod({row_hash}, {salts}), 0)"
-    # Equal keys hash alike only if they have the same type.
-    types = dict(facts.dtypes)
-    lookup_keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
-    copies = f"explode(sequence(0L, if(xxhash64({lookup_keys}) IN ({hot_list}), {salts - 1}L, 0L)))"
-    salted = facts.withColumn(_SALT, F.expr(salt))
-    return salted.join(lookup.withColumn(_SALT, F.expr(copies)), [*keys, _SALT], how).drop(_SALT)
+def join_many(
+    facts: DataFrame, others: DataFrame, on: Names, how: str = "left", profile: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left `join_lookup` for when a key may be hot in `others` too.
+
+    The rows of such a key are dealt into shares, and a fact meets each share in a different task.
+    """
+    keys, profile = as_list(on), facts if profile is None else profile
+    if how not in ("inner", "left"):
+        raise ValueError("the join type must be inner or left")
+    is_hot = _skew_matters(others, others) and _hot_key_test(others.dropna(subset=keys), _key_hash(keys, like=others))
+    if not is_hot:
+        return join_lookup(facts, others, keys, how, profile)
+    dealt = others.withColumn(_SHARE, _salt(others, is_hot))
+    meetings = stage(join_lookup(facts, dealt.select(*map(quoted, keys), _SHARE).distinct(), keys, how, profile))
+    return join_lookup(meetings, dealt, [*keys, _SHARE], how).drop(_SHARE)
 
 
 class JoinStep(NamedTuple):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.dates import whole_seconds
 from tablework.functions.measures import money_total, row_count, unit_total
-from tablework.operators.joins import attach_totals, join_lookup
+from tablework.operators.joins import attach_totals, join_lookup, join_many
 from tablework.plans.retail import SALE
 from tablework.sinks.cohorts import CohortExport
 from tablework.sinks.delimited import export_csv, read_csv_export
@@ -22,7 +22,7 @@ def uploaded_lists(tables: Tables) -> tuple[DataFrame, DataFrame]:
     uploads = tables["upload_files"]
     inbox = Inbox(uploads, work_folder(uploads.sparkSession, "inbox"), "ids")
     entries = inbox.list_entries().toDF("file_id", "account_no")
-    matched = join_lookup(entries, tables["merchants"].select("account_no", "merchant_id"), "account_no")
+    matched = join_many(entries, tables["merchants"].select("account_no", "merchant_id"), "account_no")
     return uploads.where("file_type = 'ids'").selectExpr("file_id", "file_name AS list_name"), stage(matched)
 
 
@@ -46,7 +46,7 @@ def _list_sales(members_of_lists: DataFrame, trades: DataFrame) -> DataFrame:
 
     buyers = bought.select("merchant_id", "member_id").where("member_id IS NOT NULL")
     others = join_lookup(members_of_lists, per_list.select("file_id", "largest"), "file_id", "inner")
-    candidates = join_lookup(buyers, others.where("merchant_id != largest"), "merchant_id", "inner")
+    candidates = join_many(buyers, others.where("merchant_id != largest"), "merchant_id", "inner")
     candidates = candidates.select("file_id", "largest", "member_id").distinct()
     further = candidates.join(buyers.toDF("largest", "member_id"), ["largest", "member_id"], "left_anti")
     counted = attach_totals(per_list, [further.groupBy("file_id").agg(row_count("further"))], "file_id")

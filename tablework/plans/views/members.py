@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.measures import money_total, row_count
-from tablework.operators.joins import join_lookup, not_in
+from tablework.operators.joins import join_many, not_in
 from tablework.operators.sql import publish_view
 from tablework.plans.retail import CLOSING_DAY, NEVER_ORDERED, STORE_ORDER
 from tablework.sources.databases import FolderDatabase, Tables
@@ -35,7 +35,7 @@ def recency_frequency_spend(tables: Tables, today: date | None = None) -> DataFr
     guides = tables["guides"].select("guide_no", "guide_id")
     as_of = f"DATE'{today}'" if today else "current_date()"
     idle_days = f"coalesce(datediff({as_of}, to_date(latest)), {NEVER_ORDERED})"
-    return join_lookup(members.join(orders, "member_id", "left"), guides, "guide_no", profile=members).selectExpr(
+    return join_many(members.join(orders, "member_id", "left"), guides, "guide_no", profile=members).selectExpr(
         "member_id",
         "guide_id",
         "vip_status",

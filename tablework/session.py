@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Duser.timezone=UTC",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 

@@ -9,11 +9,12 @@ from tablework import folders
 from tablework.errors import ExportIncomplete
 from tablework.functions.measures import unit_total
 from tablework.functions.text import safe_file_name
-from tablework.operators.joins import attach_totals, join_lookup
+from tablework.operators.joins import attach_totals, join_lookup, join_many
 from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
 from tablework.sinks.workbooks import has_oversized_text, read_workbooks, write_books
+from tablework.workspace import stage
 
 
 class CohortExport:
@@ -44,9 +45,10 @@ class CohortExport:
 
         unfit_keys = rows.where(has_oversized_text(rows)).select(on).distinct()
         unfit_lists = join_lookup(entries, unfit_keys, on, "left_semi").select(key).distinct()
-        pending = pending.join(unfit_lists.withColumn("error", F.lit("a text is too long for a cell")), key, "left")
-        members = join_lookup(entries, pending.where("error IS NULL"), key, "inner")
-        listed = join_lookup(rows, members, on, "inner").select(*columns, F.col("book").alias("_book"))
+        errors = unfit_lists.withColumn("error", F.lit("a text is too long for a cell"))
+        pending = stage(pending.join(errors, key, "left"))
+        members = stage(join_lookup(entries, pending.where("error IS NULL"), key, "inner"))
+        listed = join_many(rows, members, on, "inner").select(*columns, F.col("book").alias("_book"))
 
         run = run_name()
         folders.create_folder(self.spark, f"{self.folder}/{run}")

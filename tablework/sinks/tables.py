@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework import folders
-from tablework.errors import CountMismatch
+from tablework.errors import CountMismatch, SchemaMismatch
 from tablework.operators.columns import conform
 from tablework.sinks.versions import Version, current_version, publish, published_content, run_name
 from tablework.workspace import work_folder
@@ -118,7 +118,7 @@ class Table:
         version = self._version()
         if _has_taken(version, batch):
             return
-        rows, name = self._fitted(rows, version), run_name()
+        rows, name = self._fitted(rows, version, by), run_name()
         routed = rows.withColumn(_PARTITION, F.expr(by))
         if regroup:
             routed = routed.hint("rebalance", _PARTITION)
@@ -128,7 +128,7 @@ class Table:
             for child in folders.list_names(self.spark, f"{self.path}/{name}")
         }
         parts = version.content.get("parts", {}) | dict.fromkeys(map(str, covers)) | written
-        self._publish(version, rows.schema, parts, batch)
+        self._publish(version, rows.schema, parts, batch, by)
 
     def unused_folders(self) -> list[str]:
         """The subfolders of replaced and stopped writes, which may be cleared while no job uses the table."""
@@ -144,15 +144,20 @@ class Table:
         return current_version(self.spark, self.path)
 
     @staticmethod
-    def _fitted(rows: DataFrame, version: Version) -> DataFrame:
+    def _fitted(rows: DataFrame, version: Version, by: str | None = None) -> DataFrame:
         if not version.number:
             return rows
+        if version.content["parts"] and version.content["by"] != by:
+            raise SchemaMismatch(f"the table is partitioned by {version.content['by']}, not by {by}")
         schema = StructType.fromJson(version.content["schema"])
         return rows if rows.schema.simpleString() == schema.simpleString() else conform(rows, schema)
 
-    def _publish(self, previous: Version, schema: StructType, parts: dict, batch: Batch | None) -> None:
+    def _publish(
+        self, previous: Version, schema: StructType, parts: dict, batch: Batch | None, by: str | None = None
+    ) -> None:
         batches = previous.content.get("batches", {}) | dict([batch] if batch else [])
-        publish(self.spark, self.path, previous, {"schema": schema.jsonValue(), "parts": parts, "batches": batches})
+        content = {"schema": schema.jsonValue(), "by": by, "parts": parts, "batches": batches}
+        publish(self.spark, self.path, previous, content)
 
 
 def work_table(spark: SparkSession, purpose: str) -> Table:

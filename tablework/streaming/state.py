@@ -71,13 +71,15 @@ class WaitingRoom:
     def admit(self, parents: DataFrame, children: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """Give the children that this batch unites with their parent, with the columns of both.
 
-        The room changes only after the block, so a batch that stops in it is given the same pairs again.
+        A child without a key is given at once, with nulls. The room changes only after the block, so
+        a batch that stops in it is given the same rows again.
         """
         self.parents.create_empty(parents.schema)
         self.waiting.create_empty(children.schema)
         # Waiting children have missed all earlier parents, so only the new ones decide the range.
         known = stack([near_keys(self.parents.read(), children, self.key), parents]).withColumn("_met", F.lit(True))
         with cached(join_lookup(stack([self.waiting.read(), children]), known, self.key)) as joined:
-            yield joined.where("_met").drop("_met")
-            self.waiting.replace(joined.where("_met IS NULL").select(*children.columns), batch=batch)
+            must_wait = F.isnull("_met") & F.isnotnull(self.key)
+            yield joined.where(~must_wait).drop("_met")
+            self.waiting.replace(joined.where(must_wait).select(*children.columns), batch=batch)
         self.parents.append(parents, batch)

@@ -103,8 +103,9 @@ def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None,
         return latest_per_key(rows, "member_id", "order_num")
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            fold_into(profiles, rows, newest, key_bucket("member_id", buckets), batch)
+        # Spark fails to read a cached stateful batch unless it was shuffled first.
+        with cached(rows.repartition("member_id")) as updates:
+            fold_into(profiles, updates, newest, key_bucket("member_id", buckets), batch)
 
     profiles.create_empty(changed.schema)
     return for_each_batch(changed, f"{profiles.path}/_checkpoint", process, every, output_mode="update")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablework.errors import SchemaMismatch
-from tablework.operators.joins import JoinStep, attach_totals, enrich, join_chain, join_lookup, not_in
+from tablework.operators.joins import JoinStep, attach_totals, enrich, join_chain, join_lookup, join_many, not_in
 from tablework.operators.sql import run_sql
 from tests.support import assert_rows, plan_of, settings
 
@@ -31,6 +31,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, as_if_large, facts, look
         assert max(row["count"] for row in loads.collect()) < 9000 / 6
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_key_that_is_hot_on_the_other_side_is_spread_too(spark, as_if_large, facts, lookup, how):
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        joined = join_many(lookup, facts, "k", how)
+        assert_rows(joined, lookup.join(facts, "k", how))
+        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000 / 4
+
+
 def test_small_lookup_is_left_for_spark_to_broadcast(facts, lookup):
     plan = plan_of(join_lookup(facts, lookup, "k"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

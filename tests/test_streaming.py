@@ -96,7 +96,7 @@ def test_each_refund_is_written_once(as_if_large, arrive, table):
 
     early = [refund(1, 7, hours=168), refund(2, 7, hours=168, microseconds=1), refund(3, 404), refund(4, None)]
     keep_refund_matches(arrive("trades"), arrive("refunds", *early), table()).awaitTermination()
-    assert table().read().isEmpty()
+    assert_rows(table().read().select("refund_id"), [(4,)])
 
     feeds = arrive("trades", {"trade_id": 7, "pay_time": MARCH}), arrive("refunds", refund(5, 7, seconds=1.9))
     with stopping_before_publish("waiting"):

@@ -51,6 +51,8 @@ def test_partitions_are_replaced_one_by_one(table, frame):
     assert target.partitions() == {"a", "b/c=d", "e"}
     assert_rows(target.read(), [("a", 9), ("b/c=d", 2)])
     assert_rows(target.read(["b/c=d", "e", "unknown"]), [("b/c=d", 2)])
+    with pytest.raises(SchemaMismatch, match="partitioned by p"):
+        target.replace_partitions(target.read(), "v")
 
 
 def test_second_of_two_writers_fails(spark, tmp_path):
