@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablework.operators.records import common_schema, infer_column_types
 from tablework.plans.audits.columns import export_length_report
 from tablework.plans.audits.migration import check_row_counts
 from tablework.plans.catalog import all_queries
@@ -17,17 +16,17 @@ from tablework.plans.history.rollup import backfill, roll_up_day
 from tablework.plans.loads.replay import replay_scripts
 from tablework.plans.loads.scripts import folder_statements
 from tablework.session import start_session
+from tablework.sinks.cohorts import export_listed_rows
 from tablework.sinks.copies import copy_into, update_table
 from tablework.sinks.delimited import export_csv
 from tablework.sinks.jdbc import deliver, deliver_updates
 from tablework.sinks.loader import FILE_TYPES, FileLoader
-from tablework.sinks.scripts import export_script
+from tablework.sinks.scripts import export_script, export_upsert_script, overwrite_clause
 from tablework.sinks.tables import Table
+from tablework.sinks.versions import current_export
 from tablework.sinks.workbooks import export_workbooks
 from tablework.sources.databases import CatalogDatabase, Database, FolderDatabase, NamedQuery, query_across
-from tablework.sources.delimited import split_records
 from tablework.sources.jdbc import JdbcDatabase
-from tablework.sources.text import read_lines
 from tablework.workspace import stage
 
 _DATABASE_HELP = "a folder of tables, catalog:<namespace> or a JDBC URL"
@@ -79,13 +78,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new CSV files or workbooks in a folder into a table."""
-    target, schema = Table(spark, args.target), args.schema and StructType.fromDDL(args.schema)
-    if not schema and not target.exists():
-        if args.type != "csv":
-            raise ValueError("a new table for workbooks needs --schema")
-        records = split_records(read_lines(spark, args.folder, args.line_sep), args.sep, args.line_sep)
-        schema = common_schema(infer_column_types(records))
-    loader = FileLoader(target, schema)
+    loader = FileLoader(Table(spark, args.target), args.schema and StructType.fromDDL(args.schema))
     loader.load_folder(args.folder, args.type, args.sep, args.line_sep)
     verdicts = loader.manifest.read().groupBy("verdict")
     verdicts.agg({"file": "count", "loaded_rows": "sum", "rejected_rows": "sum"}).show()
@@ -119,6 +112,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(_EXPORTERS[args.format](_query_result(spark, args), args.output))
 
 
+def _export_lists(spark: SparkSession, args: argparse.Namespace) -> None:
+    """For each file of keys that the output lacks, export the query's matching rows to workbooks of its name."""
+    export_listed_rows(_query_result(spark, args), args.key, args.folder, args.output).show(truncate=False)
+
+
+def _dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a query result as multi-row upsert statements for MySQL."""
+    rows = _query_result(spark, args)
+    export_upsert_script(rows, args.output, args.table, args.keys, overwrite_clause(args.update))
+    print(current_export(spark, args.output))
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the change scripts in a folder, in the order of their names, to copies of tables."""
     source = open_database(spark, args.source)
@@ -187,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("folder")
     load.add_argument("--type", choices=FILE_TYPES, required=True)
     load.add_argument("--target", required=True, help="the folder of the table")
-    load.add_argument("--schema", help="'name type, ...' for a new table; inferred from CSV files if not given")
+    load.add_argument("--schema", help="'name type, ...' for a new table; inferred from the files if not given")
     load.add_argument("--sep", default=",")
     load.add_argument("--line-sep", default="\n")
     copy = command("copy", _copy, source, query, keyed)
@@ -196,6 +201,13 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--order-by", nargs="+", default=[], help="the order of source rows with one key")
     command("update", _update, source, query, keyed)
     command("export", _export, source, query, output, form)
+    lists = command("export-lists", _export_lists, source, query, output)
+    lists.add_argument("folder")
+    lists.add_argument("--key", required=True, help="the column whose values the files list, one per line")
+    dump = command("dump", _dump, source, query, output)
+    dump.add_argument("--table", required=True)
+    dump.add_argument("--keys", nargs="+", required=True)
+    dump.add_argument("--update", nargs="+", required=True, help="the columns to overwrite on a clash")
     replay = command("replay", _replay, source, output)
     replay.add_argument("folder")
     replay.add_argument("--tables", nargs="+", required=True)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tablework import folders
 from tablework.errors import ExportIncomplete
 from tablework.functions.measures import unit_total
+from tablework.functions.names import quoted
 from tablework.functions.text import safe_file_name
 from tablework.operators.joins import attach_totals, join_lookup, join_many
 from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
 from tablework.sinks.workbooks import has_oversized_text, read_workbooks, write_books
+from tablework.sources.text import list_entries, list_files, scan_lines
 from tablework.workspace import stage
 
 
@@ -62,3 +64,16 @@ class CohortExport:
             raise ExportIncomplete(f"{failures} lists were not written; see {self.manifest.path}")
         paths = [f"{self.folder}/{name}" for name in {*runs, run}]
         return read_workbooks(self.spark, paths, listed.drop("_book").schema)
+
+
+def export_listed_rows(rows: DataFrame, key: str, lists_folder: str, folder: str) -> DataFrame:
+    """Export `rows` by the lists in a folder, each a file with one value of `key` per line. Returns the manifest."""
+    spark, list_id = rows.sparkSession, F.expr("xxhash64(file) AS _list_id")
+    name = F.expr("url_decode(substring_index(file, '/', -1)) AS _list_name")
+    value = F.col("entry").try_cast(rows.schema[key].dataType).alias(key)
+    entries = stage(list_entries(scan_lines(spark.read, lists_folder)).select(list_id, value).distinct())
+    export = CohortExport(spark, folder, "_list_id", "_list_name")
+    export.write(
+        list_files(spark, lists_folder).select(list_id, name), entries, rows, key, list(map(quoted, rows.columns))
+    )
+    return export.manifest.read()

@@ -19,6 +19,7 @@ from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import new_export
 from tablework.sources.workbooks import read_sheet_records
+from tablework.tasks.sheet_reader import TEXT
 from tablework.tasks.sheet_writer import DATE_STYLE, ROW_NUMBER, TIME_STYLE, write_sheets
 
 # Limits of the format. One row of each sheet is the header.
@@ -151,7 +152,8 @@ def read_workbooks(spark: SparkSession, folder: str | list[str], schema: T.Struc
         text = F.get("fields", index)
         value = text.cast(field.dataType)
         if isinstance(field.dataType, _TIME_TYPES):
-            value = F.when(F.get("is_number", index), from_serial(text).cast(field.dataType)).otherwise(value)
+            is_serial = F.substring("kinds", index + 1, 1) != TEXT
+            value = F.when(is_serial, from_serial(text).cast(field.dataType)).otherwise(value)
         return value.alias(field.name)
 
     records = read_sheet_records(spark, folder)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from io import BufferedWriter
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
@@ -72,7 +73,7 @@ def write_workbook(stream: BinaryIO, header: str, rows: Iterable[str]) -> int:
     with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=1) as book:
         for name, markup in _FIXED_PARTS.items():
             book.writestr(name, _DECLARATION + markup)
-        with book.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with BufferedWriter(book.open("xl/worksheets/sheet1.xml", "w"), 1 << 16) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode() + _row(1, header))
             for count, cells in enumerate(rows, 1):
                 size += sheet.write(_row(count + 1, cells))

@@ -7,6 +7,7 @@ import pytest
 from tablework.cli import main
 from tablework.sources.databases import FolderDatabase
 from tablework.sources.embedded import embedded_database
+from tests.plain_readers import sheet_records
 from tests.support import assert_rows, data_dir
 
 
@@ -68,3 +69,17 @@ def test_files_are_loaded_changed_copied_checked_and_exported(spark, run, tmp_pa
         output=tmp_path / "out",
     )
     assert [part.read_text() for part in Path(capsys.readouterr().out.strip()).glob("part-*")] == ["id\n1\n"]
+
+
+def test_lists_and_dumps(run, tmp_path, capsys):
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "first two").write_text("1\n02\n2\nunknown\n")
+    query = {"source": data_dir("sf0.001"), "sql": "SELECT code, kind FROM lookups"}
+    run("export-lists", tmp_path / "lists", key="code", output=tmp_path / "books", **query)
+    sheets = [sheet_records(path.read_bytes()) for path in tmp_path.rglob("first_two.*.xlsx")]
+    assert sorted(cells["A"] for sheet in sheets for number, cells in sheet.items() if number > 1) == [1, 2]
+
+    capsys.readouterr()
+    run("dump", table="lookups", keys="code", update="kind", output=tmp_path / "dump", **query)
+    script = "".join(part.read_text() for part in Path(capsys.readouterr().out.strip()).glob("part-*"))
+    assert script.startswith("INSERT INTO lookups(code, kind) VALUES (1, ")

@@ -20,6 +20,10 @@ from tests.plain_readers import sheet_records
 from tests.support import assert_rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+STYLES = (
+    '<numFmts><numFmt numFmtId="170" formatCode="YYYY/MM"/><numFmt numFmtId="171" formatCode="[Red]0"/></numFmts>'
+    '<cellXfs><xf/><xf numFmtId="22"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>'
+)
 
 
 def workbook(rows: str, strings: str = "") -> bytes:
@@ -29,11 +33,14 @@ def workbook(rows: str, strings: str = "") -> bytes:
         book.writestr("xl/worksheets/sheet1.xml", f'<worksheet {MAIN}><row r="1"><c><v>0</v></c></row></worksheet>')
         book.writestr("xl/worksheets/data.xml", f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>")
         book.writestr("xl/strings.xml", f"<sst {MAIN}>{strings}</sst>")
-        book.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="r"><sheet r:id="b"/><sheet r:id="a"/></workbook>')
+        book.writestr("xl/styles.xml", f"<styleSheet {MAIN}>{STYLES}</styleSheet>")
+        tabs = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
+        book.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="r">{tabs}</workbook>')
         book.writestr(
             "xl/_rels/workbook.xml.rels",
             '<Relationships><Relationship Id="a" Type="x/worksheet" Target="worksheets/sheet1.xml"/>'
             '<Relationship Id="b" Type="x/worksheet" Target="/xl/worksheets/data.xml"/>'
+            '<Relationship Id="d" Type="x/styles" Target="styles.xml"/>'
             '<Relationship Id="c" Type="x/sharedStrings" Target="strings.xml"/></Relationships>',
         )
     return content.getvalue()
@@ -55,10 +62,12 @@ def test_cells_of_every_kind_are_read():
     rows = (
         '<row r="2"><c r="B2" t="s"><v>0</v></c><c t="s"><v>1</v></c></row><row r="3"/>'
         '<row><c t="b"><v>1</v></c><c t="str"><f>A1</f><v>x</v></c><c><v>1.5</v></c></row>'
+        '<row><c s="1"><v>1</v></c><c s="2"><v>2</v></c><c s="3"><v>3</v></c></row>'
     )
     assert list(sheet_rows(workbook(rows, strings))) == [
-        (2, [None, "rich", "a\r_x0041_"], [False, False, False]),
-        (4, ["TRUE", "x", "1.5"], [False, False, True]),
+        (2, [None, "rich", "a\r_x0041_"], "ttt"),
+        (4, ["TRUE", "x", "1.5"], "ttn"),
+        (5, ["1", "2", "3"], "ddn"),
     ]
 
 
@@ -87,6 +96,15 @@ def test_cells_are_typed_and_damaged_files_load_nothing(as_if_large, table, tmp_
     assert_rows(loader.manifest.read().select("verdict", "rejected_rows"), [("accepted", 5), *[("unreadable", 0)] * 2])
 
 
+def test_new_table_takes_its_types_from_the_workbooks(table, frame, tmp_path):
+    schema = "id bigint, ratio double, at timestamp_ntz, note string"
+    rows = frame(schema, [(1, 1e-9, datetime(2018, 1, 1), "a"), (2**59, None, None, "1")])
+    FileLoader(table()).load_folder(export_workbooks(rows, str(tmp_path / "export"), row_limit=1), "excel")
+    loaded = table().read().select(rows.columns)
+    assert loaded.dtypes == rows.dtypes
+    assert_rows(loaded, rows)
+
+
 def test_every_value_survives_a_round_trip(spark, as_if_large, frame, tmp_path):
     texts = [None, "", " a ", "\r\n\t", "<&>\"'", "&row;", "_x0041_", "_x0041\x01", "\x00\uffff", "😀" * 16383, "007"]
     numbers = [{"id": 2**63 - 1}, {"id": -(10**15) + 1}, {"ratio": 1e-300}, {"ratio": 0.1 + 0.2}, {"flag": False}]
