@@ -1,5 +1,6 @@
 """Calendar helpers for times without a zone. None of them depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -30,6 +31,12 @@ def within(column: str, start: date | None = None, end: date | None = None) -> s
     return " AND ".join(tests) or "true"
 
 
+def among_days(column: str, days: Sequence[date]) -> str:
+    """The SQL condition that a date column is one of `days`."""
+    literals = ", ".join(f"DATE'{day}'" for day in days)
+    return f"{column} IN ({literals})" if days else "false"
+
+
 def days_before(today: date, moment: str) -> Column:
     """Calendar days from the SQL expression `moment` to `today`, whatever the time of day."""
     return F.expr(f"datediff(DATE'{today}', to_date({moment}))")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.functions.dates import ONE_DAY, within
+from tablework.functions.dates import ONE_DAY, among_days, within
 from tablework.functions.measures import money_total, row_count
 from tablework.plans.retail import LIVE
 from tablework.sinks.tables import Table, work_table
@@ -35,8 +35,9 @@ def restate(trades: DataFrame, history: Table, arrived_since: date | None = None
     """
     late_days = _paid(trades.where(within("sync_time", arrived_since))).where(f"NOT {_ON_TIME}")
     days = sorted(row.report_day for row in late_days.select("report_day").distinct().collect())
-    nearby = trades.where(within("pay_time", days[0], days[-1] + ONE_DAY) if days else "false")
-    affected = _paid(nearby).where(F.col("report_day").isin(days)).groupBy("merchant_id", "report_day")
+    end = days[-1] + ONE_DAY if days and days[-1] < date.max else None
+    nearby = trades.where(within("pay_time", min(days, default=None), end))
+    affected = _paid(nearby).where(among_days("report_day", days)).groupBy("merchant_id", "report_day")
     figures = stage(
         affected.agg(
             row_count("reported_num", _ON_TIME),
@@ -51,7 +52,7 @@ def restate(trades: DataFrame, history: Table, arrived_since: date | None = None
     )
     differing = restated.join(history.read(days), restated.columns, "left_anti")
     if wrong_days := [row.report_day for row in differing.select("report_day").distinct().collect()]:
-        history.replace_partitions(restated.where(F.col("report_day").isin(wrong_days)), "report_day")
+        history.replace_partitions(restated.where(among_days("report_day", wrong_days)), "report_day")
     return figures.where("max_delay_days > 0")
 
 

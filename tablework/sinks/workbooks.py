@@ -1,5 +1,6 @@
 """Spreadsheet exports. Spark renders the cells, and every task zips its own rows into workbooks."""
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ from tablework.sources.workbooks import read_sheet_records
 from tablework.tasks.sheet_reader import TEXT
 from tablework.tasks.sheet_writer import DATE_STYLE, ROW_NUMBER, TIME_STYLE, write_sheets
 
+logger = logging.getLogger(__name__)
+
 # Limits of the format. One row of each sheet is the header.
 MAX_DATA_ROWS = 1_048_575
 MAX_CELL_UNITS = 32_767
@@ -140,8 +143,8 @@ def export_workbooks(
         tasks = _task_count(spark, rows.count())
         if not write_books(fitting.withColumn("_book", F.lit("part")), path, tasks, order_by, row_limit).count():
             _zip(spark.sql("SELECT 'part', string(NULL)"), path, rows.columns, row_limit).count()
-        if rejects is not None:
-            rejects.replace(rows.where(has_oversized_text(rows)))
+        if rejects is not None and (set_aside := rejects.replace(rows.where(has_oversized_text(rows))).count()):
+            logger.warning("%d rows do not fit a workbook; see %s", set_aside, rejects.path)
     return path
 
 
