@@ -27,14 +27,9 @@ from tablework.sinks.versions import current_export
 from tablework.sinks.workbooks import export_workbooks
 from tablework.sources.databases import CatalogDatabase, Database, FolderDatabase, NamedQuery, query_across
 from tablework.sources.jdbc import JdbcDatabase
-from tablework.workspace import stage
 
 _DATABASE_HELP = "a folder of tables, catalog:<namespace> or a JDBC URL"
-_EXPORTERS = {
-    "csv": export_csv,
-    "excel": lambda rows, folder: export_workbooks(stage(rows), folder),
-    "script": export_script,
-}
+_EXPORTERS = {"csv": export_csv, "excel": export_workbooks, "script": export_script}
 
 
 def open_database(spark: SparkSession, location: str) -> Database:

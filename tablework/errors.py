@@ -10,7 +10,7 @@ class KeyClash(ValueError):
 
 
 class ExportIncomplete(RuntimeError):
-    """Some parts of an export could not be written. The manifest says which."""
+    """Some rows cannot be written in the format of an export."""
 
 
 class CountMismatch(RuntimeError):

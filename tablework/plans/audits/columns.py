@@ -32,8 +32,8 @@ LENGTH_HEADINGS = {
 def export_length_report(tables: Tables, declared: DataFrame, folder: str) -> DataFrame:
     """Measure the `declared` columns (`table_name`, `column_name`, `declared_bytes`) and export a workbook."""
     report = stage(measure_declared_columns(tables, declared))
-    headings = list(LENGTH_HEADINGS.values())
-    export_workbooks(relabel(report.select(*LENGTH_HEADINGS), headings), folder, order_by=headings[:2])
+    shown = report.select(*LENGTH_HEADINGS).orderBy("table_name", "column_name")
+    export_workbooks(relabel(shown, list(LENGTH_HEADINGS.values())), folder)
     return report
 
 

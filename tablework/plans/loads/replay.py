@@ -50,15 +50,18 @@ def _turn(comparison: str, turn: tuple[int, int]) -> Column:
 def _judge(statements: DataFrame, tables: Tables) -> DataFrame:
     """Recognise the statements, and give each the `problem` that keeps it from running, if any."""
     text = without_comments(F.col("statement_text")).alias("text")
-    recognised = stage(recognise(statements.select(F.struct("file_id", "statement_no").alias("turn"), text)))
-    first_views = recognised.where("action = 'create_view'").groupBy("target").agg(F.expr("min(turn) AS first_turn"))
-    is_taken = F.col("target").isin([name.lower() for name in tables]) | F.expr("turn > first_turn")
-    problem = (
-        F.when(F.isnull("action"), "not understood")
-        .when(F.col("action") == "create_view", F.when(is_taken, "the name is taken"))
-        .otherwise(change_problem({name: rows.schema for name, rows in tables.items()}))
+    recognised = recognise(statements.select(F.struct("file_id", "statement_no").alias("turn"), text))
+    is_view = F.col("action").eqNullSafe("create_view")
+    problem = F.when(F.isnull("action"), "not understood").when(
+        ~is_view, change_problem({name: rows.schema for name, rows in tables.items()})
     )
-    return stage(join_lookup(recognised, first_views, "target").withColumn("problem", problem).drop("first_turn"))
+    checked = stage(recognised.withColumn("problem", problem))
+
+    views = checked.where(is_view)
+    views = join_lookup(views, views.groupBy("target").agg(F.expr("min(turn) AS first_turn")), "target")
+    is_taken = F.col("target").isin([name.lower() for name in tables]) | F.expr("turn > first_turn")
+    views = views.withColumn("problem", F.when(is_taken, "the name is taken")).drop("first_turn")
+    return checked.where(~is_view).unionByName(views)
 
 
 def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase) -> DataFrame:
@@ -80,7 +83,7 @@ def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase
             name: apply_changes(rows, changes.where(F.col("target") == name.lower())) for name, rows in tables.items()
         }
 
-    pending, faults = valid.where("query IS NULL"), []
+    pending, faults = valid.where("action IN ('update', 'delete', 'insert')"), []
     for insert in valid.where("action = 'insert_query'").orderBy("turn").toLocalIterator():
         earlier = _turn("<", insert.turn)
         tables = {name: stage(rows) for name, rows in changed(pending.where(earlier)).items()}

@@ -85,7 +85,7 @@ def export_overview(database: Database, folder: str, today: date | None = None)
     sources = [NamedQuery(name, database, sql) for name, sql in SOURCE_QUERIES.items()]
     report = stage(query_across(database.spark, sources, FINAL_QUERY, {"today": today or date.today()}))
     headings, oversized = list(HEADINGS.values()), Table(database.spark, f"{folder}/_oversized")
-    export_workbooks(relabel(report, headings), folder, order_by=headings[:1], rejects=oversized)
+    export_workbooks(relabel(report.orderBy("merchant_id"), headings), folder, rejects=oversized)
     return report
 
 

@@ -14,7 +14,7 @@ from tablework.operators.joins import attach_totals, join_lookup, join_many
 from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
-from tablework.sinks.workbooks import has_oversized_text, read_workbooks, write_books
+from tablework.sinks.workbooks import BOOK, has_oversized_text, read_workbooks, write_books
 from tablework.sources.text import list_entries, list_files, scan_lines
 from tablework.workspace import stage
 
@@ -50,11 +50,11 @@ class CohortExport:
         errors = unfit_lists.withColumn("error", F.lit("a text is too long for a cell"))
         pending = stage(pending.join(errors, key, "left"))
         members = stage(join_lookup(entries, pending.where("error IS NULL"), key, "inner"))
-        listed = join_many(rows, members, on, "inner").select(*columns, F.col("book").alias("_book"))
+        listed = join_many(rows, members, on, "inner").select(*map(quoted, columns), F.col("book").alias(BOOK))
 
         run = run_name()
         folders.create_folder(self.spark, f"{self.folder}/{run}")
-        workbooks = write_books(listed, f"{self.folder}/{run}", shuffle_partitions(self.spark))
+        workbooks = write_books(listed, f"{self.folder}/{run}", shuffle_partitions(self.spark), order_by=columns)
         written = workbooks.groupBy("book").agg(unit_total("row_count"))
         recorded = attach_totals(pending, [written], "book").withColumn("run", F.lit(run))
         manifest = self.manifest.replace(recorded if done is None else done.unionByName(recorded))
@@ -63,7 +63,7 @@ class CohortExport:
         if failures:
             raise ExportIncomplete(f"{failures} lists were not written; see {self.manifest.path}")
         paths = [f"{self.folder}/{name}" for name in {*runs, run}]
-        return read_workbooks(self.spark, paths, listed.drop("_book").schema)
+        return read_workbooks(self.spark, paths, listed.drop(BOOK).schema)
 
 
 def export_listed_rows(rows: DataFrame, key: str, lists_folder: str, folder: str) -> DataFrame:
@@ -74,6 +74,6 @@ def export_listed_rows(rows: DataFrame, key: str, lists_folder: str, folder: str
     entries = stage(list_entries(scan_lines(spark.read, lists_folder)).select(list_id, value).distinct())
     export = CohortExport(spark, folder, "_list_id", "_list_name")
     export.write(
-        list_files(spark, lists_folder).select(list_id, name), entries, rows, key, list(map(quoted, rows.columns))
+        list_files(spark, lists_folder).select(list_id, name), entries, rows, key, rows.columns
     )
     return export.manifest.read()

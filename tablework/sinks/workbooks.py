@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework import folders
+from tablework.errors import ExportIncomplete
 from tablework.functions.names import column
 from tablework.functions.parsing import SECONDS_PER_DAY, SERIAL_EPOCH, from_serial
 from tablework.functions.text import exceeds_utf16_units
@@ -22,6 +23,7 @@ from tablework.sinks.versions import new_export
 from tablework.sources.workbooks import read_sheet_records
 from tablework.tasks.sheet_reader import TEXT
 from tablework.tasks.sheet_writer import DATE_STYLE, ROW_NUMBER, TIME_STYLE, write_sheets
+from tablework.workspace import stage_measured
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +35,8 @@ MAX_NUMBER_DIGITS = 15
 # A result up to this size stays in one workbook.
 MIN_ROWS_PER_TASK = 10_000
 
+BOOK, _POSITION = "_book", "_position"
+
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Readers decode _xHHHH_ as a character, so an underscore that starts such text is itself encoded.
 _LOOKS_ESCAPED, _UNDERSCORE = "_(?=x[0-9A-Fa-f]{4})", "_x005F_"
@@ -76,8 +80,7 @@ def _cell(index: int, value: Column, data_type: T.DataType) -> Column:
     elif isinstance(data_type, T.BooleanType):
         cell = _number_cell(f'{start} t="b"', value.cast("int"))
     elif isinstance(data_type, (T.StringType, T.NullType)):
-        refusal = F.raise_error(f"a text is longer than the {MAX_CELL_UNITS} characters of a cell")
-        cell = F.when(exceeds_utf16_units(text, MAX_CELL_UNITS), refusal).otherwise(_text_cell(start, _escaped(text)))
+        cell = _text_cell(start, _escaped(text))
     else:
         raise TypeError(f"a cell cannot hold {data_type.simpleString()}")
     return F.coalesce(cell, F.lit(f"{start}/>"))
@@ -100,23 +103,21 @@ def has_oversized_text(rows: DataFrame) -> Column:
 
 
 def write_books(
-    rows: DataFrame, folder: str, tasks: int, order_by: Sequence[str] = (), row_limit: int = MAX_DATA_ROWS
+    rows: DataFrame, folder: str, tasks: int, order_by: Sequence[str], row_limit: int = MAX_DATA_ROWS
 ) -> DataFrame:
-    """Plan to write each row to a workbook whose name starts with its `_book` column.
+    """Plan to write each row to a workbook whose name starts with its `BOOK` column. All texts must fit a cell.
 
-    A large book is spread over several tasks and workbooks. The files are written when the
-    result, a `book` and `row_count` per workbook, is evaluated.
+    A large book is spread over several tasks and workbooks. `order_by` must tell different rows
+    apart, so that every attempt at a task writes the same files. They are written when the result,
+    a `book` and `row_count` per workbook, is evaluated.
     """
     if not 1 <= row_limit <= MAX_DATA_ROWS:
         raise ValueError(f"a sheet holds 1 to {MAX_DATA_ROWS} rows under its header")
-    fields = [field for field in rows.schema if field.name != "_book"]
-    labels = [field.name for field in fields]
-    order = [column(name) for name in ["_book", *order_by]]
-    spread = rows.repartitionByRange(tasks, *order, *map(column, labels))
+    fields = [field for field in rows.schema if field.name not in (BOOK, _POSITION)]
+    order = [column(name) for name in [BOOK, *order_by]]
     cells = F.concat(*(_cell(index, column(field.name), field.dataType) for index, field in enumerate(fields)))
-    # A total order makes every attempt at a task write the same files.
-    rendered = spread.sortWithinPartitions(*order, *map(column, labels)).select("_book", cells.alias("cells"))
-    return _zip(rendered, folder, labels, row_limit)
+    rendered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(BOOK, cells.alias("cells"))
+    return _zip(rendered, folder, [field.name for field in fields], row_limit)
 
 
 def _task_count(spark: SparkSession, row_total: int) -> int:
@@ -125,26 +126,29 @@ def _task_count(spark: SparkSession, row_total: int) -> int:
     return max(1, worthwhile, math.ceil(row_total / MAX_DATA_ROWS))
 
 
-def export_workbooks(
-    rows: DataFrame,
-    folder: str,
-    order_by: Sequence[str] = (),
-    row_limit: int = MAX_DATA_ROWS,
-    rejects: Table | None = None,
-) -> str:
-    """Write `rows` as workbooks of at most `row_limit` rows, and return their time-stamped folder.
+def export_workbooks(rows: DataFrame, folder: str, row_limit: int = MAX_DATA_ROWS, rejects: Table | None = None) -> str:
+    """Write `rows`, in their order, as workbooks of at most `row_limit` rows. Returns their time-stamped folder.
 
     No value is shortened. Rows with a text too long for a cell go to `rejects`; without that
-    table they fail the export. The rows are read several times, so stage a costly result first.
+    table they fail the export.
     """
     spark = rows.sparkSession
+    marked = rows.withColumns({_POSITION: F.monotonically_increasing_id(), "_oversized": has_oversized_text(rows)})
+    staged, counts = stage_measured(marked, fitting="count_if(NOT _oversized)", oversized="count_if(_oversized)")
+    if rejects is not None:
+        rejects.replace(staged.where("_oversized").drop(_POSITION, "_oversized"))
+    if counts["oversized"]:
+        problem = f"{counts['oversized']} rows hold a text longer than the {MAX_CELL_UNITS} characters of a cell"
+        if rejects is None:
+            raise ExportIncomplete(problem)
+        logger.warning("%s; see %s", problem, rejects.path)
+
     with new_export(spark, folder) as path:
-        fitting = rows if rejects is None else rows.where(~has_oversized_text(rows))
-        tasks = _task_count(spark, rows.count())
-        if not write_books(fitting.withColumn("_book", F.lit("part")), path, tasks, order_by, row_limit).count():
+        if counts["fitting"]:
+            fitting = staged.where("NOT _oversized").drop("_oversized").withColumn(BOOK, F.lit("part"))
+            write_books(fitting, path, _task_count(spark, counts["fitting"]), [_POSITION], row_limit).count()
+        else:
             _zip(spark.sql("SELECT 'part', string(NULL)"), path, rows.columns, row_limit).count()
-        if rejects is not None and (set_aside := rejects.replace(rows.where(has_oversized_text(rows))).count()):
-            logger.warning("%d rows do not fit a workbook; see %s", set_aside, rejects.path)
     return path
 
 

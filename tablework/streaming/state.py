@@ -32,7 +32,7 @@ def fold_into(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     partition, which must follow from its key. The rows are read twice.
     """
     touched = [row[0] for row in rows.selectExpr(by).distinct().collect()]
-    table.replace_partitions(reduce(stack([table.read(touched), rows])), by, batch=batch)
+    table.replace_partitions(reduce(stack([table.read(touched), rows])), by, batch=batch, regroup=False)
 
 
 def near_keys(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:

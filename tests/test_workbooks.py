@@ -7,7 +7,6 @@ from pathlib import Path
 from zipfile import ZipFile
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from tablework.errors import ExportIncomplete
@@ -125,9 +124,9 @@ def test_every_value_survives_a_round_trip(spark, as_if_large, frame, tmp_path):
 def test_workbooks_are_limited_ordered_and_typed(frame, tmp_path):
     rows = frame("id bigint, `日期` date", [(10**15, None), (2, date(2018, 1, 1)), (1, None)])
     header = {"A": "id", "B": "日期"}
-    assert sheets_in(export_workbooks(rows, str(tmp_path), order_by=["id"], row_limit=2)) == [
-        {1: header, 2: {"A": 1}, 3: {"A": 2, "B": 43101}},
-        {1: header, 2: {"A": "1000000000000000"}},
+    assert sheets_in(export_workbooks(rows.orderBy("id", ascending=False), str(tmp_path), row_limit=2)) == [
+        {1: header, 2: {"A": "1000000000000000"}, 3: {"A": 2, "B": 43101}},
+        {1: header, 2: {"A": 1}},
     ]
 
 
@@ -136,7 +135,7 @@ def test_oversized_text_is_set_aside_or_fails_the_export(spark, table, frame, tm
     finished = export_workbooks(rows, folder, rejects=table())
     assert sheets_in(finished) == [{1: {"A": "memo"}}]
     assert_rows(table().read(), rows)
-    with pytest.raises(SparkRuntimeException, match="longer than"):
+    with pytest.raises(ExportIncomplete, match="longer than"):
         export_workbooks(rows, folder)
     assert current_export(spark, folder) == finished
 
