@@ -164,5 +164,6 @@ def not_in(rows: DataFrame, others: DataFrame, key: str, null_aware: bool = True
     absent = join_lookup(rows, keys.distinct(), key, "left_anti").select(*map(quoted, rows.columns))
     if not null_aware:
         return absent
-    has_null = keys.agg(F.bool_or(column(key).isNull())).scalar()
-    return absent.where(has_null.isNull() | (~has_null & column(key).isNotNull()))
+    is_null = column(key).isNull().cast("int")
+    # The maximum is null if `others` is empty, and every row then passes.
+    return absent.where(F.coalesce(keys.agg(F.max(is_null)).scalar() + is_null, F.lit(0)) == 0)

@@ -53,27 +53,35 @@ def sales_by_area(tables: Tables) -> DataFrame:
     )
 
 
+def _buyer_changes(sales: DataFrame) -> DataFrame:
+    """By how many the distinct `buyers` of the last 30 days change, per merchant and day.
+
+    A buyer enters on each day with a sale, and leaves after 30 days or on buying again.
+    """
+    visits = sales.where("member_id IS NOT NULL").groupBy("merchant_id", "member_id")
+    visits = visits.agg(F.expr("sort_array(collect_set(day)) AS days"))
+    stays = visits.selectExpr("merchant_id", "days", "posexplode(days) AS (visit, enters)")
+    leaves = "least(enters + 30, get(days, visit + 1))"
+    moves = stays.selectExpr("merchant_id", f"stack(2, enters, 1, {leaves}, -1) AS (day, buyers)")
+    return moves.groupBy("merchant_id", "day").agg(unit_total("buyers"))
+
+
 def trailing_sales(trades: DataFrame) -> DataFrame:
     """Sales of the last 1, 7 and 30 days, for each merchant and day with a sale in the last 30.
 
-    Rather than copying every sale into 30 days, this notes the days on which it enters and leaves
-    each span, and keeps running totals. A buyer leaves after 30 days or on buying again.
+    Rather than copying every sale into 30 days, this notes the days on which a day's total enters
+    and leaves each span, and keeps running totals.
     """
-    sales = trades.where(f"{SALE} AND merchant_id IS NOT NULL")
-    visits = sales.groupBy("merchant_id", "member_id", F.expr("to_date(pay_time) AS day"))
-    visits = visits.agg(row_count("orders"), money_total("amount", "order_amount"))
-    next_visit = F.lead("day").over(by_day(["merchant_id", "member_id"], "day"))
-    leaves = F.least(next_visit, F.date_add("day", 30))
-    stays = visits.withColumn("leaves", leaves).groupBy("merchant_id", "day", "leaves")
-    stays = stays.agg(unit_total("orders"), money_total("amount"), F.expr("count(member_id) AS buyers"))
-    changes = stays.selectExpr(
+    sales = trades.where(f"{SALE} AND merchant_id IS NOT NULL").withColumn("day", F.to_date("pay_time"))
+    totals = sales.groupBy("merchant_id", "day").agg(row_count("orders"), money_total("amount", "order_amount"))
+    by_merchant = stack([totals, _buyer_changes(sales)]).repartition("merchant_id").groupBy("merchant_id", "day")
+    changes = by_merchant.agg(money_total("amount"), unit_total("orders"), unit_total("buyers")).selectExpr(
         "merchant_id",
-        """stack(5,
+        """stack(4,
             day,      amount,  amount,  amount,  orders,  buyers,
             day + 1,  -amount, NULL,    NULL,    NULL,    NULL,
             day + 7,  NULL,    -amount, NULL,    NULL,    NULL,
-            day + 30, NULL,    NULL,    -amount, -orders, NULL,
-            leaves,   NULL,    NULL,    NULL,    NULL,    -buyers
+            day + 30, NULL,    NULL,    -amount, -orders, NULL
         ) AS (day, amount_1d, amount_7d, amount_30d, orders_30d, buyers_30d)""",
     )
     amounts, counts = ["amount_1d", "amount_7d", "amount_30d"], ["orders_30d", "buyers_30d"]
