@@ -27,6 +27,7 @@ from tablework.sinks.versions import current_export
 from tablework.sinks.workbooks import export_workbooks
 from tablework.sources.databases import CatalogDatabase, Database, FolderDatabase, NamedQuery, query_across
 from tablework.sources.jdbc import JdbcDatabase
+from tablework.streaming.files import arriving_lines, keep_loading
 
 _DATABASE_HELP = "a folder of tables, catalog:<namespace> or a JDBC URL"
 _EXPORTERS = {"csv": export_csv, "excel": export_workbooks, "script": export_script}
@@ -44,6 +45,10 @@ def open_database(spark: SparkSession, location: str) -> Database:
 
 def _query_result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database, parameters = open_database(spark, args.source), dict(args.param)
+    if args.split_by:
+        if parameters or args.named or not isinstance(database, JdbcDatabase):
+            raise ValueError("--split-by is for a single JDBC query without parameters")
+        return database.native_query(args.sql, args.split_by)
     if not args.named:
         return database.query(args.sql, parameters)
     return query_across(spark, [NamedQuery(name, database, sql) for name, sql in args.named], args.sql, parameters)
@@ -74,6 +79,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new CSV files or workbooks in a folder into a table."""
     loader = FileLoader(Table(spark, args.target), args.schema and StructType.fromDDL(args.schema))
+    if args.watch:
+        if args.type != "csv" or args.line_sep != "\n":
+            raise ValueError("--watch is for CSV files with ordinary line ends")
+        keep_loading(arriving_lines(spark, args.folder, args.sep), loader, args.watch).awaitTermination()
+        return
     loader.load_folder(args.folder, args.type, args.sep, args.line_sep)
     verdicts = loader.manifest.read().groupBy("verdict")
     verdicts.agg({"file": "count", "loaded_rows": "sum", "rejected_rows": "sum"}).show()
@@ -159,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
 
     source, query, keyed, output, form, history = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--source", required=True, help=_DATABASE_HELP)
-    query.add_argument("--sql", required=True, help="the query")
+    query.add_argument("--sql", required=True, help="Spark SQL, or without --param a JDBC source's own dialect")
+    query.add_argument("--split-by", help="a whole-number result column by which to read a JDBC query in parallel")
     query.add_argument(
         "--param", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME"
     )
@@ -190,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--schema", help="'name type, ...' for a new table; inferred from the files if not given")
     load.add_argument("--sep", default=",")
     load.add_argument("--line-sep", default="\n")
+    load.add_argument("--watch", metavar="INTERVAL", help="keep looking for new files, for example every '1 minute'")
     copy = command("copy", _copy, source, query, keyed)
     copy.add_argument("--ignore", action="store_true", help="keep the existing row on a clash")
     copy.add_argument("--update", nargs="+", default=[], help="the columns to overwrite on a clash")

@@ -1,4 +1,4 @@
-"""One set of workbooks per named list of keys. A single scan of the rows serves all lists."""
+"""One set of workbooks per named list of keys. One join serves all lists."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,6 @@ from tablework.functions.measures import unit_total
 from tablework.functions.names import quoted
 from tablework.functions.text import safe_file_name
 from tablework.operators.joins import attach_totals, join_lookup, join_many
-from tablework.session import shuffle_partitions
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
 from tablework.sinks.workbooks import BOOK, has_oversized_text, read_workbooks, write_books
@@ -54,7 +53,7 @@ class CohortExport:
 
         run = run_name()
         folders.create_folder(self.spark, f"{self.folder}/{run}")
-        workbooks = write_books(listed, f"{self.folder}/{run}", shuffle_partitions(self.spark), order_by=columns)
+        workbooks = write_books(listed, f"{self.folder}/{run}", order_by=columns)
         written = workbooks.groupBy("book").agg(unit_total("row_count"))
         recorded = attach_totals(pending, [written], "book").withColumn("run", F.lit(run))
         manifest = self.manifest.replace(recorded if done is None else done.unionByName(recorded))
@@ -70,10 +69,9 @@ def export_listed_rows(rows: DataFrame, key: str, lists_folder: str, folder: str
     """Export `rows` by the lists in a folder, each a file with one value of `key` per line. Returns the manifest."""
     spark, list_id = rows.sparkSession, F.expr("xxhash64(file) AS _list_id")
     name = F.expr("url_decode(substring_index(file, '/', -1)) AS _list_name")
+    lists = list_files(spark, lists_folder).select(list_id, name)
     value = F.col("entry").try_cast(rows.schema[key].dataType).alias(key)
     entries = stage(list_entries(scan_lines(spark.read, lists_folder)).select(list_id, value).distinct())
     export = CohortExport(spark, folder, "_list_id", "_list_name")
-    export.write(
-        list_files(spark, lists_folder).select(list_id, name), entries, rows, key, rows.columns
-    )
+    export.write(lists, entries, rows, key, rows.columns)
     return export.manifest.read()

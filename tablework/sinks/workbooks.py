@@ -102,9 +102,13 @@ def has_oversized_text(rows: DataFrame) -> Column:
     return reduce(or_, (exceeds_utf16_units(column(name), MAX_CELL_UNITS) for name in text_columns(rows)), F.lit(False))
 
 
-def write_books(
-    rows: DataFrame, folder: str, tasks: int, order_by: Sequence[str], row_limit: int = MAX_DATA_ROWS
-) -> DataFrame:
+def _task_count(spark: SparkSession, row_total: int) -> int:
+    """Rendering costs far more than the rows' size suggests, so tasks are counted from the rows."""
+    worthwhile = min(math.ceil(row_total / MIN_ROWS_PER_TASK), shuffle_partitions(spark))
+    return max(1, worthwhile, math.ceil(row_total / MAX_DATA_ROWS))
+
+
+def write_books(rows: DataFrame, folder: str, order_by: Sequence[str], row_limit: int = MAX_DATA_ROWS) -> DataFrame:
     """Plan to write each row to a workbook whose name starts with its `BOOK` column. All texts must fit a cell.
 
     A large book is spread over several tasks and workbooks. `order_by` must tell different rows
@@ -116,16 +120,11 @@ def write_books(
     fields = [field for field in rows.schema if field.name not in (BOOK, _POSITION)]
     order = [column(name) for name in [BOOK, *order_by]]
     cells = F.concat(*(_cell(index, column(field.name), field.dataType) for index, field in enumerate(fields)))
+    tasks = _task_count(rows.sparkSession, rows.count())
     rendered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(BOOK, cells.alias("cells"))
     return _zip(rendered, folder, [field.name for field in fields], row_limit)
 
 
-def _task_count(spark: SparkSession, row_total: int) -> int:
-    """Rendering costs far more than the rows' size suggests, so tasks are counted from the rows."""
-    worthwhile = min(math.ceil(row_total / MIN_ROWS_PER_TASK), shuffle_partitions(spark))
-    return max(1, worthwhile, math.ceil(row_total / MAX_DATA_ROWS))
-
-
 def export_workbooks(rows: DataFrame, folder: str, row_limit: int = MAX_DATA_ROWS, rejects: Table | None = None) -> str:
     """Write `rows`, in their order, as workbooks of at most `row_limit` rows. Returns their time-stamped folder.
 
@@ -146,7 +145,7 @@ def export_workbooks(rows: DataFrame, folder: str, row_limit: int = MAX_DATA_ROW
     with new_export(spark, folder) as path:
         if counts["fitting"]:
             fitting = staged.where("NOT _oversized").drop("_oversized").withColumn(BOOK, F.lit("part"))
-            write_books(fitting, path, _task_count(spark, counts["fitting"]), [_POSITION], row_limit).count()
+            write_books(fitting, path, [_POSITION], row_limit).count()
         else:
             _zip(spark.sql("SELECT 'part', string(NULL)"), path, rows.columns, row_limit).count()
     return path

@@ -1,7 +1,4 @@
-"""Keeping products current from streams of versions, order lines, returns and CSV files."""
-
-import math
-from collections.abc import Callable
+"""Keeping products current from streams of versions, order lines and returns."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tablework.functions.measures import unit_total
 from tablework.operators.columns import stack
 from tablework.operators.joins import join_lookup
-from tablework.operators.records import ACCEPTED
-from tablework.plans.loads.files import goods_loader
 from tablework.plans.retail import COUNTS_AS_SOLD, GOODS_COLUMNS, GOODS_SCHEMA
-from tablework.sinks.loader import FileLoader
 from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
-from tablework.sources.delimited import split_records
-from tablework.sources.text import in_reading_order, scan_lines
-from tablework.sources.uploads import Inbox, identify_csv_upload
-from tablework.streaming.feeds import REPLAY_BATCHES, Feed, for_each_batch, replay
+from tablework.streaming.feeds import Feed, for_each_batch, replay
 from tablework.streaming.state import WaitingRoom, cached, fold_into, key_bucket, near_keys
-from tablework.workspace import work_folder
 
 VERSION_SCHEMA = f"seq_no bigint, {GOODS_SCHEMA}"
 LINE_SCHEMA = "line_id bigint, trade_id bigint, goods_id bigint, num bigint"
@@ -88,29 +78,6 @@ def keep_net_sales(
     return for_each_batch(both, f"{counters.path}/_checkpoint", process, every)
 
 
-def watch_csv_folder(
-    folder: str,
-    loader: FileLoader,
-    identify: Callable[[DataFrame], DataFrame] | None = None,
-    files_per_batch: int = 1000,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Load each comma-separated file that appears in `folder`, once.
-
-    `identify` may rewrite the `file` and `sep` of the scanned lines, for names that tell them.
-    """
-    reader = loader.target.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    scanned = scan_lines(reader, folder).withColumn("sep", F.lit(","))
-
-    def process(lines: DataFrame, _: Batch) -> None:
-        files = lines.selectExpr("file", "'csv' AS file_type").distinct()
-        loader.load(files, split_records(in_reading_order(lines), F.col("sep")))
-
-    return for_each_batch(
-        identify(scanned) if identify else scanned, f"{loader.target.path}/_checkpoint", process, every
-    )
-
-
 def stream_goods_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the backed-up versions, out of order, into a replica of the products."""
     tables, replica = FolderDatabase(spark, data_dir), work_table(spark, "goods_replica")
@@ -124,17 +91,3 @@ def stream_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = replay(tables["trade_lines"], LINE_SCHEMA), replay(tables["refunds"], RETURN_SCHEMA)
     keep_net_sales(*feeds, tables, counters).awaitTermination()
     return counters.read()
-
-
-def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain a drop folder of the CSV uploads into a table, and return the load log."""
-    uploads = FolderDatabase(spark, data_dir)["upload_files"]
-    inbox = Inbox(uploads, work_folder(spark, "inbox"), "csv")
-    loader = goods_loader(work_table(spark, "loaded_goods"))
-    files_per_batch = max(1, math.ceil(inbox.file_count / REPLAY_BATCHES))
-    watch_csv_folder(inbox.folder_of("csv"), loader, identify_csv_upload, files_per_batch).awaitTermination()
-    if not loader.manifest.exists():
-        loader.load(uploads.selectExpr("file_id AS file", "file_type").limit(0), inbox.csv_records())
-    return loader.manifest.read().selectExpr(
-        "file AS file_id", f"verdict = '{ACCEPTED}' AS accepted", "loaded_rows", "rejected_rows", "price_total"
-    )

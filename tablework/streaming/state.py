@@ -10,6 +10,9 @@ from tablework.operators.columns import stack
 from tablework.operators.joins import join_lookup
 from tablework.sinks.tables import Batch, Table
 
+# Up to this many touched partitions, small files cost less than another shuffle would.
+MAX_FILES_PER_TASK = 8
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -32,7 +35,8 @@ def fold_into(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     partition, which must follow from its key. The rows are read twice.
     """
     touched = [row[0] for row in rows.selectExpr(by).distinct().collect()]
-    table.replace_partitions(reduce(stack([table.read(touched), rows])), by, batch=batch, regroup=False)
+    combined = reduce(stack([table.read(touched), rows]))
+    table.replace_partitions(combined, by, batch=batch, regroup=len(touched) > MAX_FILES_PER_TASK)
 
 
 def near_keys(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:

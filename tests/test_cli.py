@@ -57,6 +57,8 @@ def test_files_are_loaded_changed_copied_checked_and_exported(spark, run, tmp_pa
         assert run("check-counts", source=shop, target=database.url, output=tmp_path / "counts") == 1
         run("copy", source=shop, sql="SELECT id, price FROM p", target=database.url, table="p")
         assert run("check-counts", source=shop, target=database.url, output=tmp_path / "counts") == 0
+        run("copy", source=database.url, sql='SELECT * FROM "p"', split_by="id", target=tmp_path / "back", table="p")
+        assert FolderDatabase(spark, tmp_path / "back")["p"].count() == 3
         assert run("column-lengths", source=database.url, output=tmp_path / "lengths") == 0
 
     capsys.readouterr()

@@ -6,6 +6,7 @@ import io
 import random
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.types import StructType
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from tablework.operators.ordering import BLOCK
 from tablework.sinks.loader import FileLoader
 from tablework.sources.delimited import split_records
-from tablework.sources.text import LINES_PER_BLOCK, read_lines, split_statements
+from tablework.sources.text import LINES_PER_BLOCK, list_files, read_lines, split_statements
 from tablework.sources.uploads import Inbox
 from tests.support import assert_rows, settings, stopping_before_publish
 
@@ -134,8 +135,22 @@ def test_restart_loads_no_file_twice(table, drop, stopped_at):
     assert (loader.quarantine.read().count(), loader.manifest.read().count()) == (1, 2)
 
 
+def test_file_that_arrives_during_a_load_waits_for_the_next(table, drop):
+    def list_and_receive(*arguments):
+        listed = list_files(*arguments)
+        drop(late="id\n2")
+        return listed
+
+    loader = FileLoader(table(), StructType.fromDDL("id int"))
+    with patch("tablework.sinks.loader.list_files", list_and_receive):
+        loader.load_folder(drop(early="id\n1"), "csv")
+    assert_rows(by_name(loader.manifest.read(), "verdict"), [("early", "accepted")])
+    loader.load_folder(drop(), "csv")
+    assert_rows(loader.target.read().select("id"), [(1,), (2,)])
+
+
 def test_existing_table_decides_the_columns(table, frame, drop):
-    loader = FileLoader(table().create(frame("id int, name string", [(0, "old")])))
+    loader = FileLoader(table().create(frame("id int, name string", [(0, "old")])), StructType.fromDDL("other int"))
     loader.load_folder(drop(data='name;id~"a~b";1~'), "csv", sep=";", line_sep="~")
     assert_rows(loader.target.read(), [(0, "old"), (1, "a~b")])
     with pytest.raises(ValueError, match="csv or excel"):

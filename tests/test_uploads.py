@@ -8,7 +8,7 @@ import pytest
 from tablework.plans.loads.files import csv_file_load, csv_type_inference, file_load_by_type, workbook_file_load
 from tablework.plans.loads.offers import csv_price_merge
 from tablework.plans.retail import GOODS_COLUMNS
-from tablework.streaming.goods import stream_csv_load
+from tablework.streaming.files import stream_csv_load
 from tests.plain_readers import NULLS, csv_goods, csv_records, goods_row, inferred_type, is_good_header, sheet_records
 from tests.support import assert_rows, sample_rows
 
