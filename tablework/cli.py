@@ -56,9 +56,12 @@ def _query_result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables, and show or export its result."""
-    result = all_queries()[args.query](spark, args.data_dir)
-    if args.output:
-        print(_EXPORTERS[args.format](result, args.output))
+    query = all_queries().get(args.query)
+    if query is None:
+        raise ValueError(f"there is no query {args.query}; see the command 'list'")
+    result = query(spark, args.data_dir)
+    if args.export_to:
+        print(_EXPORTERS[args.format](result, args.export_to))
     else:
         result.show()
 
@@ -156,72 +159,77 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _required(help_text: str, **more) -> dict:
+    return {"required": True, "help": help_text} | more
+
+
+def _names(help_text: str) -> dict:
+    return {"nargs": "+", "default": [], "help": help_text}
+
+
+def _pairs(shape: str, help_text: str) -> dict:
+    return {"type": _pair, "action": "append", "default": [], "metavar": shape, "help": help_text}
+
+
+_ARGUMENTS = {
+    "query": {"help": "a name that the command 'list' shows"},
+    "data_dir": {"help": "a folder of tables"},
+    "folder": {"help": "the folder with the files"},
+    "--source": _required(_DATABASE_HELP),
+    "--target": _required("where the tables are written, or the copy to check"),
+    "--table": _required("the name of the target table"),
+    "--tables": _required("the tables that the scripts may change", nargs="+"),
+    "--history": _required("the folder of the history table"),
+    "--output": _required("the folder to write to"),
+    "--export-to": {"help": "a folder to export the result to, instead of showing it"},
+    "--format": {"choices": _EXPORTERS, "default": "csv"},
+    "--sql": _required("Spark SQL, or without --param a JDBC source's own dialect"),
+    "--param": _pairs("NAME=VALUE", "a value for :NAME"),
+    "--named": _pairs("NAME=SQL", "a query whose result --sql reads under that name"),
+    "--split-by": {"help": "a whole-number result column by which to read a JDBC query in parallel"},
+    "--key": _required("the column whose values the files list, one per line"),
+    "--keys": _names("the key columns"),
+    "--update": _names("the columns to overwrite on a clash"),
+    "--ignore": {"action": "store_true", "help": "keep the existing row on a clash"},
+    "--order-by": _names("the order of source rows with the same key"),
+    "--exclude": _names("tables to leave out"),
+    "--day": {"type": date.fromisoformat, "help": "by default yesterday"},
+    "--first": _required("the first day", type=date.fromisoformat),
+    "--end": _required("the first day that is left out", type=date.fromisoformat),
+    "--rebuild": {"metavar": "NAME", "help": "write existing days anew; the same name resumes"},
+    "--type": _required("the type of all the files", choices=FILE_TYPES),
+    "--schema": {"help": "'name type, ...' for a new table; inferred from the files if not given"},
+    "--sep": {"default": ",", "help": "what separates fields"},
+    "--line-sep": {"default": "\n", "help": "what ends records"},
+    "--watch": {"metavar": "INTERVAL", "help": "keep looking for new files, for example every '1 minute'"},
+}
+_QUERY = "--source --sql --param --named --split-by"
+_COMMANDS = {
+    "run": (_run, "query data_dir --export-to --format"),
+    "rollup": (_rollup, "--source --history --day"),
+    "backfill": (_backfill, "--source --history --first --end --rebuild"),
+    "load": (_load, "folder --type --target --schema --sep --line-sep --watch"),
+    "copy": (_copy, f"{_QUERY} --target --table --keys --update --ignore --order-by"),
+    "update": (_update, f"{_QUERY} --target --table --keys"),
+    "export": (_export, f"{_QUERY} --output --format"),
+    "export-lists": (_export_lists, f"folder {_QUERY} --key --output"),
+    "dump": (_dump, f"{_QUERY} --table --keys --update --output"),
+    "replay": (_replay, "folder --source --tables --output"),
+    "check-counts": (_check_counts, "--source --target --exclude --output"),
+    "column-lengths": (_column_lengths, "--source --output"),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablework", description="Load, merge, audit, report on and export tables.")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of where spark-submit points")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
-
-    def command(name, action, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
-        return added
-
-    source, query, keyed, output, form, history = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    source.add_argument("--source", required=True, help=_DATABASE_HELP)
-    query.add_argument("--sql", required=True, help="Spark SQL, or without --param a JDBC source's own dialect")
-    query.add_argument("--split-by", help="a whole-number result column by which to read a JDBC query in parallel")
-    query.add_argument(
-        "--param", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME"
-    )
-    query.add_argument(
-        "--named", type=_pair, action="append", default=[], metavar="NAME=SQL", help="a result for --sql to read"
-    )
-    keyed.add_argument("--target", required=True, help="a folder of tables or a JDBC URL")
-    keyed.add_argument("--table", required=True)
-    keyed.add_argument("--keys", nargs="+", default=[])
-    output.add_argument("--output", required=True, help="the folder to write to")
-    form.add_argument("--format", choices=_EXPORTERS, default="csv")
-    history.add_argument("--history", required=True, help="the folder of the history table")
-
-    run = command("run", _run, form)
-    run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("data_dir")
-    run.add_argument("--output", help="the folder to export to")
-    rollup = command("rollup", _rollup, source, history)
-    rollup.add_argument("--day", type=date.fromisoformat, help="by default yesterday")
-    fill = command("backfill", _backfill, source, history)
-    fill.add_argument("--first", type=date.fromisoformat, required=True)
-    fill.add_argument("--end", type=date.fromisoformat, required=True, help="the first day that is left out")
-    fill.add_argument("--rebuild", metavar="NAME", help="write existing days anew; the same name resumes")
-    load = command("load", _load)
-    load.add_argument("folder")
-    load.add_argument("--type", choices=FILE_TYPES, required=True)
-    load.add_argument("--target", required=True, help="the folder of the table")
-    load.add_argument("--schema", help="'name type, ...' for a new table; inferred from the files if not given")
-    load.add_argument("--sep", default=",")
-    load.add_argument("--line-sep", default="\n")
-    load.add_argument("--watch", metavar="INTERVAL", help="keep looking for new files, for example every '1 minute'")
-    copy = command("copy", _copy, source, query, keyed)
-    copy.add_argument("--ignore", action="store_true", help="keep the existing row on a clash")
-    copy.add_argument("--update", nargs="+", default=[], help="the columns to overwrite on a clash")
-    copy.add_argument("--order-by", nargs="+", default=[], help="the order of source rows with one key")
-    command("update", _update, source, query, keyed)
-    command("export", _export, source, query, output, form)
-    lists = command("export-lists", _export_lists, source, query, output)
-    lists.add_argument("folder")
-    lists.add_argument("--key", required=True, help="the column whose values the files list, one per line")
-    dump = command("dump", _dump, source, query, output)
-    dump.add_argument("--table", required=True)
-    dump.add_argument("--keys", nargs="+", required=True)
-    dump.add_argument("--update", nargs="+", required=True, help="the columns to overwrite on a clash")
-    replay = command("replay", _replay, source, output)
-    replay.add_argument("folder")
-    replay.add_argument("--tables", nargs="+", required=True)
-    counts = command("check-counts", _check_counts, source, output)
-    counts.add_argument("--target", required=True, help=_DATABASE_HELP)
-    counts.add_argument("--exclude", nargs="+", default=[])
-    command("column-lengths", _column_lengths, source, output)
+    for name, (action, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -22,8 +22,7 @@ def _merge_neighbours(ends: DataFrame, seed: int) -> DataFrame:
     A star collapses at once and a chain shrinks to less than half.
     """
     weight = f"xxhash64(least(node, other), greatest(node, other), {seed})"
-    choices = ends.groupBy("node").agg(F.expr(f"min_by(other, {weight}) AS other"))
-    choices = stage(choices)
+    choices = stage(ends.groupBy("node").agg(F.expr(f"min_by(other, {weight}) AS other")))
     onward = choices.selectExpr("node AS other", "other AS onward")
     return join_lookup(choices, onward, "other").selectExpr("node", "least(other, onward) AS label")
 
@@ -48,6 +47,7 @@ def connected_groups(claims: DataFrame, shared: Names) -> DataFrame:
             between.selectExpr("greatest(label, other_label) AS node", "least(label, other_label) AS other").distinct()
         )
 
+    # Labels are passed down from the last, smallest step to the first.
     final = steps.pop() if steps else links.toDF("node", "label")
     for labels in reversed(steps):
         relabelled = join_lookup(labels, final.toDF("label", "final"), "label")

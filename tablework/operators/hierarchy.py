@@ -60,6 +60,7 @@ def trace(links: DataFrame) -> Hierarchy:
     while True:
         longer, progress = stage_measured(_double(walks[-1]), open="count(up)", lows="sum(decimal(low_steps))")
         walks.append(longer)
+        # Once a doubling ends no walk and finds no lower node, no later one would: the open walks are endless.
         if (progress == before or not progress["open"]) and (loops := _loops(longer)) is not None:
             return Hierarchy(walks, loops)
         before = progress
@@ -83,6 +84,7 @@ def _subtrees(hierarchy: Hierarchy, values: DataFrame) -> DataFrame:
     trees = values.selectExpr("node", "1L AS size", "value AS total", "0L AS height")
     on_loop = hierarchy.loops.selectExpr("node AS last")
     for level, walks in enumerate(hierarchy.walks):
+        # A jump that ends on a link out of a loop node has left its tree.
         jumps = join_lookup(walks.where("up IS NOT NULL").select("node", "last", "up"), on_loop, "last", "left_anti")
         handed = trees.join(jumps, "node", "left").selectExpr(
             "posexplode(array(node, up)) AS (is_above, node)", "size", "total", "height"

@@ -65,25 +65,8 @@ def commission_entries(tables: Tables) -> DataFrame:
     return stack([earned, taken_back, income])
 
 
-def payment_entries(tables: Tables) -> DataFrame:
-    """Payments (`trade_type` '1') and refunds ('2') of the direct (`order_type` '1') and store channels.
-
-    Refunds are not negated. A refunded line gets its trade's postage back only before shipping.
-    """
-    trades = tables["trades"]
-    payments = trades.where(f"{DIRECT_PAYMENT} OR {STORE_PAYMENT}").selectExpr(
-        "if(channel = 'direct', '1', '2') AS order_type",
-        "'1' AS trade_type",
-        f"'{PAID_REASON}' AS reason",
-        "trade_id",
-        "trade_no",
-        "merchant_id",
-        "guide_id",
-        "order_amount AS trade_fee",
-        "post_fee",
-        "pay_time AS booked_at",
-        "channel",
-    )
+def _paybacks(tables: Tables, trades: DataFrame) -> DataFrame:
+    """Confirmed refunds and refunded lines with their trade. A line gets postage back only before shipping."""
     direct = tables["refunds"].where(CONFIRMED_REFUND)
     direct = direct.selectExpr(
         "'1' AS order_type",
@@ -104,7 +87,7 @@ def payment_entries(tables: Tables) -> DataFrame:
     headers = trades.selectExpr(
         "trade_id", "struct(trade_id, trade_no, merchant_id, guide_id, post_fee, channel) AS trade"
     )
-    paybacks = join_lookup(stack([direct, store]), headers, "trade_id").selectExpr(
+    return join_lookup(stack([direct, store]), headers, "trade_id").selectExpr(
         "order_type",
         "'2' AS trade_type",
         f"'{REFUNDED_REASON}' AS reason",
@@ -117,7 +100,28 @@ def payment_entries(tables: Tables) -> DataFrame:
         "booked_at",
         "trade.channel",
     )
-    return stack([payments, paybacks])
+
+
+def payment_entries(tables: Tables) -> DataFrame:
+    """Payments (`trade_type` '1') and refunds ('2') of the direct (`order_type` '1') and store channels.
+
+    Refunds are not negated.
+    """
+    trades = tables["trades"]
+    payments = trades.where(f"{DIRECT_PAYMENT} OR {STORE_PAYMENT}").selectExpr(
+        "if(channel = 'direct', '1', '2') AS order_type",
+        "'1' AS trade_type",
+        f"'{PAID_REASON}' AS reason",
+        "trade_id",
+        "trade_no",
+        "merchant_id",
+        "guide_id",
+        "order_amount AS trade_fee",
+        "post_fee",
+        "pay_time AS booked_at",
+        "channel",
+    )
+    return stack([payments, _paybacks(tables, trades)])
 
 
 def monthly_statements(commission: DataFrame) -> DataFrame:

@@ -53,6 +53,8 @@ def update_statement(rows: DataFrame, table: str, keys: Names, assignments: Mapp
 
 def overwrite_clause(update_columns: Sequence[str]) -> str:
     """The assignments that take the given columns from the row being inserted."""
+    if not update_columns:
+        raise ValueError("an upsert statement needs at least one column to overwrite")
     return ",".join(f"{name}=VALUES({name})" for name in map(_identifier, update_columns))
 
 

@@ -31,7 +31,7 @@ def test_list_names_and_describes_the_queries(run, capsys):
 
 
 def test_named_query_and_history_commands(run, table, tmp_path):
-    run("run", "price_ranges", data_dir("sf0.001"), output=tmp_path / "out", format="excel")
+    run("run", "price_ranges", data_dir("sf0.001"), export_to=tmp_path / "out", format="excel")
     assert len(list(tmp_path.rglob("*.xlsx"))) == 1
     run("rollup", source=data_dir("sf0.001"), history=table().path, day="2018-06-02")
     run("backfill", source=data_dir("sf0.001"), history=table().path, first="2018-06-01", end="2018-06-04")

@@ -5,7 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tablework.plans.loads.files import csv_file_load, csv_type_inference, file_load_by_type, workbook_file_load
+from tablework.plans.loads.files import (
+    csv_file_load,
+    csv_type_inference,
+    file_load_by_type,
+    workbook_file_load,
+    workbook_type_inference,
+)
 from tablework.plans.loads.offers import csv_price_merge
 from tablework.plans.retail import GOODS_COLUMNS
 from tablework.streaming.files import stream_csv_load
@@ -71,6 +77,21 @@ def test_type_inference(spark, rough_dir):
     assert_rows(csv_type_inference(spark, rough_dir), expected)
 
 
+def test_workbook_type_inference(spark, rough_dir):
+    def is_time(name, value):
+        return name == "new_time" if isinstance(value, Decimal) else goods_row({"new_time": value})
+
+    expected = []
+    for upload in uploads(rough_dir, "excel"):
+        header, *records = sheet_records(upload["workbook"]).values() or [{}]
+        for number, (letter, name) in enumerate(header.items(), 1):
+            values = [cells[letter] for cells in records if cells.get(letter) not in NULLS]
+            times = {bool(is_time(name, value)) for value in values}
+            kind = "timestamp_ntz" if times == {True} else inferred_type(list(map(str, values)))
+            expected.append((upload["file_id"], number, name, len(values), len(records) - len(values), kind))
+    assert_rows(workbook_type_inference(spark, rough_dir), expected)
+
+
 def test_price_merge(spark, rough_dir):
     goods = {row["goods_id"]: row for row in sample_rows(rough_dir, "goods")}
     expected = {key: (key, row["goods_name"], row["supplier_price"], None, "kept") for key, row in goods.items()}
