@@ -1,5 +1,6 @@
-"""One set of workbooks per named list of keys. One join serves all lists."""
+"""One set of workbooks per named list of keys. One join serves thousands of lists."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
 from tablework.sinks.workbooks import BOOK, has_oversized_text, read_workbooks, write_books
 from tablework.sources.text import list_entries, list_files, scan_lines
-from tablework.workspace import stage
+from tablework.workspace import stage, stage_counted
+
+LISTS_PER_STEP = 20_000
 
 
 class CohortExport:
@@ -25,8 +28,10 @@ class CohortExport:
     `row_count`, and the `error` that kept it from being written, if any.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, id_column: str, name_column: str):
-        self.spark, self.folder = spark, folder
+    def __init__(
+        self, spark: SparkSession, folder: str, id_column: str, name_column: str, lists_per_step: int = LISTS_PER_STEP
+    ):
+        self.spark, self.folder, self.lists_per_step = spark, folder, lists_per_step
         self.id_column, self.name_column = id_column, name_column
         self.manifest = Table(spark, f"{folder}/_manifest")
 
@@ -35,34 +40,44 @@ class CohortExport:
     ) -> DataFrame:
         """Write the lists that are not written yet, and return the rows of all as read back.
 
-        `entries` has each list's id once per value of `on`. A list with a text that no cell can
-        hold fails alone: the others are written and recorded before the error is raised.
+        `entries` has each list's id once per value of `on`. Lists are recorded step by step, so a
+        stop loses one step's work. A list with a text that no cell can hold fails alone: the
+        others are written before the error is raised.
         """
+        pending, list_total = stage_counted(self._pending(lists, entries, rows, on))
+        steps = max(1, math.ceil(list_total / self.lists_per_step))
+        for step in range(steps):
+            due = pending.where(F.pmod(F.xxhash64(self.id_column), F.lit(steps)) == step)
+            members = stage(join_lookup(entries, due.where("error IS NULL"), self.id_column, "inner"))
+            listed = join_many(rows, members, on, "inner").select(*map(quoted, columns), F.col("book").alias(BOOK))
+            self._write_step(due, listed, columns)
+
+        runs, failures = self.manifest.read().selectExpr("collect_set(run)", "count(error)").first()
+        if failures:
+            raise ExportIncomplete(f"{failures} lists were not written; see {self.manifest.path}")
+        paths = [f"{self.folder}/{run}" for run in runs]
+        return read_workbooks(self.spark, paths, listed.drop(BOOK).schema) if paths else listed.drop(BOOK)
+
+    def _pending(self, lists: DataFrame, entries: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+        """The lists still to write, each with its `book` and any `error` that rules it out."""
         key = self.id_column
-        done = self.manifest.read().where("error IS NULL") if self.manifest.exists() else None
-        pending = lists if done is None else lists.join(done, key, "left_anti")
+        if self.manifest.exists():
+            lists = lists.join(self.manifest.read().where("error IS NULL"), key, "left_anti")
         book = F.concat_ws(".", safe_file_name(F.col(self.name_column)), key)
-        pending = pending.select(key, self.name_column, book.alias("book"))
-
         unfit_keys = rows.where(has_oversized_text(rows)).select(on).distinct()
         unfit_lists = join_lookup(entries, unfit_keys, on, "left_semi").select(key).distinct()
         errors = unfit_lists.withColumn("error", F.lit("a text is too long for a cell"))
-        pending = stage(pending.join(errors, key, "left"))
-        members = stage(join_lookup(entries, pending.where("error IS NULL"), key, "inner"))
-        listed = join_many(rows, members, on, "inner").select(*map(quoted, columns), F.col("book").alias(BOOK))
+        return lists.select(key, self.name_column, book.alias("book")).join(errors, key, "left")
 
+    def _write_step(self, due: DataFrame, listed: DataFrame, columns: Sequence[str]) -> None:
         run = run_name()
         folders.create_folder(self.spark, f"{self.folder}/{run}")
         workbooks = write_books(listed, f"{self.folder}/{run}", order_by=columns)
         written = workbooks.groupBy("book").agg(unit_total("row_count"))
-        recorded = attach_totals(pending, [written], "book").withColumn("run", F.lit(run))
-        manifest = self.manifest.replace(recorded if done is None else done.unionByName(recorded))
-
-        runs, failures = manifest.selectExpr("collect_set(run)", "count(error)").first()
-        if failures:
-            raise ExportIncomplete(f"{failures} lists were not written; see {self.manifest.path}")
-        paths = [f"{self.folder}/{name}" for name in {*runs, run}]
-        return read_workbooks(self.spark, paths, listed.drop(BOOK).schema)
+        recorded = attach_totals(due, [written], "book").withColumn("run", F.lit(run))
+        if self.manifest.exists():
+            recorded = recorded.unionByName(self.manifest.read().join(due, self.id_column, "left_anti"))
+        self.manifest.replace(recorded)
 
 
 def export_listed_rows(rows: DataFrame, key: str, lists_folder: str, folder: str) -> DataFrame:

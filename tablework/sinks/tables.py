@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tablework import folders
 from tablework.errors import CountMismatch, SchemaMismatch
 from tablework.operators.columns import conform
-from tablework.sinks.versions import Version, current_version, publish, published_content, run_name
+from tablework.sinks.versions import Version, current_version, is_run_name, publish, published_content, run_name
 from tablework.workspace import work_folder
 
 _PARTITION = "partition_key"
@@ -133,7 +133,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The subfolders of replaced and stopped writes, which may be cleared while no job uses the table."""
         used = {part.split("/")[0] for part in self._version().content.get("parts", {}).values() if part}
-        return [f"{self.path}/{name}" for name in folders.list_names(self.spark, self.path) if name not in used]
+        runs = filter(is_run_name, folders.list_names(self.spark, self.path))
+        return [f"{self.path}/{name}" for name in runs if name not in used]
 
     def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
         name = run_name()

@@ -7,6 +7,7 @@ run that is under way or was stopped. Each output folder has one writer at a tim
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -55,6 +56,11 @@ def run_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def is_run_name(name: str) -> bool:
+    """Whether `run_name` could have given this name."""
+    return re.fullmatch(r"\d{8}T\d{6}-[0-9a-f]{8}", name) is not None
+
+
 @contextmanager
 def new_export(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give a subfolder to write to. It replaces the current export if the block ends normally."""

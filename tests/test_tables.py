@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -67,6 +68,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 @pytest.fixture
 def database(spark, tmp_path, frame):
     frame("id int, name string", [(1, "a"), (2, "' OR 1=1 --")]).write.parquet(str(tmp_path / "people.parquet"))

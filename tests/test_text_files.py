@@ -157,8 +157,9 @@ def test_existing_table_decides_the_columns(table, frame, drop):
         loader.load_folder(drop(), "json")
 
 
-def test_unpacked_bodies_keep_their_own_byte_order_mark(like_sample, tmp_path):
+def test_unpacked_bodies_keep_their_first_and_last_character(like_sample, tmp_path):
     uploads = like_sample(
-        "upload_files", [{"file_id": -3, "file_name": "../x", "file_type": "sql", "body": "\ufeffa;"}]
+        "upload_files", [{"file_id": -3, "file_name": "../x", "file_type": "sql", "body": "\ufeffa;\r"}]
     )
-    assert_rows(Inbox(uploads, str(tmp_path), "sql").script_lines().select("file", "text"), [(-3, "\ufeffa;")])
+    statements = split_statements(Inbox(uploads, str(tmp_path), "sql").script_lines())
+    assert_rows(statements.select("file", "statement_text"), [(-3, "\ufeffa;\r")])

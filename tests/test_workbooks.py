@@ -13,10 +13,10 @@ from tablework.errors import ExportIncomplete
 from tablework.sinks.cohorts import CohortExport
 from tablework.sinks.loader import FileLoader
 from tablework.sinks.versions import current_export
-from tablework.sinks.workbooks import export_workbooks, read_workbooks
+from tablework.sinks.workbooks import BOOK, export_workbooks, read_workbooks, write_books
 from tablework.tasks.sheet_reader import sheet_rows
 from tests.plain_readers import sheet_records
-from tests.support import assert_rows
+from tests.support import assert_rows, stopping_before_publish
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 STYLES = (
@@ -161,3 +161,22 @@ def test_failed_list_is_reported_and_completed_by_a_restart(spark, frame, tmp_pa
     assert sorted(path.name.split("-")[0] for path in files) == [
         "%E9%87%8D%E7%82%B9_a.1", "%E9%87%8D%E7%82%B9_a.2", "unnamed.4"
     ]
+
+
+def test_stopped_export_keeps_its_finished_lists(spark, frame, tmp_path):
+    lists = frame("id int, name string", [(number, "list") for number in range(8)])
+    arguments = lists, lists.selectExpr("id", "1 AS k"), frame("k int", [(1,)]), "k", ["id"]
+    export = CohortExport(spark, str(tmp_path), "id", "name", lists_per_step=4)
+    with stopping_before_publish("_manifest", after=1):
+        export.write(*arguments)
+    finished = set(export.manifest.read().collect())
+
+    assert_rows(export.write(*arguments), lists.select("id"))
+    assert set() < finished < set(export.manifest.read().collect())
+
+
+def test_repeated_tasks_replace_their_own_workbooks(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id", f"concat('book', id % 3) AS {BOOK}")
+    for _ in range(2):
+        assert write_books(rows, str(tmp_path), ["id"], row_limit=10).count() == 6
+    assert_rows(read_workbooks(spark, str(tmp_path), rows.drop(BOOK).schema), rows.drop(BOOK))
