@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.folders import locate
+from tablework.session import settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -30,16 +35,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tablework/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and read them from there.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, it also lets later steps
-    prune columns and choose join strategies from the true size.
+    prune columns and choose join strategies from the true size. The shuffle files that led to
+    the rows are freed at once.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, work_folder(rows.sparkSession, "stage"))
 
 
 def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
@@ -53,3 +62,22 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage `rows` and count them in the same pass."""
     staged, metrics = stage_measured(rows, size="count(*)")
     return staged, metrics["size"]
+
+
+class Scratch:
+    """A new folder for staged rows that are needed only inside a `with` block, and go when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = work_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        system, location = locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like `stage`. The result cannot be read after the block."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex[:16]}")
