@@ -31,10 +31,17 @@ def connected_groups(claims: DataFrame, shared: Names) -> DataFrame:
     """Label the nodes of `claims`, where rows with equal `shared` columns connect their `node`.
 
     Returns `node` and `label`, some node of the same group. Nodes that share nothing are left out.
+    """
+    return linked_groups(_link_to_lowest(claims, as_list(shared)))
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Like `connected_groups`, for links between a `node` and a different `other`.
+
     Each step merges neighbours and keeps only the links between different labels, so finished
     groups drop out and the work shrinks geometrically.
     """
-    links, remaining = stage_counted(_link_to_lowest(claims, as_list(shared)))
+    links, remaining = stage_counted(links.select("node", "other"))
     steps = []
     while remaining:
         ends = links.union(links.select("other", "node"))
