@@ -38,3 +38,10 @@ def attach(docs: DataFrame, results: DataFrame, key: Column, how: str = "left")
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
+
+
+def bounded_sample(rows: DataFrame, limit: int, *names: str) -> DataFrame:
+    """At most `limit` rows, chosen by a hash of the named columns, to fit a classifier on."""
+    lot = F.shiftrightunsigned(F.xxhash64(*names), 11) / float(1 << 53)
+    # Thinning first keeps the tasks from sending `limit` rows each.
+    return rows.where(lot < 2 * limit / max(rows.count(), 1)).orderBy(lot).limit(limit)

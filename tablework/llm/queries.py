@@ -5,20 +5,73 @@ from pyspark.sql import functions as F
 
 from tablework.llm.decontamination import mark_contamination
 from tablework.llm.documents import whole_text
+from tablework.llm.language_model import score_documents, train_language_model
 from tablework.llm.mixing import cycled_weights, plan_mix
+from tablework.llm.near_duplicates import mark_near_duplicates
+from tablework.llm.repeats import mark_repeats
 from tablework.llm.token_counts import count_tokens
 from tablework.llm.token_files import read_token_files, write_token_files
 from tablework.llm.tokenizing import tokenizer_file
+from tablework.llm.toxicity import ToxicityChain, score_toxicity, train_chain
 from tablework.sources.databases import FolderDatabase
 from tablework.workspace import work_folder
 
+HELD_OUT_ONE_IN = 10
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXICITY_THRESHOLD = 0.5
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a Kneser-Ney model of the corpus, from which a tenth is held out."""
+    docs = FolderDatabase(spark, data_dir)["documents"]
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)
+    model = train_language_model(docs.where(~held_out), work_folder(spark, "language-model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals[0]["tokens"]).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def chain_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
+    """A chain over the two kinds of unwanted text that the labels mark: `junk`, which lacks quality, then `toxic`."""
+    return train_chain(docs, labels.selectExpr("doc_id", "1 - quality AS junk", "toxic"), ["junk", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labelled ones, and the verdict."""
+    tables = FolderDatabase(spark, data_dir)
+    scored = score_toxicity(tables["documents"], chain_from_labels(tables["documents"], tables["labels"]))
+    verdict = (F.col("toxic_probability") >= TOXICITY_THRESHOLD).alias("is_toxic")
+    return scored.select("doc_id", verdict, "toxic_probability", "junk_probability")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lowest id among its copies and near copies."""
+    marked = mark_near_duplicates(FolderDatabase(spark, data_dir)["documents"])
+    return marked.select("doc_id", "group_id", "group_size", "is_duplicate")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier documents, and a digest of what is left."""
+    return mark_repeats(FolderDatabase(spark, data_dir)["documents"]).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, repeats counted."""
     docs = FolderDatabase(spark, data_dir)["documents"]

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 NO_SPANS = "cast(array() AS array<struct<start: int, end: int>>)"
 
 
-def merge_spans(ranges: DataFrame, key: str) -> DataFrame:
+def merge_spans(ranges: DataFrame, *keys: str) -> DataFrame:
     """From rows of `start` and `end`, each document's `spans`: the maximal runs that they cover."""
-    document = Window.partitionBy(key).orderBy("start")
+    document = Window.partitionBy(*keys).orderBy("start")
     reached = ranges.select(
-        key,
+        *keys,
         "start",
         F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.max("end").over(document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last"),
     )
     # A run begins beyond all earlier ranges, and ends as far as those before the next run reach.
     end = F.coalesce(F.lead("before").over(document), "last").alias("end")
-    merged = reached.where("before IS NULL OR start > before").select(key, F.struct("start", end).alias("span"))
-    return merged.groupBy(key).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    merged = reached.where("before IS NULL OR start > before").select(*keys, F.struct("start", end).alias("span"))
+    return merged.groupBy(*keys).agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
 def covered(spans: Column) -> Column:
@@ -30,3 +30,9 @@ def gaps(spans: Column, size: Column) -> Column:
     """The ranges before, between and after the spans, in a document of `size` positions."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size)
     return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+
+def without_spans(value: Column, spans: Column, filler: str = "") -> Column:
+    """A string with `filler` in place of each span of characters, or binary data without each span of bytes."""
+    parts = F.transform(gaps(spans, F.length(value)), lambda gap: F.substring(value, gap.start + 1, gap.end - gap.start))
+    return F.array_join(parts.cast("array<string>"), filler)
