@@ -9,6 +9,14 @@ class KeyClash(ValueError):
     """A strict insert met a key that is taken or repeated."""
 
 
+class AmbiguousLookup(ValueError):
+    """A lookup that must give one row gave several."""
+
+
+class NumberOverflow(ValueError):
+    """A number is too large for the column that it is meant for."""
+
+
 class ExportIncomplete(RuntimeError):
     """Some rows cannot be written in the format of an export."""
 

@@ -4,22 +4,25 @@ Nothing here forces a broadcast. Spark broadcasts a side whose size is below the
 threshold; beyond it, hot keys are found in a sample and spread over many tasks.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.errors import SchemaMismatch
+from tablework.errors import AmbiguousLookup, SchemaMismatch
 from tablework.functions.names import Names, as_list, column, quoted
 from tablework.session import shuffle_partitions
-from tablework.workspace import stage
+from tablework.workspace import stage, stage_measured
 
 SAMPLE_FRACTION = 0.01
+# A key is hot if it would fill half a partition, and has at least this share and this many rows of the sample.
+MIN_HOT_SHARE = 0.001
 MIN_SAMPLED_ROWS = 5
-# Keys beyond this many are joined as they are: none of them can hold over 0.1% of the sample.
-MAX_SALTED_KEYS = 1000
 MAX_SALTS = 1024
+KEY_RANGES = 128
 
 _SALT, _SHARE = "_salt", "_share"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -41,31 +44,40 @@ def _key_hash(keys: list[str], like: DataFrame) -> str:
     return "xxhash64(" + ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys) + ")"
 
 
-def _hot_key_test(rows: DataFrame, key_hash: str) -> str | None:
-    """SQL that is true for the keys that are frequent in a sample of `rows`; None if there are none."""
+def _salt_counts(rows: DataFrame, key_hash: str) -> str | None:
+    """SQL for the number of salts that each key needs, by its share of a sample; None if no key is hot."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot_share = max(MIN_HOT_SHARE, 0.5 / partitions)
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=1)
-    frequent = sample.groupBy("key_hash").count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    hot = [f"{row.key_hash}L" for row in frequent.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
-    return f"{key_hash} IN ({', '.join(hot)})" if hot else None
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(1 + int(1 / hot_share)))
+    total, hot = counts.pop(None, 0), defaultdict(list)
+    for key, count in counts.items():
+        if count >= max(MIN_SAMPLED_ROWS, hot_share * total):
+            hot[min(MAX_SALTS, 2 ** math.ceil(math.log2(8 * partitions * count / total)))].append(f"{key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {salts}L" for salts, keys in hot.items()]
+    return f"CASE {' '.join(cases)} ELSE 1L END" if cases else None
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-
-
-def _salt(rows: DataFrame, is_hot: str, *spread_by: str) -> Column:
-    row_hash = f"xxhash64({', '.join([*spread_by, *map(quoted, rows.columns)])})"
-    return F.expr(f"if({is_hot}, pmod({row_hash}, {_salt_count(rows)}), 0)")
+def _row_hash(names: Names) -> str:
+    return f"xxhash64({', '.join(map(quoted, as_list(names)))})"
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Names, how: str = "left", profile: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "left",
+    profile: DataFrame | None = None,
+    row_id: Names = (),
 ) -> DataFrame:
     """The same rows as `facts.join(lookup, on, how)`, for facts whose keys may be skewed or null.
 
-    Fact rows with a hot key get a salt, and the lookup rows of only those keys are copied once
-    per salt. The salt depends on a row's values and partition, never on row order, so a retried
-    task sends every row to the same place.
+    Fact rows with a hot key get one of a number of salts that follows the key's share of the rows,
+    and the lookup rows of only those keys are copied once per salt.
+
+    `row_id` names columns that tell the facts apart. The salt is their hash, so that filters on the
+    result still reach the scans, and a join on the row id itself needs no sample. Without it the
+    salt is the row's input partition. Either way a retried task sends every row to the same place.
 
     Hot keys are sampled from `facts`. Where those are costly to compute, pass a cheaper frame
     with about the same keys as `profile`.
@@ -78,16 +90,22 @@ def join_lookup(
         raise SchemaMismatch(f"both sides have the column {', '.join(sorted(shared))}")
 
     profile = facts if profile is None else profile
-    is_hot = _skew_matters(profile, lookup) and _hot_key_test(profile, _key_hash(keys, like=facts))
-    if not is_hot:
+    is_unique = row_id and set(as_list(row_id)) <= set(keys)
+    salts = not is_unique and _skew_matters(profile, lookup) and _salt_counts(profile, _key_hash(keys, like=facts))
+    if not salts:
         return facts.join(lookup, keys, how)
-    salted = facts.withColumn(_SALT, _salt(facts, is_hot, "spark_partition_id()"))
-    copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, if({is_hot}, {_salt_count(facts) - 1}L, 0L)))"))
+    salted = facts.withColumn(_SALT, F.expr(f"pmod({_row_hash(row_id) if row_id else 'spark_partition_id()'}, {salts})"))
+    copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, {salts} - 1))"))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_many(
-    facts: DataFrame, others: DataFrame, on: Names, how: str = "left", profile: DataFrame | None = None
+    facts: DataFrame,
+    others: DataFrame,
+    on: Names,
+    how: str = "left",
+    profile: DataFrame | None = None,
+    row_id: Names = (),
 ) -> DataFrame:
     """An inner or left `join_lookup` for when a key may be hot in `others` too.
 
@@ -96,12 +114,47 @@ def join_many(
     keys, profile = as_list(on), facts if profile is None else profile
     if how not in ("inner", "left"):
         raise ValueError("the join type must be inner or left")
-    is_hot = _skew_matters(others, others) and _hot_key_test(others.dropna(subset=keys), _key_hash(keys, like=others))
-    if not is_hot:
-        return join_lookup(facts, others, keys, how, profile)
-    dealt = others.withColumn(_SHARE, _salt(others, is_hot))
-    meetings = stage(join_lookup(facts, dealt.select(*map(quoted, keys), _SHARE).distinct(), keys, how, profile))
-    return join_lookup(meetings, dealt, [*keys, _SHARE], how).drop(_SHARE)
+    shares = _skew_matters(others, others) and _salt_counts(others.dropna(subset=keys), _key_hash(keys, like=others))
+    if not shares:
+        return join_lookup(facts, others, keys, how, profile, row_id)
+    dealt = others.withColumn(_SHARE, F.expr(f"pmod({_row_hash(others.columns)}, {shares})"))
+    meetings = join_lookup(facts, dealt.select(*map(quoted, keys), _SHARE).distinct(), keys, how, profile, row_id)
+    return join_lookup(stage(meetings), dealt, [*keys, _SHARE], how, row_id=row_id).drop(_SHARE)
+
+
+def lookup_single(facts: DataFrame, lookup: DataFrame, on: Names, strict: bool = True, row_id: Names = ()) -> DataFrame:
+    """Add the columns of the one `lookup` row with a fact's key, as a scalar subquery does, and `match_count`.
+
+    They are null without a match. Several matches raise, or without `strict` give nulls too: none
+    is ever picked. Ambiguous keys that no fact has do not matter.
+    """
+    keys = as_list(on)
+    values = [name for name in lookup.columns if name not in keys]
+    matches = lookup.groupBy(*map(quoted, keys)).agg(
+        *(F.when(F.count("*") == 1, F.first(column(name))).alias(name) for name in values),
+        F.count("*").alias("match_count"),
+    )
+    joined = join_lookup(facts, matches, keys, row_id=row_id).fillna(0, "match_count")
+    if not strict:
+        return joined
+    staged, found = stage_measured(joined, ambiguous="count_if(match_count > 1)")
+    if found["ambiguous"]:
+        raise AmbiguousLookup(f"{found['ambiguous']} rows have several matches by {', '.join(keys)}")
+    return staged
+
+
+def near_keys(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of `lookup` that a few `rows` can match by a whole-number `key`, as a filter that reaches the scan.
+
+    The rows' keys are covered by at most `KEY_RANGES` tight ranges. Where keys rise with time, the
+    scan then skips most files, and one late row adds only the files around its own key.
+    """
+    low, high = rows.agg(F.min(column(key)), F.max(column(key))).first()
+    if low is None:
+        return lookup.where(F.lit(False))
+    cell = F.expr(f"{quoted(key)} DIV {(high - low) // (KEY_RANGES - 1) + 1}L")
+    ranges = rows.dropna(subset=key).groupBy(cell).agg(F.min(column(key)), F.max(column(key))).collect()
+    return lookup.where(" OR ".join(f"{quoted(key)} >= {low}L AND {quoted(key)} <= {high}L" for _, low, high in ranges))
 
 
 class JoinStep(NamedTuple):
@@ -113,8 +166,8 @@ class JoinStep(NamedTuple):
     null_safe: bool = False
 
 
-def join_chain(first: DataFrame, steps: Iterable[JoinStep]) -> DataFrame:
-    """Join results one after the other, each on its own key and with its own join type."""
+def join_chain(first: DataFrame, steps: Iterable[JoinStep], row_id: Names = ()) -> DataFrame:
+    """Join results one after the other, each on its own key and with its own join type. `row_id` is of `first`."""
     joined = first
     for rows, on, how, null_safe in steps:
         keys = as_list(on)
@@ -122,10 +175,10 @@ def join_chain(first: DataFrame, steps: Iterable[JoinStep]) -> DataFrame:
             # Structs are equal when their fields are, nulls included.
             packed = F.struct(*(column(key).alias(f"k{index}") for index, key in enumerate(keys)))
             other = rows.withColumn("_key", packed).drop(*keys)
-            joined = join_lookup(joined.withColumn("_key", packed), other, "_key", how).drop("_key")
+            joined = join_lookup(joined.withColumn("_key", packed), other, "_key", how, row_id=row_id).drop("_key")
         else:
             profile = first if set(keys) <= set(first.columns) else None
-            joined = join_lookup(joined, rows, keys, how, profile)
+            joined = join_lookup(joined, rows, keys, how, profile, row_id)
     return joined
 
 
@@ -146,14 +199,15 @@ def enrich(
     attributes: Names,
     where: str = "true",
     keep_unmatched: bool = True,
+    row_id: Names = (),
 ) -> DataFrame:
     """Add `attributes` from the master rows that meet the SQL condition `where`."""
     lookup = master.where(where).select(*map(quoted, as_list(on) + as_list(attributes)))
-    joined = join_lookup(facts, lookup, on, "left" if keep_unmatched else "inner")
+    joined = join_lookup(facts, lookup, on, "left" if keep_unmatched else "inner", row_id=row_id)
     return joined.select(*map(quoted, facts.columns + as_list(attributes)))
 
 
-def not_in(rows: DataFrame, others: DataFrame, key: str, null_aware: bool = True) -> DataFrame:
+def not_in(rows: DataFrame, others: DataFrame, key: str, null_aware: bool = True, row_id: Names = ()) -> DataFrame:
     """The rows whose key is not among those of `others`.
 
     With `null_aware` this is SQL's `NOT IN`: unless `others` is empty, a null key never passes
@@ -161,7 +215,7 @@ def not_in(rows: DataFrame, others: DataFrame, key: str, null_aware: bool = True
     `others`; here it is an ordinary anti join and a single flag.
     """
     keys = others.select(column(key))
-    absent = join_lookup(rows, keys.distinct(), key, "left_anti").select(*map(quoted, rows.columns))
+    absent = join_lookup(rows, keys.distinct(), key, "left_anti", row_id=row_id).select(*map(quoted, rows.columns))
     if not null_aware:
         return absent
     is_null = column(key).isNull().cast("int")

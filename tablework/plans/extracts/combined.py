@@ -15,15 +15,15 @@ def lines_with_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of known products, with the product's name and article number."""
     tables = FolderDatabase(spark, data_dir)
     lines = tables["trade_lines"].select("line_id", "goods_id", "num")
-    return enrich(lines, tables["goods"], "goods_id", ["goods_name", "article_no"], keep_unmatched=False)
+    attributes = ["goods_name", "article_no"]
+    return enrich(lines, tables["goods"], "goods_id", attributes, keep_unmatched=False, row_id="line_id")
 
 
 def trades_with_guides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade, with its guide's number and name if it has a known one."""
     tables = FolderDatabase(spark, data_dir)
-    return enrich(
-        tables["trades"].select("trade_id", "guide_id"), tables["guides"], "guide_id", ["guide_no", "guide_name"]
-    )
+    trades = tables["trades"].select("trade_id", "guide_id")
+    return enrich(trades, tables["guides"], "guide_id", ["guide_no", "guide_name"], row_id="trade_id")
 
 
 def goods_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def goods_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = FolderDatabase(spark, data_dir)
     users = {"goods_skus": "variants", "goods_bak": "versions", "trade_lines": "order_lines"}
     counts = (tables[table].groupBy("goods_id").agg(row_count(name)) for table, name in users.items())
-    return join_chain(tables["goods"].select("goods_id"), (JoinStep(rows, "goods_id", "left") for rows in counts))
+    steps = (JoinStep(rows, "goods_id", "left") for rows in counts)
+    return join_chain(tables["goods"].select("goods_id"), steps, row_id="goods_id")
 
 
 def refunds_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def refunds_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
         JoinStep(tables["trade_lines"].select("line_id", "goods_id"), "line_id", "inner"),
         JoinStep(tables["goods"].select("goods_id", "goods_name"), "goods_id", "left"),
     ]
-    joined = join_chain(tables["refunds"].select("refund_id", "trade_id", "line_id", "back_num"), steps)
+    joined = join_chain(tables["refunds"].select("refund_id", "trade_id", "line_id", "back_num"), steps, "refund_id")
     return joined.select("refund_id", "back_num", "merchant_id", "goods_id", "goods_name")
 
 
@@ -57,7 +58,7 @@ def guides_without_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guides whose staff number no member names. A guide without a number cannot be told, and is left out."""
     tables = FolderDatabase(spark, data_dir)
     assigned = tables["members"].where("guide_no IS NOT NULL")
-    return not_in(tables["guides"].select("guide_id", "guide_no"), assigned, "guide_no")
+    return not_in(tables["guides"].select("guide_id", "guide_no"), assigned, "guide_no", row_id="guide_id")
 
 
 def guide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant with the label of its two-part category, and how many dictionary rows define that."""
     tables, key = FolderDatabase(spark, data_dir), ["item_type", "sub_type"]
     merchants = tables["merchants"].select("merchant_id", *key)
-    return enrich(merchants, category_labels(tables["lookups"]), key, ["category_label", "definitions"])
+    labels = category_labels(tables["lookups"])
+    return enrich(merchants, labels, key, ["category_label", "definitions"], row_id="merchant_id")
 
 
 def merchant_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def merchant_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         JoinStep(area_names(lookups, level), f"{level}_code", "left") for level in ("province", "city", "district")
     )
     address = "province_name || '--' || city_name || '--' || district_name AS address"
-    return join_chain(tables["merchants"], steps).selectExpr("merchant_id", address)
+    return join_chain(tables["merchants"], steps, "merchant_id").selectExpr("merchant_id", address)
 
 
 def all_goods_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def commission_entries(tables: Tables) -> DataFrame:
     )
     lines = tables["trade_lines"].where(REFUNDED_LINE).select("line_id", "trade_id", "refund_time")
     refunded = lines.join(details.groupBy("line_id").agg(commission), "line_id")
-    taken_back = join_lookup(refunded, trades.select("trade_id", "guide_id"), "trade_id", profile=lines).selectExpr(
+    guides = trades.select("trade_id", "guide_id")
+    taken_back = join_lookup(refunded, guides, "trade_id", profile=lines, row_id="line_id").selectExpr(
         "'1' AS order_type",
         "1 AS entry_type",
         "trade_id",
@@ -70,6 +71,7 @@ def _paybacks(tables: Tables, trades: DataFrame) -> DataFrame:
     direct = tables["refunds"].where(CONFIRMED_REFUND)
     direct = direct.selectExpr(
         "'1' AS order_type",
+        "refund_id AS payback_id",
         "trade_id",
         "trade_no",
         "back_money AS trade_fee",
@@ -79,6 +81,7 @@ def _paybacks(tables: Tables, trades: DataFrame) -> DataFrame:
     store = tables["trade_lines"].where(REFUNDED_LINE)
     store = store.selectExpr(
         "'2' AS order_type",
+        "line_id AS payback_id",
         "trade_id",
         "line_fee AS trade_fee",
         "line_status IN ('WAIT_BUYER_CONFIRM_GOODS', 'TRADE_FINISHED') AS shipped",
@@ -87,7 +90,7 @@ def _paybacks(tables: Tables, trades: DataFrame) -> DataFrame:
     headers = trades.selectExpr(
         "trade_id", "struct(trade_id, trade_no, merchant_id, guide_id, post_fee, channel) AS trade"
     )
-    return join_lookup(stack([direct, store]), headers, "trade_id").selectExpr(
+    return join_lookup(stack([direct, store]), headers, "trade_id", row_id=["order_type", "payback_id"]).selectExpr(
         "order_type",
         "'2' AS trade_type",
         f"'{REFUNDED_REASON}' AS reason",

@@ -19,7 +19,7 @@ def prefer_app_accounts(members: DataFrame, null_aware: bool = True) -> DataFram
     as SQL's `NOT IN` does. Without `null_aware`, null phones simply match nothing.
     """
     preferred = members.where("app_shop_no > 0")
-    return preferred.union(not_in(members.where("app_shop_no = 0"), preferred, "phone", null_aware))
+    return preferred.union(not_in(members.where("app_shop_no = 0"), preferred, "phone", null_aware, "member_id"))
 
 
 def recency_frequency_spend(tables: Tables, today: date | None = None) -> DataFrame:
@@ -35,7 +35,8 @@ def recency_frequency_spend(tables: Tables, today: date | None = None) -> DataFr
     guides = tables["guides"].select("guide_no", "guide_id")
     as_of = f"DATE'{today}'" if today else "current_date()"
     idle_days = f"coalesce(datediff({as_of}, to_date(latest)), {NEVER_ORDERED})"
-    return join_many(members.join(orders, "member_id", "left"), guides, "guide_no", profile=members).selectExpr(
+    buyers = members.join(orders, "member_id", "left")
+    return join_many(buyers, guides, "guide_no", profile=members, row_id="member_id").selectExpr(
         "member_id",
         "guide_id",
         "vip_status",

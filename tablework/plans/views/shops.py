@@ -60,7 +60,7 @@ def score_shops(tables: Tables) -> DataFrame:
         JoinStep(area_names(lookups, "province"), "province_code", "left"),
         JoinStep(area_names(lookups, "city"), "city_code", "left"),
     ]
-    return attach_totals(join_chain(tables["merchants"], labels), totals, "merchant_id").select(
+    return attach_totals(join_chain(tables["merchants"], labels, "merchant_id"), totals, "merchant_id").select(
         "merchant_id",
         "merchant_name",
         "category_label",

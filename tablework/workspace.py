@@ -35,9 +35,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tablework/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     with settings(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -78,6 +78,6 @@ class Scratch:
         system, location = locate(self._spark, self._folder)
         system.delete(location, True)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Like `stage`. The result cannot be read after the block."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex[:16]}")
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Like `stage`, until the block ends. A filter on the column `partition_by` reads only the matching files."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex[:16]}", partition_by)

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablework.session import start_session
+from tablework.session import settings, start_session
 from tablework.sinks.tables import Table
 from tests.rough_tables import write_empty_copy, write_rough_copy
-from tests.support import data_dir, settings
+from tests.support import data_dir
 
 # No broadcasts and no merging of partitions, so that small rows take the paths that large tables
 # take. The time zone has daylight saving, which no result may notice.

@@ -1,10 +1,16 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablework.errors import SchemaMismatch
 from tablework.operators.joins import JoinStep, attach_totals, enrich, join_chain, join_lookup, join_many, not_in
 from tablework.operators.sql import run_sql
-from tests.support import assert_rows, plan_of, settings
+from tablework.plans.extracts.combined import lines_with_goods
+from tablework.plans.views.members import recency_frequency_spend
+from tablework.session import settings
+from tablework.sources.databases import FolderDatabase
+from tests.support import assert_rows, data_dir, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +45,28 @@ def test_key_that_is_hot_on_the_other_side_is_spread_too(spark, as_if_large, fac
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000 / 4
 
 
+def test_evenly_spread_keys_get_no_salt_and_unique_ones_no_sample(spark, as_if_large, lookup):
+    even = spark.range(5_000_000).selectExpr("id % 5000 AS k", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 10_000}):
+        assert "_salt" not in plan_of(join_lookup(even, lookup, "k"))
+    with patch("tablework.operators.joins._salt_counts") as sampled:
+        join_lookup(even.selectExpr("id AS k"), lookup, "k", row_id="k")
+    sampled.assert_not_called()
+
+
+def test_filters_and_column_choices_reach_the_scans_through_a_salted_join(spark, as_if_large, rough_dir):
+    rough = FolderDatabase(spark, rough_dir)
+    tables = {**rough, "guides": FolderDatabase(spark, data_dir("sf0.01"))["guides"]}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+        lines = plan_of(lines_with_goods(spark, rough_dir).where("line_id = 12345").select("goods_name"))
+        members = plan_of(recency_frequency_spend(tables).where("member_id = 5").select("guide_id"))
+        trades = plan_of(join_lookup(rough["trades"], rough["guides"].select("guide_id"), "guide_id").select("channel"))
+    assert all("_salt" in plan for plan in (lines, members, trades))
+    assert "EqualTo(line_id,12345)" in lines and "ReadSchema: struct<line_id:bigint,goods_id:bigint>" in lines
+    assert "EqualTo(member_id,5)" in members and "ReadSchema: struct<member_id:bigint,guide_no:string>" in members
+    assert "ReadSchema: struct<channel:string,guide_id:bigint>" in trades
+
+
 def test_small_lookup_is_left_for_spark_to_broadcast(facts, lookup):
     plan = plan_of(join_lookup(facts, lookup, "k"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
