@@ -94,8 +94,6 @@ def page(rows: DataFrame, order_by: Sequence[str | Column], offset: int, limit:
     _require_order(order_by)
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
-    if offset <= limit:
-        return rows.orderBy(*order_by).offset(offset).limit(limit)
     numbered = with_offsets(rows, order_by, "_offset")
     wanted = numbered.where(f"_offset >= {offset} AND _offset < {offset + limit}")
     return wanted.orderBy("_offset").drop("_offset")

@@ -38,14 +38,11 @@ def _first_on_all_keys(pending: DataFrame, keys: list[str]) -> DataFrame:
     return firsts.groupBy("turn", "needed").count().where("count = needed").select("turn")
 
 
-def _first_along_chains(pending: DataFrame, keys: list[str], row_total: int, chain_rows: int) -> DataFrame:
-    if row_total <= chain_rows:
-        heads = pending.withColumn("label", F.lit(0))
-    else:
-        labels = connected_groups(_claims(pending, keys).withColumnRenamed("turn", "node"), ["key_no", "value"])
-        chains = pending.join(labels.withColumnRenamed("node", "turn"), "turn", "left")
-        chains = in_blocks(chains.withColumn("label", F.coalesce("label", "turn")), "label", "turn")
-        heads = running_sums(chains, "label", "turn", rows="1").where(f"rows_before < {chain_rows}")
+def _first_along_chains(pending: DataFrame, keys: list[str], chain_rows: int) -> DataFrame:
+    labels = connected_groups(_claims(pending, keys).withColumnRenamed("turn", "node"), ["key_no", "value"])
+    chains = pending.join(labels.withColumnRenamed("node", "turn"), "turn", "left")
+    chains = in_blocks(chains.withColumn("label", F.coalesce("label", "turn")), "label", "turn")
+    heads = running_sums(chains, "label", "turn", rows="1").where(f"rows_before < {chain_rows}")
     ordered = heads.select("label", "turn", *keys).repartition("label").sortWithinPartitions("label", "turn")
     return ordered.mapInArrow(grant_in_order, "turn bigint")
 
@@ -62,7 +59,7 @@ def _winners(offers: DataFrame, holders: DataFrame, keys: list[str], chain_rows:
     winners, stalled = [], False
     while row_total:
         if stalled:
-            turns = _first_along_chains(pending, keys, row_total, chain_rows)
+            turns = _first_along_chains(pending, keys, chain_rows)
         else:
             turns = _first_on_all_keys(pending, keys)
         winners.append(stage(pending.join(turns, "turn", "left_semi")))

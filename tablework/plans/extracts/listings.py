@@ -62,8 +62,8 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cheapest_goods_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of the price list, fetched without writing the list."""
-    return page(lowest_prices(FolderDatabase(spark, data_dir)["goods_skus"]), PRICE_ORDER, offset=0, limit=PAGE_SIZE)
+    """The page of the price list that follows its fifty cheapest products, fetched without writing the list."""
+    return page(lowest_prices(FolderDatabase(spark, data_dir)["goods_skus"]), PRICE_ORDER, offset=50, limit=PAGE_SIZE)
 
 
 def distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
