@@ -99,6 +99,11 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
 
 
+def no_rows_like(rows: DataFrame) -> DataFrame:
+    """An empty table with the columns of `rows`, which may be a stream."""
+    return rows.sparkSession.read.schema(rows.schema).parquet()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     frames = list(frames)

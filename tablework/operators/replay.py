@@ -8,7 +8,8 @@ Change scripts consist of very many statements in a few shapes, with constants o
 
 A row survives if no delete reaches it after its insert, and each of its columns has the value of
 the last update that does. Tables have no unique indexes here, so an insert never clashes.
-`CREATE VIEW v AS <query>` and `INSERT INTO t <query>` are recognised, and the query left to Spark SQL.
+`CREATE VIEW v AS <query>` and `INSERT INTO t[(a, b)] <query>` are only recognised: their queries go to
+Spark SQL. A table may be written `database.table`.
 """
 
 from collections.abc import Mapping
@@ -22,17 +23,18 @@ from tablework.operators.columns import stack
 from tablework.operators.joins import join_lookup
 
 _NAME = r"`?\w+`?"
+_TABLE = rf"(?:{_NAME}\.)?{_NAME}"
 _LITERAL = r"""(?:'(?:[^'\\]++|''|\\.)*+'|"(?:[^"\\]++|""|\\.)*+"|[+-]?\d+(?:\.\d+)?|NULL)"""
 _ASSIGNMENT = rf"{_NAME}\s*=\s*{_LITERAL}"
 _TUPLE = rf"\(\s*{_LITERAL}(?:\s*,\s*{_LITERAL})*+\s*\)"
 _WHERE = rf"(?:\s+WHERE\s+({_ASSIGNMENT}))?"
-# In every shape, the groups are the target, the main part and an optional second part.
+# In every shape, the groups are the target and two parts, either of which may be empty.
 _SHAPES = {
-    "update": rf"UPDATE\s+({_NAME})\s+SET\s+({_ASSIGNMENT}(?:\s*,\s*{_ASSIGNMENT})*+){_WHERE}",
-    "delete": rf"DELETE\s+FROM\s+({_NAME})(){_WHERE}",
-    "insert": rf"INSERT\s+INTO\s+({_NAME})\s*\(([\w`,\s]+)\)\s*VALUES\s*({_TUPLE}(?:\s*,\s*{_TUPLE})*+)",
-    "insert_query": rf"INSERT\s+INTO\s+({_NAME})\s+(SELECT\s.*?)()",
-    "create_view": rf"CREATE\s+VIEW\s+({_NAME})\s+AS\s+(SELECT\s.*?)()",
+    "update": rf"UPDATE\s+({_TABLE})\s+SET\s+({_ASSIGNMENT}(?:\s*,\s*{_ASSIGNMENT})*+){_WHERE}",
+    "delete": rf"DELETE\s+FROM\s+({_TABLE})(){_WHERE}",
+    "insert": rf"INSERT\s+INTO\s+({_TABLE})\s*\(([\w`,\s]+)\)\s*VALUES\s*({_TUPLE}(?:\s*,\s*{_TUPLE})*+)",
+    "insert_query": rf"INSERT\s+INTO\s+({_TABLE})\s*(?:\(([\w`,\s]+)\))?\s*(\bSELECT\s.*?)",
+    "create_view": rf"CREATE\s+VIEW\s+({_TABLE})()\s+AS\s+(SELECT\s.*?)",
 }
 _ESCAPED = {r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\0": "\0"}
 
@@ -61,7 +63,7 @@ def _value_of(literal: Column) -> Column:
 def recognise(statements: DataFrame) -> DataFrame:
     """Replace each statement's `text` by its `action` (null if it has no known shape) and `target`, and what it sets.
 
-    That is `query`, or else column `names` and `tuples` of values. If `is_keyed`, the last of these
+    That is column `names`, and a `query` or `tuples` of values. If `is_keyed`, the last of these
     are the column and value of the WHERE clause.
     """
     text = F.col("text")
@@ -76,18 +78,18 @@ def recognise(statements: DataFrame) -> DataFrame:
 
     main, second, is_insert = F.col("main"), F.col("second"), F.col("action") == "insert"
     pairs, pair = F.concat_ws(",", main, second), rf"`?(\w+)`?\s*=\s*({_LITERAL})"
-    names = F.when(is_insert, _find_all(main, r"\w+")).otherwise(_find_all(pairs, pair, 1))
+    has_query = F.col("action").isin("insert_query", "create_view")
+    names = F.when(is_insert | has_query, _find_all(main, r"\w+")).otherwise(_find_all(pairs, pair, 1))
     inserted = F.transform(_find_all(second, _TUPLE), lambda values: _find_all(values, _LITERAL))
     literals = F.when(is_insert, inserted).otherwise(F.array(_find_all(pairs, pair, 2)))
-    has_query = F.col("action").isin("insert_query", "create_view")
     parts = statements.withColumn("action", action).withColumns({"target": part(1), "main": part(2), "second": part(3)})
     return parts.withColumns(
         {
             "target": F.expr("lower(replace(target, '`'))"),
-            "query": F.when(has_query, main),
-            "names": F.when(~has_query, F.transform(names, lambda name: F.lower(name))),
+            "query": F.when(has_query, second),
+            "names": F.transform(names, lambda name: F.lower(name)),
             "tuples": F.when(~has_query, F.transform(literals, lambda values: F.transform(values, _value_of))),
-            "is_keyed": ~is_insert & (second != ""),
+            "is_keyed": ~is_insert & ~has_query & (second != ""),
         }
     ).drop("text", "main", "second")
 
@@ -107,10 +109,9 @@ def change_problem(schemas: Mapping[str, StructType]) -> Column:
         known = [text_literal(name.lower()) for name in schema.names]
         unfit = " OR ".join(f"{_text_for(field)} IS NOT NULL AND {_typed(field)} IS NULL" for field in schema)
         cases.append(f"""WHEN {text_literal(table.lower())} THEN CASE
-            WHEN action = 'insert_query' THEN NULL
             WHEN size(array_except(names, array({", ".join(known)}))) > 0 THEN 'unknown column'
-            WHEN action != 'insert' AND array_position(names, {known[0]}) != if(is_keyed, size(names), 0)
-                THEN 'rows must be picked by their key, which cannot be set'
+            WHEN is_keyed AND array_position(names, {known[0]}) != size(names)
+                THEN 'rows must be picked by their key, and keep it'
             WHEN size(array_distinct(names)) < size(names) THEN 'a column is named twice'
             WHEN exists(tuples, tuple -> size(tuple) != size(names)) THEN 'wrong number of values'
             WHEN exists(tuples, tuple -> {unfit}) THEN 'a value does not fit its column' END""")
@@ -118,7 +119,7 @@ def change_problem(schemas: Mapping[str, StructType]) -> Column:
 
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of `table` after recognised, valid `changes` to it, which their `turn` puts in order."""
+    """The rows of `table` after valid `changes` to it, which their `turn` puts in order. None may set the key."""
     key, *others = table.schema
     row = ", ".join(f"{_typed(field)} AS {quoted(field.name)}" for field in table.schema)
     typed = changes.withColumn("tuple", F.explode("tuples")).selectExpr(

@@ -8,12 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.functions.names import quoted
 
+_STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+
 
 def words_of(query: str) -> set[str]:
     """The words of a query in lower case. The names of the tables that it reads are among them."""
     return set(re.findall(r"\w+", query.lower()))
 
 
+def used_parameters(query: str, parameters: Mapping[str, object] | None) -> dict[str, object]:
+    """Those of `parameters` for which `query` has a `:name` marker outside its quoted text."""
+    markers = set(re.findall(rf"{_STRING}|(?<!:):(\w+)", query))
+    return {name: value for name, value in (parameters or {}).items() if name in markers}
+
+
+def _quote_dotted(query: str, names: set[str]) -> str:
+    """Turn each `database.table` that is one of `names` into a single identifier."""
+
+    def as_one(match: re.Match) -> str:
+        name = match[0].replace("`", "")
+        return quoted(name) if name.lower() in names else match[0]
+
+    return re.sub(rf"{_STRING}|`?\w+`?\.`?\w+`?", as_one, query)
+
+
 def run_sql(
     spark: SparkSession,
     query: str,
@@ -23,11 +41,13 @@ def run_sql(
     """Run `query` with `tables` under their names, leaving the session's own views alone.
 
     `:name` markers are bound to `parameters` as values, so they cannot alter the query, and an
-    unbound marker is an error. Tables that the text never names are not opened.
+    unbound marker is an error. Tables that the text never names are not opened. A name may
+    have the form `database.table`.
     """
     words = words_of(query)
     views = {name: f"source_{uuid.uuid4().hex}" for name in tables if words_of(name) <= words}
     if views:
+        query = _quote_dotted(query, {name.lower() for name in views})
         aliases = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
         query = f"WITH {aliases}\n({query.strip().rstrip(';')}\n)"
     try:

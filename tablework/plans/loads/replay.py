@@ -1,7 +1,9 @@
 """Running whole scripts against a set of tables, logging each failure and going on."""
 
-from collections import ChainMap
+from collections.abc import Iterator, Mapping
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.errors import (
     AnalysisException,
     ArithmeticException,
@@ -9,22 +11,23 @@ from pyspark.errors import (
     NumberFormatException,
     SparkRuntimeException,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablework.errors import SchemaMismatch
-from tablework.operators.columns import conform, relabel
-from tablework.operators.joins import join_lookup
+from tablework.operators.columns import conform, no_rows_like, relabel
 from tablework.operators.replay import apply_changes, change_problem, recognise
-from tablework.operators.sql import run_sql, words_of
+from tablework.operators.sql import run_sql
 from tablework.plans.loads.scripts import uploaded_statements, without_comments
+from tablework.sinks.tables import work_table
 from tablework.sources.databases import FolderDatabase, Tables
 from tablework.workspace import stage, work_folder
 
-GOODS_LOG_SCHEMA = "goods_id bigint, note string"
 VIEWS, LOG = "script_views", "script_log"
 
+_FAULTS = pa.schema({"file_id": pa.int64(), "statement_no": pa.int64(), "fault": pa.string()})
+_FAULTS_PER_WRITE = 100_000
+
 # Faults of a statement, as opposed to faults of the cluster, which stop the replay.
 _STATEMENT_FAULTS = (
     AnalysisException,
@@ -36,76 +39,152 @@ _STATEMENT_FAULTS = (
 )
 
 
-def query_with_views(sql: str, tables: Tables, views: DataFrame) -> DataFrame:
-    """Run Spark SQL over `tables` and the stored `views` that it names. A view sees only earlier ones."""
-    named = views.where(F.col("name").isin(list(words_of(sql)))).collect()
-    opened = {view.name: query_with_views(view.query, tables, views.where(_turn("<", view.turn))) for view in named}
-    return run_sql(views.sparkSession, sql, ChainMap(opened, tables))
-
-
 def _turn(comparison: str, turn: tuple[int, int]) -> Column:
     return F.expr(f"turn {comparison} struct({turn[0]}L AS file_id, {turn[1]}L AS statement_no)")
 
 
-def _judge(statements: DataFrame, tables: Tables) -> DataFrame:
-    """Recognise the statements, and give each the `problem` that keeps it from running, if any."""
-    text = without_comments(F.col("statement_text")).alias("text")
-    recognised = recognise(statements.select(F.struct("file_id", "statement_no").alias("turn"), text))
-    is_view = F.col("action").eqNullSafe("create_view")
-    problem = F.when(F.isnull("action"), "not understood").when(
-        ~is_view, change_problem({name: rows.schema for name, rows in tables.items()})
-    )
-    checked = stage(recognised.withColumn("problem", problem))
+class ScriptScope(Mapping[str, DataFrame]):
+    """The tables and views that a statement sees, under their names in lower case.
 
-    views = checked.where(is_view)
-    views = join_lookup(views, views.groupBy("target").agg(F.expr("min(turn) AS first_turn")), "target")
-    is_taken = F.col("target").isin([name.lower() for name in tables]) | F.expr("turn > first_turn")
-    views = views.withColumn("problem", F.when(is_taken, "the name is taken")).drop("first_turn")
-    return checked.where(~is_view).unionByName(views)
+    `changes` with constants wait until their table is read, and then all those before `turn` are
+    applied in one join. A table that nothing reads or changes is never written.
+    """
 
+    def __init__(
+        self,
+        tables: Tables,
+        views: Mapping[str, str] | None = None,
+        database: str | None = None,
+        changes: DataFrame | None = None,
+    ):
+        self.tables = {name.lower(): rows for name, rows in tables.items()}
+        self.views = dict(views or {})
+        self.turn: tuple[int, int] | None = None
+        self._prefix = f"{database.lower()}." if database else ""
+        self._waiting = {name: changes.where(F.col("target") == name) for name in self.tables if changes is not None}
+        self._spark = next(iter(self.tables.values())).sparkSession
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of Spark SQL over the tables and views. Those of the default database need no prefix."""
+        return run_sql(self._spark, sql, self)
+
+    def outline(self) -> "ScriptScope":
+        """The same names and columns, for checking a query without applying any change."""
+        return ScriptScope(self.tables, self.views, self._prefix[:-1])
+
+    def __iter__(self) -> Iterator[str]:
+        names = [*self.tables, *self.views]
+        return iter(dict.fromkeys(names + [self._prefix + name for name in names if "." not in name]))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        name = name.removeprefix(self._prefix)
+        if name in self.views:
+            everything, names = self.views, list(self.views)
+            self.views = {earlier: everything[earlier] for earlier in names[: names.index(name)]}
+            try:
+                return self.query(everything[name])
+            finally:
+                self.views = everything
+        if name in self._waiting:
+            is_due = _turn("<", self.turn) if self.turn else F.lit(True)
+            due = self._waiting[name].where(is_due)
+            if not due.isEmpty():
+                changed = apply_changes(self.tables[name], due)
+                self.tables[name] = stage(changed) if self.turn else changed
+                self._waiting[name] = self._waiting[name].where(~is_due)
+        return self.tables[name]
+
+
+def _run_whole(scope: ScriptScope, statement: Row) -> None:
+    """Run a statement that defines a view, inserts a query's result, or sets the key of all rows."""
+    name = statement.target
+    if statement.action == "create_view":
+        if name in scope.tables or name in scope.views:
+            raise SchemaMismatch("the name is taken")
+        scope.outline().query(statement.query)
+        scope.views[name] = statement.query
+        return
+    schema = scope.tables[name].schema
+    spelling = {column.lower(): column for column in schema.names}
+    columns = [spelling[column] for column in statement.names] or schema.names
+    if statement.action == "update":
+        values = {column: F.lit(text).cast(schema[column].dataType) for column, text in zip(columns, statement.tuples[0])}
+        scope.tables[name] = scope[name].withColumns(values)
+    else:
+        added = stage(conform(relabel(scope.query(statement.query), columns), schema))
+        scope.tables[name] = scope[name].union(added)
+
+
+def _faults(scope: ScriptScope, statements: DataFrame) -> Iterator[dict]:
+    for statement in statements.orderBy("turn").toLocalIterator():
+        scope.turn = statement.turn
+        try:
+            _run_whole(scope, statement)
+        except _STATEMENT_FAULTS as fault:
+            yield statement.turn.asDict() | {"fault": str(fault).strip().splitlines()[0].partition(" SQLSTATE")[0]}
+    scope.turn = None
 
-def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase) -> DataFrame:
+
+def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase, database: str | None = None) -> DataFrame:
     """Write to `target` the tables of `source` as the statements leave them, and return the log.
 
-    Changes with constants are applied together, up to the next `INSERT ... SELECT`, which is a Spark
-    job of its own. Views are stored in `script_views`; their queries are checked when they are used.
-    The source stays as it is, so a restart gives the same result.
+    `database` is the scripts' default database; tables of others are named `database.table` in
+    `source`. Changes with constants, of which there may be any number, are applied together as joins.
+    Statements on whole tables run in order, each as a Spark job. A view's query is checked at its
+    turn, and only a valid view takes its name and is stored in `script_views`. The source stays as it
+    is, so a restart gives the same result.
     """
-    tables = dict(source)
-    judged = _judge(statements, tables)
+    text = without_comments(F.col("statement_text")).alias("text")
+    recognised = recognise(statements.select(F.struct("file_id", "statement_no").alias("turn"), text))
+    if database:
+        recognised = recognised.withColumn("target", F.regexp_replace("target", rf"(?i)\A\Q{database}.\E", ""))
+    schemas = {name.lower(): rows.schema for name, rows in source.items()}
+    problem = F.when(F.isnull("action"), "not understood").when(F.col("action") != "create_view", change_problem(schemas))
+    key_of = F.create_map(*(F.lit(text) for name, schema in schemas.items() for text in (name, schema.names[0].lower())))
+    sets_key = F.expr("action = 'update' AND NOT is_keyed") & F.array_contains("names", key_of[F.col("target")])
+    judged = stage(recognised.withColumns({"problem": problem, "is_whole": F.isnotnull("query") | sets_key}))
+
     valid = judged.where("problem IS NULL")
-    views = target.table(VIEWS).replace(
-        valid.where("action = 'create_view'").selectExpr("target AS name", "query", "turn")
-    )
-
-    def changed(changes: DataFrame) -> dict[str, DataFrame]:
-        return {
-            name: apply_changes(rows, changes.where(F.col("target") == name.lower())) for name, rows in tables.items()
-        }
-
-    pending, faults = valid.where("action IN ('update', 'delete', 'insert')"), []
-    for insert in valid.where("action = 'insert_query'").orderBy("turn").toLocalIterator():
-        earlier = _turn("<", insert.turn)
-        tables = {name: stage(rows) for name, rows in changed(pending.where(earlier)).items()}
-        pending = pending.where(~earlier)
-        name = next(name for name in tables if name.lower() == insert.target)
-        try:
-            result = query_with_views(insert.query, tables, views.where(earlier))
-            by_position = conform(relabel(result, tables[name].columns), tables[name].schema)
-            tables[name] = tables[name].union(stage(by_position))
-        except _STATEMENT_FAULTS as fault:
-            faults.append(F.when(_turn("=", insert.turn), str(fault).strip().splitlines()[0]))
+    scope = ScriptScope(source, database=database, changes=valid.where("NOT is_whole"))
+    faults = work_table(target.spark, "faults").create_empty(target.spark.createDataFrame(_FAULTS.empty_table()).schema)
+    for found in batched(_faults(scope, valid.where("is_whole")), _FAULTS_PER_WRITE):
+        faults.append(target.spark.createDataFrame(pa.Table.from_pylist(list(found), _FAULTS)))
+    for name in source:
+        target.table(name).replace(scope[name.lower()])
+
+    outcomes = judged.select("turn.*", "action", "target", "query", "problem").join(faults.read(), _FAULTS.names[:2], "left")
+    outcomes = outcomes.withColumn("reason", F.coalesce("problem", "fault"))
+    views = outcomes.where("action = 'create_view' AND reason IS NULL")
+    target.table(VIEWS).replace(views.selectExpr("file_id", "statement_no", "target AS name", "query"))
+    log = outcomes.selectExpr("file_id", "statement_no", "action", "target", "reason", "reason IS NULL AS succeeded")
+    return target.table(LOG).replace(log)
 
-    for name, rows in changed(pending).items():
-        target.table(name).replace(rows)
-    log = judged.select("turn.*", "action", "target", F.coalesce("problem", *faults).alias("reason"))
-    return target.table(LOG).replace(log.withColumn("succeeded", F.isnull("reason")))
+
+def query_replayed(sql: str, replayed: FolderDatabase, database: str | None = None) -> DataFrame:
+    """Run Spark SQL over the tables and views that a replay left."""
+    views = {view.name: view.query for view in replayed[VIEWS].orderBy("file_id", "statement_no").toLocalIterator()}
+    return ScriptScope(replayed, views, database).query(sql)
 
 
 def sql_script_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all uploaded scripts in order against the products and a new table for their notes."""
+    """Run all uploaded scripts in order against the products and their notes, and log each statement."""
     tables = FolderDatabase(spark, data_dir)
+    source = {name: tables[name] for name in ("goods", "goods_log")}
     replayed = FolderDatabase(spark, work_folder(spark, "replayed"))
-    notes = replayed.table("goods_log").create_empty(StructType.fromDDL(GOODS_LOG_SCHEMA))
-    source = {"goods": tables["goods"], "goods_log": notes.read()}
     return replay_scripts(uploaded_statements(tables["upload_files"]), source, replayed)
+
+
+def replay_maintenance(tables: Tables, target: FolderDatabase) -> DataFrame:
+    """Run the maintenance scripts against the database `shop` and an `archive` that starts empty."""
+    shop = {name: tables[name] for name in ("goods", "goods_log")}
+    archive = {f"archive.{name}": no_rows_like(rows) for name, rows in shop.items()}
+    scripts = tables["admin_scripts"].selectExpr("*", "'sql' AS file_type", "',' AS sep", "binary(NULL) AS workbook")
+    return replay_scripts(uploaded_statements(scripts), shop | archive, target, database="shop")
+
+
+def admin_script_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the maintenance scripts, which copy, reset and define views over whole tables, and log each statement."""
+    return replay_maintenance(FolderDatabase(spark, data_dir), FolderDatabase(spark, work_folder(spark, "maintained")))

@@ -1,11 +1,13 @@
 """Script replay against an in-process database that runs the statements one at a time."""
 
 import re
+from unittest.mock import patch
 
 import duckdb
 import pytest
 
-from tablework.plans.loads.replay import GOODS_LOG_SCHEMA, VIEWS, query_with_views, replay_scripts, sql_script_replay
+from tablework.plans.loads import replay as replay_module
+from tablework.plans.loads.replay import query_replayed, replay_maintenance, replay_scripts, sql_script_replay
 from tablework.plans.loads.scripts import uploaded_statements
 from tablework.sources.databases import FolderDatabase
 from tests.support import assert_rows, data_dir, duckdb_over
@@ -55,8 +57,8 @@ def test_failed_statements_change_nothing(replay):
         "UPDATE t SET n = n + 1;": "not understood",
         "DELETE FROM gone;": "unknown table",
         "UPDATE t SET other = 1;": "unknown column",
-        "DELETE FROM t WHERE n = 1;": "rows must be picked by their key, which cannot be set",
-        "UPDATE t SET id = 9 WHERE id = 1;": "rows must be picked by their key, which cannot be set",
+        "DELETE FROM t WHERE n = 1;": "rows must be picked by their key, and keep it",
+        "UPDATE t SET id = 9 WHERE id = 1;": "rows must be picked by their key, and keep it",
         "INSERT INTO t(id, n) VALUES (8, 1), (9);": "wrong number of values",
         "INSERT INTO t(id, n) VALUES (8, 1), (9, 'x');": "a value does not fit its column",
         "CREATE VIEW t AS SELECT 1;": "the name is taken",
@@ -78,26 +80,67 @@ def test_views_and_queries_read_the_tables_at_their_turn(replay):
     )
     assert "TABLE_OR_VIEW_NOT_FOUND" in reasons[0] and reasons[1:] == [None, "the name is taken", *[None] * 4]
     assert_rows(target["copy"], [(1, "copied", 9), (None, "copied", 3)])
-    assert_rows(query_with_views("SELECT n FROM big", target, target[VIEWS]), [(3,)])
+    assert_rows(query_replayed("SELECT n FROM big", target), [(3,)])
 
 
-def test_uploaded_scripts_have_the_effect_of_running_them(spark, frame, tmp_path):
-    folder = data_dir("sf0.001")
-    tables, target = FolderDatabase(spark, folder), FolderDatabase(spark, str(tmp_path))
-    statements = uploaded_statements(tables["upload_files"])
-    log = replay_scripts(statements, {"goods": tables["goods"], "goods_log": frame(GOODS_LOG_SCHEMA, [])}, target)
+def test_broken_view_fails_and_leaves_its_name_free(replay):
+    # The faulty statements are made up for the test.
+    target, reasons = replay(
+        "CREATE VIEW v AS SELECT nonsense FROM FROM nowhere;",
+        "CREATE VIEW v AS SELECT missing FROM t;",
+        "CREATE VIEW v AS SELECT n AS v FROM t;",
+        "UPDATE t SET id = 1, note = NULL;",
+        "UPDATE t SET n = 4 WHERE id = 1;",
+    )
+    assert [reason is None for reason in reasons] == [False, False, True, True, True]
+    assert_rows(target["t"], [(1, None, 4)] * 3)
+    assert_rows(query_replayed("TABLE v", target), [(4,)] * 3)
 
-    database = duckdb_over(folder)
-    database.execute("ALTER VIEW goods RENAME TO original; CREATE TABLE goods AS FROM original")
-    database.execute(f"CREATE TABLE goods_log ({GOODS_LOG_SCHEMA})")
-    failed = []
-    for file_id, number, text, *_ in sorted(statements.where("statement_text NOT LIKE '%CREATE VIEW%'").collect()):
+
+def test_table_is_staged_only_if_it_is_read_and_has_changed(replay):
+    with patch.object(replay_module, "apply_changes", wraps=replay_module.apply_changes) as applied:
+        replay("UPDATE t SET n = 0;", *["INSERT INTO copy(id) SELECT 1;", "UPDATE t SET n = 1;"] * 3)
+    assert applied.call_count == 1
+
+
+def run_one_by_one(folder, statements):
+    """A database `shop` with an empty `archive` after the statements, and the turns of those that failed."""
+    database, failed = duckdb_over(folder), []
+    database.execute("CREATE SCHEMA shop; CREATE SCHEMA archive")
+    for name in ("goods", "goods_log"):
+        database.execute(f"CREATE TABLE shop.{name} AS FROM {name}; CREATE TABLE archive.{name} AS FROM {name} LIMIT 0")
+    database.execute("USE shop")
+    for file_id, number, text, *_ in sorted(statements.collect()):
         try:
             database.execute(re.sub(r'"(\d+)"| COMMIT;', r"\1", text))
         except duckdb.Error:
             failed.append((file_id, number))
+    return database, failed
 
-    assert_rows(log.where("NOT succeeded AND NOT action <=> 'create_view'").select("file_id", "statement_no"), failed)
+
+def test_uploaded_scripts_have_the_effect_of_running_them(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    tables, target = FolderDatabase(spark, folder), FolderDatabase(spark, str(tmp_path))
+    statements = uploaded_statements(tables["upload_files"])
+    log = replay_scripts(statements, {name: tables[name] for name in ("goods", "goods_log")}, target)
+
+    database, failed = run_one_by_one(folder, statements)
+    assert_rows(log.where("NOT succeeded").select("file_id", "statement_no"), failed)
+    assert not log.where("action = 'create_view' AND NOT succeeded").isEmpty()
     for name in ("goods", "goods_log"):
         assert_rows(target[name], database.execute(f"FROM {name}").fetchall())
     assert_rows(sql_script_replay(spark, folder), log)
+
+
+def test_maintenance_scripts_have_the_effect_of_running_them(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    tables, target = FolderDatabase(spark, folder), FolderDatabase(spark, str(tmp_path))
+    with patch.object(replay_module, "replay_scripts", wraps=replay_scripts) as replayed:
+        log = replay_maintenance(tables, target)
+
+    database, failed = run_one_by_one(folder, replayed.call_args.args[0])
+    assert_rows(log.where("NOT succeeded").select("file_id", "statement_no"), failed)
+    for name in ("goods", "goods_log", "archive.goods", "archive.goods_log"):
+        assert_rows(target[name], database.execute(f"FROM {name}").fetchall())
+    for view in target["script_views"].collect():
+        assert_rows(query_replayed(f"TABLE {view.name}", target, "shop"), database.execute(f"FROM {view.name}").fetchall())
