@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablework.functions.text import fold_key
 from tablework.plans.audits.columns import export_length_report
 from tablework.plans.audits.migration import check_row_counts
 from tablework.plans.catalog import all_queries
@@ -19,13 +20,14 @@ from tablework.session import start_session
 from tablework.sinks.cohorts import export_listed_rows
 from tablework.sinks.copies import copy_into, update_table
 from tablework.sinks.delimited import export_csv
-from tablework.sinks.jdbc import deliver, deliver_updates
+from tablework.sinks.jdbc import JdbcTable, deliver, deliver_updates
 from tablework.sinks.loader import FILE_TYPES, FileLoader
-from tablework.sinks.scripts import export_script, export_upsert_script, overwrite_clause
+from tablework.sinks.scripts import export_repair_script, export_script, export_upsert_script, overwrite_clause
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import current_export
 from tablework.sinks.workbooks import export_workbooks
 from tablework.sources.databases import CatalogDatabase, Database, FolderDatabase, NamedQuery, query_across
+from tablework.sources.extraction import extract_new_rows
 from tablework.sources.jdbc import JdbcDatabase
 from tablework.streaming.files import arriving_lines, keep_loading
 
@@ -43,6 +45,15 @@ def open_database(spark: SparkSession, location: str) -> Database:
     return FolderDatabase(spark, location)
 
 
+def open_table(spark: SparkSession, location: str, name: str | None, partition_by: str | None = None) -> Table | JdbcTable:
+    """The table in the folder `location`, or the table `name` behind a JDBC URL."""
+    if not location.startswith("jdbc:"):
+        return Table(spark, location)
+    if not name:
+        raise ValueError("name the database's table with --into")
+    return JdbcTable(open_database(spark, location), name, partition_by)
+
+
 def _query_result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database, parameters = open_database(spark, args.source), dict(args.param)
     if args.split_by:
@@ -68,20 +79,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one day of the merchant history, replacing it if it is there."""
-    written = roll_up_day(open_database(spark, args.source), Table(spark, args.history), args.day)
+    history = open_table(spark, args.history, args.into, "report_day")
+    written = roll_up_day(open_database(spark, args.source), history, args.day)
     print(f"{written.count()} rows")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the days of a range that the merchant history lacks."""
-    source, history = open_database(spark, args.source), Table(spark, args.history)
+    source, history = open_database(spark, args.source), open_table(spark, args.history, args.into, "report_day")
     written = backfill(source, history, args.first, args.end, args.rebuild)
     print(f"{written.count()} rows")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new CSV files or workbooks in a folder into a table."""
-    loader = FileLoader(Table(spark, args.target), args.schema and StructType.fromDDL(args.schema))
+    schema = args.schema and StructType.fromDDL(args.schema)
+    loader = FileLoader(open_table(spark, args.target, args.into), schema, log_folder=args.log)
     if args.watch:
         if args.type != "csv" or args.line_sep != "\n":
             raise ValueError("--watch is for CSV files with ordinary line ends")
@@ -96,11 +109,15 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a query result into a table: ignoring clashes, updating some columns, or plainly."""
     rows = _query_result(spark, args)
     if args.target.startswith("jdbc:"):
+        if args.ignore_case:
+            raise ValueError("a database compares keys by its own collation")
         deliver(open_database(spark, args.target), args.table, rows, args.keys, args.update, args.ignore, args.order_by)
         return
     table = FolderDatabase(spark, args.target).writable(args.table, rows.drop(*args.order_by).schema)
     if args.keys or args.update or args.ignore:
-        copy_into(table, rows, args.keys, args.update, args.ignore, args.order_by).groupBy("outcome").count().show()
+        collation = fold_key if args.ignore_case else None
+        copied = copy_into(table, rows, args.keys, args.update, args.ignore, args.order_by, collation=collation)
+        copied.groupBy("outcome").count().show()
     else:
         table.append(rows)
 
@@ -136,10 +153,24 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the change scripts in a folder, in the order of their names, to copies of tables."""
     source = open_database(spark, args.source)
     tables = {name: source[name] for name in args.tables}
-    log = replay_scripts(folder_statements(spark, args.folder), tables, FolderDatabase(spark, args.output))
+    statements, target = folder_statements(spark, args.folder), FolderDatabase(spark, args.output)
+    log = replay_scripts(statements, tables, target, args.database)
     log.groupBy("action", "succeeded").count().show()
 
 
+def _extract_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the rows that reached a growing database table since the last run."""
+    added = extract_new_rows(open_database(spark, args.source), args.table, args.key, args.arrival, Table(spark, args.target))
+    print(f"{added.count()} rows")
+
+
+def _repair_script(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the statements that make the target's copy of a table equal to the source's."""
+    original, copy = (open_database(spark, location)[args.table] for location in (args.source, args.target))
+    export_repair_script(original, copy, args.key, args.table, args.output)
+    print(current_export(spark, args.output))
+
+
 def _check_counts(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare the row counts of two databases. The exit status is 1 if any differ."""
     databases = {"source": open_database(spark, args.source), "target": open_database(spark, args.target)}
@@ -177,9 +208,14 @@ _ARGUMENTS = {
     "folder": {"help": "the folder with the files"},
     "--source": _required(_DATABASE_HELP),
     "--target": _required("where the tables are written, or the copy to check"),
-    "--table": _required("the name of the target table"),
+    "--table": _required("the name of the table"),
     "--tables": _required("the tables that the scripts may change", nargs="+"),
-    "--history": _required("the folder of the history table"),
+    "--history": _required("the folder of the history table, or a JDBC URL"),
+    "--into": {"help": "the table to write to behind a JDBC URL"},
+    "--log": {"help": "the folder for the manifest and quarantine of a load into a database"},
+    "--database": {"help": "the name that the scripts use for the source"},
+    "--arrival": _required("the column that tells when a row arrived"),
+    "--ignore-case": {"action": "store_true", "help": "compare text keys without ASCII case and trailing spaces"},
     "--output": _required("the folder to write to"),
     "--export-to": {"help": "a folder to export the result to, instead of showing it"},
     "--format": {"choices": _EXPORTERS, "default": "csv"},
@@ -187,7 +223,7 @@ _ARGUMENTS = {
     "--param": _pairs("NAME=VALUE", "a value for :NAME"),
     "--named": _pairs("NAME=SQL", "a query whose result --sql reads under that name"),
     "--split-by": {"help": "a whole-number result column by which to read a JDBC query in parallel"},
-    "--key": _required("the column whose values the files list, one per line"),
+    "--key": _required("the key column, or the one whose values the files list"),
     "--keys": _names("the key columns"),
     "--update": _names("the columns to overwrite on a clash"),
     "--ignore": {"action": "store_true", "help": "keep the existing row on a clash"},
@@ -206,15 +242,17 @@ _ARGUMENTS = {
 _QUERY = "--source --sql --param --named --split-by"
 _COMMANDS = {
     "run": (_run, "query data_dir --export-to --format"),
-    "rollup": (_rollup, "--source --history --day"),
-    "backfill": (_backfill, "--source --history --first --end --rebuild"),
-    "load": (_load, "folder --type --target --schema --sep --line-sep --watch"),
-    "copy": (_copy, f"{_QUERY} --target --table --keys --update --ignore --order-by"),
+    "rollup": (_rollup, "--source --history --into --day"),
+    "backfill": (_backfill, "--source --history --into --first --end --rebuild"),
+    "load": (_load, "folder --type --target --into --log --schema --sep --line-sep --watch"),
+    "copy": (_copy, f"{_QUERY} --target --table --keys --update --ignore --order-by --ignore-case"),
     "update": (_update, f"{_QUERY} --target --table --keys"),
     "export": (_export, f"{_QUERY} --output --format"),
     "export-lists": (_export_lists, f"folder {_QUERY} --key --output"),
     "dump": (_dump, f"{_QUERY} --table --keys --update --output"),
-    "replay": (_replay, "folder --source --tables --output"),
+    "replay": (_replay, "folder --source --tables --database --output"),
+    "extract-new": (_extract_new, "--source --table --key --arrival --target"),
+    "repair-script": (_repair_script, "--source --target --table --key --output"),
     "check-counts": (_check_counts, "--source --target --exclude --output"),
     "column-lengths": (_column_lengths, "--source --output"),
 }

@@ -1,6 +1,7 @@
 """Listings and small metadata files, on any file system that the session is configured for."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The URL and size of every file under `folder`, whatever its name or size."""
+    system, location = locate(spark, folder)
+    pending = [location]
+    while pending:
+        for entry in system.listStatus(pending.pop()):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                yield _as_url(entry.getPath()), entry.getLen()
+
+
+def _as_url(location) -> str:
+    return location.toUri().toString().replace(":///", ":/", 1)
+
+
+def url_of(spark: SparkSession, path: str) -> str:
+    """`path` as a percent-encoded URL, as Spark spells the files that it reads."""
+    system, location = locate(spark, path)
+    return _as_url(system.makeQualified(location))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under `folder`."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def takes_any_letter(spark: SparkSession, folder: str) -> bool:
+    """Whether names beyond ASCII can be opened there. For local files that takes a JVM with a UTF-8 locale."""
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return encoding == "UTF-8" or not qualify(spark, folder).startswith("file:")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

@@ -14,15 +14,18 @@ def _in_quotes(text: Column, opening: str = "'") -> Column:
     return F.concat(F.lit(opening), text, F.lit("'"))
 
 
-def sql_literal(value: Column, data_type: T.DataType) -> Column:
-    """`value` as a literal of its type. Times are cut to whole seconds and null is `NULL`."""
+def sql_literal(value: Column, data_type: T.DataType, fixed_fraction: bool = False) -> Column:
+    """`value` as a literal of its type; null is `NULL`. Times keep their fraction, padded to six digits on request."""
     match data_type:
         case T.StringType():
             for character, escape in _ESCAPES.items():
                 value = F.replace(value, F.lit(character), F.lit(escape))
             literal = _in_quotes(value)
+        case T.TimestampNTZType() | T.TimestampType() if fixed_fraction:
+            fraction = F.rpad(F.regexp_extract(value.cast("string"), r"\.(\d+)", 1), 6, "0")
+            literal = _in_quotes(F.concat(time_text(value), F.lit("."), fraction))
         case T.TimestampNTZType() | T.TimestampType() | T.DateType():
-            literal = _in_quotes(time_text(value))
+            literal = _in_quotes(value.cast("string"))
         case T.BinaryType():
             literal = _in_quotes(F.hex(value), opening="X'")
         case T.FloatType() | T.DoubleType():

@@ -1,5 +1,7 @@
 """Counts and sums for reports, which show 0 where SQL would give null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,25 @@ def row_count(name: str, where: str = "true") -> Column:
     return F.expr(f"count_if({where}) AS {name}")
 
 
+def summing(keys: Sequence[str], units: Sequence[str], money: Sequence[str] = ()) -> str:
+    """The query by which a merging table adds up its `changes` per key."""
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in units]
+    sums += [f"CAST(coalesce(sum({name}), 0) AS {MONEY_TOTAL}) AS {name}" for name in money]
+    return f"SELECT {', '.join([*keys, *sums])} FROM changes GROUP BY {', '.join(keys)}"
+
+
+def overflows(value: Column, precision: int, scale: int) -> Column:
+    """Whether a number is too large for a narrower decimal. Null is not."""
+    return value.isNotNull() & value.try_cast(f"decimal({precision},{scale})").isNull()
+
+
+def narrow(value: Column, precision: int, scale: int) -> Column:
+    """Cast to a narrower decimal. A value that does not fit fails the job, whatever the session's ANSI mode."""
+    target = f"decimal({precision},{scale})"
+    refusal = F.raise_error(F.concat(value.cast("string"), F.lit(f" does not fit {target}")))
+    return F.when(overflows(value, precision, scale), refusal).otherwise(value.try_cast(target))
+
+
 def saturate(value: Column, precision: int, scale: int) -> Column:
     """Cast to a narrower decimal, holding values that do not fit at its bounds. Null stays null."""
     target = f"decimal({precision},{scale})"

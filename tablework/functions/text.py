@@ -24,11 +24,19 @@ def exceeds_utf16_units(text: Column, limit: int) -> Column:
     return F.when(F.octet_length(text) > limit, units > limit).otherwise(False)
 
 
-def safe_file_name(text: Column, length: int = 150) -> Column:
+def safe_file_name(text: Column, ascii_only: bool = False, max_bytes: int = 200) -> Column:
     """The words of a text as the start of a file name, which is never hidden and names no folder.
 
-    Letters beyond ASCII are percent-encoded, since a JVM without a UTF-8 locale cannot open them.
+    With `ascii_only`, other letters are percent-encoded. File systems limit names to 255 bytes, so
+    the name ends with the last whole letter that fits in `max_bytes`.
     """
     words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    name = F.when(words != "", F.translate(words, " ", "_")).otherwise("unnamed")
-    return F.substring(F.url_encode(name), 1, length)
+    letters = F.regexp_extract_all(F.when(words != "", F.translate(words, " ", "_")).otherwise("unnamed"), F.lit("."), 0)
+    spelled = F.transform(F.slice(letters, 1, max_bytes), lambda letter: F.url_encode(letter) if ascii_only else letter)
+
+    def extend(state: Column, letter: Column) -> Column:
+        size = state["size"] + F.octet_length(letter)
+        name = F.when(size <= max_bytes, F.concat(state["name"], letter)).otherwise(state["name"])
+        return F.struct(name.alias("name"), size.alias("size"))
+
+    return F.aggregate(spelled, F.expr("struct('' AS name, 0 AS size)"), extend)["name"]

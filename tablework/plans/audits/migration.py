@@ -11,6 +11,7 @@ from tablework.operators.compare import checksums, compare_checksums, compare_co
 from tablework.operators.ordering import latest_per_key
 from tablework.plans.retail import BUSINESS_TABLES, GOODS_COLUMNS
 from tablework.sinks.delimited import export_csv
+from tablework.sinks.scripts import export_repair_script
 from tablework.sinks.tables import Batch
 from tablework.sources.databases import Database, FolderDatabase, Tables
 from tablework.workspace import stage, work_folder
@@ -100,3 +101,9 @@ def tenant_reset_and_copy(spark: SparkSession, data_dir: str) -> DataFrame:
             listing("goods", "goods_id", "supplier_id", "goods_name"),
         ]
     )
+
+
+def migration_repair_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the statements that make the migrated copy of the trades equal to the original again."""
+    tables, folder = FolderDatabase(spark, data_dir), work_folder(spark, "repair_script")
+    return export_repair_script(tables["trades"], tables["trades_copy"], "trade_id", "trades_copy", folder)

@@ -76,8 +76,9 @@ def query_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_dump_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the products as multi-row upsert statements with safely escaped literals."""
+    """Dump the products as multi-row upsert statements with safely escaped literals, and times in whole seconds."""
     goods = FolderDatabase(spark, data_dir)["goods"].select(*GOODS_COLUMNS)
+    goods = goods.withColumn("new_time", whole_seconds(F.col("new_time")))
     folder = work_folder(spark, "goods_dump")
     written = export_upsert_script(
         goods, folder, "goods", order_by="goods_id", on_duplicate=overwrite_clause(["new_time"])

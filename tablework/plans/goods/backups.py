@@ -3,8 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablework.errors import SchemaMismatch
+from tablework.functions.measures import row_count
+from tablework.functions.text import fold_key
+from tablework.operators.columns import stack
+from tablework.operators.joins import join_lookup
 from tablework.operators.merge import OUTCOME
 from tablework.operators.unique_keys import judge_inserts
 from tablework.plans.goods.master import working_copy
@@ -46,6 +51,23 @@ def table_copy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return copied.select(*_SHOWN)
 
 
+def collated_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert products and then their backup into a table whose article number ignores case and trailing spaces."""
+    tables = FolderDatabase(spark, data_dir)
+    offered = stack(
+        tables[name].selectExpr(*GOODS_COLUMNS, f"{part} AS part", f"{order} AS turn")
+        for part, (name, order) in enumerate({"goods": "goods_id", "goods_bak": "seq_no"}.items())
+    ).withColumn("folded", fold_key(F.col("article_no")))
+    sizes = offered.groupBy("folded").agg(row_count("source_rows"))
+    counted = join_lookup(offered, sizes, "folded").fillna(1, "source_rows")
+
+    columns = ["article_no", "goods_id", "goods_name", "supplier_price", "new_time", "source_rows"]
+    target = work_table(spark, "articles").create_empty(counted.select(*columns).schema)
+    source, updates = stage(counted.drop("folded")), ["supplier_price", "new_time"]
+    copy_into(target, source, "article_no", updates, order_by=["part", "turn"], collation=fold_key)
+    return target.read()
+
+
 def restore_unique_goods(target: Table, backup: DataFrame) -> DataFrame:
     """Append the versions whose id and article number are both free at their turn, and report each.
 

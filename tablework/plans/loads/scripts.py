@@ -8,7 +8,8 @@ from tablework.operators.ordering import with_offsets
 from tablework.plans.goods.master import working_copy
 from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.sources.text import list_files, read_lines, split_statements
+from tablework.sources.files import list_files
+from tablework.sources.text import read_lines, split_statements
 from tablework.sources.uploads import Inbox
 from tablework.workspace import stage, work_folder
 

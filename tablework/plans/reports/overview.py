@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.functions.dates import ONE_DAY
 from tablework.operators.columns import relabel
 from tablework.plans.retail import SALE_DAY
-from tablework.sinks.tables import Table
-from tablework.sinks.workbooks import export_workbooks
+from tablework.sinks.workbooks import export_sorted, stage_fitting
 from tablework.sources.databases import Database, FolderDatabase, NamedQuery, query_across
-from tablework.workspace import stage, work_folder
+from tablework.workspace import work_folder
 
 SOURCE_QUERIES = {
     "profile": """
@@ -79,13 +78,12 @@ FINAL_QUERY = f"""
 def export_overview(database: Database, folder: str, today: date | None = None) -> DataFrame:
     """Export one row per merchant as of the end of `today`, and return the rows.
 
-    A merchant without members, referrals or trades has empty cells there, not zeros. One with
-    a text too long for a cell goes to the table `_oversized` in the folder.
+    A merchant without members, referrals or trades has empty cells there, not zeros. A text
+    that is too long for a cell fails the export.
     """
     sources = [NamedQuery(name, database, sql) for name, sql in SOURCE_QUERIES.items()]
-    report = stage(query_across(database.spark, sources, FINAL_QUERY, {"today": today or date.today()}))
-    headings, oversized = list(HEADINGS.values()), Table(database.spark, f"{folder}/_oversized")
-    export_workbooks(relabel(report.orderBy("merchant_id"), headings), folder, rejects=oversized)
+    report = stage_fitting(query_across(database.spark, sources, FINAL_QUERY, {"today": today or date.today()}))
+    export_sorted(relabel(report, list(HEADINGS.values())), folder, [HEADINGS["merchant_id"]])
     return report
 
 

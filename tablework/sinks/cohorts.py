@@ -1,7 +1,8 @@
-"""One set of workbooks per named list of keys. One join serves thousands of lists."""
+"""One set of workbooks per named list of keys. One join serves all lists."""
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from tablework.operators.joins import attach_totals, join_lookup, join_many
 from tablework.sinks.tables import Table
 from tablework.sinks.versions import run_name
 from tablework.sinks.workbooks import BOOK, has_oversized_text, read_workbooks, write_books
-from tablework.sources.text import list_entries, list_files, scan_lines
-from tablework.workspace import stage, stage_counted
+from tablework.sources.files import list_files, read_files
+from tablework.sources.text import list_entries, scan_lines
+from tablework.workspace import Scratch, stage, stage_counted
 
 LISTS_PER_STEP = 20_000
 
@@ -40,30 +42,34 @@ class CohortExport:
     ) -> DataFrame:
         """Write the lists that are not written yet, and return the rows of all as read back.
 
-        `entries` has each list's id once per value of `on`. Lists are recorded step by step, so a
-        stop loses one step's work. A list with a text that no cell can hold fails alone: the
-        others are written before the error is raised.
+        `entries` has each list's id once per value of `on`. The rows are joined to all lists
+        once. Workbooks are then written and recorded step by step, so a restart skips the finished
+        steps. A list with a text that no cell can hold fails alone: the others are written before
+        the error is raised.
         """
         pending, list_total = stage_counted(self._pending(lists, entries, rows, on))
         steps = max(1, math.ceil(list_total / self.lists_per_step))
-        for step in range(steps):
-            due = pending.where(F.pmod(F.xxhash64(self.id_column), F.lit(steps)) == step)
-            members = stage(join_lookup(entries, due.where("error IS NULL"), self.id_column, "inner"))
-            listed = join_many(rows, members, on, "inner").select(*map(quoted, columns), F.col("book").alias(BOOK))
-            self._write_step(due, listed, columns)
+        step_of = F.pmod(F.xxhash64(self.id_column), F.lit(steps)).alias("_step")
+        members = stage(join_lookup(entries, pending.where("error IS NULL"), self.id_column, "inner"))
+        listed = join_many(rows, members, on, "inner").select(*map(quoted, columns), F.col("book").alias(BOOK), step_of)
+        with Scratch(self.spark) as scratch:
+            staged = scratch.stage(listed.hint("rebalance", "_step"), partition_by="_step")
+            for step in range(steps):
+                self._write_step(pending.where(step_of == step), staged.where(f"_step = {step}").drop("_step"), columns)
 
         runs, failures = self.manifest.read().selectExpr("collect_set(run)", "count(error)").first()
         if failures:
             raise ExportIncomplete(f"{failures} lists were not written; see {self.manifest.path}")
         paths = [f"{self.folder}/{run}" for run in runs]
-        return read_workbooks(self.spark, paths, listed.drop(BOOK).schema) if paths else listed.drop(BOOK)
+        return read_workbooks(self.spark, paths, listed.drop(BOOK, "_step").schema)
 
     def _pending(self, lists: DataFrame, entries: DataFrame, rows: DataFrame, on: str) -> DataFrame:
         """The lists still to write, each with its `book` and any `error` that rules it out."""
         key = self.id_column
         if self.manifest.exists():
             lists = lists.join(self.manifest.read().where("error IS NULL"), key, "left_anti")
-        book = F.concat_ws(".", safe_file_name(F.col(self.name_column)), key)
+        ascii_only = not folders.takes_any_letter(self.spark, self.folder)
+        book = F.concat_ws(".", safe_file_name(F.col(self.name_column), ascii_only), key)
         unfit_keys = rows.where(has_oversized_text(rows)).select(on).distinct()
         unfit_lists = join_lookup(entries, unfit_keys, on, "left_semi").select(key).distinct()
         errors = unfit_lists.withColumn("error", F.lit("a text is too long for a cell"))
@@ -76,17 +82,21 @@ class CohortExport:
         written = workbooks.groupBy("book").agg(unit_total("row_count"))
         recorded = attach_totals(due, [written], "book").withColumn("run", F.lit(run))
         if self.manifest.exists():
-            recorded = recorded.unionByName(self.manifest.read().join(due, self.id_column, "left_anti"))
-        self.manifest.replace(recorded)
+            self.manifest.append(recorded)
+        else:
+            # A list's success replaces its earlier failures.
+            best = f"SELECT max_by(struct(*), error IS NULL) AS best FROM changes GROUP BY {quoted(self.id_column)}"
+            self.manifest.create_merging(recorded, f"SELECT best.* FROM ({best})")
 
 
 def export_listed_rows(rows: DataFrame, key: str, lists_folder: str, folder: str) -> DataFrame:
     """Export `rows` by the lists in a folder, each a file with one value of `key` per line. Returns the manifest."""
     spark, list_id = rows.sparkSession, F.expr("xxhash64(file) AS _list_id")
-    name = F.expr("url_decode(substring_index(file, '/', -1)) AS _list_name")
-    lists = list_files(spark, lists_folder).select(list_id, name)
+    name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS _list_name")
+    files = list_files(spark, lists_folder)
+    lists, lines = files.select(list_id, name), read_files(files, partial(scan_lines, spark.read))
     value = F.col("entry").try_cast(rows.schema[key].dataType).alias(key)
-    entries = stage(list_entries(scan_lines(spark.read, lists_folder)).select(list_id, value).distinct())
+    entries = stage(list_entries(lines).select(list_id, value).distinct())
     export = CohortExport(spark, folder, "_list_id", "_list_name")
     export.write(lists, entries, rows, key, rows.columns)
     return export.manifest.read()

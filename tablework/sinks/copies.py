@@ -1,12 +1,13 @@
 """Copying query results into keyed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tablework.errors import KeyClash
-from tablework.functions.names import Names
+from tablework.functions.names import Names, as_list, column
 from tablework.operators import merge
+from tablework.operators.columns import text_columns
 from tablework.sinks.tables import Batch, Table
 
 
@@ -20,6 +21,7 @@ def copy_into(
     defaults: Mapping[str, object] | None = None,
     errors: Table | None = None,
     batch: Batch | None = None,
+    collation: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Copy `source` into `target` by column name, and return the table with each row's `outcome`.
 
@@ -31,22 +33,29 @@ def copy_into(
 
     Only the second rewrites the table; the others append. Repeating a copy leaves the same rows,
     and with a `batch` a finished copy is not even repeated.
+
+    Text keys compare exactly, or by their `collation`, such as `fold_key`. A key always keeps the
+    spelling of its first row.
     """
     if batch and target.has_taken(batch):
         return merge.marked(target.read(), "kept")
-    current = target.read()
+    stored, keys = target.read(), as_list(keys)
+    collated = [key for key in keys if collation and key in text_columns(stored) and key in source.columns]
+    forms = {f"_collated_{key}": collation(column(key)) for key in collated}
+    current, source = stored.withColumns(forms), source.withColumns(forms)
+    keys = [key for key in keys if key not in collated] + list(forms)
     if ignore:
         new = merge.new_rows(current, source, keys, order_by)
     elif update_columns:
         state = merge.upsert(current, source, keys, update_columns, order_by, defaults)
-        return target.replace(state, notes=[merge.OUTCOME], batch=batch)
+        return target.replace(state.drop(*forms), notes=[merge.OUTCOME], batch=batch)
     else:
         new, clashes, clash_count = merge.split_clashes(current, source, keys)
         if errors is not None:
-            errors.replace(clashes)
+            errors.replace(clashes.drop(*forms))
         elif clash_count:
             raise KeyClash(f"{clash_count} source rows have a key that is taken or repeated")
-    return merge.marked(current, "kept").union(merge.marked(target.append(new, batch), "inserted"))
+    return merge.marked(stored, "kept").union(merge.marked(target.append(new.drop(*forms), batch), "inserted"))
 
 
 def update_table(target: Table, source: DataFrame, keys: Names, skip_nulls: bool = True) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tablework.errors import SchemaMismatch
 from tablework.functions.literals import sql_literal
 from tablework.functions.names import Names, as_list, column, quoted
 from tablework.operators.columns import require_columns
 from tablework.operators.ordering import with_offsets
 from tablework.sinks.versions import new_export
+from tablework.workspace import stage
 
 STATEMENT = "execute_sql"
 ROWS_PER_STATEMENT = 10_000
@@ -91,3 +93,48 @@ def export_upsert_script(
     )
     export_script(rendered.groupBy("statement_no").agg(statement.alias(STATEMENT)), folder)
     return rendered.drop("_offset")
+
+
+def _one_per_key(rows: DataFrame, key: str, side: str) -> DataFrame:
+    """Per `_key`, a struct so that null is a key too: one of its rows as `side`, and their number."""
+    row = F.struct(*map(column, rows.columns))
+    return rows.groupBy(F.struct(column(key)).alias("_key")).agg(F.first(row).alias(side), F.count("*").alias(f"{side}_rows"))
+
+
+def export_repair_script(original: DataFrame, copy: DataFrame, key: str, table: str, folder: str) -> DataFrame:
+    """Write the statements that make `copy`, called `table`, equal to `original`, in which `key` is unique.
+
+    A key that the copy repeats is deleted and inserted anew, in that order. Other keys get a delete,
+    an insert or an update of only the columns that differ. Returns `key`, `action` and `execute_sql`.
+    """
+    if original.dtypes != copy.dtypes:
+        raise SchemaMismatch("the table and its copy differ in their columns")
+    require_columns(original.columns, [key], "the table")
+    sides = _one_per_key(original, key, "wanted").join(_one_per_key(copy, key, "found"), "_key", "full")
+    refusal = "raise_error('the table repeats the key ' || to_json(_key))"
+    differences = stage(sides.where(f"if(wanted_rows > 1, {refusal}, found_rows > 1 OR NOT wanted <=> found)"))
+
+    wanted, found, key_value = F.col("wanted"), F.col("found"), F.col("_key")[key]
+    literals = {field.name: sql_literal(wanted[field.name], field.dataType, True) for field in original.schema}
+    changes = [
+        F.when(~wanted[name].eqNullSafe(found[name]), F.concat(F.lit(f"{_identifier(name)}="), literal))
+        for name, literal in literals.items()
+    ]
+    key_literal = F.concat(F.lit("="), sql_literal(key_value, original.schema[key].dataType, True))
+    where = F.concat(F.lit(f" WHERE {_identifier(key)}"), F.when(key_value.isNull(), " IS NULL").otherwise(key_literal))
+    name, is_repeated = _identifier(table), F.col("found_rows") > 1
+    needs = {
+        "delete": (wanted.isNull() | is_repeated, [F.lit(f"DELETE FROM {name}"), where]),
+        "insert": (
+            wanted.isNotNull() & (found.isNull() | is_repeated),
+            [F.lit(f"INSERT INTO {name} VALUES ("), F.concat_ws(", ", *literals.values()), F.lit(")")],
+        ),
+        "update": (wanted.isNotNull() & ~is_repeated, [F.lit(f"UPDATE {name} SET "), F.concat_ws(", ", *changes), where]),
+    }
+    candidates = [
+        F.when(is_needed, F.struct(F.lit(action).alias("action"), F.concat(*parts, F.lit(";")).alias(STATEMENT)))
+        for action, (is_needed, parts) in needs.items()
+    ]
+    statements = differences.select(key_value.alias(key), F.inline(F.array_compact(F.array(*candidates))))
+    export_script(statements, folder)
+    return statements

@@ -11,23 +11,43 @@ from pyspark.sql.types import StructType
 from tablework import folders
 from tablework.errors import CountMismatch, SchemaMismatch
 from tablework.operators.columns import conform
+from tablework.operators.sql import run_sql
 from tablework.sinks.versions import Version, current_version, is_run_name, publish, published_content, run_name
 from tablework.workspace import work_folder
 
 _PARTITION = "partition_key"
+# Appended folders are rewritten as one when this many of them are due.
+COMPACTION_PARTS = 8
 
 
 class Batch(NamedTuple):
-    """A numbered write of a named writer. A table skips numbers that it has taken from that writer."""
+    """A numbered write of a named writer. A table skips numbers that it has taken from that writer.
+
+    `position` is the writer's own note of how far it has come, stored in the same step as the rows.
+    """
 
     writer: str
     number: int
+    position: str | None = None
 
 
 def _has_taken(version: Version, batch: Batch | None) -> bool:
     return batch is not None and version.content.get("batches", {}).get(batch.writer, -1) >= batch.number
 
 
+def _due_for_compaction(sizes: list[int]) -> int:
+    """How many of the newest parts to merge: back to the oldest that is no larger than all after it.
+
+    A row is then rewritten only when its part at least doubles, and the parts stay few.
+    """
+    due = next((len(sizes) - index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
+    return due if due >= COMPACTION_PARTS else 0
+
+
+def _merged(rows: DataFrame, merge: str | None) -> DataFrame:
+    return run_sql(rows.sparkSession, merge, {"changes": rows}) if merge else rows
+
+
 class Table:
     """A table in a folder. A write may read the table itself, since it never changes old files."""
 
@@ -45,8 +65,9 @@ class Table:
 
     def last_batch(self, writer: str) -> Batch | None:
         """The last batch taken from `writer`, if any."""
-        number = self._version().content.get("batches", {}).get(writer)
-        return None if number is None else Batch(writer, number)
+        content = self._version().content
+        number = content.get("batches", {}).get(writer)
+        return None if number is None else Batch(writer, number, content.get("positions", {}).get(writer))
 
     def partitions(self) -> set[str]:
         """The names of the complete partitions, empty ones included."""
@@ -55,10 +76,12 @@ class Table:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
         content = published_content(self.spark, self.path)
-        parts = content["parts"]
-        names = parts if partitions is None else map(str, partitions)
-        paths = [f"{self.path}/{parts[name]}" for name in names if parts.get(name)]
-        return self.spark.read.schema(StructType.fromJson(content["schema"])).parquet(*paths)
+        return self._read_parts(content, content["parts"] if partitions is None else map(str, partitions))
+
+    def _read_parts(self, content: dict, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{part}" for part in map(content["parts"].get, names) if part]
+        rows = self.spark.read.schema(StructType.fromJson(content["schema"])).parquet(*paths)
+        return _merged(rows, content.get("merge")) if len(paths) > 1 else rows
 
     def create(self, rows: DataFrame) -> "Table":
         """Fill the table with `rows` unless it exists."""
@@ -73,6 +96,19 @@ class Table:
             self._publish(version, schema, {}, None)
         return self
 
+    def create_merging(self, rows: DataFrame, merge: str) -> "Table":
+        """Unless it exists, start a table with `rows` that takes changes by `append` and merges them when it is read.
+
+        `merge` is a query that reduces the rows of `changes` to one per key. It must accept its own
+        output, since it is applied to each append, to each compaction and on reading. A change then
+        costs what it holds, however large the table is.
+        """
+        version = self._version()
+        if not version.number:
+            name, written = self._write(_merged(rows, merge))
+            self._publish(version, written.schema, {name: name}, None, merge=merge)
+        return self
+
     def replace(
         self,
         rows: DataFrame,
@@ -103,25 +139,40 @@ class Table:
         version = self._version()
         if _has_taken(version, batch):
             return self.read(partitions=[])
-        name, written = self._write(self._fitted(rows, version))
-        self._publish(version, written.schema, version.content.get("parts", {}) | {name: name}, batch)
+        name, written = self._write(self._fitted(_merged(rows, version.content.get("merge")), version))
+        self._add_part(version, name, written.schema, batch)
         return written
 
+    def append_folder(self, folder: str, schema: StructType, batch: Batch | None = None) -> None:
+        """Append the Parquet files of a folder. Inside the table's own, they are taken as they are, without a copy."""
+        version, rows = self._version(), self.spark.read.schema(schema).parquet(folder)
+        if self._fitted(rows, version) is not rows or version.content.get("merge") or not folder.startswith(f"{self.path}/"):
+            self.append(rows, batch)
+        elif not _has_taken(version, batch):
+            self._add_part(version, folder.removeprefix(f"{self.path}/"), schema, batch)
+
+    def _add_part(self, version: Version, name: str, schema: StructType, batch: Batch | None) -> None:
+        parts, known = version.content.get("parts", {}) | {name: name}, version.content.get("sizes", {})
+        sizes = {part: known.get(part) or folders.size_of(self.spark, f"{self.path}/{part}") for part in parts}
+        if due := _due_for_compaction(list(sizes.values())):
+            older, newest = list(parts)[:-due], list(parts)[-due:]
+            name, _ = self._write(self._read_parts(version.content | {"parts": parts}, newest).hint("rebalance"))
+            parts, sizes = {part: part for part in [*older, name]}, {part: sizes[part] for part in older}
+        self._publish(version, schema, parts, batch, merge=version.content.get("merge"), sizes=sizes)
+
     def replace_partitions(
-        self, rows: DataFrame, by: str, covers: Iterable[object] = (), batch: Batch | None = None, regroup: bool = True
+        self, rows: DataFrame, by: str, covers: Iterable[object] = (), batch: Batch | None = None
     ) -> None:
         """Write one folder per value of the SQL expression `by`, and leave other partitions alone.
 
         The partitions in `covers` are replaced too, by empty ones if `rows` has nothing for them.
-        `regroup` first gathers each partition's rows into few files, splitting large partitions.
+        Each partition's rows are first gathered into few files, and large partitions are split.
         """
         version = self._version()
         if _has_taken(version, batch):
             return
         rows, name = self._fitted(rows, version, by), run_name()
-        routed = rows.withColumn(_PARTITION, F.expr(by))
-        if regroup:
-            routed = routed.hint("rebalance", _PARTITION)
+        routed = rows.withColumn(_PARTITION, F.expr(by)).hint("rebalance", _PARTITION)
         routed.write.parquet(f"{self.path}/{name}", partitionBy=_PARTITION)
         written = {
             unquote(child.removeprefix(f"{_PARTITION}=")): f"{name}/{child}"
@@ -154,11 +205,13 @@ class Table:
         return rows if rows.schema.simpleString() == schema.simpleString() else conform(rows, schema)
 
     def _publish(
-        self, previous: Version, schema: StructType, parts: dict, batch: Batch | None, by: str | None = None
+        self, previous: Version, schema: StructType, parts: dict, batch: Batch | None, by: str | None = None, **more
     ) -> None:
-        batches = previous.content.get("batches", {}) | dict([batch] if batch else [])
-        content = {"schema": schema.jsonValue(), "by": by, "parts": parts, "batches": batches}
-        publish(self.spark, self.path, previous, content)
+        batches, positions = (dict(previous.content.get(name, {})) for name in ("batches", "positions"))
+        if batch:
+            batches[batch.writer], positions[batch.writer] = batch.number, batch.position
+        content = {"schema": schema.jsonValue(), "by": by, "parts": parts, "batches": batches, "positions": positions}
+        publish(self.spark, self.path, previous, content | more)
 
 
 def work_table(spark: SparkSession, purpose: str) -> Table:

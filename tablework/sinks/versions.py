@@ -9,9 +9,11 @@ import json
 import logging
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -28,13 +30,19 @@ class Version(NamedTuple):
     content: dict
 
 
+def _file_of(folder: str, number: int) -> str:
+    return f"{folder}/_versions/{number:010d}.json"
+
+
 def current_version(spark: SparkSession, folder: str) -> Version:
-    """The last version published in `folder`."""
-    names = folders.list_names(spark, f"{folder}/_versions")
-    if not names:
-        return Version(0, {})
-    content = json.loads(folders.read_text(spark, f"{folder}/_versions/{names[-1]}"))
-    return Version(int(names[-1].removesuffix(".json")), content)
+    """The last version published in `folder`. Numbers have no gaps, so it is found by bisection, without a listing."""
+
+    def is_free(number: int) -> bool:
+        return not folders.exists(spark, _file_of(folder, number))
+
+    free = next(number for number in (1 << power for power in count()) if is_free(number))
+    last = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+    return Version(last, json.loads(folders.read_text(spark, _file_of(folder, last))) if last else {})
 
 
 def published_content(spark: SparkSession, folder: str) -> dict:
@@ -47,7 +55,7 @@ def published_content(spark: SparkSession, folder: str) -> dict:
 
 def publish(spark: SparkSession, folder: str, previous: Version, content: dict) -> None:
     """Make `content` the successor of `previous`. Fails if another run has done so meanwhile."""
-    folders.create_text(spark, f"{folder}/_versions/{previous.number + 1:010d}.json", json.dumps(content))
+    folders.create_text(spark, _file_of(folder, previous.number + 1), json.dumps(content))
     logger.info("published version %d of %s", previous.number + 1, folder)
 
 

@@ -125,32 +125,38 @@ def write_books(rows: DataFrame, folder: str, order_by: Sequence[str], row_limit
     return _zip(rendered, folder, [field.name for field in fields], row_limit)
 
 
-def export_workbooks(rows: DataFrame, folder: str, row_limit: int = MAX_DATA_ROWS, rejects: Table | None = None) -> str:
-    """Write `rows`, in their order, as workbooks of at most `row_limit` rows. Returns their time-stamped folder.
-
-    No value is shortened. Rows with a text too long for a cell go to `rejects`; without that
-    table they fail the export.
-    """
-    spark = rows.sparkSession
-    marked = rows.withColumns({_POSITION: F.monotonically_increasing_id(), "_oversized": has_oversized_text(rows)})
-    staged, counts = stage_measured(marked, fitting="count_if(NOT _oversized)", oversized="count_if(_oversized)")
+def stage_fitting(rows: DataFrame, rejects: Table | None = None) -> DataFrame:
+    """Stage the rows whose texts all fit a cell. The others go to `rejects`; without that table they are an error."""
+    staged, counts = stage_measured(rows.withColumn("_oversized", has_oversized_text(rows)), unfit="count_if(_oversized)")
     if rejects is not None:
         rejects.replace(staged.where("_oversized").drop(_POSITION, "_oversized"))
-    if counts["oversized"]:
-        problem = f"{counts['oversized']} rows hold a text longer than the {MAX_CELL_UNITS} characters of a cell"
+    if counts["unfit"]:
+        problem = f"{counts['unfit']} rows hold a text longer than the {MAX_CELL_UNITS} characters of a cell"
         if rejects is None:
             raise ExportIncomplete(problem)
         logger.warning("%s; see %s", problem, rejects.path)
+    return staged.where("NOT _oversized").drop("_oversized")
 
-    with new_export(spark, folder) as path:
-        if counts["fitting"]:
-            fitting = staged.where("NOT _oversized").drop("_oversized").withColumn(BOOK, F.lit("part"))
-            write_books(fitting, path, [_POSITION], row_limit).count()
-        else:
-            _zip(spark.sql("SELECT 'part', string(NULL)"), path, rows.columns, row_limit).count()
+
+def export_sorted(fitting: DataFrame, folder: str, order_by: Sequence[str], row_limit: int = MAX_DATA_ROWS) -> str:
+    """Export the rows of `stage_fitting` in the order of columns that tell them apart. Returns the new folder."""
+    with new_export(fitting.sparkSession, folder) as path:
+        if not write_books(fitting.withColumn(BOOK, F.lit("part")), path, order_by, row_limit).count():
+            only_header = fitting.sparkSession.sql("SELECT 'part', string(NULL)")
+            _zip(only_header, path, fitting.drop(_POSITION).columns, row_limit).count()
     return path
 
 
+def export_workbooks(rows: DataFrame, folder: str, row_limit: int = MAX_DATA_ROWS, rejects: Table | None = None) -> str:
+    """Write `rows`, in their order, as workbooks of at most `row_limit` rows. Returns their time-stamped folder.
+
+    No value is shortened. Rows with a text too long for a cell go to `rejects`; without that
+    table they fail the export.
+    """
+    numbered = rows.withColumn(_POSITION, F.monotonically_increasing_id())
+    return export_sorted(stage_fitting(numbered, rejects), folder, [_POSITION], row_limit)
+
+
 def read_workbooks(spark: SparkSession, folder: str | list[str], schema: T.StructType) -> DataFrame:
     """Read exported workbooks back with the types that they were written from."""
 

@@ -1,11 +1,14 @@
 """Text files as ordered lines and multi-line statements. A large file is read by many tasks."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tablework.operators.ordering import BLOCK, ROW_BITS, running_sums
+from tablework.sources.files import list_files, read_files
 from tablework.workspace import stage
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -14,12 +17,12 @@ LINES_PER_BLOCK = 8192
 _WHITE_SPACE = " \t\n\r\f\v"
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_sep: str = "\n") -> DataFrame:
-    """The `file`, block and `text` of every line under `folder`, without a leading byte order mark.
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], line_sep: str = "\n") -> DataFrame:
+    """The `file`, block and `text` of every line under `paths`, without a leading byte order mark.
 
     A block is the byte range that one task reads. A CR before the line end is still in the text.
     """
-    lines = reader.text(folder, lineSep=line_sep, recursiveFileLookup=True)
+    lines = reader.text(paths, lineSep=line_sep, recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path AS file", f"_metadata.file_block_start AS {BLOCK}", "value AS text")
 
 
@@ -34,15 +37,14 @@ def in_reading_order(scanned: DataFrame) -> DataFrame:
     return stage(ordered.withColumn(BLOCK, F.expr(f"{BLOCK} + line_order div {LINES_PER_BLOCK}")))
 
 
-def read_lines(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
-    """The lines of all files under `folder`, ordered by block and `line_order` within each file."""
-    return in_reading_order(scan_lines(spark.read, folder, line_sep))
+def lines_of(files: DataFrame, line_sep: str = "\n") -> DataFrame:
+    """The lines of listed files, ordered by block and `line_order` within each file."""
+    return in_reading_order(read_files(files, partial(scan_lines, files.sparkSession.read, line_sep=line_sep)))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file` paths under `folder`. Spark does not see files of zero bytes."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.selectExpr("_metadata.file_path AS file")
+def read_lines(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
+    """The ordered lines of all files under `folder`."""
+    return lines_of(list_files(spark, folder), line_sep)
 
 
 def without_carriage_return(line: Column) -> Column:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No row is ever too late to count, so there are no watermarks. State that grows with history is
-kept in tables on shared storage. Every table records the last batch that it took, which makes a
-batch that is replayed after a stop change nothing.
+No row is ever too late to count, so there are no watermarks. Repeats and unmatched rows are
+remembered by Spark's state store, on RocksDB. A batch appends only its own changes to a table that
+merges them when it is read, so its cost does not grow with the table. Every table records the last
+batch that it took, which makes a batch that is replayed after a stop change nothing.
 """

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablework.sinks.tables import Batch
+from tablework.session import settings
+from tablework.sinks.tables import Batch, Table
 from tablework.workspace import work_folder
 
 REPLAY_BATCHES = 3
 # The writer under whose name tables record the batches of their stream.
 STREAM = "stream"
 
+# State lies on disk, and a batch stores only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,6 +39,10 @@ class Feed:
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
         return reader.schema(schema).parquet(self.folder)
 
+    def arrived(self, schema: str) -> DataFrame:
+        """The rows of the files that are there now."""
+        return self.spark.read.option("recursiveFileLookup", True).schema(schema).parquet(self.folder)
+
 
 def replay(rows: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> Feed:
     """Deliver a table's rows, unchanged and in no order, as a feed. This is how a new job catches up."""
@@ -55,4 +68,24 @@ def for_each_batch(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, number: process(rows, Batch(STREAM, number))).start()
+    with settings(stream.sparkSession, _STATE_STORE):
+        return writer.foreachBatch(lambda rows, number: process(rows, Batch(STREAM, number))).start()
+
+
+def keep_appending(
+    stream: DataFrame,
+    table: Table,
+    every: str | None = None,
+    output_mode: str = "append",
+    append: Callable[[DataFrame, Batch], object] | None = None,
+) -> StreamingQuery:
+    """Start appending each batch to `table` once, plainly or through `append`. The checkpoint lies in its folder."""
+
+    def process(rows: DataFrame, batch: Batch) -> None:
+        if table.has_taken(batch):
+            # Spark's state advances only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            (append or table.append)(rows, batch)
+
+    return for_each_batch(stream, f"{table.path}/_checkpoint", process, every, output_mode)

@@ -1,4 +1,8 @@
-"""Loading CSV files as they appear in a drop folder. Unlike a batch load, this never rereads old files."""
+"""Loading CSV files as they appear in a drop folder.
+
+Senders write under a name that starts with `_` or `.` and rename the file when it is complete, so
+the stream passes over such names, and over empty files. `FileLoader.load_folder` takes those too.
+"""
 
 import math
 
@@ -30,9 +34,9 @@ def keep_loading(lines: DataFrame, loader: FileLoader, every: str | None = None)
     def process(scanned: DataFrame, _: Batch) -> None:
         ordered = in_reading_order(scanned)
         files = ordered.selectExpr("file", "'csv' AS file_type").distinct()
-        loader.load(files, split_records(ordered, F.col("sep")))
+        loader.load(files, lambda _: split_records(ordered, F.col("sep")))
 
-    return for_each_batch(lines, f"{loader.target.path}/_checkpoint", process, every)
+    return for_each_batch(lines, f"{loader.folder}/_checkpoint", process, every)
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     keep_loading(lines, loader).awaitTermination()
     if not loader.manifest.exists():
         # No file came. An empty load gives the log its columns.
-        loader.load(uploads.selectExpr("file_id AS file", "file_type").where("false"), inbox.csv_records())
+        loader.load(uploads.selectExpr("file_id AS file", "file_type").where("false"), lambda _: inbox.csv_records())
     return loader.manifest.read().selectExpr(
         "file AS file_id", f"verdict = '{ACCEPTED}' AS accepted", "loaded_rows", "rejected_rows", "price_total"
     )

@@ -1,81 +1,63 @@
 """Keeping products current from streams of versions, order lines and returns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.functions.measures import unit_total
-from tablework.operators.columns import stack
-from tablework.operators.joins import join_lookup
+from tablework.functions.measures import summing, unit_total
+from tablework.operators.columns import no_rows_like, stack
+from tablework.operators.joins import join_lookup, near_keys
 from tablework.plans.retail import COUNTS_AS_SOLD, GOODS_COLUMNS, GOODS_SCHEMA
 from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
-from tablework.streaming.feeds import Feed, for_each_batch, replay
-from tablework.streaming.state import WaitingRoom, cached, fold_into, key_bucket, near_keys
+from tablework.streaming.feeds import Feed, keep_appending, replay
+from tablework.workspace import Scratch
 
 VERSION_SCHEMA = f"seq_no bigint, {GOODS_SCHEMA}"
 LINE_SCHEMA = "line_id bigint, trade_id bigint, goods_id bigint, num bigint"
 RETURN_SCHEMA = "refund_id bigint, line_id bigint, back_num bigint"
 
-
-def _merge_versions(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy("goods_id").agg(
-        F.expr("min(struct(first_seq, goods_name, article_no)) AS oldest"),
-        F.expr("max(struct(last_seq, supplier_price, new_time)) AS newest"),
-    )
-    return merged.select("goods_id", "oldest.*", "newest.*").select(*GOODS_COLUMNS, "first_seq", "last_seq")
-
-
-def keep_goods_replica(
-    goods: DataFrame, versions: Feed, replica: Table, every: str | None = None, buckets: int = 8
-) -> StreamingQuery:
+_MERGED_VERSIONS = f"""
+    SELECT {", ".join(GOODS_COLUMNS)}, first_seq, last_seq
+    FROM (SELECT goods_id, oldest.*, newest.*
+          FROM (SELECT goods_id,
+                       min(struct(first_seq, goods_name, article_no)) AS oldest,
+                       max(struct(last_seq, supplier_price, new_time)) AS newest
+                FROM changes GROUP BY goods_id))
+"""
+_NET_UNITS = f"""
+    SELECT *, sold_units - returned_units AS net_units
+    FROM ({summing(["goods_id", "sharding_key"], ["sold_units", "returned_units"])})
+"""
+
+
+def keep_goods_replica(goods: DataFrame, versions: Feed, replica: Table, every: str | None = None) -> StreamingQuery:
     """Upsert arriving versions' price and listing time into a replica that starts as `goods`.
 
     Each row remembers which versions its values came from, so `seq_no` decides and arrival does
     not. The original rows have null there, which ranks before every version.
     """
-    bucket = key_bucket("goods_id", buckets)
-    if not replica.exists():
-        replica.replace_partitions(
-            goods.selectExpr(*GOODS_COLUMNS, "bigint(NULL) AS first_seq", "bigint(NULL) AS last_seq"), bucket
-        )
-
-    def process(rows: DataFrame, batch: Batch) -> None:
-        fold_into(replica, rows, _merge_versions, bucket, batch)
-
+    originals = goods.selectExpr(*GOODS_COLUMNS, "bigint(NULL) AS first_seq", "bigint(NULL) AS last_seq")
     arriving = versions.stream(VERSION_SCHEMA).selectExpr(*GOODS_COLUMNS, "seq_no AS first_seq", "seq_no AS last_seq")
-    return for_each_batch(arriving, f"{replica.path}/_checkpoint", process, every)
+    return keep_appending(arriving, replica.create_merging(originals, _MERGED_VERSIONS), every)
 
 
-def _add_units(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("goods_id", "sharding_key").agg(unit_total("sold_units"), unit_total("returned_units"))
-    return totals.withColumn("net_units", F.expr("sold_units - returned_units"))
-
-
-def keep_net_sales(
-    lines: Feed, returns: Feed, tables: Tables, counters: Table, every: str | None = None, buckets: int = 8
-) -> StreamingQuery:
+def keep_net_sales(lines: Feed, returns: Feed, tables: Tables, counters: Table, every: str | None = None) -> StreamingQuery:
     """Count units sold and returned per product. A return that comes before its line waits for it."""
-    trades = tables["trades"].where(COUNTS_AS_SOLD).selectExpr("trade_id", "true AS counts")
+    trades = tables["trades"].where(COUNTS_AS_SOLD).select("trade_id")
     goods = tables["goods"].select("goods_id", "sharding_key")
-    room = WaitingRoom(counters.spark, f"{counters.path}/_returns", "line_id")
-
-    def process(rows: DataFrame, batch: Batch) -> None:
-        new_lines = rows.where("is_line").select("line_id", "trade_id", "goods_id", "num")
-        new_returns = rows.where("is_line IS NULL AND line_id IS NOT NULL").groupBy("line_id")
-        new_returns = new_returns.agg(unit_total("returned_units", "back_num"))
-        # Lines that do not count are kept without a product, so that their returns stop waiting.
-        judged = join_lookup(new_lines, near_keys(trades, new_lines, "trade_id"), "trade_id")
-        judged = judged.selectExpr("line_id", "if(counts, goods_id, NULL) AS goods_id", "num AS sold_units")
-        with cached(judged) as sold, room.admit(sold.drop("sold_units"), new_returns, batch) as returned:
-            moved = stack([sold, returned]).groupBy("goods_id")
-            units = moved.agg(unit_total("sold_units"), unit_total("returned_units"))
-            with cached(units.join(goods, "goods_id")) as changes:
-                fold_into(counters, changes, _add_units, key_bucket("goods_id", buckets), batch)
-
-    counters.create_empty(_add_units(goods.selectExpr("*", "0L AS sold_units", "0L AS returned_units")).schema)
-    both = stack([lines.stream(LINE_SCHEMA).withColumn("is_line", F.lit(True)), returns.stream(RETURN_SCHEMA)])
-    return for_each_batch(both, f"{counters.path}/_checkpoint", process, every)
+    sold = lines.stream(LINE_SCHEMA).dropna(subset=["trade_id", "goods_id"])
+    returned = sold.drop("num").join(returns.stream(RETURN_SCHEMA).drop("refund_id"), "line_id")
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        units = [unit_total("sold_units", "num"), unit_total("returned_units", "back_num")]
+        with Scratch(counters.spark) as scratch:
+            moved = scratch.stage(rows.groupBy("trade_id", "goods_id").agg(*units))
+            counting = join_lookup(moved, near_keys(trades, moved, "trade_id"), "trade_id", "left_semi", row_id="goods_id")
+            per_product = counting.groupBy("goods_id").agg(unit_total("sold_units"), unit_total("returned_units"))
+            counters.append(per_product.join(goods, "goods_id"), batch)
+
+    counters.create_merging(no_rows_like(goods.selectExpr("*", "0L AS sold_units", "0L AS returned_units")), _NET_UNITS)
+    return keep_appending(stack([sold, returned]), counters, every, append=append)
 
 
 def stream_goods_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

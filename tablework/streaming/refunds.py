@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.operators.columns import stack
+from tablework.operators.columns import no_rows_like
 from tablework.plans.retail import CONFIRMED_REFUND
 from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.streaming.feeds import STREAM, Feed, for_each_batch, replay
-from tablework.streaming.state import WaitingRoom
+from tablework.streaming.feeds import Feed, keep_appending, replay
 
 TRADE_SCHEMA = "trade_id bigint, merchant_id bigint, pay_time timestamp_ntz"
 REFUND_SCHEMA = "refund_id bigint, trade_id bigint, status int, back_money decimal(18,2), confirm_time timestamp_ntz"
@@ -28,8 +27,13 @@ def _verdicts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _room(matches: Table) -> WaitingRoom:
-    return WaitingRoom(matches.spark, f"{matches.path}/_refunds", "trade_id")
+def _confirmed(refunds: DataFrame) -> DataFrame:
+    return refunds.where(f"{CONFIRMED_REFUND} AND confirm_time IS NOT NULL").select(*_REFUND_COLUMNS)
+
+
+def _given_up(matches: Table) -> Table:
+    """The refunds that were closed without their trade."""
+    return Table(matches.spark, f"{matches.path}/_given_up")
 
 
 def keep_refund_matches(trades: Feed, refunds: Feed, matches: Table, every: str | None = None) -> StreamingQuery:
@@ -37,37 +41,27 @@ def keep_refund_matches(trades: Feed, refunds: Feed, matches: Table, every: str
 
     A refund whose trade has not come waits, until it does or `close_refund_matches` gives up on it.
     """
-    room = _room(matches)
+    paired = _verdicts(_confirmed(refunds.stream(REFUND_SCHEMA)).join(trades.stream(TRADE_SCHEMA), "trade_id"))
+    given_up = _given_up(matches)
 
-    def process(rows: DataFrame, batch: Batch) -> None:
-        new_trades = rows.where("status IS NULL").select("trade_id", "merchant_id", "pay_time")
-        new_refunds = rows.where("status IS NOT NULL").select(*_REFUND_COLUMNS)
-        with room.admit(new_trades, new_refunds, batch) as pairs:
-            matches.append(_verdicts(pairs), batch)
+    def append(rows: DataFrame, batch: Batch) -> None:
+        matches.append(rows.join(given_up.read(), "refund_id", "left_anti") if given_up.exists() else rows, batch)
 
-    confirmed = refunds.stream(REFUND_SCHEMA).where(f"{CONFIRMED_REFUND} AND confirm_time IS NOT NULL")
-    both = stack([trades.stream(TRADE_SCHEMA), confirmed])
-    matches.create_empty(_verdicts(both).schema)
-    return for_each_batch(both, f"{matches.path}/_checkpoint", process, every)
+    return keep_appending(paired, matches.create_empty(no_rows_like(paired).schema), every, append=append)
 
 
-def close_refund_matches(matches: Table) -> None:
-    """Append the refunds that still wait as unmatched. Call it when both feeds are drained."""
-    waiting = _room(matches).waiting
-    last = waiting.last_batch(STREAM)
-    if last != matches.last_batch(STREAM):
-        raise RuntimeError("the stream stopped in the middle of a batch; restart it before closing")
-    if last:
-        closing, left_over = Batch("closing", last.number), waiting.read()
-        no_trade = "bigint(NULL) AS merchant_id", "CAST(NULL AS timestamp_ntz) AS pay_time"
-        matches.append(_verdicts(left_over.selectExpr("*", *no_trade)), closing)
-        waiting.replace(left_over.limit(0), batch=closing)
+def close_refund_matches(trades: Feed, refunds: Feed, matches: Table) -> None:
+    """Drain both feeds, and append the refunds that still wait as unmatched. A trade that comes later changes nothing."""
+    arrived = _confirmed(refunds.arrived(REFUND_SCHEMA))
+    keep_refund_matches(trades, refunds, matches).awaitTermination()
+    waiting = _given_up(matches).append(arrived.join(matches.read(), "refund_id", "left_anti"))
+    no_trade = "bigint(NULL) AS merchant_id", "CAST(NULL AS timestamp_ntz) AS pay_time"
+    matches.append(_verdicts(waiting.selectExpr("*", *no_trade)))
 
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trades and refunds, and flag the confirmed refunds with no payment in the week before."""
     tables, matches = FolderDatabase(spark, data_dir), work_table(spark, "refund_matches")
     feeds = replay(tables["trades"], TRADE_SCHEMA), replay(tables["refunds"], REFUND_SCHEMA)
-    keep_refund_matches(*feeds, matches).awaitTermination()
-    close_refund_matches(matches)
+    close_refund_matches(*feeds, matches)
     return matches.read()

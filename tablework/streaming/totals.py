@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.dates import days_before
-from tablework.functions.measures import money_total, row_count, unit_total
-from tablework.operators.ordering import latest_per_key
+from tablework.functions.measures import money_total, row_count, summing
+from tablework.operators.columns import no_rows_like
 from tablework.plans.retail import CLOSING_DAY, LIVE, NEVER_ORDERED, OPEN, OWED, SETTLED, STORE_ORDER, VALID_STATUS
-from tablework.sinks.tables import Batch, Table, work_table
+from tablework.sinks.tables import Table, work_table
 from tablework.sources.databases import FolderDatabase
-from tablework.streaming.feeds import Feed, for_each_batch, replay
-from tablework.streaming.state import cached, first_arrivals, fold_into, key_bucket
+from tablework.streaming.feeds import Feed, keep_appending, replay
 
 PAYMENT_SCHEMA = """
     trade_id bigint, merchant_id bigint, order_status int, delete_flag int, pay_time timestamp_ntz,
@@ -27,8 +26,7 @@ ORDER_SCHEMA = """
 """
 
 _DATED = "merchant_id IS NOT NULL AND pay_time IS NOT NULL"
-# A batch rewrites the current week and those of its late rows.
-_WEEK = "trunc(report_day, 'week')"
+_NEWEST_PROFILES = "SELECT newest.* FROM (SELECT max_by(struct(*), order_num) AS newest FROM changes GROUP BY member_id)"
 
 
 def keep_daily_orders(trades: Feed, daily: Table, every: str | None = None) -> StreamingQuery:
@@ -43,23 +41,14 @@ def keep_daily_orders(trades: Feed, daily: Table, every: str | None = None) -> S
         "order_amount AS order_total_amount",
         *(f"if({VALID_STATUS}, {name}, NULL) AS {name}" for name in valid_money),
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        counts = map(unit_total, ["order_num", "valid_order_num"])
-        sums = map(money_total, ["order_total_amount", *valid_money])
-        return rows.groupBy("merchant_id", "report_day").agg(*counts, *sums)
-
-    def process(rows: DataFrame, batch: Batch) -> None:
-        fold_into(daily, rows, add_up, _WEEK, batch)
-
-    daily.create_empty(add_up(figures).schema)
-    return for_each_batch(figures, f"{daily.path}/_checkpoint", process, every)
+    merge = summing(["merchant_id", "report_day"], ["order_num", "valid_order_num"], ["order_total_amount", *valid_money])
+    return keep_appending(figures, daily.create_merging(no_rows_like(figures), merge), every)
 
 
 def keep_settlement_totals(settlements: Feed, totals: Table, every: str | None = None) -> StreamingQuery:
     """Add each entry to its merchant's totals for the day and book, once however often it is delivered."""
     owed = settlements.stream(SETTLEMENT_SCHEMA).where(f"{OWED} AND {_DATED}")
-    entries = owed.selectExpr(
+    entries = owed.dropDuplicates(["entry_id"]).selectExpr(
         "entry_id",
         "merchant_id",
         "to_date(pay_time) AS report_day",
@@ -69,26 +58,12 @@ def keep_settlement_totals(settlements: Feed, totals: Table, every: str | None =
         f"if({OPEN}, amount, NULL) AS open_amount",
         f"if({SETTLED}, amount, NULL) AS settled_amount",
     )
-    seen = Table(totals.spark, f"{totals.path}/_seen")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = map(money_total, ["total_amount", "open_amount", "settled_amount"])
-        return rows.groupBy("merchant_id", "report_day", "kind").agg(unit_total("entry_count"), *sums)
-
-    def process(rows: DataFrame, batch: Batch) -> None:
-        with first_arrivals(rows, "entry_id", seen, batch) as fresh:
-            fold_into(totals, fresh, add_up, _WEEK, batch)
+    merge = summing(["merchant_id", "report_day", "kind"], ["entry_count"], ["total_amount", "open_amount", "settled_amount"])
+    return keep_appending(entries, totals.create_merging(no_rows_like(entries), merge), every)
 
-    totals.create_empty(add_up(entries).schema)
-    return for_each_batch(entries, f"{totals.path}/_checkpoint", process, every)
 
-
-def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None, buckets: int = 8) -> StreamingQuery:
-    """Keep each buyer's order count, spend and latest order.
-
-    This state grows with the members rather than with time, so Spark's state store holds it, and
-    each batch brings the profiles that changed.
-    """
+def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None) -> StreamingQuery:
+    """Keep each buyer's order count, spend and latest order. Each batch appends the profiles that changed."""
     orders = trades.stream(ORDER_SCHEMA).where(f"{STORE_ORDER} AND member_id IS NOT NULL")
     totals = orders.groupBy("member_id").agg(
         row_count("order_num"),
@@ -98,17 +73,7 @@ def keep_buyer_profiles(trades: Feed, profiles: Table, every: str | None = None,
     changed = totals.selectExpr(
         "member_id", "order_num", "spend", "latest.trade_id AS last_trade_id", "latest.creation_time AS last_order_time"
     )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, "member_id", "order_num")
-
-    def process(rows: DataFrame, batch: Batch) -> None:
-        # Spark fails to read a cached stateful batch unless it was shuffled first.
-        with cached(rows.repartition("member_id")) as updates:
-            fold_into(profiles, updates, newest, key_bucket("member_id", buckets), batch)
-
-    profiles.create_empty(changed.schema)
-    return for_each_batch(changed, f"{profiles.path}/_checkpoint", process, every, output_mode="update")
+    return keep_appending(changed, profiles.create_merging(no_rows_like(changed), _NEWEST_PROFILES), every, "update")
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:

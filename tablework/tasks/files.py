@@ -1,6 +1,7 @@
 """Writing files with chosen names from inside a task."""
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -47,3 +48,14 @@ def write_files(url: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             with folder.create(name) as stream:
                 stream.write(content)
         yield batch.select([0])
+
+
+def copy_files(url: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy the files in rows of (name, source path) into a folder, and yield the names."""
+    folder = OutputFolder(url)
+    for batch in batches:
+        for name, path in rows_of([batch]):
+            source = OutputFolder(path)
+            with source.system.open_input_file(source.root) as content, folder.create(name) as stream:
+                shutil.copyfileobj(content, stream)
+        yield batch.select([0])

@@ -11,15 +11,17 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tablework.sinks import tables
+from tablework.sinks import loader, tables
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
 
 
 def data_dir(scale: str) -> str:
     """The folder with one scale of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -65,32 +67,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 class Stop(Exception):
     """Stands in for a job being killed."""
 
 
 @contextmanager
-def stopping_before_publish(folder_ending: str, after: int = 0):
-    """Make the write to the table whose path ends so fail at its last step, once `after` have passed."""
+def stopping_before_publish(folder_ending: str, after: int = 0, once_published: bool = False):
+    """Make the write to the table whose path ends so fail at its last step, once `after` have passed.
+
+    With `once_published`, the job stops just after that step instead.
+    """
     publish, passed = tables.publish, count()
 
     def stop_or_publish(spark, folder, *rest):
         if folder.endswith(folder_ending) and next(passed) == after:
+            if once_published:
+                publish(spark, folder, *rest)
             raise Stop
         publish(spark, folder, *rest)
 
-    with patch.object(tables, "publish", stop_or_publish), pytest.raises((Stop, StreamingQueryException)):
+    with (
+        patch.object(tables, "publish", stop_or_publish),
+        patch.object(loader, "publish", stop_or_publish),
+        pytest.raises((Stop, StreamingQueryException)),
+    ):
         yield

@@ -73,15 +73,35 @@ def test_files_are_loaded_changed_copied_checked_and_exported(spark, run, tmp_pa
     assert [part.read_text() for part in Path(capsys.readouterr().out.strip()).glob("part-*")] == ["id\n1\n"]
 
 
-def test_lists_and_dumps(run, tmp_path, capsys):
+def test_lists_and_dumps(run, table, tmp_path, capsys):
     (tmp_path / "lists").mkdir()
     (tmp_path / "lists" / "first two").write_text("1\n02\n2\nunknown\n")
+    (tmp_path / "lists" / "_third+").write_text("3")
+    (tmp_path / "lists" / "empty").touch()
     query = {"source": data_dir("sf0.001"), "sql": "SELECT code, kind FROM lookups"}
     run("export-lists", tmp_path / "lists", key="code", output=tmp_path / "books", **query)
     sheets = [sheet_records(path.read_bytes()) for path in tmp_path.rglob("first_two.*.xlsx")]
     assert sorted(cells["A"] for sheet in sheets for number, cells in sheet.items() if number > 1) == [1, 2]
+    manifest = table("books/_manifest").read().select("_list_name", "row_count")
+    assert_rows(manifest, [("first two", 2), ("_third+", 1), ("empty", 0)])
 
     capsys.readouterr()
     run("dump", table="lookups", keys="code", update="kind", output=tmp_path / "dump", **query)
     script = "".join(part.read_text() for part in Path(capsys.readouterr().out.strip()).glob("part-*"))
     assert script.startswith("INSERT INTO lookups(code, kind) VALUES (1, ")
+
+
+def test_files_go_into_a_database_and_new_rows_come_out(spark, run, table, tmp_path, capsys):
+    (tmp_path / "drop").mkdir()
+    with embedded_database(spark) as database:
+        for number in (1, 2):
+            (tmp_path / "drop" / str(number)).write_text(f"id\n{number}")
+            run("load", tmp_path / "drop", type="csv", target=database.url, into="p", log=tmp_path / "log")
+            run("extract-new", source=database.url, table="p", key="id", arrival="id", target=table("old/p").path)
+    assert_rows(table("old/p").read().select("id", "run_no"), [(1, 1), (2, 2)])
+
+    table("new/p").create(table("old/p").read().where("id = 1"))
+    capsys.readouterr()
+    run("repair-script", source=tmp_path / "new", target=tmp_path / "old", table="p", key="id", output=tmp_path / "out")
+    script = "".join(part.read_text() for part in Path(capsys.readouterr().out.strip()).glob("part-*"))
+    assert script == "DELETE FROM p WHERE id=2;\n"

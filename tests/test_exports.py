@@ -1,20 +1,33 @@
 """CSV exports and generated scripts."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from tablework.errors import SchemaMismatch
+from tablework.errors import AmbiguousLookup, NumberOverflow, SchemaMismatch
 from tablework.functions.literals import sql_literal
+from tablework.functions.measures import narrow
+from tablework.plans.audits.migration import migration_repair_script
+from tablework.plans.exports.costs import publish_costs
 from tablework.plans.exports.results import write_by_shard
 from tablework.plans.goods.prices import price_list_page, write_price_list
 from tablework.sinks.delimited import export_csv, read_csv_export
-from tablework.sinks.scripts import export_script, export_upsert_script, overwrite_clause, update_statement
+from tablework.sinks.scripts import (
+    export_repair_script,
+    export_script,
+    export_upsert_script,
+    overwrite_clause,
+    update_statement,
+)
 from tablework.sinks.versions import current_export
-from tests.support import assert_rows
+from tests.support import assert_rows, data_dir
 
 
 def script_lines(spark, folder) -> list[str]:
@@ -33,6 +46,15 @@ def test_csv_round_trip_is_exact(spark, as_if_large, frame, tmp_path):
     assert_rows(read_csv_export(spark, str(tmp_path), rows.schema), rows)
 
 
+@settings(deadline=None, max_examples=12, derandomize=True)
+@given(st.lists(st.tuples(*[st.none() | st.text() | st.text('\0"\\,\r\n a')] * 2), min_size=30))
+@example([('a\0"b', '\0\0"')])
+def test_any_text_survives_a_csv_round_trip(spark, frame, tmp_path_factory, texts):
+    rows, folder = frame("a string, b string", texts), str(tmp_path_factory.mktemp("csv"))
+    export_csv(rows, folder)
+    assert_rows(read_csv_export(spark, folder, rows.schema), texts)
+
+
 def test_nulls_of_a_single_number_column_survive(spark, frame, tmp_path):
     rows = frame("id bigint", [(1,), (None,)])
     export_csv(rows, str(tmp_path))
@@ -54,7 +76,8 @@ def test_only_a_finished_export_replaces_the_last(spark, frame, tmp_path):
         ("string", None, "NULL"),
         ("decimal(18,2)", Decimal("-0.5"), "-0.50"),
         ("decimal(18,10)", Decimal("1e-9"), "0.0000000010"),
-        ("timestamp_ntz", datetime(2018, 3, 11, 2, 30, 0, 999_999), "'2018-03-11 02:30:00'"),
+        ("timestamp_ntz", datetime(2018, 3, 11, 2, 30, 0, 999_999), "'2018-03-11 02:30:00.999999'"),
+        ("timestamp_ntz", datetime(2018, 3, 11, 2, 30), "'2018-03-11 02:30:00'"),
         ("date", date(2018, 1, 2), "'2018-01-02'"),
         ("binary", b"\x01\xff", "X'01FF'"),
         ("boolean", True, "true"),
@@ -97,3 +120,67 @@ def test_each_shard_gets_a_folder(table, frame):
 def test_pages_of_the_written_price_list(table, frame):
     write_price_list(frame("goods_id int, retail_price int", [(1, 9), (2, 3), (3, None), (4, 3), (1, 5)]), table())
     assert [row.goods_id for row in price_list_page(table(), offset=1, limit=2).collect()] == [2, 4]
+
+
+def test_repair_script_spells_out_each_kind_of_difference(spark, as_if_large, frame, tmp_path):
+    schema, at = "id bigint, memo string, fee decimal(18,2), at timestamp_ntz", datetime(2018, 3, 11, 2, 30, 0, 500)
+    same, doubled = (1, None, None, None), (4, "it's\\\n", Decimal("0.5"), None)
+    original = frame(schema, [same, (2, None, Decimal(-1200), at), (3, "", None, at.replace(microsecond=0)), doubled])
+    copy = frame(schema, [same, (2, "", Decimal(-1200), None), doubled, doubled, {"id": 5}, {"id": 5}, {}])
+    export_repair_script(original, copy, "id", "t", str(tmp_path))
+    replaced = ["DELETE FROM t WHERE id=4;", r"INSERT INTO t VALUES (4, 'it''s\\\n', 0.50, NULL);"]
+    assert script_lines(spark, tmp_path) == sorted(
+        [
+            "UPDATE t SET memo=NULL, at='2018-03-11 02:30:00.000500' WHERE id=2;",
+            "INSERT INTO t VALUES (3, '', NULL, '2018-03-11 02:30:00.000000');",
+            "DELETE FROM t WHERE id=5;",
+            "DELETE FROM t WHERE id IS NULL;",
+            *replaced,
+        ]
+    )
+    assert any("\n".join(replaced) in part.read_text() for part in tmp_path.glob("*/part-*"))
+
+    export_repair_script(original, original, "id", "t", str(tmp_path))
+    assert script_lines(spark, tmp_path) == []
+    with pytest.raises(SchemaMismatch):
+        export_repair_script(original, copy.drop("fee"), "id", "t", str(tmp_path))
+
+
+def test_running_the_repair_script_leaves_no_difference(spark):
+    folder, unescaped = data_dir("sf0.01"), {"n": "\n", "r": "\r", "\\": "\\"}
+    database = duckdb.connect().execute(f"CREATE TABLE trades_copy AS FROM '{folder}/trades_copy.parquet'")
+    statements = migration_repair_script(spark, folder).orderBy("action").collect()
+    assert {row.action for row in statements} == {"delete", "insert", "update"}
+    for row in statements:
+        database.execute(re.sub(r"\\(.)", lambda escape: unescaped[escape[1]], row.execute_sql))
+    repaired = database.execute("FROM trades_copy").fetchall()
+    assert_rows(repaired, database.execute(f"FROM '{folder}/trades.parquet'").fetchall())
+
+
+def test_ambiguous_and_oversized_costs_are_set_aside_or_fail_the_job(like_sample, table):
+    bound, cent = Decimal("99999999.99"), Decimal("0.01")
+    amounts = {1: bound, 2: -bound - cent, 3: cent, 4: None}
+    orders = [{"trade_id": key, "merchant_id": 1, "order_status": 1, "order_amount": amounts[key]} for key in amounts]
+    costs = [
+        {"entry_id": entry_id, "trade_id": trade_id, "merchant_id": 1, "kind": "cost", "amount": cent}
+        for entry_id, trade_id in [(1, 1), (1, 1), (2, 3), (3, 3)]
+    ]
+
+    def publish(trade_ids, errors=None):
+        trades = like_sample("trades", [order for order in orders if order["trade_id"] in trade_ids])
+        publish_costs({"trades": trades, "settlements": like_sample("settlements", costs)}, table(), errors)
+
+    for trade_ids, error in [({1, 3}, AmbiguousLookup), ({1, 2}, NumberOverflow)]:
+        with pytest.raises(error):
+            publish(trade_ids)
+        assert not table().exists()
+    publish({1, 4})
+    publish(amounts, table("errors"))
+    assert_rows(table().read(), [(1, 1, bound, cent, 1, "ok"), (4, 1, None, None, 0, "ok")])
+    assert_rows(table("errors").read(), [(2, 1, None, None, 0, "overflow"), (3, 1, None, None, 2, "several_matches")])
+
+
+def test_strict_cast_raises_instead_of_capping(frame):
+    rows = frame("v decimal(18,2)", [(Decimal(100),)])
+    with pytest.raises(SparkRuntimeException, match="100.00 does not fit"):
+        rows.select(narrow(rows.v, 4, 2)).collect()

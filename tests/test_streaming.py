@@ -1,8 +1,10 @@
 """Streams under late, repeated and out-of-order arrivals, and stops between their writes."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablework.streaming.feeds import STREAM, Feed
@@ -25,25 +27,34 @@ def arrive(spark, like_sample, tmp_path):
     return deliver
 
 
-def test_late_order_rewrites_only_its_own_week(arrive, table):
-    order = {"merchant_id": 1, "delete_flag": 0, "order_status": 1, "order_amount": Decimal(2)}
-    keep_daily_orders(
-        arrive("trades", order | {"pay_time": MARCH}, order | {"pay_time": JUNE}), table()
-    ).awaitTermination()
-    june_files = table().read([date(2018, 5, 28)]).inputFiles()
-    keep_daily_orders(arrive("trades", order | {"pay_time": MARCH}), table()).awaitTermination()
+def rows_written(table):
+    """The rows in all files that were ever written to the table."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(table.path).glob("2*/*.parquet"))
+
 
+def test_late_order_is_added_to_its_own_day_without_a_rewrite(arrive, table):
+    order = {"merchant_id": 1, "delete_flag": 0, "order_status": 1, "order_amount": Decimal(2)}
+    for times in ([MARCH, JUNE], [MARCH]):
+        keep_daily_orders(arrive("trades", *(order | {"pay_time": at} for at in times)), table()).awaitTermination()
     assert_rows(
         table().read().select("report_day", "order_num", "order_amount"), [(MARCH.date(), 2, 4), (JUNE.date(), 1, 2)]
     )
-    assert table().read([date(2018, 5, 28)]).inputFiles() == june_files != []
+    assert rows_written(table()) == 3
+
+
+def test_small_batch_on_a_large_table_writes_only_its_own_rows(arrive, like_sample, table):
+    goods = like_sample("goods", [{"goods_id": key} for key in range(20_000)])
+    versions = arrive("goods_bak", *({"goods_id": 2000 * n, "seq_no": n, "supplier_price": Decimal(1)} for n in range(10)))
+    keep_goods_replica(goods, versions, table()).awaitTermination()
+    assert rows_written(table()) == 20_000 + 10
+    assert tuple(table().read().selectExpr("count(*)", "sum(supplier_price)").first()) == (20_000, 10)
 
 
-@pytest.mark.parametrize("stopped_at", ["table", "_seen"])
-def test_repeated_entry_counts_once_across_a_stop(arrive, table, stopped_at):
+@pytest.mark.parametrize("stopped", ["before the table", "before the checkpoint"])
+def test_repeated_entry_counts_once_across_a_stop(arrive, table, stopped):
     entry = {"kind": "cost", "merchant_id": 1, "delete_flag": 0, "is_show": 1, "pay_time": JUNE, "amount": Decimal(3)}
     first, second = entry | {"entry_id": 1}, entry | {"entry_id": 2}
-    with stopping_before_publish(stopped_at, after=1):
+    with stopping_before_publish("table", after=1, once_published=stopped == "before the checkpoint"):
         keep_settlement_totals(arrive("settlements", first, first), table()).awaitTermination()
     keep_settlement_totals(arrive("settlements", first, second), table()).awaitTermination()
     assert_rows(table().read().select("entry_count", "total_amount"), [(2, 6)])
@@ -71,8 +82,7 @@ def test_version_numbers_decide_whatever_arrives_first(arrive, like_sample, tabl
     assert_rows(table().read().select("goods_name", "supplier_price", "last_seq"), [("original", 8, 8), ("v4", 9, 9)])
 
 
-@pytest.mark.parametrize("stopped_at", ["waiting", "parents"])
-def test_return_may_come_before_or_after_its_line(arrive, like_sample, table, stopped_at):
+def test_return_may_come_before_or_after_its_line(arrive, like_sample, table):
     tables = {
         "trades": like_sample("trades", [{"trade_id": 1, "order_type": 2}]),
         "goods": like_sample("goods", [{"goods_id": 9}]),
@@ -84,7 +94,7 @@ def test_return_may_come_before_or_after_its_line(arrive, like_sample, table, st
         keep_net_sales(lines, returns, tables, table()).awaitTermination()
 
     run(lines=[1], returned_lines=[2, 2, 404])
-    with stopping_before_publish(stopped_at):
+    with stopping_before_publish("table"):
         run(lines=[2], returned_lines=[1])
     run(lines=[], returned_lines=[2])
     assert_rows(table().read(), [(9, None, 20, 4, 16)])
@@ -96,17 +106,15 @@ def test_each_refund_is_written_once(as_if_large, arrive, table):
 
     early = [refund(1, 7, hours=168), refund(2, 7, hours=168, microseconds=1), refund(3, 404), refund(4, None)]
     keep_refund_matches(arrive("trades"), arrive("refunds", *early), table()).awaitTermination()
-    assert_rows(table().read().select("refund_id"), [(4,)])
+    assert table().read().isEmpty()
 
     feeds = arrive("trades", {"trade_id": 7, "pay_time": MARCH}), arrive("refunds", refund(5, 7, seconds=1.9))
-    with stopping_before_publish("waiting"):
+    with stopping_before_publish("table"):
         keep_refund_matches(*feeds, table()).awaitTermination()
-    with pytest.raises(RuntimeError, match="restart"):
-        close_refund_matches(table())
-    keep_refund_matches(*feeds, table()).awaitTermination()
-    with stopping_before_publish("waiting"):
-        close_refund_matches(table())
-    close_refund_matches(table())
+    with stopping_before_publish("_given_up", once_published=True):
+        close_refund_matches(*feeds, table())
+    close_refund_matches(*feeds, table())
+    close_refund_matches(arrive("trades", {"trade_id": 404, "pay_time": MARCH}), feeds[1], table())
 
     expected = [(1, True, 168 * 3600), (2, False, None), (3, False, None), (4, False, None), (5, True, 1)]
     assert_rows(table().read().select("refund_id", "matched", "wait_seconds"), expected)

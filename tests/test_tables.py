@@ -1,16 +1,20 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tablework.errors import CountMismatch, SchemaMismatch
+from tablework.errors import CountMismatch, KeyClash, SchemaMismatch
+from tablework.functions.measures import summing
+from tablework.functions.text import fold_key
 from tablework.operators.columns import fill_numbers, relabel, set_constants
-from tablework.sinks.tables import Batch
+from tablework.sinks.copies import copy_into
+from tablework.sinks.tables import COMPACTION_PARTS, Batch
 from tablework.sinks.versions import current_version, publish
 from tablework.sources.databases import CatalogDatabase, FolderDatabase, NamedQuery, query_across
-from tablework.workspace import shared_folder, stage
+from tablework.workspace import Scratch, shared_folder, stage
 from tests.support import assert_rows
 
 
@@ -147,3 +151,34 @@ def test_fill_leaves_text_and_kept_columns_alone(frame):
     assert_rows(fill_numbers(rows, keep={"a": "a", "b": "b_raw"}), [(None, 0, 0, None, None)])
     with pytest.raises(SchemaMismatch, match="2 labels"):
         relabel(rows, ["x", "y"])
+
+
+def test_small_appends_are_compacted_and_the_large_base_is_left_alone(spark, table):
+    counters = table().create_merging(spark.range(50_000).selectExpr("id", "1L AS n"), summing(["id"], ["n"]))
+    base = set(counters.read().inputFiles())
+    for number in range(COMPACTION_PARTS + 3):
+        counters.append(spark.range(1).selectExpr("id", "2L AS n"), Batch("writer", number))
+    assert len(counters.partitions()) < COMPACTION_PARTS and base < set(counters.read().inputFiles())
+    assert_rows(table().read().groupBy("n").count(), [(1, 49_999), (1 + 2 * (COMPACTION_PARTS + 3), 1)])
+
+
+def test_collation_holds_for_every_kind_of_copy(frame, table):
+    schema, start = "code string, n int", [("Ab", 0)]
+    source = frame(schema, [("aB  ", 1), (" ab", 2), ("É", 3), ("é ", 4), ("é", 5), (None, 6)])
+
+    def copy(name, **options):
+        return copy_into(table(name).create(frame(schema, start)), source, "code", **options).drop("outcome")
+
+    new = [(" ab", 2), ("É", 3), (None, 6)]
+    assert copy("exact").count() == 7
+    assert_rows(copy("ignore", ignore=True, order_by="n", collation=fold_key), [("Ab", 0), ("é ", 4), *new])
+    assert_rows(copy("upsert", update_columns="n", order_by="n", collation=fold_key), [("Ab", 1), ("é ", 5), *new])
+    with pytest.raises(KeyClash, match="3 source rows"):
+        copy("insert", collation=fold_key)
+
+
+def test_scratch_folder_goes_when_its_block_ends(spark):
+    with Scratch(spark) as scratch:
+        path = Path(scratch.stage(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists()

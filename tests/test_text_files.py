@@ -7,16 +7,19 @@ import random
 from datetime import datetime
 from decimal import Decimal
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tablework.operators.ordering import BLOCK
+from tablework.session import settings
 from tablework.sinks.loader import FileLoader
 from tablework.sources.delimited import split_records
-from tablework.sources.text import LINES_PER_BLOCK, list_files, read_lines, split_statements
+from tablework.sources.files import list_files
+from tablework.sources.text import LINES_PER_BLOCK, lines_of, read_lines, split_statements
 from tablework.sources.uploads import Inbox
-from tests.support import assert_rows, settings, stopping_before_publish
+from tests.support import assert_rows, stopping_before_publish
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 257, "spark.sql.files.openCostInBytes": 0}
 SCHEMA = "id bigint, name string, price decimal(6,2), at timestamp_ntz"
@@ -149,6 +152,27 @@ def test_file_that_arrives_during_a_load_waits_for_the_next(table, drop):
     assert_rows(loader.target.read().select("id"), [(1,), (2,)])
 
 
+def test_no_file_is_skipped_for_its_name_or_size(table, drop, tmp_path):
+    (tmp_path / "drop" / "_old").mkdir()
+    names = ["a.csv", "_b.csv", ".c", "_old/_d", "_old/e", "f [1]*+%41 {g}", "_h ?#"]
+    folder = drop(empty="", **{name: f"id\n{number}" for number, name in enumerate(names)})
+    loader = FileLoader(table(), StructType.fromDDL("id int"))
+    for _ in range(2):
+        loader.load_folder(folder, "csv")
+    assert_rows(loader.target.read().select("id"), [(number,) for number in range(len(names))])
+    verdicts = [(unquote(file).partition("/drop/")[2], verdict) for file, verdict, *_ in loader.manifest.read().collect()]
+    assert_rows(verdicts, [("empty", "unreadable"), *((name, "accepted") for name in names)])
+
+
+def test_old_files_are_not_read_and_loaded_rows_are_not_copied(table, drop):
+    loader = FileLoader(table(), StructType.fromDDL("id int"))
+    loader.load_folder(drop(old="id\n1"), "csv")
+    with patch("tablework.sinks.loader.lines_of", wraps=lines_of) as read:
+        loader.load_folder(drop(new="id\n2"), "csv")
+    assert_rows(by_name(read.call_args.args[0]), [("new",)])
+    assert ["load_fate=loaded" in path for path in loader.target.read().inputFiles()] == [True, True]
+
+
 def test_existing_table_decides_the_columns(table, frame, drop):
     loader = FileLoader(table().create(frame("id int, name string", [(0, "old")])), StructType.fromDDL("other int"))
     loader.load_folder(drop(data='name;id~"a~b";1~'), "csv", sep=";", line_sep="~")

@@ -4,12 +4,15 @@ import io
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote
 from zipfile import ZipFile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.errors import ExportIncomplete
+from tablework.functions.text import safe_file_name
 from tablework.sinks.cohorts import CohortExport
 from tablework.sinks.loader import FileLoader
 from tablework.sinks.versions import current_export
@@ -158,9 +161,25 @@ def test_failed_list_is_reported_and_completed_by_a_restart(spark, frame, tmp_pa
     )
     files = list(tmp_path.rglob("*.xlsx"))
     assert {path.parent.parent for path in files} == {tmp_path / "export"}
-    assert sorted(path.name.split("-")[0] for path in files) == [
-        "%E9%87%8D%E7%82%B9_a.1", "%E9%87%8D%E7%82%B9_a.2", "unnamed.4"
-    ]
+    assert sorted(unquote(path.name).split("-")[0] for path in files) == ["unnamed.4", "重点_a.1", "重点_a.2"]
+
+
+def test_file_names_keep_their_letters_and_end_on_a_whole_one(frame):
+    rows = frame("name string", [("订" * 100,)])
+    names = rows.select(safe_file_name(rows.name), safe_file_name(rows.name, ascii_only=True)).first()
+    assert tuple(names) == ("订" * 66, "%E8%AE%A2" * 22)
+
+
+def test_rows_are_read_equally_often_however_many_steps_there_are(spark, frame, tmp_path):
+    lists, reads = frame("id int, name string", [(number, "list") for number in range(6)]), []
+    for lists_per_step in (6, 2):
+        counter = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda key, counter=counter: counter.add(1) or key, "int")
+        rows = spark.range(1).select(counted(F.col("id").cast("int")).alias("k"))
+        export = CohortExport(spark, str(tmp_path / str(lists_per_step)), "id", "name", lists_per_step)
+        assert export.write(lists, lists.selectExpr("id", "0 AS k"), rows, "k", ["id"]).count() == 6
+        reads.append(counter.value)
+    assert reads[0] == reads[1] > 0
 
 
 def test_stopped_export_keeps_its_finished_lists(spark, frame, tmp_path):
