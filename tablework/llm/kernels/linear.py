@@ -11,6 +11,7 @@ from tablework.llm.kernels.texts import block_of, eight_bytes, hash_spans, is_bl
 # A longer word also counts as its first so many bytes, which its inflections and misspellings share.
 _STEM_BYTES = range(4, 13)
 _FEATURE_BITS = 44
+_RIDGE = 0.01
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -28,13 +29,15 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows, starts, sizes = rows[longer], starts[longer], sizes[longer]
         stems = mix(stems[longer] + data[starts + size - 1])
         found.append((rows, stems))
-    tagged = [rows << _FEATURE_BITS | (hashes >> 64 - _FEATURE_BITS).view(np.int64) for rows, hashes in found]
+    tagged = [rows << _FEATURE_BITS | (hashes >> 65 - _FEATURE_BITS << 1).view(np.int64) for rows, hashes in found]
     return np.concatenate(tagged), per_text
 
 
 def _distinct_pairs(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(occurrences)
-    pairs = pairs[runs(pairs)[0]]
+    """Text numbers and features. An even feature says that its hash occurs, and the odd one after it that it recurs."""
+    ordered = np.sort(occurrences)
+    firsts, sizes = runs(ordered)
+    pairs = np.sort(np.concatenate([ordered[firsts], ordered[firsts[sizes > 1]] + 1]))
     return pairs >> _FEATURE_BITS, pairs & (1 << _FEATURE_BITS) - 1
 
 
@@ -71,7 +74,7 @@ def examples_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Examples, np.n
     """Texts as rows over the sorted feature hashes in `vocabulary`, and their numbers of words."""
     occurrences, words = _occurrences(texts)
     likely = np.zeros(1 << 18, bool)
-    likely[vocabulary & len(likely) - 1] = True
+    likely[vocabulary & len(likely) - 2] = True
     rows, features = _distinct_pairs(occurrences[likely[occurrences & len(likely) - 1]])
     columns = np.searchsorted(vocabulary, features).clip(max=len(vocabulary) - 1)
     known = vocabulary[columns] == features
@@ -79,23 +82,27 @@ def examples_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Examples, np.n
 
 
 def fit_logistic(
-    examples: Examples, labels: np.ndarray, used: np.ndarray, allowed: np.ndarray, penalty: float, steps: int = 400
+    examples: Examples, labels: np.ndarray, used: np.ndarray, penalties: np.ndarray, steps: int = 400
 ) -> np.ndarray:
-    """Weights from the `used` rows, by accelerated proximal gradient descent.
+    """Weights from the `used` rows, by accelerated proximal gradient descent. Both classes count equally in all.
 
-    Word weights pay an L1 `penalty`, are never negative, and stay 0 unless `allowed`. So a text
-    cannot hide an insult among harmless words.
+    Word weights pay their L1 `penalties`, of which an infinite one rules a feature out. They are
+    never negative, so a text cannot hide an insult among harmless words.
     """
-    kept = used[examples.rows] & allowed[examples.columns]
+    shares = np.bincount(labels[used], minlength=2) / used.sum()
+    importance = used / np.maximum(2 * shares, 1e-9)[labels.astype(int)]
+    # Weighting makes the gradients noisier, and the penalties keep pace with that.
+    penalties = penalties * np.sqrt(np.mean(importance[used] ** 2))
+    kept = used[examples.rows] & np.isfinite(penalties)[examples.columns]
     examples = examples._replace(rows=examples.rows[kept], columns=examples.columns[kept])
     sizes = examples._replace(dense=np.abs(examples.dense))
     row_sizes = np.bincount(examples.rows, minlength=len(labels)) + sizes.dense.sum(axis=1)
-    rates = 1 / (sizes.column_sums(row_sizes * used) / 4 + 1e-2)
+    rates = 1 / (sizes.column_sums(row_sizes * importance) / 4 + _RIDGE)
 
     weights = ahead = np.zeros(len(rates))
     for step in range(steps):
-        gradient = examples.column_sums((examples.probabilities(ahead) - labels) * used) + 1e-2 * ahead
-        gradient[: examples.width] += penalty
+        gradient = examples.column_sums((examples.probabilities(ahead) - labels) * importance) + _RIDGE * ahead
+        gradient[: examples.width] += penalties
         moved = ahead - rates * gradient
         np.maximum(moved[: examples.width], 0, out=moved[: examples.width])
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)

@@ -27,8 +27,11 @@ from tablework.workspace import Scratch
 MAX_EXAMPLES = 20_000
 FEATURES_PER_CATEGORY = 512
 FOLDS = 5
-PENALTY = 0.3
+# The L1 penalty on a feature that is only as telling as the luckiest by chance. More telling ones pay less.
+PENALTY = 1.5
 
+# The standard score that the best of many meaningless features reaches.
+_CHANCE_SCORE = 4.0
 _COUNTING_BLOCK_BYTES = 1 << 21
 
 
@@ -99,10 +102,10 @@ def _telling_features(sample: DataFrame, shares: np.ndarray, folds: int, limit:
     models = totals.where("texts > 1").select("*", F.posexplode(F.lit(shares.tolist())).alias("model", "share"))
     seen, positive = "tally[model]", f"tally[model + {len(shares)}]"
     scored = models.where(f"{positive} > greatest(1, {seen} * share)").selectExpr(
-        "model", "feature", f"({positive} - {seen} * share) / sqrt({seen}) AS score"
+        "model", "feature", f"({positive} - {seen} * share) / sqrt({seen} * share * (1 - share)) AS score"
     )
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("score"), "feature"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= limit).select("model", "feature").toArrow()
+    return scored.withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank").toArrow()
 
 
 def _to_columns(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +141,7 @@ def train_chain(
             return ToxicityChain(tuple(categories), np.zeros(0, np.int64), blank)
         seen, positive = _tallies(folds, outline).sum(axis=1)
         telling = _telling_features(sample, positive / np.maximum(seen, 1), folds, features_per_category)
-        model_of, features = telling["model"].to_numpy(), telling["feature"].to_numpy()
+        model_of, features, scores = (values.to_numpy() for values in telling.columns)
         vocabulary = np.unique(features)
         encoded = sample.withColumn("content", F.xxhash64("text")).mapInArrow(
             partial(_to_columns, vocabulary), "fold long, labels array<long>, content long, words long, columns array<int>"
@@ -158,8 +161,9 @@ def train_chain(
     def fit(model: int) -> np.ndarray:
         if not is_positive[:, model].any():
             return _never(len(vocabulary), model // (folds + 1))
-        allowed = np.isin(vocabulary, features[model_of == model])
-        return fit_logistic(examples, is_positive[:, model], trains[:, model], allowed, penalty)
+        own, penalties = model_of == model, np.full(len(vocabulary), np.inf)
+        penalties[np.searchsorted(vocabulary, features[own])] = penalty * (_CHANCE_SCORE / scores[own]) ** 3
+        return fit_logistic(examples, is_positive[:, model], trains[:, model], penalties)
 
     for first in range(0, trains.shape[1], folds + 1):
         chain.append(fit(first + folds))

@@ -56,5 +56,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     chain = chain_from_labels(tables["documents"], tables["labels"].where("doc_id % 4 != 0"))
     held_out = score_toxicity(tables["documents"].join(tables["labels"].where("doc_id % 4 = 0"), "doc_id"), chain)
     flagged = dict(held_out.selectExpr("toxic", "int(toxic_probability >= 0.5) AS hit").groupBy("toxic").avg("hit").collect())
-    print(flagged)
     assert flagged[1] > 0.95 and flagged[0] < 0.01
