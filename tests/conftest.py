@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablework.plans.retail import BUSINESS_TABLES
 from tablework.session import settings, start_session
 from tablework.sinks.tables import Table
 from tests.rough_tables import write_empty_copy, write_rough_copy
-from tests.support import data_dir
+from tests.support import data_dir, typed
 
 # No broadcasts and no merging of partitions, so that small rows take the paths that large tables
 # take. The time zone has daylight saving, which no result may notice.
@@ -49,6 +50,21 @@ def like_sample(spark, frame):
     return lambda table, rows: frame(spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").schema, rows)
 
 
+@pytest.fixture(scope="session")
+def shop(like_sample):
+    """Build tables from their column names and rows. Numbers may stand for money, and text for times."""
+
+    def build(**given):
+        tables = {name: like_sample(name, []) for name in (*BUSINESS_TABLES, "lookups", "upload_files")}
+        for name, (header, *rows) in given.items():
+            types = dict(tables[name].dtypes)
+            records = [{key: typed(value, types[key]) for key, value in zip(header.split(), row, strict=True)} for row in rows]
+            tables[name] = like_sample(name, [{"delete_flag": 0} | record for record in records])
+        return tables
+
+    return build
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """Name a table in the test's own folder."""

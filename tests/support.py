@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -30,6 +32,19 @@ def sample_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
+def typed(value, kind: str):
+    """A plainly written value as money or as a time, if the column's type is one of those."""
+    if value is not None and kind.startswith("decimal"):
+        return Decimal(str(value))
+    return datetime.fromisoformat(value) if value is not None and kind == "timestamp_ntz" else value
+
+
+def plainly(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, with money as numbers and days as text."""
+    plain = {Decimal: float, date: str, datetime: str}
+    return [tuple(plain.get(type(value), lambda same: same)(value) for value in row) for row in rows.select(*columns or "*").collect()]
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in `folder`."""
     connection = duckdb.connect()

@@ -1,6 +1,9 @@
 """Every query against its SQL definition, and the unusual ones on tables without rows."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablework.plans.catalog import all_queries, sql_definition
 from tests.support import assert_matches_sql, plan_of
@@ -18,7 +21,10 @@ ROWS_WITHOUT_DATA = {
     "column_length_report": 0,
     "column_value_profile": 68,
     "copy_ignore_two_keys": 0,
+    "database_file_load": 0,
+    "database_incremental_extract": 0,
     "database_range_extract": 0,
+    "duplicate_upload_audit": 0,
     "file_load_by_type": 0,
     "late_arrival_restatement": 0,
     "member_identity_groups": 0,
@@ -26,9 +32,11 @@ ROWS_WITHOUT_DATA = {
     "member_rfm_clusters": 0,
     "member_rfm_scores": 0,
     "merchant_daily_rollup": 0,
+    "migration_repair_script": 0,
     "orphan_reference_audit": 9,
     "query_csv_export": 0,
     "referral_downline_sales": 0,
+    "sql_script_replay": 0,
     "stream_csv_load": 0,
     "stream_net_sales": 0,
     "stream_refund_match": 0,
@@ -38,9 +46,12 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_equals_its_sql_definition(spark, as_if_large, rough_dir, name):
-    result = QUERIES[name](spark, rough_dir)
-    for slow_step in ("CartesianProduct", "Broadcast", "BatchEvalPython"):
-        assert slow_step not in plan_of(result)
+    with patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writers:
+        result = QUERIES[name](spark, rough_dir)
+    # The result of a job that writes is only a scan, so the plans of what it wrote are looked at too.
+    written = [call.args[1] for call in writers.call_args_list if call.args[1].sparkSession is spark]
+    for plan in map(plan_of, [result, *written]):
+        assert not any(slow_step in plan for slow_step in ("CartesianProduct", "Broadcast", "BatchEvalPython"))
     assert_matches_sql(result, sql_definition(QUERIES[name]), rough_dir)
 
 
@@ -54,5 +65,11 @@ def test_views_can_be_read_by_name(spark, rough_dir):
     assert spark.sql("SELECT count(*) FROM trade_listing").first()[0] == listed > 0
 
 
+@pytest.mark.parametrize(("name", "order"), [("catalogue", ["article_no", "goods_id"]), ("cheapest_goods_page", ["lowest_price", "goods_id"])])
+def test_listings_come_in_their_order(spark, as_if_large, rough_dir, name, order):
+    keys = [[(value is not None, value) for value in map(row.__getitem__, order)] for row in QUERIES[name](spark, rough_dir).collect()]
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
