@@ -2,10 +2,10 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
+from tablework.session import shuffle_partitions
 
 
 def doc_id() -> Column:
@@ -45,3 +45,8 @@ def bounded_sample(rows: DataFrame, limit: int, *names: str) -> DataFrame:
     lot = F.shiftrightunsigned(F.xxhash64(*names), 11) / float(1 << 53)
     # Thinning first keeps the tasks from sending `limit` rows each.
     return rows.where(lot < 2 * limit / max(rows.count(), 1)).orderBy(lot).limit(limit)
+
+
+def evenly_grouped(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by consecutively numbered, equally large groups. They go to tasks in turn, as a hash would pile some up."""
+    return rows.repartitionById(min(groups, 4 * shuffle_partitions(rows.sparkSession)), number).groupBy(number)

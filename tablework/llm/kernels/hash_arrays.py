@@ -37,6 +37,20 @@ def write_shard(url: str, shard: int, parts: list[tuple[np.ndarray, np.ndarray]]
             file.write(array.reshape(-1))
 
 
+def _first_at_least(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like `searchsorted`. Hashes are evenly spread, so interpolating comes close with far fewer pages touched."""
+    scale = len(entries) / 2**64
+    at = ((wanted >> 1).view(np.int64) * (2 * scale)).astype(np.int64)
+    for _ in range(3):
+        at += ((wanted - entries.take(at, mode="clip")).view(np.int64) * scale).astype(np.int64)
+    at -= 8
+    for step in (8, 4, 2, 1):
+        at += step * (entries.take(at + (step - 1), mode="clip") < wanted)
+    missed = np.flatnonzero((entries.take(at, mode="clip") < wanted) | (entries.take(at - 1, mode="clip") >= wanted))
+    at[missed] = np.searchsorted(entries, wanted[missed])
+    return at
+
+
 class HashArrays:
     """The shards of a folder, each mapped into memory when it is first needed."""
 
@@ -65,7 +79,7 @@ class HashArrays:
             if len(entries):
                 mask = _code_mask(len(table))
                 wanted = hashes[start : start + size] & ~mask
-                codes = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
+                codes = entries.take(_first_at_least(entries, wanted), mode="clip") ^ wanted
                 found = np.flatnonzero(codes <= mask)
                 rows[start + found] = table.take(codes[found].view(np.int64), axis=0)
         return rows, row_of

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework import folders
-from tablework.llm.documents import spare_name, whole_text
+from tablework.llm.documents import evenly_grouped, spare_name, whole_text
 from tablework.llm.kernels import ngrams
 from tablework.llm.kernels.arrays import deal, offsets_of, pack, rough_order, segment_sums, unpack
 from tablework.llm.kernels.hash_arrays import HashArrays, write_shard
@@ -40,10 +40,10 @@ _SAMPLE_FRACTION = 0.05
 _BUFFER_NGRAMS = 1_000_000
 _SCORING_BYTES = 3 << 20
 _TOTALS = tuple(ngrams.tally(np.zeros(0), np.zeros(0)))
-_PACKED = {"shard": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()}
+_PACKED = {"shard": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()}
 # A row holds either packed counts for a shard, or one shard's totals for n-grams of a `length`.
 _MESSAGE = pa.schema(_PACKED | {name: pa.int64() for name in ("length", *_TOTALS)})
-_MESSAGE_TYPE = "shard long, hashes binary, counts binary, " + ", ".join(f"{name} long" for name in _MESSAGE.names[3:])
+_MESSAGE_TYPE = "shard int, hashes binary, counts binary, " + ", ".join(f"{name} long" for name in _MESSAGE.names[3:])
 
 
 @dataclass(frozen=True)
@@ -162,9 +162,9 @@ def _per_shard(messages: DataFrame, shards: range, write: Callable) -> DataFrame
     def write_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from write(key[0].as_py(), batches)
 
-    every = messages.sparkSession.range(shards.start, shards.stop, numPartitions=1).toDF("shard")
+    every = messages.sparkSession.range(shards.start, shards.stop, numPartitions=1).selectExpr("int(id) AS shard")
     complete = messages.select(*_PACKED).unionByName(every, allowMissingColumns=True)
-    return complete.groupBy("shard").applyInArrow(write_group, _MESSAGE_TYPE)
+    return evenly_grouped(complete, "shard", len(shards)).applyInArrow(write_group, _MESSAGE_TYPE)
 
 
 def train_language_model(
@@ -225,13 +225,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A model on a mounted file system is mapped where it lies. From any other store, Spark first
     hands each executor a copy.
     """
-    is_mounted = model.url.startswith("file:")
+    context, is_mounted = docs.sparkSession.sparkContext, model.url.startswith("file:")
     if not is_mounted:
-        docs.sparkSession.sparkContext.addFile(model.url, recursive=True)
+        context.addFile(model.url, recursive=True)
+    # A broadcast value lasts from task to task, and with it the pages that a worker has mapped.
+    per_worker = context.broadcast({})
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def text_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        arrays = HashArrays(model.url if is_mounted else f"file:{SparkFiles.get(posixpath.basename(model.url))}")
+        url = model.url if is_mounted else f"file:{SparkFiles.get(posixpath.basename(model.url))}"
+        arrays = per_worker.value.setdefault("arrays", HashArrays(url))
         for texts in batches:
             yield pa.concat_arrays([_score(model, arrays, texts[rows]) for rows in row_slices(texts, _SCORING_BYTES)])
 
