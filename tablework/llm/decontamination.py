@@ -21,8 +21,8 @@ WINDOW_WORDS = 10
 # A larger benchmark is broadcast in blocks of about this size, and each block scans the documents.
 BROADCAST_BYTES = 1 << 28
 
-# Words are separated by all of ASCII except letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are separated by all of ASCII except letters and digits. Java matches listed characters faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _OPENING_WORDS = 3
 
@@ -96,16 +96,11 @@ def mark_contamination(
     hits, items = _find_hits(docs, benchmark, window_words, broadcast_bytes)
     named = join_lookup(hits.select("key", "window_id"), items, "window_id", "inner")
     found = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    marked = attach(docs, merge_spans(hits, "key").toDF("key", "hit_spans").join(found, "key"), row_key())
+    # Words are counted before the join, so that texts need not be shuffled unless the caller selects them.
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    marked = attach(counted, merge_spans(hits, "key").toDF("key", "hit_spans").join(found, "key"), row_key())
     spans = F.coalesce("hit_spans", F.expr(NO_SPANS))
-    return marked.withColumns(
-        {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
-            "hit_spans": spans,
-            "n_hit": covered(spans),
-            "item_ids": F.coalesce("item_ids", F.array()),
-        }
-    )
+    return marked.withColumns({"hit_spans": spans, "n_hit": covered(spans), "item_ids": F.coalesce("item_ids", F.array())})
 
 
 def drop_contaminated(
