@@ -1,65 +1,61 @@
-"""The flight and landing phases of the cube method, for a stream of documents.
+"""The flight and landing phases of the cube method, for one block of units.
 
-The flight is the fast form of Chauvet and Tille (2006). With two totals to keep, documents and
-words, any three undecided units leave a direction in which their probabilities can move without
-changing either total. A random step along it decides at least one of them and keeps every expected
-value. So at most two units are undecided at a time, however long the stream.
+A unit is a number of equal documents, `rows`, each of `size` words. The flight moves the units'
+inclusion probabilities at random, in directions that change neither the expected number of
+documents nor that of words. Every step decides at least one unit and keeps every expected value.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import product
-
-_SETTLED = 1e-9
-
-
-@dataclass
-class Unit:
-    """`rows` equal documents of `size` words, their `chance` of being drawn, and a random number under 1."""
-
-    name: object
-    size: int
-    rows: int
-    chance: float
-    draw: float
-
-    @property
-    def is_open(self) -> bool:
-        return 0 < self.chance < 1
+import numpy as np
 
+# The flight leaves this many units undecided, few enough to try every way of rounding them.
+LANDING_UNITS = 8
 
-def _step(units: list[Unit]) -> None:
-    first, second, third = (unit.size for unit in units)
-    null_vector = (1, -1, 0) if first == second == third else (second - third, third - first, first - second)
-    moves = [(unit, part / unit.rows) for unit, part in zip(units, null_vector) if part]
-    forward = min(((move > 0) - unit.chance) / move for unit, move in moves)
-    backward = min((unit.chance - (move < 0)) / move for unit, move in moves)
-    length = forward if units[-1].draw * (forward + backward) < backward else -backward
-    for unit, move in moves:
-        chance = unit.chance + length * move
-        unit.chance = float(round(chance)) if abs(chance - round(chance)) < _SETTLED else chance
-
-
-def _land(units: list[Unit]) -> None:
-    """Round the last units in the way that misses the word total least, and then the document total."""
-
-    def misses(outcome: tuple[float, ...]) -> tuple[float, float]:
-        excess = [(taken - unit.chance) * unit.rows for unit, taken in zip(units, outcome)]
-        return abs(sum(rows * unit.size for rows, unit in zip(excess, units))), abs(sum(excess))
-
-    for unit, taken in zip(units, min(product((0.0, 1.0), repeat=len(units)), key=misses)):
-        unit.chance = taken
+_SETTLED = 1e-9
 
 
-def balance(units: Iterable[Unit], land: bool) -> Iterator[Unit]:
-    """Move all chances but two to 0 or 1, keeping both totals. With `land`, round those two as well."""
-    undecided: list[Unit] = []
-    for unit in units:
-        undecided.append(unit)
-        if len(undecided) == 3:
-            _step(undecided)
-            yield from (unit for unit in undecided if not unit.is_open)
-            undecided = [unit for unit in undecided if unit.is_open]
-    if land:
-        _land(undecided)
-    yield from undecided
+def undecided(chances: np.ndarray) -> np.ndarray:
+    """The positions of the chances that are neither 0 nor 1."""
+    return np.flatnonzero((chances > 0) & (chances < 1))
+
+
+def _direction(chances: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The move of the largest unit that can move, projected onto the null space of both constraints.
+
+    All others make up for it in proportion to their slack. So long documents are decided first,
+    while enough is left to balance them, and short ones are left to land.
+    """
+    slack = rows * chances * (1 - chances)
+    slack /= slack.sum()
+    spread = sizes - sizes[0] - slack @ (sizes - sizes[0])
+    slope = spread / (slack @ spread**2 or 1)
+    can_move = slack * (1 + spread * slope) < 1 - 1e-6
+    lead = np.argmax(np.where(can_move, rows * sizes, -1))
+    move = -slack * (1 + spread * slope[lead])
+    move[lead] += 1
+    return move / rows
+
+
+def fly(chances: np.ndarray, sizes: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """The chances with all but `LANDING_UNITS` moved to 0 or 1. `draws` has a random number under 1 for each unit."""
+    chances = chances.copy()
+    for draw in draws:
+        units = undecided(chances)
+        if len(units) <= LANDING_UNITS:
+            break
+        move = _direction(chances[units], sizes[units], rows[units])
+        units, move = units[move != 0], move[move != 0]
+        forward = (((move > 0) - chances[units]) / move).min()
+        backward = ((chances[units] - (move < 0)) / move).min()
+        moved = chances[units] + move * (forward if draw * (forward + backward) < backward else -backward)
+        chances[units] = np.where(np.abs(moved - moved.round()) < _SETTLED, moved.round(), moved)
+    return chances
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Decide the last units so that the words come nearest their total, and the units within two of theirs."""
+    chances, units = chances.copy(), undecided(chances)
+    outcomes = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
+    excess = outcomes - chances[units]
+    misses = np.where(np.abs(excess.sum(axis=1)) < 2, np.abs(excess @ (rows * sizes)[units]), np.inf)
+    chances[units] = outcomes[misses.argmin()]
+    return chances

@@ -4,8 +4,8 @@ A source whose target is 1.4 times its size gives each document once, and once m
 probability of 0.4. Independent draws would miss the target by chance. Here they are balanced, so
 that both the words and the documents of each source come out as expected.
 
-Sources are cut into blocks that fly in parallel and leave two undecided documents each. Those are
-pooled into new blocks, until each source has one block and two documents to land.
+Sources are cut into blocks that fly in parallel and leave a few undecided documents each. Those are
+pooled into new blocks, until each source has one block and a few documents to land.
 """
 
 import math
@@ -13,12 +13,13 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.documents import attach, row_key, spare_name, whole_text
-from tablework.llm.kernels.cube import Unit, balance
+from tablework.llm.kernels import cube
 from tablework.operators.joins import join_lookup
 from tablework.operators.ordering import with_offsets
 from tablework.tasks.files import rows_of
@@ -71,37 +72,34 @@ def _words_per_weight(sources: DataFrame, budget: float, max_repeats: float) ->
 
 
 def _fly(land: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def outcomes() -> Iterator[tuple]:
-        for (stratum, blocks, _), rows in groupby(rows_of(batches), key=lambda row: row[:3]):
-            for unit in balance((Unit(row[3:5], *row[5:]) for row in rows), land):
-                yield stratum, blocks, *unit.name, unit.size, unit.rows, unit.chance
+    def outcome(block: Iterable[tuple]) -> list[np.ndarray]:
+        stratum, blocks, _, unit, label, sizes, rows, chances, draws = map(np.array, zip(*block))
+        chances = cube.fly(chances, sizes, rows, draws)
+        return [stratum, blocks, unit, label, sizes, rows, cube.land(chances, sizes, rows) if land else chances]
 
-    for rows in batched(outcomes(), 10_000):
-        yield pa.record_batch(list(zip(*rows)), _UNIT)
+    for outcomes in batched((outcome(block) for _, block in groupby(rows_of(batches), key=lambda row: row[:3])), 100):
+        yield pa.record_batch(list(map(np.concatenate, zip(*outcomes))), _UNIT)
 
 
 def _draw(units: DataFrame, most_units: int, block_documents: int) -> DataFrame:
     """The `unit`s that the cube method takes. `pool` bounds how many of a unit's stratum are undecided."""
-    rounds = []
+    flights = []
     while True:
         land = most_units <= block_documents
         placed = units.withColumn("blocks", F.ceil(F.col("pool") / block_documents)).selectExpr(
             "stratum",
             "blocks",
-            f"pmod(xxhash64(label, {len(rounds)}, 'block'), blocks) AS block",
+            f"pmod(xxhash64(label, {len(flights)}, 'block'), blocks) AS block",
             *_UNIT.names[2:],
-            f"shiftrightunsigned(xxhash64(label, {len(rounds)}, 'draw'), 11) / pow(2, 53) AS draw",
-        )
-        # Long documents go first, so that short ones are left to land.
-        ordered = placed.repartition("stratum", "block").sortWithinPartitions(
-            "stratum", "block", F.floor(F.log2(F.col("size") + 1)).desc(), "label"
+            f"shiftrightunsigned(xxhash64(label, {len(flights)}, 'draw'), 11) / pow(2, 53) AS draw",
         )
+        ordered = placed.repartition("stratum", "block").sortWithinPartitions("stratum", "block", "label")
         flown = stage(ordered.mapInArrow(partial(_fly, land), placed.select(*_UNIT.names).schema))
-        rounds.append(flown.where("chance = 1").select("unit"))
+        flights.append(flown.where("chance = 1").select("unit"))
         if land:
-            return reduce(lambda first, second: first.union(second), rounds)
-        units = flown.where("chance > 0 AND chance < 1").withColumn("pool", 2 * F.col("blocks"))
-        most_units = 2 * math.ceil(most_units / block_documents)
+            return reduce(lambda first, second: first.union(second), flights)
+        units = flown.where("chance > 0 AND chance < 1").withColumn("pool", cube.LANDING_UNITS * F.col("blocks"))
+        most_units = cube.LANDING_UNITS * math.ceil(most_units / block_documents)
 
 
 def _plan(
@@ -112,8 +110,10 @@ def _plan(
     seed: int = 0,
     block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
-    if share < 0 or max_repeats < 1 or block_documents < 4:
-        raise ValueError("the share must not be negative, a document may occur once at least, and a block holds four")
+    if share < 0 or max_repeats < 1:
+        raise ValueError("the share must not be negative, and a document may occur once at least")
+    if block_documents < 2 * cube.LANDING_UNITS:
+        raise ValueError(f"a block must hold at least {2 * cube.LANDING_UNITS} documents")
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
     counted = docs.select(_key(), _source(), size).groupBy("key", "source", "size").agg(F.count("*").alias("rows"))
     units = stage(counted.withColumn("unit", F.monotonically_increasing_id()))

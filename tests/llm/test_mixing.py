@@ -3,9 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tablework.llm.kernels.cube import Unit, balance
+from tablework.llm.kernels.cube import LANDING_UNITS, fly, land, undecided
 from tablework.llm.mixing import cycled_weights, mix_sources, plan_mix
 from tests.llm.corpus import odd_rows
 from tests.support import assert_rows
@@ -13,16 +14,23 @@ from tests.support import assert_rows
 SOURCED = "doc_id long, text string, source string"
 
 
-def test_flight_keeps_both_totals_and_every_probability():
-    chance, taken = random.Random(1), Counter()
-    design = [(chance.choice([0, 5, 5, 5, 40, 900]), chance.randint(1, 3), chance.uniform(0.05, 0.95)) for _ in range(15)]
-    for _ in range(3000):
-        units = list(balance((Unit(n, *unit, chance.random()) for n, unit in enumerate(design)), land=False))
-        assert sum(unit.is_open for unit in units) <= 2
-        assert sum(unit.rows * unit.chance for unit in units) == pytest.approx(sum(r * c for _, r, c in design))
-        assert sum(u.size * u.rows * u.chance for u in units) == pytest.approx(sum(s * r * c for s, r, c in design))
-        taken.update({unit.name: unit.chance for unit in units})
-    assert [taken[n] / 3000 for n in range(15)] == pytest.approx([unit[2] for unit in design], abs=0.035)
+@pytest.mark.parametrize("kinds", [[0, 5, 5, 5, 40, 900], [7]])
+def test_flight_keeps_both_totals_and_every_probability(kinds):
+    chance = np.random.default_rng(1)
+    sizes, rows, chances = chance.choice(kinds, 30), chance.integers(1, 4, 30), chance.uniform(0.05, 0.95, 30)
+    flown = np.array([fly(chances, sizes, rows, chance.random(30)) for _ in range(3000)])
+    assert max(len(undecided(outcome)) for outcome in flown) <= LANDING_UNITS
+    assert flown @ rows == pytest.approx(chances @ rows)
+    assert flown @ (rows * sizes) == pytest.approx(chances @ (rows * sizes))
+    assert flown.mean(axis=0) == pytest.approx(chances, abs=0.035)
+
+
+def test_short_documents_make_up_for_a_very_long_one():
+    chance = np.random.default_rng(2)
+    sizes, rows, chances = np.append(chance.integers(1, 900, 400), 20_000), np.ones(401), np.full(401, 0.4)
+    for _ in range(10):
+        taken = land(fly(chances, sizes, rows, chance.random(401)), sizes, rows)
+        assert not len(undecided(taken)) and abs((taken - chances) @ sizes) < 100
 
 
 def plain_targets(sizes):
