@@ -94,13 +94,15 @@ def mark_contamination(
     items count once. With an empty benchmark nothing is hit.
     """
     hits, items = _find_hits(docs, benchmark, window_words, broadcast_bytes)
-    named = join_lookup(hits.select("key", "window_id"), items, "window_id", "inner")
+    named = join_lookup(hits.select("key", "window_id").distinct(), items, "window_id", "inner", profile=hits)
     found = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     # Words are counted before the join, so that texts need not be shuffled unless the caller selects them.
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     marked = attach(counted, merge_spans(hits, "key").toDF("key", "hit_spans").join(found, "key"), row_key())
     spans = F.coalesce("hit_spans", F.expr(NO_SPANS))
-    return marked.withColumns({"hit_spans": spans, "n_hit": covered(spans), "item_ids": F.coalesce("item_ids", F.array())})
+    return marked.withColumns(
+        {"hit_spans": spans, "n_hit": covered(spans), "item_ids": F.coalesce("item_ids", F.array())}
+    )
 
 
 def drop_contaminated(

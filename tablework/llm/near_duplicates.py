@@ -128,7 +128,9 @@ def _check(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         _, is_left, is_right, labels, texts = zip(*tile)
         left, right, labels = np.flatnonzero(is_left), np.flatnonzero(is_right), np.array(labels)
         bags = shingle_bags(pa.array(texts, pa.large_binary()), likeness.shingle_words)
-        rows, columns = np.nonzero(weighted_jaccard(bags, likeness.damping, left, right) >= likeness.threshold - _ROUNDING)
+        rows, columns = np.nonzero(
+            weighted_jaccard(bags, likeness.damping, left, right) >= likeness.threshold - _ROUNDING
+        )
         return spanning_links(labels[left[rows]], labels[right[columns]])
 
     for found in batched((links(tile) for _, tile in groupby(rows_of(batches), key=lambda row: row[0])), 1000):
@@ -161,7 +163,9 @@ def _assign_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
         involved = nodes.join(members.select(F.explode(F.array("node", "leader")).alias("node")).distinct(), "node")
         wanted = docs.select(row_key(), whole_text().cast("binary").alias("text"))
-        texts = scratch.stage(wanted.join(involved.select("first.key", "node"), "key").dropDuplicates(["key"]).drop("key"))
+        texts = scratch.stage(
+            wanted.join(involved.select("first.key", "node"), "key").dropDuplicates(["key"]).drop("key")
+        )
 
         led = scratch.stage(_groups_in(_leader_tiles(members), texts, likeness))
         labelled = scratch.stage(_relabel(members.withColumn("label", F.col("node")), led))

@@ -119,7 +119,9 @@ def train_secret_forest(
     """
     labelled = findings.select(*_FINDING, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
     with Scratch(findings.sparkSession) as scratch:
-        examples = scratch.stage(bounded_sample(labelled, max_examples, *_FINDING).select("label", *_features(dictionary)))
+        examples = scratch.stage(
+            bounded_sample(labelled, max_examples, *_FINDING).select("label", *_features(dictionary))
+        )
         if examples.isEmpty():
             return SecretForest(("1D",), tuple(dictionary))
         vectors = VectorAssembler(inputCols=examples.columns[1:], outputCol="features").transform(examples)
@@ -181,7 +183,11 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, forest: SecretForest, threshold: float = 0.5, path_column: str | None = "source", mask: str = "<SECRET>"
+    docs: DataFrame,
+    forest: SecretForest,
+    threshold: float = 0.5,
+    path_column: str | None = "source",
+    mask: str = "<SECRET>",
 ) -> DataFrame:
     """All rows, with `mask` in `text` in place of what `scan_secrets` finds. Null texts stay null."""
     spans = spare_name()

@@ -34,5 +34,7 @@ def gaps(spans: Column, size: Column) -> Column:
 
 def without_spans(value: Column, spans: Column, filler: str = "") -> Column:
     """A string with `filler` in place of each span of characters, or binary data without each span of bytes."""
-    parts = F.transform(gaps(spans, F.length(value)), lambda gap: F.substring(value, gap.start + 1, gap.end - gap.start))
+    parts = F.transform(
+        gaps(spans, F.length(value)), lambda gap: F.substring(value, gap.start + 1, gap.end - gap.start)
+    )
     return F.array_join(parts.cast("array<string>"), filler)

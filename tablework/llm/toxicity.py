@@ -33,6 +33,7 @@ PENALTY = 1.5
 # The standard score that the best of many meaningless features reaches.
 _CHANCE_SCORE = 4.0
 _COUNTING_BLOCK_BYTES = 1 << 21
+_ROWS = "fold long, labels array<long>, content long, words long, columns array<int>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,9 @@ class ToxicityChain:
         return toxicity(text)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int) -> DataFrame:
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int
+) -> DataFrame:
     """At most `limit` distinct texts with their `fold` and an array of `labels`: 1, 0, or -1 for none."""
     names = [f"label_{index}" for index in range(len(categories))]
     strongest = [F.max(name).alias(name) for name in names]
@@ -69,7 +72,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     present = known.where(F.array_max(F.array(*names)) >= 0).join(docs.select(doc_id()).distinct(), "doc_id")
     chosen = bounded_sample(present, limit, "doc_id")
     # One text for each id keeps the bound if ids repeat. One row for each text keeps copies in one fold.
-    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", *names).agg(F.min("text").alias("text"))
+    texts = texts_of(docs).join(
+        F.broadcast(chosen), "doc_id"
+    ).groupBy("doc_id", *names).agg(F.min("text").alias("text"))
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
     return texts.groupBy("text").agg(*strongest).select("text", fold, F.array(*names).alias("labels"))
 
@@ -143,9 +148,7 @@ def train_chain(
         telling = _telling_features(sample, positive / np.maximum(seen, 1), folds, features_per_category)
         model_of, features, scores = (values.to_numpy() for values in telling.columns)
         vocabulary = np.unique(features)
-        encoded = sample.withColumn("content", F.xxhash64("text")).mapInArrow(
-            partial(_to_columns, vocabulary), "fold long, labels array<long>, content long, words long, columns array<int>"
-        )
+        encoded = sample.withColumn("content", F.xxhash64("text")).mapInArrow(partial(_to_columns, vocabulary), _ROWS)
         table = encoded.toArrow().sort_by("content")
 
     columns = table["columns"].combine_chunks()
@@ -181,7 +184,9 @@ def _never(features: int, earlier_categories: int) -> np.ndarray:
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """Add `<category>_probability` for each category to every row. Null and empty texts get 0."""
     probabilities = chain.probabilities(whole_text())
-    return docs.withColumns({f"{name}_probability": probabilities[index] for index, name in enumerate(chain.categories)})
+    return docs.withColumns(
+        {f"{name}_probability": probabilities[index] for index, name in enumerate(chain.categories)}
+    )
 
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, reject: Sequence[str], threshold: float = 0.5) -> DataFrame:

@@ -16,7 +16,9 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(frame, bits, size):
         return " ".join(f"w{pair}x{word}" for word in range(first, first + size + 4))
 
     shifts = [0, size // 4, size // 2, size]
-    rows = [((size - shift) / (size + shift), text(pair, 0), text(pair, shift)) for shift in shifts for pair in range(100)]
+    rows = [
+        ((size - shift) / (size + shift), text(pair, 0), text(pair, shift)) for shift in shifts for pair in range(100)
+    ]
     printer = Fingerprinter(bits=bits)
     likeness = printer.likeness(printer.of(F.col("a")), printer.of(F.col("b")))
     found = frame("exact double, a string, b string", rows).groupBy("exact").agg(F.collect_list(likeness))

@@ -50,7 +50,9 @@ class PlainModel:
 
     def score(self, text):
         line = ("begin", *tokens(text))
-        return sum(math.log10(self.probability(line[max(0, end - self.order) : end])) for end in range(2, len(line) + 1))
+        return sum(
+            math.log10(self.probability(line[max(0, end - self.order) : end])) for end in range(2, len(line) + 1)
+        )
 
 
 @pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**9), (3, 4000), (5, 20_000)])

@@ -65,7 +65,9 @@ def test_groups_equal_those_of_all_pairs(documents, as_if_large, likeness):
 
     expected = []
     for (doc_id, text), group in zip(rows, plain_groups(rows)):
-        expected.append((doc_id, text, min((rows[n][0] for n in group if rows[n][0] is not None), default=None), len(group)))
+        expected.append(
+            (doc_id, text, min((rows[n][0] for n in group if rows[n][0] is not None), default=None), len(group))
+        )
     marked = mark_near_duplicates(documents(rows), likeness).collect()
     assert_rows([(row.doc_id, row.text, row.group_id, row.group_size) for row in marked], expected)
     assert all(row.is_duplicate == (row.doc_id != row.group_id) for row in marked)

@@ -51,11 +51,17 @@ def test_multikey_quicksort_sorts_and_finds_equal_runs(rows):
 def test_spans_equal_a_plain_search(documents, as_if_large, options):
     chance, passage = random.Random(1), prose(1, 60) + " é中"
     cuts = [(chance.randrange(len(passage)), chance.choice([49, 50, 51, 75, 200])) for _ in range(200)]
-    texts = [f"{prose(n + 200, 9)}{passage[start : start + size]}{prose(n + 500, 5)}" for n, (start, size) in enumerate(cuts)]
-    texts += [f"{n} {passage[:70]}{n}" for n in range(400)] + ["\0" * size for size in (49, 60, 50)] + ["x" * 70, "la " * 40]
+    texts = [
+        f"{prose(n + 200, 9)}{passage[start : start + size]}{prose(n + 500, 5)}" for n, (start, size) in enumerate(cuts)
+    ]
+    texts += [
+        f"{n} {passage[:70]}{n}" for n in range(400)
+    ] + ["\0" * size for size in (49, 60, 50)] + ["x" * 70, "la " * 40]
     texts += ["".join(chance.choices("ab", [15, 1], k=150)) for _ in range(40)]
     chance.shuffle(texts)
-    rows = list(enumerate(texts, -300)) + odd_rows() + [(None, passage), (1101, passage), (2000, prose(-1, 90_000)[-99:])]
+    rows = list(enumerate(texts, -300)) + odd_rows() + [
+        (None, passage), (1101, passage), (2000, prose(-1, 90_000)[-99:])
+    ]
 
     marked = mark_repeats(documents(rows), **options).collect()
     found = [(row.doc_id, tuple(map(tuple, row.repeated_spans)), bytes(row.kept)) for row in marked]

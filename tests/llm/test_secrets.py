@@ -37,7 +37,9 @@ def forest(frame):
 
 def test_forest_keeps_secrets_and_removes_look_alikes(documents, forest):
     findings = {seed: made_up_finding(seed) for seed in range(5000, 5300)}
-    docs = documents([(n, before + value + after, path) for n, (value, before, after, path, _) in findings.items()], SOURCED)
+    docs = documents(
+        [(n, before + value + after, path) for n, (value, before, after, path, _) in findings.items()], SOURCED
+    )
     assert find_candidates(docs).count() == 300
     found = scan_secrets(docs, forest)
     expected = [(n, len(before), value) for n, (value, before, _, _, label) in findings.items() if label]

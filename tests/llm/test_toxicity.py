@@ -17,7 +17,9 @@ def labelled_corpus(ids):
         chance = random.Random(f"labels {doc_id}")
         insult, threat = chance.random() < 0.3, chance.random() < 0.3
         added = [f"Blargh{chance.choice('aeiou')}!"] * insult + [chance.choice(["zonk", "fzap"])] * threat
-        yield (doc_id, " ".join([prose(doc_id, 60), *added])), (doc_id, int(insult), int(threat), int(insult and threat))
+        yield (doc_id, " ".join([prose(doc_id, 60), *added])), (
+            doc_id, int(insult), int(threat), int(insult and threat)
+        )
 
 
 def test_chain_predicts_new_documents_and_leaves_odd_ones_alone(documents, frame):
@@ -55,5 +57,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     tables = FolderDatabase(spark, data_dir("sf0.1"))
     chain = chain_from_labels(tables["documents"], tables["labels"].where("doc_id % 4 != 0"))
     held_out = score_toxicity(tables["documents"].join(tables["labels"].where("doc_id % 4 = 0"), "doc_id"), chain)
-    flagged = dict(held_out.selectExpr("toxic", "int(toxic_probability >= 0.5) AS hit").groupBy("toxic").avg("hit").collect())
+    flagged = dict(
+        held_out.selectExpr("toxic", "int(toxic_probability >= 0.5) AS hit").groupBy("toxic").avg("hit").collect()
+    )
     assert flagged[1] > 0.95 and flagged[0] < 0.01
