@@ -86,6 +86,12 @@ def test_quoted_line_breaks_span_splits(spark, as_if_large, drop, sep):
     assert [(row.fields, row.damage) for row in found] == [(record, None) for record in records]
 
 
+def test_lines_between_stray_quotes_are_not_gathered(spark, drop):
+    records = split_records(read_lines(spark, drop(nails='1,5" nail\n' + "2,plain\n" * 100 + '3,7" nail'))).collect()
+    assert [(row.position, row.damage) for row in records] == [(1, "broken quoting")]
+    assert "plain" not in str(records)
+
+
 def test_every_file_and_record_gets_a_verdict(table, drop):
     loader = FileLoader(table(), StructType.fromDDL(SCHEMA), {"total": "price"})
     bad_values = [
@@ -160,7 +166,9 @@ def test_no_file_is_skipped_for_its_name_or_size(table, drop, tmp_path):
     for _ in range(2):
         loader.load_folder(folder, "csv")
     assert_rows(loader.target.read().select("id"), [(number,) for number in range(len(names))])
-    verdicts = [(unquote(file).partition("/drop/")[2], verdict) for file, verdict, *_ in loader.manifest.read().collect()]
+    verdicts = [
+        (unquote(file).partition("/drop/")[2], verdict) for file, verdict, *_ in loader.manifest.read().collect()
+    ]
     assert_rows(verdicts, [("empty", "unreadable"), *((name, "accepted") for name in names)])
 
 
