@@ -45,7 +45,9 @@ def open_database(spark: SparkSession, location: str) -> Database:
     return FolderDatabase(spark, location)
 
 
-def open_table(spark: SparkSession, location: str, name: str | None, partition_by: str | None = None) -> Table | JdbcTable:
+def open_table(
+    spark: SparkSession, location: str, name: str | None, partition_by: str | None = None
+) -> Table | JdbcTable:
     """The table in the folder `location`, or the table `name` behind a JDBC URL."""
     if not location.startswith("jdbc:"):
         return Table(spark, location)
@@ -160,7 +162,9 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the rows that reached a growing database table since the last run."""
-    added = extract_new_rows(open_database(spark, args.source), args.table, args.key, args.arrival, Table(spark, args.target))
+    added = extract_new_rows(
+        open_database(spark, args.source), args.table, args.key, args.arrival, Table(spark, args.target)
+    )
     print(f"{added.count()} rows")
 
 

@@ -31,7 +31,9 @@ def safe_file_name(text: Column, ascii_only: bool = False, max_bytes: int = 200)
     the name ends with the last whole letter that fits in `max_bytes`.
     """
     words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    letters = F.regexp_extract_all(F.when(words != "", F.translate(words, " ", "_")).otherwise("unnamed"), F.lit("."), 0)
+    letters = F.regexp_extract_all(
+        F.when(words != "", F.translate(words, " ", "_")).otherwise("unnamed"), F.lit("."), 0
+    )
     spelled = F.transform(F.slice(letters, 1, max_bytes), lambda letter: F.url_encode(letter) if ascii_only else letter)
 
     def extend(state: Column, letter: Column) -> Column:

@@ -94,7 +94,9 @@ def join_lookup(
     salts = not is_unique and _skew_matters(profile, lookup) and _salt_counts(profile, _key_hash(keys, like=facts))
     if not salts:
         return facts.join(lookup, keys, how)
-    salted = facts.withColumn(_SALT, F.expr(f"pmod({_row_hash(row_id) if row_id else 'spark_partition_id()'}, {salts})"))
+    salted = facts.withColumn(
+        _SALT, F.expr(f"pmod({_row_hash(row_id) if row_id else 'spark_partition_id()'}, {salts})")
+    )
     copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, {salts} - 1))"))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

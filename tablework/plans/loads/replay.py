@@ -111,7 +111,9 @@ def _run_whole(scope: ScriptScope, statement: Row) -> None:
     spelling = {column.lower(): column for column in schema.names}
     columns = [spelling[column] for column in statement.names] or schema.names
     if statement.action == "update":
-        values = {column: F.lit(text).cast(schema[column].dataType) for column, text in zip(columns, statement.tuples[0])}
+        values = {
+            column: F.lit(text).cast(schema[column].dataType) for column, text in zip(columns, statement.tuples[0])
+        }
         scope.tables[name] = scope[name].withColumns(values)
     else:
         added = stage(conform(relabel(scope.query(statement.query), columns), schema))
@@ -128,7 +130,9 @@ def _faults(scope: ScriptScope, statements: DataFrame) -> Iterator[dict]:
     scope.turn = None
 
 
-def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase, database: str | None = None) -> DataFrame:
+def replay_scripts(
+    statements: DataFrame, source: Tables, target: FolderDatabase, database: str | None = None
+) -> DataFrame:
     """Write to `target` the tables of `source` as the statements leave them, and return the log.
 
     `database` is the scripts' default database; tables of others are named `database.table` in
@@ -142,8 +146,12 @@ def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase
     if database:
         recognised = recognised.withColumn("target", F.regexp_replace("target", rf"(?i)\A\Q{database}.\E", ""))
     schemas = {name.lower(): rows.schema for name, rows in source.items()}
-    problem = F.when(F.isnull("action"), "not understood").when(F.col("action") != "create_view", change_problem(schemas))
-    key_of = F.create_map(*(F.lit(text) for name, schema in schemas.items() for text in (name, schema.names[0].lower())))
+    problem = F.when(F.isnull("action"), "not understood").when(
+        F.col("action") != "create_view", change_problem(schemas)
+    )
+    key_of = F.create_map(
+        *(F.lit(text) for name, schema in schemas.items() for text in (name, schema.names[0].lower()))
+    )
     sets_key = F.expr("action = 'update' AND NOT is_keyed") & F.array_contains("names", key_of[F.col("target")])
     judged = stage(recognised.withColumns({"problem": problem, "is_whole": F.isnotnull("query") | sets_key}))
 
@@ -155,7 +163,9 @@ def replay_scripts(statements: DataFrame, source: Tables, target: FolderDatabase
     for name in source:
         target.table(name).replace(scope[name.lower()])
 
-    outcomes = judged.select("turn.*", "action", "target", "query", "problem").join(faults.read(), _FAULTS.names[:2], "left")
+    outcomes = judged.select(
+        "turn.*", "action", "target", "query", "problem"
+    ).join(faults.read(), _FAULTS.names[:2], "left")
     outcomes = outcomes.withColumn("reason", F.coalesce("problem", "fault"))
     views = outcomes.where("action = 'create_view' AND reason IS NULL")
     target.table(VIEWS).replace(views.selectExpr("file_id", "statement_no", "target AS name", "query"))

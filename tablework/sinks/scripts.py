@@ -98,7 +98,9 @@ def export_upsert_script(
 def _one_per_key(rows: DataFrame, key: str, side: str) -> DataFrame:
     """Per `_key`, a struct so that null is a key too: one of its rows as `side`, and their number."""
     row = F.struct(*map(column, rows.columns))
-    return rows.groupBy(F.struct(column(key)).alias("_key")).agg(F.first(row).alias(side), F.count("*").alias(f"{side}_rows"))
+    return rows.groupBy(F.struct(column(key)).alias("_key")).agg(
+        F.first(row).alias(side), F.count("*").alias(f"{side}_rows")
+    )
 
 
 def export_repair_script(original: DataFrame, copy: DataFrame, key: str, table: str, folder: str) -> DataFrame:
@@ -129,7 +131,9 @@ def export_repair_script(original: DataFrame, copy: DataFrame, key: str, table:
             wanted.isNotNull() & (found.isNull() | is_repeated),
             [F.lit(f"INSERT INTO {name} VALUES ("), F.concat_ws(", ", *literals.values()), F.lit(")")],
         ),
-        "update": (wanted.isNotNull() & ~is_repeated, [F.lit(f"UPDATE {name} SET "), F.concat_ws(", ", *changes), where]),
+        "update": (
+            wanted.isNotNull() & ~is_repeated, [F.lit(f"UPDATE {name} SET "), F.concat_ws(", ", *changes), where]
+        ),
     }
     candidates = [
         F.when(is_needed, F.struct(F.lit(action).alias("action"), F.concat(*parts, F.lit(";")).alias(STATEMENT)))

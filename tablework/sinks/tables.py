@@ -146,7 +146,8 @@ class Table:
     def append_folder(self, folder: str, schema: StructType, batch: Batch | None = None) -> None:
         """Append the Parquet files of a folder. Inside the table's own, they are taken as they are, without a copy."""
         version, rows = self._version(), self.spark.read.schema(schema).parquet(folder)
-        if self._fitted(rows, version) is not rows or version.content.get("merge") or not folder.startswith(f"{self.path}/"):
+        needs_work = self._fitted(rows, version) is not rows or version.content.get("merge")
+        if needs_work or not folder.startswith(f"{self.path}/"):
             self.append(rows, batch)
         elif not _has_taken(version, batch):
             self._add_part(version, folder.removeprefix(f"{self.path}/"), schema, batch)

@@ -127,7 +127,9 @@ def write_books(rows: DataFrame, folder: str, order_by: Sequence[str], row_limit
 
 def stage_fitting(rows: DataFrame, rejects: Table | None = None) -> DataFrame:
     """Stage the rows whose texts all fit a cell. The others go to `rejects`; without that table they are an error."""
-    staged, counts = stage_measured(rows.withColumn("_oversized", has_oversized_text(rows)), unfit="count_if(_oversized)")
+    staged, counts = stage_measured(
+        rows.withColumn("_oversized", has_oversized_text(rows)), unfit="count_if(_oversized)"
+    )
     if rejects is not None:
         rejects.replace(staged.where("_oversized").drop(_POSITION, "_oversized"))
     if counts["unfit"]:

@@ -41,7 +41,9 @@ def keep_goods_replica(goods: DataFrame, versions: Feed, replica: Table, every:
     return keep_appending(arriving, replica.create_merging(originals, _MERGED_VERSIONS), every)
 
 
-def keep_net_sales(lines: Feed, returns: Feed, tables: Tables, counters: Table, every: str | None = None) -> StreamingQuery:
+def keep_net_sales(
+    lines: Feed, returns: Feed, tables: Tables, counters: Table, every: str | None = None
+) -> StreamingQuery:
     """Count units sold and returned per product. A return that comes before its line waits for it."""
     trades = tables["trades"].where(COUNTS_AS_SOLD).select("trade_id")
     goods = tables["goods"].select("goods_id", "sharding_key")
@@ -52,7 +54,9 @@ def keep_net_sales(lines: Feed, returns: Feed, tables: Tables, counters: Table,
         units = [unit_total("sold_units", "num"), unit_total("returned_units", "back_num")]
         with Scratch(counters.spark) as scratch:
             moved = scratch.stage(rows.groupBy("trade_id", "goods_id").agg(*units))
-            counting = join_lookup(moved, near_keys(trades, moved, "trade_id"), "trade_id", "left_semi", row_id="goods_id")
+            counting = join_lookup(
+                moved, near_keys(trades, moved, "trade_id"), "trade_id", "left_semi", row_id="goods_id"
+            )
             per_product = counting.groupBy("goods_id").agg(unit_total("sold_units"), unit_total("returned_units"))
             counters.append(per_product.join(goods, "goods_id"), batch)
 

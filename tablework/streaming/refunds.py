@@ -51,7 +51,7 @@ def keep_refund_matches(trades: Feed, refunds: Feed, matches: Table, every: str
 
 
 def close_refund_matches(trades: Feed, refunds: Feed, matches: Table) -> None:
-    """Drain both feeds, and append the refunds that still wait as unmatched. A trade that comes later changes nothing."""
+    """Drain both feeds, and append the refunds that still wait as unmatched. A later trade changes nothing."""
     arrived = _confirmed(refunds.arrived(REFUND_SCHEMA))
     keep_refund_matches(trades, refunds, matches).awaitTermination()
     waiting = _given_up(matches).append(arrived.join(matches.read(), "refund_id", "left_anti"))

@@ -26,7 +26,9 @@ ORDER_SCHEMA = """
 """
 
 _DATED = "merchant_id IS NOT NULL AND pay_time IS NOT NULL"
-_NEWEST_PROFILES = "SELECT newest.* FROM (SELECT max_by(struct(*), order_num) AS newest FROM changes GROUP BY member_id)"
+_NEWEST_PROFILES = """
+    SELECT newest.* FROM (SELECT max_by(struct(*), order_num) AS newest FROM changes GROUP BY member_id)
+"""
 
 
 def keep_daily_orders(trades: Feed, daily: Table, every: str | None = None) -> StreamingQuery:
@@ -41,7 +43,9 @@ def keep_daily_orders(trades: Feed, daily: Table, every: str | None = None) -> S
         "order_amount AS order_total_amount",
         *(f"if({VALID_STATUS}, {name}, NULL) AS {name}" for name in valid_money),
     )
-    merge = summing(["merchant_id", "report_day"], ["order_num", "valid_order_num"], ["order_total_amount", *valid_money])
+    merge = summing(
+        ["merchant_id", "report_day"], ["order_num", "valid_order_num"], ["order_total_amount", *valid_money]
+    )
     return keep_appending(figures, daily.create_merging(no_rows_like(figures), merge), every)
 
 
@@ -58,7 +62,9 @@ def keep_settlement_totals(settlements: Feed, totals: Table, every: str | None =
         f"if({OPEN}, amount, NULL) AS open_amount",
         f"if({SETTLED}, amount, NULL) AS settled_amount",
     )
-    merge = summing(["merchant_id", "report_day", "kind"], ["entry_count"], ["total_amount", "open_amount", "settled_amount"])
+    merge = summing(
+        ["merchant_id", "report_day", "kind"], ["entry_count"], ["total_amount", "open_amount", "settled_amount"]
+    )
     return keep_appending(entries, totals.create_merging(no_rows_like(entries), merge), every)
 
 

@@ -58,7 +58,9 @@ def shop(like_sample):
         tables = {name: like_sample(name, []) for name in (*BUSINESS_TABLES, "lookups", "upload_files")}
         for name, (header, *rows) in given.items():
             types = dict(tables[name].dtypes)
-            records = [{key: typed(value, types[key]) for key, value in zip(header.split(), row, strict=True)} for row in rows]
+            records = [
+                {key: typed(value, types[key]) for key, value in zip(header.split(), row, strict=True)} for row in rows
+            ]
             tables[name] = like_sample(name, [{"delete_flag": 0} | record for record in records])
         return tables
 

@@ -42,7 +42,10 @@ def typed(value, kind: str):
 def plainly(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, with money as numbers and days as text."""
     plain = {Decimal: float, date: str, datetime: str}
-    return [tuple(plain.get(type(value), lambda same: same)(value) for value in row) for row in rows.select(*columns or "*").collect()]
+    return [
+        tuple(plain.get(type(value), lambda same: same)(value) for value in row)
+        for row in rows.select(*columns or "*").collect()
+    ]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -65,9 +65,15 @@ def test_views_can_be_read_by_name(spark, rough_dir):
     assert spark.sql("SELECT count(*) FROM trade_listing").first()[0] == listed > 0
 
 
-@pytest.mark.parametrize(("name", "order"), [("catalogue", ["article_no", "goods_id"]), ("cheapest_goods_page", ["lowest_price", "goods_id"])])
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [("catalogue", ["article_no", "goods_id"]), ("cheapest_goods_page", ["lowest_price", "goods_id"])],
+)
 def test_listings_come_in_their_order(spark, as_if_large, rough_dir, name, order):
-    keys = [[(value is not None, value) for value in map(row.__getitem__, order)] for row in QUERIES[name](spark, rough_dir).collect()]
+    keys = [
+        [(value is not None, value) for value in map(row.__getitem__, order)]
+        for row in QUERIES[name](spark, rough_dir).collect()
+    ]
     assert len(keys) > 100 and keys == sorted(keys)
 
 

@@ -143,4 +143,6 @@ def test_maintenance_scripts_have_the_effect_of_running_them(spark, tmp_path):
     for name in ("goods", "goods_log", "archive.goods", "archive.goods_log"):
         assert_rows(target[name], database.execute(f"FROM {name}").fetchall())
     for view in target["script_views"].collect():
-        assert_rows(query_replayed(f"TABLE {view.name}", target, "shop"), database.execute(f"FROM {view.name}").fetchall())
+        assert_rows(
+            query_replayed(f"TABLE {view.name}", target, "shop"), database.execute(f"FROM {view.name}").fetchall()
+        )

@@ -25,7 +25,13 @@ def test_buyers_count_once_at_each_grain(shop):
     tables = shop(
         merchants=["merchant_id province_code city_code", (1, 10, 11), (2, 10, 12)],
         lookups=["code kind main_name", (10, "area", "north"), (11, "area", "port")],
-        trades=[SALES, (1, 7, 1, "2018-06-01", 1), (2, 7, 2, "2018-06-30", 4), (404, None, None, "2018-06-09", 3), (1, 8, 9, "2018-06-01", 2)],
+        trades=[
+            SALES,
+            (1, 7, 1, "2018-06-01", 1),
+            (2, 7, 2, "2018-06-30", 4),
+            (404, None, None, "2018-06-09", 3),
+            (1, 8, 9, "2018-06-01", 2),
+        ],
     )
     assert_rows(
         plainly(sales_by_area(tables).drop("sale_month")),
@@ -41,7 +47,9 @@ def test_buyers_count_once_at_each_grain(shop):
 
 
 def test_sale_leaves_each_span_on_the_right_day(shop):
-    trades = shop(trades=[SALES, (1, 7, 1, "2018-03-01", 1), (1, 7, 2, "2018-03-07", 1), (1, 8, 4, "2018-03-01", 1)])["trades"]
+    trades = shop(
+        trades=[SALES, (1, 7, 1, "2018-03-01", 1), (1, 7, 2, "2018-03-07", 1), (1, 8, 4, "2018-03-01", 1)]
+    )["trades"]
     days = {day: figures for _, day, *figures in plainly(trailing_sales(trades))}
     assert (len(days), max(days)) == (36, "2018-04-05")
     assert days["2018-03-07"] == [2, 7, 7, 3, 2] and days["2018-03-08"] == [0, 2, 7, 3, 2]
@@ -60,7 +68,9 @@ def test_open_entries_fall_into_their_age_bands(shop):
     entries = [(n, "cost", 1, 2**n, day, 1, 1) for n, day in enumerate(days)]
     closed = [(8, "cost", 5, 500, days[0], 1, 1), (9, "subsidy", 1, 500, days[0], 1, 1)]
     settlements = ["entry_id kind state amount pay_time merchant_id is_show", *entries, entries[0], *closed]
-    assert plainly(age_open_entries(shop(settlements=settlements)["settlements"], TODAY)) == [(1, "cost", 6, 63, 1, 6, 24, 32, 91)]
+    assert plainly(
+        age_open_entries(shop(settlements=settlements)["settlements"], TODAY)
+    ) == [(1, "cost", 6, 63, 1, 6, 24, 32, 91)]
 
 
 def test_equal_values_get_equal_scores(frame):
@@ -71,7 +81,13 @@ def test_equal_values_get_equal_scores(frame):
 def test_retention_counts_months_from_sign_up(shop):
     tables = shop(
         members=["member_id creation_time", (1, "2017-12-31"), (2, "2017-12-01"), (3, None)],
-        trades=[SALES, *((1, member, 2, day, 1) for member, day in [(1, "2018-01-01"), (1, "2018-01-31"), (2, "2017-11-30"), (3, "2018-01-01")])],
+        trades=[
+            SALES,
+            *(
+                (1, member, 2, day, 1)
+                for member, day in [(1, "2018-01-01"), (1, "2018-01-31"), (2, "2017-11-30"), (3, "2018-01-01")]
+            ),
+        ],
     )
     assert plainly(signup_retention(tables["members"], tables["trades"])) == [("2017-12-01", 1, 2, 1, 4, 0.5)]
 
@@ -80,10 +96,14 @@ def test_best_sellers_are_ranked_net_of_returns(shop):
     tables = shop(
         goods=["goods_id", (1,), (2,), (3,)],
         trades=["trade_id order_type creation_time", (1, 2, "2018-06-17 23:00"), (2, 1, "2018-06-17")],
-        trade_lines=["line_id trade_id goods_id num", (1, 1, 1, 9), (2, 1, 2, 5), (3, 1, 3, 5), (4, 2, 1, 50), (5, 1, 404, 50)],
+        trade_lines=[
+            "line_id trade_id goods_id num", (1, 1, 1, 9), (2, 1, 2, 5), (3, 1, 3, 5), (4, 2, 1, 50), (5, 1, 404, 50)
+        ],
         refunds=["line_id back_num", (1, 3), (1, 3)],
     )
-    assert_rows(plainly(top_goods(tables, places=2)), [("2018-06-11", 2, None, 1, 5, 0, 5), ("2018-06-11", 3, None, 2, 5, 0, 5)])
+    assert_rows(
+        plainly(top_goods(tables, places=2)), [("2018-06-11", 2, None, 1, 5, 0, 5), ("2018-06-11", 3, None, 2, 5, 0, 5)]
+    )
 
 
 def test_buyer_of_two_listed_merchants_counts_once(shop, frame):
@@ -91,31 +111,54 @@ def test_buyer_of_two_listed_merchants_counts_once(shop, frame):
     entries = frame("file_id bigint, account_no string, merchant_id bigint", [(1, "a", 1), (1, "a", 2), (1, "?", None)])
     bought = [(1, 7), (1, 8), (2, 7), (2, 9), (2, None), (3, 6)]
     trades = shop(trades=[SALES, *((*pair, 1, "2018-06-01", 1) for pair in bought)])["trades"]
-    assert_rows(plainly(summarise_lists(lists, entries, trades)), [(1, "both", 2, 1, 2, 5, 5, 3), (2, "empty", *[0] * 6)])
+    assert_rows(
+        plainly(summarise_lists(lists, entries, trades)), [(1, "both", 2, 1, 2, 5, 5, 3), (2, "empty", *[0] * 6)]
+    )
 
 
 def test_last_price_update_wins_and_the_rest_is_logged(shop, frame, table):
     update = 'UPDATE goods SET supplier_price={} WHERE goods_id="{}";'.format
-    texts = [(2, 1, "-- newest\n" + update("3.00", 1)), (1, 9, update("2.00", 1)), (1, 2, update("2.00", 404)), (1, 3, "COMMIT;")]
+    texts = [
+        (2, 1, "-- newest\n" + update("3.00", 1)),
+        (1, 9, update("2.00", 1)),
+        (1, 2, update("2.00", 404)),
+        (1, 3, "COMMIT;"),
+    ]
     master = table().create(shop(goods=["goods_id supplier_price", (1, 1), (2, 1)])["goods"])
-    replayed = replay_price_updates(frame("file_id long, statement_no long, statement_text string", texts), master, table("log"))
-    assert_rows(plainly(replayed, "goods_id", "supplier_price", "update_count", "last_file_id"), [(1, 3, 2, 2), (2, 1, 0, None)])
-    assert_rows(table("log").read().groupBy("result").count(), [("applied", 2), ("unmatched", 1), ("not understood", 1)])
+    replayed = replay_price_updates(
+        frame("file_id long, statement_no long, statement_text string", texts), master, table("log")
+    )
+    assert_rows(
+        plainly(replayed, "goods_id", "supplier_price", "update_count", "last_file_id"), [(1, 3, 2, 2), (2, 1, 0, None)]
+    )
+    assert_rows(
+        table("log").read().groupBy("result").count(), [("applied", 2), ("unmatched", 1), ("not understood", 1)]
+    )
 
 
 def test_books_that_disagree(shop, table):
     tables = shop(
-        trades=["trade_id order_amount total_back_money order_status pay_time", *((key, 5, None, 1, "2018-06-01") for key in (1, 2, 3))],
+        trades=[
+            "trade_id order_amount total_back_money order_status pay_time",
+            *((key, 5, None, 1, "2018-06-01") for key in (1, 2, 3)),
+        ],
         trade_lines=["trade_id line_fee", (1, 2), (1, 3), (2, 4.99), (404, 1), (404, 1), (None, 1)],
         refunds=["trade_id status back_money", (1, 0, 9), (2, 1, 6)],
-        settlements=["entry_id kind trade_id amount", *((entry, "cost", trade, 1) for entry, trade in [(1, 1), (1, 1), (2, 2), (3, 2), (4, 404)])],
+        settlements=[
+            "entry_id kind trade_id amount",
+            *((entry, "cost", trade, 1) for entry, trade in [(1, 1), (1, 1), (2, 2), (3, 2), (4, 404)]),
+        ],
     )
     assert_rows(
-        plainly(disagreeing_trades(tables)), [(2, 5, 1, 4.99, 6, False, True, True, True), (3, 5, 0, 0, 0, True, False, False, False)]
+        plainly(disagreeing_trades(tables)), [
+            (2, 5, 1, 4.99, 6, False, True, True, True), (3, 5, 0, 0, 0, True, False, False, False)
+        ]
     )
     gaps = cost_book_gaps(tables["trades"], tables["settlements"]).drop("merchant_id")
     assert_rows(plainly(gaps), [(2, "double", 2, 2), (3, "missing", 0, 0), (404, "unexpected", 1, 1)])
-    assert plainly(audit_references(tables, {"trade_lines.trade_id": "trades"}, table())) == [("trade_lines.trade_id", 6, 1, 2, 1)]
+    assert plainly(
+        audit_references(tables, {"trade_lines.trade_id": "trades"}, table())
+    ) == [("trade_lines.trade_id", 6, 1, 2, 1)]
 
 
 def test_overview_is_sorted_leaves_absent_figures_empty_and_drops_no_merchant(spark, shop, tmp_path):
@@ -148,5 +191,9 @@ def test_uploads_are_copies_by_their_bytes_alone(spark, shop, tmp_path):
         (7, None, None, None),
     ]
     FolderDatabase(spark, tmp_path).table("upload_files").replace(shop(upload_files=uploads)["upload_files"])
-    found = plainly(duplicate_upload_audit(spark, str(tmp_path)), "file_id", "byte_count", "copy_count", "first_file_id")
-    assert_rows(found, [(1, 1, 2, 2), (2, 1, 2, 2), (3, 4, 1, 3), (4, 0, 2, 4), (5, 0, 2, 4), (6, None, 1, 6), (7, None, 1, 7)])
+    found = plainly(
+        duplicate_upload_audit(spark, str(tmp_path)), "file_id", "byte_count", "copy_count", "first_file_id"
+    )
+    assert_rows(
+        found, [(1, 1, 2, 2), (2, 1, 2, 2), (3, 4, 1, 3), (4, 0, 2, 4), (5, 0, 2, 4), (6, None, 1, 6), (7, None, 1, 7)]
+    )

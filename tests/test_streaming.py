@@ -44,7 +44,9 @@ def test_late_order_is_added_to_its_own_day_without_a_rewrite(arrive, table):
 
 def test_small_batch_on_a_large_table_writes_only_its_own_rows(arrive, like_sample, table):
     goods = like_sample("goods", [{"goods_id": key} for key in range(20_000)])
-    versions = arrive("goods_bak", *({"goods_id": 2000 * n, "seq_no": n, "supplier_price": Decimal(1)} for n in range(10)))
+    versions = arrive(
+        "goods_bak", *({"goods_id": 2000 * n, "seq_no": n, "supplier_price": Decimal(1)} for n in range(10))
+    )
     keep_goods_replica(goods, versions, table()).awaitTermination()
     assert rows_written(table()) == 20_000 + 10
     assert tuple(table().read().selectExpr("count(*)", "sum(supplier_price)").first()) == (20_000, 10)

@@ -24,7 +24,9 @@ def test_listing_hides_unpaid_points_trades_and_fills_defaults(shop):
         (6, "direct", -1, 6, 5, 9, 1),
         (7, "Direct", 0, 6, 5, 9, 1),
     ]
-    listed = plainly(list_direct_trades(shop(trades=trades)["trades"]), "trade_id", "is_points_trade", "list_fee", "refund_fee")
+    listed = plainly(
+        list_direct_trades(shop(trades=trades)["trades"]), "trade_id", "is_points_trade", "list_fee", "refund_fee"
+    )
     assert_rows(listed, [(1, 0, 5, 0), (2, 2, 9, 1), (3, 0, None, 0)])
 
 
@@ -37,7 +39,9 @@ def test_net_fee_takes_off_confirmed_refunds_and_stops_at_its_bound(shop):
             (5, 1, 1, "direct", 5, "0"),
             (6, 1, 1, "direct", 6, "0 "),
         ],
-        refunds=["trade_id status back_money back_post_fee", (1, 1, 10, 2), (1, 1, None, 50), (1, 2, 70, 0), (2, 1, 3, None)],
+        refunds=[
+            "trade_id status back_money back_post_fee", (1, 1, 10, 2), (1, 1, None, 50), (1, 2, 70, 0), (2, 1, 3, None)
+        ],
     )
     fees = plainly(net_fees(tables["trades"], tables["refunds"]), "trade_id", "total_fee")
     assert_rows(fees, [(1, 96), (2, -2), (3, None), (4, 99_999_999.99)])
@@ -73,7 +77,11 @@ def test_member_comes_once_per_guide_with_paid_store_orders_only(shop):
 def test_commission_is_rounded_once_reversed_per_line_and_carried_forward(shop):
     tables = shop(
         trades=["trade_id guide_id channel channel_status pay_time", (1, 7, "store", FINISHED, "2018-05-31")],
-        trade_lines=["line_id trade_id refund_status refund_time", (11, 1, "SUCCESS", "2018-06-02"), (12, 404, "SUCCESS", "2018-06-02")],
+        trade_lines=[
+            "line_id trade_id refund_status refund_time",
+            (11, 1, "SUCCESS", "2018-06-02"),
+            (12, 404, "SUCCESS", "2018-06-02"),
+        ],
         settlements=[
             "kind trade_id line_id entry_type commission guide_id amount state pay_time",
             *[("commission", 1, 11, 1, 0.0025, None, None, None, None)] * 2,
@@ -156,5 +164,8 @@ def test_scorecard_labels_and_counts(shop):
     )
     assert_rows(
         plainly(score_shops(tables).drop("merchant_name")),
-        [(1, "food--tea", "north--port", 2, 5, 0, 0, 1, 2, 3, 1, 1, 2, "2019-01-02 03:04:05"), (2, None, None, *[0] * 10, None)],
+        [
+            (1, "food--tea", "north--port", 2, 5, 0, 0, 1, 2, 3, 1, 1, 2, "2019-01-02 03:04:05"),
+            (2, None, None, *[0] * 10, None),
+        ],
     )
