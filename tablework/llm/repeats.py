@@ -9,6 +9,7 @@
 Bytes are compared, never hashes, so the result is exact.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -18,7 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.documents import attach, doc_id, spare_name, whole_text
+from tablework.llm.documents import attach, doc_id, evenly_grouped, spare_name, whole_text
 from tablework.llm.kernels.arrays import deal, pack, unpack
 from tablework.llm.kernels.suffixes import Layout, Suffixes, compare_bucket
 from tablework.llm.kernels.texts import block_of, small_batches
@@ -32,10 +33,12 @@ MIN_REPEAT_BYTES = 50
 BUCKET_SUFFIXES = 400_000
 # Bounds the splitters that are broadcast at once, here to 80 MB. More buckets take more scans.
 BUCKETS_PER_SCAN = 1_000_000
+# Packed suffixes are twice as large as their texts. Each scan needs shuffle space only for its own share.
+MIN_SCANS = 2
 
 _SAMPLES_PER_BUCKET = 100
 _BUFFER_BYTES = 1 << 26
-_PACKED = "bucket long, keys binary, docs binary, variants binary, positions binary"
+_PACKED = "bucket int, keys binary, docs binary, variants binary, positions binary"
 _FINDINGS = "doc long, variant long, start int, end int, window binary"
 
 
@@ -61,7 +64,7 @@ def _deal(layout: Layout, splitters: Broadcast, limit: int, batches: Iterable[pa
         for bucket, rows in deal(np.concatenate(targets)):
             part = gathered.take(rows)
             columns = part._replace(docs=np.diff(part.docs, prepend=0))._asdict()
-            yield pa.record_batch({"bucket": [bucket]} | {name: [pack(data, 3)] for name, data in columns.items()})
+            yield pa.record_batch({"bucket": np.int32([bucket])} | {name: [pack(data, 3)] for name, data in columns.items()})
 
     for suffixes in _suffixes(layout, batches):
         buckets = np.searchsorted(splitters.value, suffixes.sort_keys(salt), "right") - 1
@@ -93,12 +96,12 @@ def _compare(layout: Layout, splitters: np.ndarray, batches: Iterable[pa.RecordB
         )
 
 
-def _scan(texts: DataFrame, layout: Layout, splitters: Broadcast, limit: int) -> DataFrame:
+def _scan(texts: DataFrame, layout: Layout, splitters: Broadcast, buckets: int) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare(layout, splitters.value[key[0].as_py() :][:2], batches)
 
-    dealt = texts.mapInArrow(partial(_deal, layout, splitters, limit), _PACKED)
-    return dealt.groupBy("bucket").applyInArrow(compare, _FINDINGS)
+    dealt = texts.mapInArrow(partial(_deal, layout, splitters, buckets), _PACKED)
+    return evenly_grouped(dealt, "bucket", buckets).applyInArrow(compare, _FINDINGS)
 
 
 def _repeated_spans(texts: DataFrame, layout: Layout, bucket_suffixes: int, buckets_per_scan: int) -> DataFrame:
@@ -109,8 +112,9 @@ def _repeated_spans(texts: DataFrame, layout: Layout, bucket_suffixes: int, buck
         sample = with_offsets(scratch.stage(texts.mapInArrow(partial(_sample, layout, one_in), "key binary")), ["key"])
         step = bucket_suffixes // one_in
         splitters = sample.where(f"row_offset > 0 AND row_offset % {step} = 0")
-        scans = []
-        for first in range(0, splitters.count() + 1, buckets_per_scan):
+        buckets, scans = splitters.count() + 1, []
+        buckets_per_scan = min(buckets_per_scan, math.ceil(buckets / MIN_SCANS))
+        for first in range(0, buckets, buckets_per_scan):
             own = splitters.where(F.col("row_offset").between(first * step, (first + buckets_per_scan) * step))
             bounds = [b""] * (first == 0) + own.toArrow()["key"].to_pylist()
             shared = spark.sparkContext.broadcast(np.sort(np.array(bounds, f"S{layout.width + 8}")))
