@@ -54,7 +54,9 @@ def _sample(layout: Layout, one_in: int, batches: Iterable[pa.RecordBatch]) -> I
     yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
 
-def _deal(layout: Layout, splitters: Broadcast, limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(
+    layout: Layout, splitters: Broadcast, limit: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Rows of packed suffixes for the first `limit` buckets. Bucket i begins at splitter i."""
     salt, held, targets, used = TaskContext.get().partitionId(), [], [], 0
     keys = np.empty((max(_BUFFER_BYTES // layout.width, layout.TILE), layout.width), np.uint8)
@@ -64,7 +66,9 @@ def _deal(layout: Layout, splitters: Broadcast, limit: int, batches: Iterable[pa
         for bucket, rows in deal(np.concatenate(targets)):
             part = gathered.take(rows)
             columns = part._replace(docs=np.diff(part.docs, prepend=0))._asdict()
-            yield pa.record_batch({"bucket": np.int32([bucket])} | {name: [pack(data, 3)] for name, data in columns.items()})
+            yield pa.record_batch(
+                {"bucket": np.int32([bucket])} | {name: [pack(data, 3)] for name, data in columns.items()}
+            )
 
     for suffixes in _suffixes(layout, batches):
         buckets = np.searchsorted(splitters.value, suffixes.sort_keys(salt), "right") - 1
@@ -104,6 +108,19 @@ def _scan(texts: DataFrame, layout: Layout, splitters: Broadcast, buckets: int)
     return evenly_grouped(dealt, "bucket", buckets).applyInArrow(compare, _FINDINGS)
 
 
+def _scan_bounds(layout: Layout, keys: list[bytes], is_first: bool, buckets: int) -> np.ndarray:
+    """The splitters that begin a scan's buckets, and the one that begins the next scan, if any.
+
+    Lots depend on how the input is split, which may change between scans. So the outer splitters
+    lose their lot, and equal suffixes always fall to the same scan.
+    """
+    keys = sorted([b""] * is_first + keys)
+    keys[0] = keys[0][: layout.width]
+    if len(keys) > buckets:
+        keys = [min(key, keys[-1][: layout.width]) for key in keys]
+    return np.array(keys, f"S{layout.width + 8}")
+
+
 def _repeated_spans(texts: DataFrame, layout: Layout, bucket_suffixes: int, buckets_per_scan: int) -> DataFrame:
     """The staged `spans` of each `doc` and `variant` that has any."""
     spark = texts.sparkSession
@@ -116,8 +133,8 @@ def _repeated_spans(texts: DataFrame, layout: Layout, bucket_suffixes: int, buck
         buckets_per_scan = min(buckets_per_scan, math.ceil(buckets / MIN_SCANS))
         for first in range(0, buckets, buckets_per_scan):
             own = splitters.where(F.col("row_offset").between(first * step, (first + buckets_per_scan) * step))
-            bounds = [b""] * (first == 0) + own.toArrow()["key"].to_pylist()
-            shared = spark.sparkContext.broadcast(np.sort(np.array(bounds, f"S{layout.width + 8}")))
+            bounds = _scan_bounds(layout, own.toArrow()["key"].to_pylist(), first == 0, buckets_per_scan)
+            shared = spark.sparkContext.broadcast(bounds)
             scans.append(scratch.stage(_scan(texts, layout, shared, buckets_per_scan)))
             shared.destroy()
 
