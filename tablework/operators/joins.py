@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablework.errors import AmbiguousLookup, SchemaMismatch
 from tablework.functions.names import Names, as_list, column, quoted
-from tablework.session import shuffle_partitions
+from tablework.session import estimated_bytes, shuffle_partitions
 from tablework.workspace import stage, stage_measured
 
 SAMPLE_FRACTION = 0.01
@@ -28,14 +28,10 @@ _SALT, _SHARE = "_salt", "_share"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _skew_matters(facts: DataFrame, lookup: DataFrame) -> bool:
     """False if Spark will broadcast the lookup, or the facts are so few that one task can take them."""
     threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(facts) > threshold / 10 and _estimated_bytes(lookup) > threshold
+    return estimated_bytes(facts) > threshold / 10 and estimated_bytes(lookup) > threshold
 
 
 def _key_hash(keys: list[str], like: DataFrame) -> str:
