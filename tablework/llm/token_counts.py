@@ -2,8 +2,8 @@
 
 A first scan finds the corpus's frequent pre-tokens, and their lengths in tokens are broadcast as a
 compact hash table. A second scan adds up the lengths per document; what the table lacks is encoded
-through the worker's cache. No text and no pre-token is shuffled: tasks only pool their summaries,
-which have a fixed size.
+through the worker's cache. Nothing is shuffled by pre-token: in the first scan each task hands on
+a single row, its summary of a fixed size, and in the second nothing at all.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,53 +11,69 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.documents import whole_text
-from tablework.llm.kernels.arrays import hash_order, runs, segment_sums
+from tablework.llm.kernels.arrays import hash_order, pack, runs, segment_sums, unpack
 from tablework.llm.kernels.pieces import HashTable, PieceCache
 from tablework.llm.kernels.texts import block_of, hash_spans, row_slices, small_batches, strings_at
 from tablework.llm.tokenizing import CACHE_ENTRIES, SharedTokenizer
+from tablework.tasks.files import rows_of
 
 TABLE_ENTRIES = 1 << 16
 _MAX_TABLE_LENGTH = np.iinfo(np.uint8).max
 _SUMMARY_BLOCK_BYTES = 1 << 22
-# The most frequent entries are picked in groups of this many, so that no task ranks them all.
-_GROUP_ENTRIES = 256
+# The summaries are merged in this many tasks, which bounds what is collected.
+_POOLS = 16
+
+
+def _most_frequent(hashes: np.ndarray, counts: np.ndarray, entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first positions, ascending, of the `entries` hashes with the highest total counts, and those totals."""
+    order = hash_order(hashes)
+    firsts, _ = runs(hashes[order])
+    totals = np.add.reduceat(counts[order], firsts)
+    best = np.argsort(totals)[-entries:]
+    best = best[np.argsort(order[firsts[best]])]
+    return order[firsts[best]], totals[best]
 
 
 def _summarise(tokenizer: SharedTokenizer, entries: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes, counts and lengths of about the `entries` most frequent pre-tokens of a partition."""
+    """One row with the hashes, counts and lengths of about the `entries` most frequent pre-tokens of a partition."""
     encoder = tokenizer.worker_cache().encoder
-    hashes, counts, pieces = np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.large_string())
+    hashes, counts, pieces = np.zeros(0, np.uint64), np.zeros(0, np.uint64), pa.array([], pa.large_string())
     for batch in small_batches(batches, _SUMMARY_BLOCK_BYTES):
         block = block_of(batch["text"])
         starts, sizes, _ = encoder.cut(block)
         hashes = np.concatenate([hashes, hash_spans(block.data, starts, sizes)])
-        order = hash_order(hashes)
-        firsts, _ = runs(hashes[order])
-        totals = np.add.reduceat(np.concatenate([counts, np.ones_like(sizes)])[order], firsts)
-        best = np.argsort(-totals)[:entries]
-        best = best[np.argsort(order[firsts[best]])]
-        rows = order[firsts[best]]
+        rows, counts = _most_frequent(hashes, np.concatenate([counts, np.ones(len(sizes), np.uint64)]), entries)
         known, new = rows[rows < len(pieces)], rows[rows >= len(pieces)] - len(pieces)
         pieces = pa.concat_arrays([pieces.take(known), strings_at(block.data, starts[new], sizes[new])])
-        hashes, counts = hashes[rows], totals[best]
-    yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts, "length": encoder.encode(pieces)[1]})
+        hashes = hashes[rows]
+    lengths = encoder.encode(pieces)[1].astype(np.uint64)
+    yield pa.record_batch({"summary": [pack(np.stack([hashes, counts, lengths])[:, lengths <= _MAX_TABLE_LENGTH])]})
+
+
+def _merged(entries: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    merged = np.zeros((3, 0), np.uint64)
+    for (summary,) in rows_of(batches):
+        merged = np.hstack([merged, unpack(summary, np.uint64).reshape(3, -1)])
+        rows, counts = _most_frequent(merged[0], merged[1], entries)
+        merged = np.stack([merged[0, rows], counts, merged[2, rows]])
+    return merged
 
 
 def _frequent_lengths(docs: DataFrame, tokenizer: SharedTokenizer, entries: int) -> HashTable:
     """A table of the token counts of at most `entries` frequent pre-tokens."""
-    summaries = docs.select(whole_text()).mapInArrow(
-        partial(_summarise, tokenizer, entries), "hash long, count long, length long"
-    )
-    pooled = summaries.where(F.col("length") <= _MAX_TABLE_LENGTH).groupBy("hash", "length").sum("count")
-    groups = max(1, entries // _GROUP_ENTRIES)
-    rank = F.row_number().over(Window.partitionBy(F.pmod("hash", F.lit(groups))).orderBy(F.desc("sum(count)"), "hash"))
-    best = pooled.select("hash", "length", rank.alias("rank")).where(F.col("rank") <= entries // groups).toArrow()
+
+    def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"summary": [pack(_merged(entries, batches))]})
+
+    summaries = docs.select(whole_text()).mapInArrow(partial(_summarise, tokenizer, entries), "summary binary")
+    pooled = summaries.repartition(_POOLS).mapInArrow(pool, summaries.schema)
+    hashes, _, lengths = _merged(entries, pooled.toArrow().to_batches())
     table = HashTable.empty(entries, np.uint8)
-    table.add(best["hash"].to_numpy().view(np.uint64), best["length"].to_numpy())
+    table.add(hashes, lengths)
     return table
 
 
