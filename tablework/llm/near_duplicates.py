@@ -3,7 +3,7 @@
 Equal texts become one node first. Nodes that agree in a band of their signatures share a bucket.
 No bucket is capped, and none is expanded into pairs:
 
-1. Every node is checked against the first node of each of its buckets. That joins up most groups.
+1. Every node is checked against the most central node of each of its buckets. That joins up most groups.
 2. In a bucket that still holds several groups, the nodes outside its largest group are checked
    against all of its nodes.
 
@@ -78,18 +78,29 @@ def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket`, its first node `leader`, and each of its other nodes."""
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each node once for every `bucket` that it shares with others, with the bucket's `size`."""
     entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return join_lookup(entries, buckets.where("size > 1").drop("size"), "bucket", "inner").where("node != leader")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    return join_lookup(entries, sizes.where("size > 1"), "bucket", "inner", row_id="node")
+
+
+def _with_leaders(shared: DataFrame) -> DataFrame:
+    """Each bucket's `leader` beside each of its other nodes.
+
+    The leader is the node with the most company over all of its buckets. Among many variants of one
+    text that is the original, which they resemble even if they do not resemble each other.
+    """
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    leaders = shared.join(company, "node").groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS leader"))
+    return join_lookup(shared.drop("size"), leaders, "bucket", "inner", row_id="node").where("node != leader")
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which a leader is `left` and its followers, from all of its buckets, are `right`."""
     followers = members.select("leader", "node", "load").distinct()
     leaders = followers.groupBy("leader").agg(F.ceil(F.sum(F.col("load").cast("decimal(9,8)"))).alias("parts"))
-    right = join_lookup(followers, leaders, "leader", "inner", profile=members).selectExpr(
+    right = join_lookup(followers, leaders, "leader", "inner", profile=members, row_id="node").selectExpr(
         "xxhash64(leader, bigint(pmod(xxhash64(node), parts))) AS tile", "node", "false AS is_left", "true AS is_right"
     )
     left = leaders.selectExpr("leader", "explode(sequence(0L, bigint(parts) - 1)) AS part").selectExpr(
@@ -106,7 +117,7 @@ def _remainder_tiles(members: DataFrame) -> DataFrame:
         F.expr("bigint(ceil(sum(load) - max(load))) AS height"),
         F.expr("bigint(ceil(sum(load))) AS width"),
     )
-    placed = join_lookup(members, mixed.where("height > 0"), "bucket", "inner").selectExpr(
+    placed = join_lookup(members, mixed.where("height > 0"), "bucket", "inner", row_id="node").selectExpr(
         "*",
         "if(label = largest, -1, pmod(xxhash64(node), height)) AS own_row",
         "pmod(xxhash64(node), width) AS own_column",
@@ -139,8 +150,9 @@ def _check(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 def _groups_in(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Check the tiles. For each of their labels that joins others, as `node`, the `label` of the larger group."""
-    filled = join_lookup(tiles, texts, "node", "inner").select("tile", "is_left", "is_right", "label", "text")
-    ordered = filled.repartition("tile").sortWithinPartitions("tile")
+    filled = join_lookup(tiles, texts, "node", "inner", row_id="tile")
+    dealt = filled.select("tile", "is_left", "is_right", "label", "text").repartition("tile")
+    ordered = dealt.sortWithinPartitions("tile")
     return linked_groups(ordered.mapInArrow(partial(_check, likeness), "node long, other long").distinct())
 
 
@@ -159,7 +171,7 @@ def _assign_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
             *(F.first(name).alias(name) for name in ("load", "buckets")),
         )
         nodes = scratch.stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = scratch.stage(_bucket_members(nodes))
+        members = scratch.stage(_with_leaders(scratch.stage(_shared_buckets(nodes))))
 
         involved = nodes.join(members.select(F.explode(F.array("node", "leader")).alias("node")).distinct(), "node")
         wanted = docs.select(row_key(), whole_text().cast("binary").alias("text"))

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablework.llm import near_duplicates
 from tablework.llm.kernels.darts import dart_signatures, shingle_bags, weighted_jaccard
 from tablework.llm.near_duplicates import Likeness, drop_near_duplicates, mark_near_duplicates
 from tests.llm.corpus import odd_rows, prose
@@ -73,6 +75,19 @@ def test_groups_equal_those_of_all_pairs(documents, as_if_large, likeness):
     assert all(row.is_duplicate == (row.doc_id != row.group_id) for row in marked)
 
 
+def test_work_on_many_variants_of_one_text_is_linear(documents):
+    original, check_tiles, placed = prose(1, 200), near_duplicates._groups_in, []
+    docs = documents([(seed, edited(original, seed, 3)) for seed in range(5000)] + [(5000, original)])
+
+    def count_and_check(tiles, *others):
+        placed.append(tiles.count())
+        return check_tiles(tiles, *others)
+
+    with patch.object(near_duplicates, "_groups_in", count_and_check):
+        assert_rows(mark_near_duplicates(docs).select("group_id", "group_size").distinct(), [(0, 5001)])
+    assert sum(placed) < 30 * 5000, placed
+
+
 def test_one_row_of_each_group_stays(documents):
     text, other = prose(1, 300), prose(2, 300)
     kept = [(1, text), (1, other), (3, None), (None, "alone")]
