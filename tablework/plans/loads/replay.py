@@ -1,6 +1,7 @@
 """Running whole scripts against a set of tables, logging each failure and going on."""
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import batched
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.errors import (
     NumberFormatException,
     SparkRuntimeException,
 )
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,11 +122,23 @@ def _run_whole(scope: ScriptScope, statement: Row) -> None:
         scope.tables[name] = scope[name].union(added)
 
 
+@contextmanager
+def _without_error_reports() -> Iterator[None]:
+    """A statement's fault belongs in the replay's log, so PySpark need not print its stack trace."""
+    reports = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, reports.disabled = reports.disabled, True
+    try:
+        yield
+    finally:
+        reports.disabled = was_disabled
+
+
 def _faults(scope: ScriptScope, statements: DataFrame) -> Iterator[dict]:
     for statement in statements.orderBy("turn").toLocalIterator():
         scope.turn = statement.turn
         try:
-            _run_whole(scope, statement)
+            with _without_error_reports():
+                _run_whole(scope, statement)
         except _STATEMENT_FAULTS as fault:
             yield statement.turn.asDict() | {"fault": str(fault).strip().splitlines()[0].partition(" SQLSTATE")[0]}
     scope.turn = None
