@@ -9,7 +9,7 @@ import pytest
 from tablework.llm.language_model import LanguageModel, score_documents, train_language_model
 from tablework.llm.queries import language_model_scores
 from tests.llm.corpus import odd_rows, prose
-from tests.support import data_dir
+from tests.support import assert_rows, data_dir
 
 
 def tokens(text):
@@ -74,6 +74,15 @@ def test_scores_equal_the_plain_model(spark, documents, tmp_path, order, shard_t
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_model_in_a_store_that_cannot_be_mapped_is_handed_to_the_executors(spark, documents, tmp_path):
+    docs = documents([(n, prose(n, 30)) for n in range(20)])
+    mounted = train_language_model(docs, str(tmp_path))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./model", tmp_path.as_uri())
+    assert_rows(
+        score_documents(docs, LanguageModel.load(spark, "viewfs://models/model")), score_documents(docs, mounted)
+    )
+
+
 def test_plain_model_is_a_distribution():
     plain = PlainModel([prose(n, 50, 40) for n in range(60)], 3)
     for context in [("begin",), (b"re", b"to"), (b"new", b"re")]:
