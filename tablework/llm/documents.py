@@ -2,11 +2,22 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.session import shuffle_partitions
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time from now on, unless the session names a size of its own.
+
+    Executors and their workers hold several copies of each batch and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def doc_id() -> Column:
     """The document's id as a 64-bit integer."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.documents import whole_text
+from tablework.llm.documents import use_small_batches, whole_text
 from tablework.llm.kernels.arrays import mix, owners
 from tablework.llm.kernels.texts import row_slices, shingle_hashes
 
@@ -93,4 +93,5 @@ def as_hex(fingerprint: Column) -> Column:
 
 def fingerprint_documents(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
     """Add `fingerprint` to every row. Equal texts have equal fingerprints, in every run."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("fingerprint", fingerprinter.of(whole_text()))

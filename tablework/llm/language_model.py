@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework import folders
-from tablework.llm.documents import evenly_grouped, spare_name, whole_text
+from tablework.llm.documents import evenly_grouped, spare_name, use_small_batches, whole_text
 from tablework.llm.kernels import ngrams
 from tablework.llm.kernels.arrays import deal, offsets_of, pack, rough_order, segment_sums, unpack
 from tablework.llm.kernels.hash_arrays import HashArrays, write_shard
@@ -38,7 +38,7 @@ BASELINE_SMOOTHING = 0.1
 # The sample only sizes and balances the shards.
 _SAMPLE_FRACTION = 0.05
 _BUFFER_NGRAMS = 1_000_000
-_SCORING_BYTES = 3 << 20
+_SCORING_BYTES = 5 << 20
 _TOTALS = tuple(ngrams.tally(np.zeros(0), np.zeros(0)))
 _PACKED = {"shard": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()}
 # A row holds either packed counts for a shard, or one shard's totals for n-grams of a `length`.
@@ -182,6 +182,7 @@ def train_language_model(
     spark, texts, arrays = docs.sparkSession, docs.select(whole_text()), f"arrays{spare_name()}"
     if folders.exists(spark, f"{folder}/model.json"):
         raise FileExistsError(f"{folder} already holds a model")
+    use_small_batches(spark)
     url, sharding = f"{folders.qualify(spark, folder)}/{arrays}", _plan_shards(texts, shard_tokens)
 
     with Scratch(spark) as scratch:
@@ -225,6 +226,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A model on a mounted file system is mapped where it lies. From any other store, Spark first
     hands each executor a copy.
     """
+    use_small_batches(docs.sparkSession)
     context, is_mounted = docs.sparkSession.sparkContext, model.url.startswith("file:")
     if not is_mounted:
         context.addFile(model.url, recursive=True)

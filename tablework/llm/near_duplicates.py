@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.documents import attach, row_key, spare_name, whole_text
+from tablework.llm.documents import attach, row_key, spare_name, use_small_batches, whole_text
 from tablework.llm.kernels.arrays import hash_columns
 from tablework.llm.kernels.darts import dart_signatures, shingle_bags, spanning_links, weighted_jaccard
 from tablework.llm.kernels.texts import row_slices
@@ -163,6 +163,7 @@ def _relabel(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _assign_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each distinct `key`, staged: the key of its group's first row, `keeper`, and the `group_size`."""
+    use_small_batches(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.stage(_signed(docs, likeness))
         distinct = signed.groupBy("digest").agg(

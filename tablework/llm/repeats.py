@@ -19,7 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.documents import attach, doc_id, evenly_grouped, spare_name, whole_text
+from tablework.llm.documents import attach, doc_id, evenly_grouped, spare_name, use_small_batches, whole_text
 from tablework.llm.kernels.arrays import deal, pack, unpack
 from tablework.llm.kernels.suffixes import Layout, Suffixes, compare_bucket
 from tablework.llm.kernels.texts import block_of, small_batches
@@ -124,6 +124,7 @@ def _scan_bounds(layout: Layout, keys: list[bytes], is_first: bool, buckets: int
 def _repeated_spans(texts: DataFrame, layout: Layout, bucket_suffixes: int, buckets_per_scan: int) -> DataFrame:
     """The staged `spans` of each `doc` and `variant` that has any."""
     spark = texts.sparkSession
+    use_small_batches(spark)
     one_in = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
     with Scratch(spark) as scratch:
         sample = with_offsets(scratch.stage(texts.mapInArrow(partial(_sample, layout, one_in), "key binary")), ["key"])

@@ -23,7 +23,7 @@ from tablework.tasks.files import rows_of
 
 TABLE_ENTRIES = 1 << 16
 _MAX_TABLE_LENGTH = np.iinfo(np.uint8).max
-_SUMMARY_BLOCK_BYTES = 1 << 22
+_SUMMARY_BLOCK_BYTES = 5 << 20
 # The summaries are merged in this many tasks, which bounds what is collected.
 _POOLS = 16
 

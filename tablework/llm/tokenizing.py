@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tablework.llm.documents import use_small_batches
 from tablework.llm.kernels.pieces import Encoder, PieceCache
 
 # Pre-tokens that one worker remembers. A full cache takes about 130 MB.
@@ -24,6 +25,7 @@ class SharedTokenizer:
         file = Path(path)
         if file.stat().st_size > MAX_TOKENIZER_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer")
+        use_small_batches(spark)
         source = (file.suffix, file.read_bytes())
         self.id_count = Encoder(*source).id_count
         self._cache_entries = cache_entries

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.names import column
-from tablework.llm.documents import bounded_sample, doc_id, texts_of, whole_text
+from tablework.llm.documents import bounded_sample, doc_id, texts_of, use_small_batches, whole_text
 from tablework.llm.kernels.arrays import offsets_of
 from tablework.llm.kernels.linear import Examples, dense_inputs, examples_of, fit_logistic, text_features
 from tablework.llm.kernels.texts import row_slices, small_batches
@@ -138,6 +138,7 @@ def train_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
+    use_small_batches(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.stage(_labelled_sample(docs, labels, categories, max_examples, folds))
         outline = sample.drop("text").toArrow()
@@ -183,6 +184,7 @@ def _never(features: int, earlier_categories: int) -> np.ndarray:
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """Add `<category>_probability` for each category to every row. Null and empty texts get 0."""
+    use_small_batches(docs.sparkSession)
     probabilities = chain.probabilities(whole_text())
     return docs.withColumns(
         {f"{name}_probability": probabilities[index] for index, name in enumerate(chain.categories)}
@@ -191,6 +193,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, reject: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """The rows whose probability is under `threshold` in all of the categories in `reject`."""
+    use_small_batches(docs.sparkSession)
     probabilities = chain.probabilities(whole_text())
     worst = F.array_max(F.array(F.lit(0.0), *(probabilities[chain.categories.index(name)] for name in reject)))
     return docs.where(worst < threshold)
