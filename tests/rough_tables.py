@@ -5,7 +5,7 @@ from pathlib import Path
 from tablework.plans.retail import BUSINESS_TABLES
 from tests.support import duckdb_over
 
-TABLES = (*BUSINESS_TABLES, "upload_files", "lookups")
+TABLES = (*BUSINESS_TABLES, "upload_files", "lookups", "trades_copy", "goods_log")
 NEVER_NULL = {"goods_bak.goods_id", "settlements.kind", "upload_files.file_name", "lookups.kind"}
 HOT_KEYS = {
     "merchants.referrer_id",
