@@ -1,8 +1,10 @@
 """Running whole scripts against a set of tables, logging each failure and going on."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from itertools import batched
+from copy import copy
+from itertools import batched, takewhile
 
 import pyarrow as pa
 from pyspark.errors import (
@@ -29,6 +31,7 @@ VIEWS, LOG = "script_views", "script_log"
 
 _FAULTS = pa.schema({"file_id": pa.int64(), "statement_no": pa.int64(), "fault": pa.string()})
 _FAULTS_PER_WRITE = 100_000
+_INSERTS_PER_PLAN = 100
 
 # Faults of a statement, as opposed to faults of the cluster, which stop the replay.
 _STATEMENT_FAULTS = (
@@ -64,15 +67,27 @@ class ScriptScope(Mapping[str, DataFrame]):
         self.turn: tuple[int, int] | None = None
         self._prefix = f"{database.lower()}." if database else ""
         self._waiting = {name: changes.where(F.col("target") == name) for name in self.tables if changes is not None}
+        self._inserts = Counter()
         self._spark = next(iter(self.tables.values())).sparkSession
 
     def query(self, sql: str) -> DataFrame:
         """The result of Spark SQL over the tables and views. Those of the default database need no prefix."""
         return run_sql(self._spark, sql, self)
 
-    def outline(self) -> "ScriptScope":
-        """The same names and columns, for checking a query without applying any change."""
-        return ScriptScope(self.tables, self.views, self._prefix[:-1])
+    def define(self, name: str, sql: str) -> None:
+        """Add a view, if its name is free and its query is valid. No change is applied for that check."""
+        if name in self.tables or name in self.views:
+            raise SchemaMismatch("the name is taken")
+        unchanged = copy(self)
+        unchanged._waiting = {}
+        unchanged.query(sql)
+        self.views[name] = sql
+
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. They are computed at once, so that a fault in them fails this statement."""
+        extended = self[name].union(stage(rows))
+        self._inserts[name] += 1
+        self.tables[name] = extended if self._inserts[name] % _INSERTS_PER_PLAN else stage(extended)
 
     def __iter__(self) -> Iterator[str]:
         names = [*self.tables, *self.views]
@@ -84,12 +99,9 @@ class ScriptScope(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         name = name.removeprefix(self._prefix)
         if name in self.views:
-            everything, names = self.views, list(self.views)
-            self.views = {earlier: everything[earlier] for earlier in names[: names.index(name)]}
-            try:
-                return self.query(everything[name])
-            finally:
-                self.views = everything
+            before = copy(self)
+            before.views = dict(takewhile(lambda view: view[0] != name, self.views.items()))
+            return before.query(self.views[name])
         if name in self._waiting:
             is_due = _turn("<", self.turn) if self.turn else F.lit(True)
             due = self._waiting[name].where(is_due)
@@ -104,10 +116,7 @@ def _run_whole(scope: ScriptScope, statement: Row) -> None:
     """Run a statement that defines a view, inserts a query's result, or sets the key of all rows."""
     name = statement.target
     if statement.action == "create_view":
-        if name in scope.tables or name in scope.views:
-            raise SchemaMismatch("the name is taken")
-        scope.outline().query(statement.query)
-        scope.views[name] = statement.query
+        scope.define(name, statement.query)
         return
     schema = scope.tables[name].schema
     spelling = {column.lower(): column for column in schema.names}
@@ -118,8 +127,7 @@ def _run_whole(scope: ScriptScope, statement: Row) -> None:
         }
         scope.tables[name] = scope[name].withColumns(values)
     else:
-        added = stage(conform(relabel(scope.query(statement.query), columns), schema))
-        scope.tables[name] = scope[name].union(added)
+        scope.insert(name, conform(relabel(scope.query(statement.query), columns), schema))
 
 
 @contextmanager
