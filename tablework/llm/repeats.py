@@ -9,7 +9,6 @@
 Bytes are compared, never hashes, so the result is exact.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -31,13 +30,13 @@ from tablework.workspace import Scratch, stage
 MIN_REPEAT_BYTES = 50
 # A bucket of this many suffixes takes about 130 MB to sort.
 BUCKET_SUFFIXES = 400_000
-# Bounds the splitters that are broadcast at once, here to 80 MB. More buckets take more scans.
+# Bounds the splitters that are broadcast at once, here to 80 MB. More buckets take more scans of the
+# texts. Packed suffixes are twice as large as their texts, and a scan needs space only for its own.
 BUCKETS_PER_SCAN = 1_000_000
-# Packed suffixes are twice as large as their texts. Each scan needs shuffle space only for its own share.
-MIN_SCANS = 2
 
 _SAMPLES_PER_BUCKET = 100
 _BUFFER_BYTES = 1 << 26
+_PACKING_LEVEL = 6
 _PACKED = "bucket int, keys binary, docs binary, variants binary, positions binary"
 _FINDINGS = "doc long, variant long, start int, end int, window binary"
 
@@ -67,7 +66,7 @@ def _deal(
             part = gathered.take(rows)
             columns = part._replace(docs=np.diff(part.docs, prepend=0))._asdict()
             yield pa.record_batch(
-                {"bucket": np.int32([bucket])} | {name: [pack(data, 3)] for name, data in columns.items()}
+                {"bucket": np.int32([bucket])} | {name: [pack(data, _PACKING_LEVEL)] for name, data in columns.items()}
             )
 
     for suffixes in _suffixes(layout, batches):
@@ -131,12 +130,11 @@ def _repeated_spans(texts: DataFrame, layout: Layout, bucket_suffixes: int, buck
         step = bucket_suffixes // one_in
         splitters = sample.where(f"row_offset > 0 AND row_offset % {step} = 0")
         buckets, scans = splitters.count() + 1, []
-        buckets_per_scan = min(buckets_per_scan, math.ceil(buckets / MIN_SCANS))
         for first in range(0, buckets, buckets_per_scan):
             own = splitters.where(F.col("row_offset").between(first * step, (first + buckets_per_scan) * step))
             bounds = _scan_bounds(layout, own.toArrow()["key"].to_pylist(), first == 0, buckets_per_scan)
             shared = spark.sparkContext.broadcast(bounds)
-            scans.append(scratch.stage(_scan(texts, layout, shared, buckets_per_scan)))
+            scans.append(scratch.stage(_scan(texts, layout, shared, min(buckets_per_scan, buckets - first))))
             shared.destroy()
 
         findings = reduce(lambda first, second: first.union(second), scans)
