@@ -71,10 +71,9 @@ def _labelled_sample(
     known = labels.select(doc_id(), *flags).toDF("doc_id", *names).groupBy("doc_id").agg(*strongest)
     present = known.where(F.array_max(F.array(*names)) >= 0).join(docs.select(doc_id()).distinct(), "doc_id")
     chosen = bounded_sample(present, limit, "doc_id")
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     # One text for each id keeps the bound if ids repeat. One row for each text keeps copies in one fold.
-    texts = texts_of(docs).join(
-        F.broadcast(chosen), "doc_id"
-    ).groupBy("doc_id", *names).agg(F.min("text").alias("text"))
+    texts = labelled.groupBy("doc_id", *names).agg(F.min("text").alias("text"))
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
     return texts.groupBy("text").agg(*strongest).select("text", fold, F.array(*names).alias("labels"))
 
@@ -90,9 +89,9 @@ def _tallies(folds: int, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _count_features(folds: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each `kind` have each feature. A kind spells out a row's `_tallies` as 0s and 1s."""
     for batch in small_batches(batches, _COUNTING_BLOCK_BYTES):
         rows, features = text_features(batch["text"])
-        # Rows with the same fold and labels count alike, so features are counted by that kind of row.
         kinds, kind_of_row = np.unique(np.hstack(_tallies(folds, batch)), axis=0, return_inverse=True)
         pairs, counts = np.unique(features * len(kinds) + kind_of_row[rows], return_counts=True)
         names = pa.array(["".join(map(str, kind.astype(int))) for kind in kinds])
