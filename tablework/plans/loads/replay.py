@@ -185,9 +185,8 @@ def replay_scripts(
     for name in source:
         target.table(name).replace(scope[name.lower()])
 
-    outcomes = judged.select(
-        "turn.*", "action", "target", "query", "problem"
-    ).join(faults.read(), _FAULTS.names[:2], "left")
+    recorded = judged.select("turn.*", "action", "target", "query", "problem")
+    outcomes = recorded.join(faults.read(), ["file_id", "statement_no"], "left")
     outcomes = outcomes.withColumn("reason", F.coalesce("problem", "fault"))
     views = outcomes.where("action = 'create_view' AND reason IS NULL")
     target.table(VIEWS).replace(views.selectExpr("file_id", "statement_no", "target AS name", "query"))
