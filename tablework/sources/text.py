@@ -8,12 +8,15 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tablework.operators.ordering import BLOCK, ROW_BITS, running_sums
+from tablework.session import settings
 from tablework.sources.files import list_files, read_files
 from tablework.workspace import stage
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 8192
 
+# Spark reckons 4 MB for opening a file, which gives a task only 32 of the tiny files that are handed in.
+_OPEN_COST, _SMALL_FILE_COST = "spark.sql.files.openCostInBytes", "128k"
 _WHITE_SPACE = " \t\n\r\f\v"
 
 
@@ -34,7 +37,9 @@ def in_reading_order(scanned: DataFrame) -> DataFrame:
     the files differently if the cluster has gained or lost executors.
     """
     ordered = scanned.withColumn("line_order", F.monotonically_increasing_id() % (1 << ROW_BITS))
-    return stage(ordered.withColumn(BLOCK, F.expr(f"{BLOCK} + line_order div {LINES_PER_BLOCK}")))
+    spark = scanned.sparkSession
+    with settings(spark, {_OPEN_COST: spark.conf.get(_OPEN_COST, _SMALL_FILE_COST)}):
+        return stage(ordered.withColumn(BLOCK, F.expr(f"{BLOCK} + line_order div {LINES_PER_BLOCK}")))
 
 
 def lines_of(files: DataFrame, line_sep: str = "\n") -> DataFrame:
