@@ -206,10 +206,10 @@ def train_language_model(
     return LanguageModel(url, sharding, totals)
 
 
-def _score(model: LanguageModel, arrays: HashArrays, texts: pa.Array) -> pa.StructArray:
-    windows, per_text = token_windows(texts, len(model.totals))
-    probabilities, counts = ngrams.token_probabilities(windows, arrays, model.sharding, model.totals)
-    words, starts = model.totals[0], offsets_of(per_text)[:-1]
+def _score(sharding: Sharding, totals: list[dict[str, int]], arrays: HashArrays, texts: pa.Array) -> pa.StructArray:
+    windows, per_text = token_windows(texts, len(totals))
+    probabilities, counts = ngrams.token_probabilities(windows, arrays, sharding, totals)
+    words, starts = totals[0], offsets_of(per_text)[:-1]
     baseline = (counts + BASELINE_SMOOTHING) / (words["tokens"] + BASELINE_SMOOTHING * (words["distinct"] + 1))
     scores = [np.add.reduceat(np.log10(values), starts) for values in (baseline, probabilities)]
     names = ["n_tokens", "n_known", "base_score", "score"]
@@ -227,18 +227,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     hands each executor a copy.
     """
     use_small_batches(docs.sparkSession)
-    context, is_mounted = docs.sparkSession.sparkContext, model.url.startswith("file:")
+    # Tasks get the model's parts and not the model, whose class uses modules that executors may lack.
+    url, score = model.url, partial(_score, model.sharding, model.totals)
+    context, is_mounted = docs.sparkSession.sparkContext, url.startswith("file:")
     if not is_mounted:
-        context.addFile(model.url, recursive=True)
+        context.addFile(url, recursive=True)
     # A broadcast value lasts from task to task, and with it the pages that a worker has mapped.
     per_worker = context.broadcast({})
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def text_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        url = model.url if is_mounted else f"file:{SparkFiles.get(posixpath.basename(model.url))}"
-        arrays = per_worker.value.setdefault("arrays", HashArrays(url))
+        local_url = url if is_mounted else f"file:{SparkFiles.get(posixpath.basename(url))}"
+        arrays = per_worker.value.setdefault("arrays", HashArrays(local_url))
         for texts in batches:
-            yield pa.concat_arrays([_score(model, arrays, texts[rows]) for rows in row_slices(texts, _SCORING_BYTES)])
+            yield pa.concat_arrays([score(arrays, texts[rows]) for rows in row_slices(texts, _SCORING_BYTES)])
 
     scores = text_scores(whole_text())
     added = {name: scores[name] for name in ("n_tokens", "n_known", "base_score", "score")}
