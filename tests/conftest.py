@@ -23,7 +23,10 @@ LARGE_TABLE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    return start_session(local_cores=8)
+    """A session whose Python workers cannot import from the working folder, like executors without the package."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("PYTHONSAFEPATH", "1")
+        return start_session(local_cores=8)
 
 
 @pytest.fixture
