@@ -71,12 +71,13 @@ def _find_hits(
         bytes="coalesce(sum(octet_length(window) + 16 * size(words) + 64), 1)",
         shortest="coalesce(min(size(words)), 1)",
     )
-    blocks = math.ceil(size["bytes"] / broadcast_bytes)
+    blocks, opening_words = math.ceil(size["bytes"] / broadcast_bytes), min(_OPENING_WORDS, size["shortest"])
+    # Each block is a job of its own, since one plan over all of them would hold all of their broadcasts at once.
     scans = [
-        _scan(docs, windows.where(f"pmod(xxhash64(window), {blocks}) = {block}"), min(_OPENING_WORDS, size["shortest"]))
+        stage(_scan(docs, windows.where(f"pmod(xxhash64(window), {blocks}) = {block}"), opening_words).distinct())
         for block in range(blocks)
     ]
-    hits = stage(reduce(lambda first, second: first.union(second), scans).distinct())
+    hits = reduce(lambda first, second: first.union(second), scans)
     return hits, items.join(windows, "window").select("window_id", "item_id")
 
 

@@ -7,8 +7,9 @@ import pytest
 from tablework.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
 from tablework.llm.queries import benchmark_contamination
 from tablework.plans.catalog import sql_definition
+from tablework.workspace import stage
 from tests.llm.corpus import odd_rows, prose
-from tests.support import assert_matches_sql, assert_rows, data_dir
+from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 
 ITEMS = "item_id long, text string"
 
@@ -44,6 +45,21 @@ def test_hits_equal_a_plain_search(documents, frame, as_if_large, broadcast_byte
     assert 10 < sum(row.n_hit > 0 for row in marked) < len(rows) - 10
 
 
+def test_large_benchmark_is_broadcast_one_block_at_a_time(documents, frame, as_if_large, monkeypatch):
+    plans = []
+
+    def recording_stage(rows):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    monkeypatch.setattr("tablework.llm.decontamination.stage", recording_stage)
+    items = [(n, prose(n, 12)) for n in range(4)]
+    kept = drop_contaminated(documents([*items, (9, prose(9, 30))]), frame(ITEMS, items), broadcast_bytes=1500)
+    assert [row.doc_id for row in kept.collect()] == [9]
+    scans = [plan for plan in plans if "BroadcastExchange" in plan]
+    assert len(scans) > 1 and len({plan.count("BroadcastExchange") for plan in scans}) == 1
+
+
 def test_spans_or_documents_are_removed(documents, frame):
     items = frame(ITEMS, [(1, "what is two plus two"), (2, "four")])
     clean = [(3, "what is it"), (4, None), (5, ""), (5, "")]
