@@ -6,10 +6,14 @@ from pyarrow import fs
 from tablework.tasks.files import OutputFolder
 
 
-def map_file(url: str, name: str) -> pa.Buffer:
-    """A file's bytes: memory-mapped on a mounted file system, and read from a store, which cannot be mapped."""
+def open_mapped(url: str, name: str) -> pa.NativeFile:
+    """An open file: memory-mapped on a mounted file system, and fetched as it is read from any other store."""
     folder = OutputFolder(url)
     path = f"{folder.root}/{name}"
-    mounted = isinstance(folder.system, fs.LocalFileSystem)
-    with pa.memory_map(path) if mounted else folder.system.open_input_file(path) as file:
+    return pa.memory_map(path) if isinstance(folder.system, fs.LocalFileSystem) else folder.system.open_input_file(path)
+
+
+def map_file(url: str, name: str) -> pa.Buffer:
+    """All bytes of a file. They are copied only from a store, which cannot be mapped."""
+    with open_mapped(url, name) as file:
         return file.read_buffer()

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from tablework.folders import exists, qualify
 from tablework.llm.documents import texts_of
 from tablework.llm.kernels.arrays import offsets_of, runs, segment_sums
-from tablework.llm.kernels.files import map_file
+from tablework.llm.kernels.files import map_file, open_mapped
 from tablework.llm.kernels.pieces import PieceCache
 from tablework.llm.kernels.texts import block_of, hash_spans, small_batches
 from tablework.llm.tokenizing import SharedTokenizer
 from tablework.session import shuffle_partitions
-from tablework.tasks.files import OutputFolder
+from tablework.tasks.files import OutputFolder, rows_of
 
 _SHARDS = "part long, shard string, id_bytes long, n_docs long, n_tokens long"
 _DOC_IDS = pa.schema({"doc_id": pa.int64()})
@@ -103,32 +103,39 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_SHARDS}, base long").parquet(f"{folder}/manifest")
 
 
-def _read_shards(url: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-        ids = np.frombuffer(map_file(url, f"{shard['shard']}.bin"), f"<u{shard['id_bytes']}")
-        offsets = np.frombuffer(map_file(url, f"{shard['shard']}.idx"), "<i8")
-        doc_ids = pa.ipc.open_stream(map_file(url, f"{shard['shard']}.docs")).read_all()["doc_id"].combine_chunks()
-        if not len(ids) == offsets[-1] == shard["n_tokens"]:
-            raise OSError(f"the token files {shard['shard']} do not have the size that the manifest gives")
+def _read_shard(url: str, shard: str, id_bytes: int, n_tokens: int, base: int) -> Iterator[pa.RecordBatch]:
+    """A shard's documents. Its ids are read a batch at a time, so it may be larger than the task's memory."""
+    offsets = np.frombuffer(map_file(url, f"{shard}.idx"), "<i8")
+    doc_ids = pa.ipc.open_stream(map_file(url, f"{shard}.docs")).read_all()["doc_id"].combine_chunks()
+    with open_mapped(url, f"{shard}.bin") as id_file:
+        if offsets[-1] != n_tokens or id_file.size() != n_tokens * id_bytes:
+            raise OSError(f"the token files {shard} do not have the size that the manifest gives")
         for first, count in zip(*runs(offsets[:-1] // _IDS_PER_BATCH)):
             bounds = offsets[first : first + count + 1]
             sizes = np.diff(bounds)
-            buffers = [offsets_of(4 * sizes).astype(np.int32), ids[bounds[0] : bounds[-1]].astype("<u4")]
+            ids = np.frombuffer(id_file.read_buffer(int(sizes.sum()) * id_bytes), f"<u{id_bytes}")
+            buffers = [offsets_of(4 * sizes).astype(np.int32), ids.astype("<u4")]
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids.slice(first, count),
-                    "start": shard["base"] + bounds[:-1],
+                    "start": base + bounds[:-1],
                     "n_tokens": sizes,
                     "ids": pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, buffers)]),
                 }
             )
 
 
+def _read_shards(url: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in rows_of(batches):
+        yield from _read_shard(url, *shard)
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per written document: `doc_id`, its `start` in the corpus, `n_tokens` and `ids`.
 
     `ids` holds little-endian unsigned 32-bit integers, whatever their width in the files.
     """
-    shards = read_manifest(spark, folder).repartitionByRange(shuffle_partitions(spark), "part")
+    dealt = read_manifest(spark, folder).repartitionByRange(shuffle_partitions(spark), "part")
+    shards = dealt.select("shard", "id_bytes", "n_tokens", "base")
     read = partial(_read_shards, qualify(spark, folder))
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

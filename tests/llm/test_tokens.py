@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tablework import session
 from tablework.llm.kernels.pieces import Encoder, PieceCache
 from tablework.llm.kernels.texts import block_of, hash_spans
 from tablework.llm.queries import document_token_counts, token_file_index
@@ -80,6 +82,21 @@ def test_files_hold_all_ids_in_order(spark, documents, as_if_large, tmp_path, na
     assert [tuple(flat[row.start : row.start + row.n_tokens].tolist()) for row in read] == ids
 
 
+def test_shard_of_many_batches_is_read_whole_and_refused_when_cut_short(spark, documents, tmp_path):
+    text = prose(1, 50_000)
+    ids = np.array([*library(WORDS)(text), 1], "<u4")
+    with session.settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        manifest = write_token_files(documents([(n, text) for n in range(30)]), tokenizer_file(WORDS), str(tmp_path), 1)
+    (shard,) = manifest.collect()
+    assert shard.n_tokens > 2 << 20
+    read = read_token_files(spark, str(tmp_path))
+    assert_rows(read.selectExpr("start", "crc32(ids)"), [(n * len(ids), zlib.crc32(ids)) for n in range(30)])
+
+    (tmp_path / f"{shard.shard}.bin").write_bytes(bytes(10))
+    with pytest.raises(PythonException, match="do not have the size"):
+        read.collect()
+
+
 def test_file_query_equals_the_library(spark):
     expected, start = [], 0
     for row in sorted(sample_rows(data_dir("sf0.001"), "documents"), key=lambda row: row["doc_id"]):
