@@ -13,6 +13,8 @@ from tablework.llm.kernels.files import map_file
 from tablework.tasks.files import OutputFolder
 
 ROW_WIDTH = 4
+# Half of the mappings that Linux allows a process by default.
+MAX_MAPPED_SHARDS = 32_768
 
 
 def _code_mask(distinct_rows: int) -> np.uint64:
@@ -52,13 +54,16 @@ def _first_at_least(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class HashArrays:
-    """The shards of a folder, each mapped into memory when it is first needed."""
+    """The shards of a folder, mapped into memory when they are needed, and at most `max_mapped` at a time."""
 
-    def __init__(self, url: str):
-        self._url, self._shards = url, {}
+    def __init__(self, url: str, max_mapped: int = MAX_MAPPED_SHARDS):
+        self._url, self._max_mapped, self._shards = url, max_mapped, {}
 
     def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         if shard not in self._shards:
+            if len(self._shards) >= self._max_mapped:
+                # Searches go through the shards in order, so the one mapped last is needed again last.
+                self._shards.popitem()
             words = np.frombuffer(map_file(self._url, f"{shard}.bin"), np.uint64)
             entries, table = np.split(words[1:], [int(words[0])])
             self._shards[shard] = entries, table.view(np.int64).reshape(-1, ROW_WIDTH)

@@ -3,9 +3,12 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
+from tablework.llm.kernels.hash_arrays import HashArrays, write_shard
 from tablework.llm.language_model import LanguageModel, score_documents, train_language_model
 from tablework.llm.queries import language_model_scores
 from tests.llm.corpus import odd_rows, prose
@@ -83,6 +86,18 @@ def test_model_in_a_store_that_cannot_be_mapped_is_handed_to_the_executors(spark
     )
 
 
+@pytest.mark.skipif(not Path("/proc/self/maps").exists(), reason="the system does not list a process's mappings")
+def test_model_may_have_more_shards_than_a_worker_can_map(tmp_path):
+    hashes, numbers = np.random.default_rng(1).integers(0, 2**64, 600, np.uint64), np.arange(600)
+    for shard in range(12):
+        write_shard(tmp_path.as_uri(), shard, [(hashes[shard::12], numbers[shard::12, None])])
+    arrays = HashArrays(tmp_path.as_uri(), max_mapped=3)
+    for _ in range(2):
+        rows, row_of = arrays.find(numbers % 12, hashes)
+        assert rows[row_of, 0].tolist() == numbers.tolist()
+        assert Path("/proc/self/maps").read_text().count(str(tmp_path)) == 3
+
+
 def test_plain_model_is_a_distribution():
     plain = PlainModel([prose(n, 50, 40) for n in range(60)], 3)
     for context in [("begin",), (b"re", b"to"), (b"new", b"re")]:
