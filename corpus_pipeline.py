@@ -16,7 +16,7 @@ from tablework.workspace import stage, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on `labels` calls toxic. Wordless texts stay, and all do without a toxic label."""
+    """Drop what a chain trained on `labels` calls toxic. Wordless texts stay. If no label is toxic, all rows stay."""
     chain = chain_from_labels(docs, FolderDatabase(spark, sf_dir)["labels"])
     return drop_toxic(docs, chain, ["toxic"], TOXICITY_THRESHOLD)
 
