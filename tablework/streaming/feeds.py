@@ -17,12 +17,13 @@ REPLAY_BATCHES = 3
 # The writer under whose name tables record the batches of their stream.
 STREAM = "stream"
 
-# State lies on disk, and a batch stores only what it changed.
+# State lies on disk, a batch stores only what it changed, and a join opens one store per task instead of four.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.join.stateFormatVersion": 3,
 }
 
 

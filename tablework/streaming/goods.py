@@ -10,6 +10,7 @@ from tablework.plans.retail import COUNTS_AS_SOLD, GOODS_COLUMNS, GOODS_SCHEMA
 from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase, Tables
 from tablework.streaming.feeds import Feed, keep_appending, replay
+from tablework.streaming.joins import join_streams
 from tablework.workspace import Scratch
 
 VERSION_SCHEMA = f"seq_no bigint, {GOODS_SCHEMA}"
@@ -48,7 +49,7 @@ def keep_net_sales(
     trades = tables["trades"].where(COUNTS_AS_SOLD).select("trade_id")
     goods = tables["goods"].select("goods_id", "sharding_key")
     sold = lines.stream(LINE_SCHEMA).dropna(subset=["trade_id", "goods_id"])
-    returned = sold.drop("num").join(returns.stream(RETURN_SCHEMA).drop("refund_id"), "line_id")
+    returned = join_streams(returns.stream(RETURN_SCHEMA), sold.drop("num"), "line_id", row_id="refund_id")
 
     def append(rows: DataFrame, batch: Batch) -> None:
         units = [unit_total("sold_units", "num"), unit_total("returned_units", "back_num")]
@@ -61,7 +62,7 @@ def keep_net_sales(
             counters.append(per_product.join(goods, "goods_id"), batch)
 
     counters.create_merging(no_rows_like(goods.selectExpr("*", "0L AS sold_units", "0L AS returned_units")), _NET_UNITS)
-    return keep_appending(stack([sold, returned]), counters, every, append=append)
+    return keep_appending(stack([sold, returned.drop("refund_id")]), counters, every, append=append)
 
 
 def stream_goods_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tablework.plans.retail import CONFIRMED_REFUND
 from tablework.sinks.tables import Batch, Table, work_table
 from tablework.sources.databases import FolderDatabase
 from tablework.streaming.feeds import Feed, keep_appending, replay
+from tablework.streaming.joins import join_streams
 
 TRADE_SCHEMA = "trade_id bigint, merchant_id bigint, pay_time timestamp_ntz"
 REFUND_SCHEMA = "refund_id bigint, trade_id bigint, status int, back_money decimal(18,2), confirm_time timestamp_ntz"
@@ -41,7 +42,8 @@ def keep_refund_matches(trades: Feed, refunds: Feed, matches: Table, every: str
 
     A refund whose trade has not come waits, until it does or `close_refund_matches` gives up on it.
     """
-    paired = _verdicts(_confirmed(refunds.stream(REFUND_SCHEMA)).join(trades.stream(TRADE_SCHEMA), "trade_id"))
+    confirmed = _confirmed(refunds.stream(REFUND_SCHEMA))
+    paired = _verdicts(join_streams(confirmed, trades.stream(TRADE_SCHEMA), "trade_id", row_id="refund_id"))
     given_up = _given_up(matches)
 
     def append(rows: DataFrame, batch: Batch) -> None:

@@ -1,5 +1,6 @@
 """Streams under late, repeated and out-of-order arrivals, and stops between their writes."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -7,8 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tablework.streaming.feeds import STREAM, Feed
+from tablework.streaming.feeds import STREAM, Feed, for_each_batch
 from tablework.streaming.goods import keep_goods_replica, keep_net_sales
+from tablework.streaming.joins import join_streams
 from tablework.streaming.refunds import close_refund_matches, keep_refund_matches
 from tablework.streaming.totals import keep_buyer_profiles, keep_daily_orders, keep_settlement_totals
 from tests.support import assert_rows, stopping_before_publish
@@ -120,3 +122,23 @@ def test_each_refund_is_written_once(as_if_large, arrive, table):
 
     expected = [(1, True, 168 * 3600), (2, False, None), (3, False, None), (4, False, None), (5, True, 1)]
     assert_rows(table().read().select("refund_id", "matched", "wait_seconds"), expected)
+
+
+def test_hot_key_of_a_stream_join_is_spread_over_all_tasks(as_if_large, arrive, tmp_path):
+    joined = []
+
+    def note_tasks(rows, _):
+        joined.extend(rows.selectExpr("refund_id", "merchant_id", "spark_partition_id() AS task").collect())
+
+    def run(trade_ids, refunded):
+        trades = arrive("trades", *({"trade_id": key, "merchant_id": 50} for key in trade_ids))
+        refunds = arrive("refunds", *({"refund_id": key, "trade_id": trade} for key, trade in refunded.items()))
+        streams = refunds.stream("refund_id long, trade_id long"), trades.stream("trade_id long, merchant_id long")
+        paired = join_streams(*streams, "trade_id", row_id="refund_id")
+        for_each_batch(paired, str(tmp_path / "checkpoint"), note_tasks).awaitTermination()
+
+    run([8, None], dict.fromkeys(range(2000), 7) | {-1: None, -2: 404})
+    run([7], dict.fromkeys(range(2000, 4000), 7))
+    run([], dict.fromkeys(range(4000, 5999), 7) | {5999: 8})
+    assert_rows([row[:2] for row in joined], [(key, 50) for key in range(6000)])
+    assert max(Counter(row.task for row in joined).values()) < 6000 / 3
