@@ -85,8 +85,9 @@ class Encoder:
         return self.encode(strings_at(block.data, starts, sizes))[0].tolist() == self._encode([_PROBE])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and how many each text has."""
-        encoded = self._encode(texts.to_pylist()) if len(texts) else []
+        """The ids of all texts, one after the other, and how many each text has. Malformed UTF-8 reads as U+FFFD."""
+        strings = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+        encoded = self._encode(strings) if strings else []
         return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
 
 

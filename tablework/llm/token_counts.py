@@ -92,8 +92,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add `n_tokens`: what the tokenizer's own library counts, without begin, end or padding tokens.
 
-    Every row is counted on its own, repeated or not. A null or empty text has 0 tokens. The two
-    sizes bound the broadcast table and each worker's cache; they change the speed, never a count.
+    Every row is counted on its own, repeated or not. A null or empty text has 0 tokens, and
+    malformed UTF-8 counts as U+FFFD. The two sizes bound the broadcast table and each worker's
+    cache; they change the speed, never a count.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path, cache_entries)

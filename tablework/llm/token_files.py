@@ -77,9 +77,10 @@ def _write_shard(
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> DataFrame:
     """Write every document's ids, then `end_id`, in ascending `doc_id` order, and return the manifest.
 
-    A null or empty text is `end_id` alone. Repeated rows are written as often as they occur, and
-    rows that share an id are ordered by a hash of their text. Null ids come last. An empty table
-    gives a manifest without shards. A folder that already holds a manifest is refused.
+    A null or empty text is `end_id` alone, and malformed UTF-8 is encoded as U+FFFD. Repeated rows
+    are written as often as they occur, and rows that share an id are ordered by a hash of their
+    text. Null ids come last. An empty table gives a manifest without shards. A folder that already
+    holds a manifest is refused.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 1 << 32:

@@ -97,6 +97,17 @@ def test_shard_of_many_batches_is_read_whole_and_refused_when_cut_short(spark, d
         read.collect()
 
 
+def test_malformed_bytes_count_as_replacement_characters(spark, frame, tmp_path):
+    # This text is corrupted on purpose, and made up for the test.
+    corrupted = b"a\xff cut \xe4\xb8 letter\xc3. \x80\x80 end\xf0\x9f"
+    text = corrupted.decode(errors="replace")
+    docs = frame("doc_id long, text binary", [(1, corrupted)]).selectExpr("doc_id", "string(text) AS text")
+    assert count_tokens(docs, tokenizer_file(PIECES)).select("n_tokens").first()[0] == len(library(PIECES)(text))
+    write_token_files(docs, tokenizer_file(WORDS), str(tmp_path), 1)
+    ids = np.frombuffer(read_token_files(spark, str(tmp_path)).first().ids, "<u4")
+    assert ids.tolist() == [*library(WORDS)(text), 1]
+
+
 def test_file_query_equals_the_library(spark):
     expected, start = [], 0
     for row in sorted(sample_rows(data_dir("sf0.001"), "documents"), key=lambda row: row["doc_id"]):
