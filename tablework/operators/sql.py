@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.functions.names import quoted
 
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_FROM_TABLE = re.compile(r"(?i)FROM\s++([\w`.]++)(?!\s*[(.])")
+# How a select list ends. After an operator, Spark would take FROM for a column's name or a part of the operator.
+_LIST_END = re.compile(r"(?i)(?:[)`]|(?:[,.]|\bSELECT) ?\*|\b(?!(?:SELECT|DISTINCT|AS|AND|OR|NOT|DIV|LIKE)\b)\w+)\Z")
 
 
 def words_of(query: str) -> set[str]:
@@ -16,6 +19,20 @@ def words_of(query: str) -> set[str]:
     return set(re.findall(r"\w+", query.lower()))
 
 
+def leading_table(query: str) -> str | None:
+    """The table after FROM, as it is written, in a query with one SELECT and one FROM. None if there is doubt."""
+    bare = re.sub(_STRING, "0", query)
+    unquoted = re.sub(r"`\w+`", "", bare)
+    keywords = [match.start() for match in re.finditer(r"(?i)\b(?:SELECT|FROM)\b", bare)]
+    if len(keywords) != 2 or any(mark in unquoted for mark in ("'", '"', "`", ";", "--", "/*")):
+        return None
+    before = bare[: keywords[1]]
+    if not _LIST_END.search(" ".join(before.split()[-2:])):
+        return None
+    match = _FROM_TABLE.match(bare, keywords[1])
+    return match[1] if match and all(text.count("(") == text.count(")") for text in (before, bare)) else None
+
+
 def used_parameters(query: str, parameters: Mapping[str, object] | None) -> dict[str, object]:
     """Those of `parameters` for which `query` has a `:name` marker outside its quoted text."""
     markers = set(re.findall(rf"{_STRING}|(?<!:):(\w+)", query))

@@ -1,10 +1,12 @@
 """Running whole scripts against a set of tables, logging each failure and going on."""
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import copy
-from itertools import batched, takewhile
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.errors import (
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tablework.errors import SchemaMismatch
 from tablework.operators.columns import conform, no_rows_like, relabel
 from tablework.operators.replay import apply_changes, change_problem, recognise
-from tablework.operators.sql import run_sql
+from tablework.operators.sql import leading_table, run_sql, words_of
 from tablework.plans.loads.scripts import uploaded_statements, without_comments
 from tablework.sinks.tables import work_table
 from tablework.sources.databases import FolderDatabase, Tables
@@ -32,6 +34,11 @@ VIEWS, LOG = "script_views", "script_log"
 _FAULTS = pa.schema({"file_id": pa.int64(), "statement_no": pa.int64(), "fault": pa.string()})
 _FAULTS_PER_WRITE = 100_000
 _INSERTS_PER_PLAN = 100
+_VIEWS_PER_STEP = 2000
+_VIEWS_PER_PLAN = 50
+# Parsed SQL is far larger than its text, so these two bound the memory that checking views takes.
+_CHARACTERS_PER_PLAN = 1 << 15
+_CHECKS_AT_ONCE = 4
 
 # Faults of a statement, as opposed to faults of the cluster, which stop the replay.
 _STATEMENT_FAULTS = (
@@ -48,6 +55,32 @@ def _turn(comparison: str, turn: tuple[int, int]) -> Column:
     return F.expr(f"turn {comparison} struct({turn[0]}L AS file_id, {turn[1]}L AS statement_no)")
 
 
+def _fault_of(action: Callable, *arguments) -> str | None:
+    """Run `action`, and say what is wrong with its statement, if anything."""
+    try:
+        action(*arguments)
+    except _STATEMENT_FAULTS as fault:
+        return str(fault).strip().splitlines()[0].partition(" SQLSTATE")[0]
+    return None
+
+
+def _in_batches(queries: Iterable[str], most: int) -> Iterator[list[str]]:
+    """Up to `most` queries at a time, and fewer if they are long."""
+    batch, size = [], 0
+    for sql in queries:
+        if batch and (len(batch) == most or size + len(sql) > _CHARACTERS_PER_PLAN):
+            yield batch
+            batch, size = [], 0
+        batch.append(sql)
+        size += len(sql)
+    if batch:
+        yield batch
+
+
+def _unqualified(name: str) -> str:
+    return name.lower().rpartition(".")[2]
+
+
 class ScriptScope(Mapping[str, DataFrame]):
     """The tables and views that a statement sees, under their names in lower case.
 
@@ -63,26 +96,85 @@ class ScriptScope(Mapping[str, DataFrame]):
         changes: DataFrame | None = None,
     ):
         self.tables = {name.lower(): rows for name, rows in tables.items()}
-        self.views = dict(views or {})
+        self.views: dict[str, str] = {}
         self.turn: tuple[int, int] | None = None
         self._prefix = f"{database.lower()}." if database else ""
         self._waiting = {name: changes.where(F.col("target") == name) for name in self.tables if changes is not None}
         self._inserts = Counter()
         self._spark = next(iter(self.tables.values())).sparkSession
+        # Each view's place in the order of definition, under the word that a query needs to name it.
+        self._places: dict[str, dict[str, int]] = {}
+        self._visible_views = math.inf
+        for name, sql in (views or {}).items():
+            self._add_view(name, sql)
 
     def query(self, sql: str) -> DataFrame:
         """The result of Spark SQL over the tables and views. Those of the default database need no prefix."""
-        return run_sql(self._spark, sql, self)
+        return run_sql(self._spark, sql, {name: self[name] for name in self._named_in(sql)})
 
-    def define(self, name: str, sql: str) -> None:
-        """Add a view, if its name is free and its query is valid. No change is applied for that check."""
-        if name in self.tables or name in self.views:
-            raise SchemaMismatch("the name is taken")
+    def define(self, views: Sequence[tuple[str, str]], threads: Executor) -> list[str | None]:
+        """Add each (name, query) whose name is free and whose query is valid, and give the fault of each.
+
+        None of them may read another, as they are checked side by side. No change is applied for that check.
+        """
         unchanged = copy(self)
         unchanged._waiting = {}
-        unchanged.query(sql)
+        by_table = defaultdict(list)
+        for name, sql in views:
+            if not self._is_taken(name):
+                table = leading_table(sql)
+                by_table[table if table and not self._is_taken(self._name_of(table)) else None].append(sql)
+        checks = [
+            threads.submit(unchanged._check, batch, table)
+            for table, queries in by_table.items()
+            for batch in _in_batches(queries, _VIEWS_PER_PLAN if table else 1)
+        ]
+        found = {sql: fault for check in checks for sql, fault in check.result().items()}
+        faults = []
+        for name, sql in views:
+            faults.append("the name is taken" if self._is_taken(name) else found[sql])
+            if faults[-1] is None:
+                self._add_view(name, sql)
+        return faults
+
+    def _check(self, queries: Sequence[str], table: str | None) -> dict[str, str | None]:
+        """The fault of each query. If there are several, all lead with `table`, which the scope lacks.
+
+        Spark checks syntax and function names before it looks for tables. So if their union fails only
+        for want of that table, each of them does. Otherwise the halves are checked.
+        """
+        if len(queries) == 1:
+            return {queries[0]: _fault_of(self.query, queries[0])}
+        fault = _fault_of(self.query, " UNION ALL ".join(f"({sql})" for sql in queries)) or ""
+        shown = ".".join(f"`{part}`" for part in table.replace("`", "").split("."))
+        if fault.startswith("[TABLE_OR_VIEW_NOT_FOUND]") and f" {shown} " in fault:
+            return dict.fromkeys(queries, fault)
+        half = len(queries) // 2
+        return self._check(queries[:half], table) | self._check(queries[half:], table)
+
+    def _name_of(self, written: str) -> str:
+        return written.replace("`", "").lower().removeprefix(self._prefix)
+
+    def _is_taken(self, name: str) -> bool:
+        return name in self.tables or name in self.views
+
+    def _add_view(self, name: str, sql: str) -> None:
+        self._places.setdefault(_unqualified(name), {})[name] = len(self.views)
         self.views[name] = sql
 
+    def _views_called(self, word: str) -> dict[str, int]:
+        return {name: place for name, place in self._places.get(word, {}).items() if place < self._visible_views}
+
+    def _names_with(self, view_words: Iterable[str]) -> list[str]:
+        names = [*self.tables, *(name for word in view_words for name in self._views_called(word))]
+        return list(dict.fromkeys(names + [self._prefix + name for name in names if "." not in name]))
+
+    def _named_in(self, sql: str) -> list[str]:
+        """The names that a query may read, found without going through all views."""
+        words = words_of(sql)
+        names = self._names_with(sorted(word for word in words if word in self._places))
+        return [name for name in names if words_of(name) <= words]
+
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. They are computed at once, so that a fault in them fails this statement."""
         extended = self[name].union(stage(rows))
@@ -90,17 +182,16 @@ class ScriptScope(Mapping[str, DataFrame]):
         self.tables[name] = extended if self._inserts[name] % _INSERTS_PER_PLAN else stage(extended)
 
     def __iter__(self) -> Iterator[str]:
-        names = [*self.tables, *self.views]
-        return iter(dict.fromkeys(names + [self._prefix + name for name in names if "." not in name]))
+        return iter(self._names_with(self._places))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def __getitem__(self, name: str) -> DataFrame:
         name = name.removeprefix(self._prefix)
-        if name in self.views:
+        if (place := self._views_called(_unqualified(name)).get(name)) is not None:
             before = copy(self)
-            before.views = dict(takewhile(lambda view: view[0] != name, self.views.items()))
+            before._visible_views = place
             return before.query(self.views[name])
         if name in self._waiting:
             is_due = _turn("<", self.turn) if self.turn else F.lit(True)
@@ -113,11 +204,8 @@ class ScriptScope(Mapping[str, DataFrame]):
 
 
 def _run_whole(scope: ScriptScope, statement: Row) -> None:
-    """Run a statement that defines a view, inserts a query's result, or sets the key of all rows."""
+    """Run a statement that inserts a query's result, or sets the key of all rows."""
     name = statement.target
-    if statement.action == "create_view":
-        scope.define(name, statement.query)
-        return
     schema = scope.tables[name].schema
     spelling = {column.lower(): column for column in schema.names}
     columns = [spelling[column] for column in statement.names] or schema.names
@@ -141,14 +229,35 @@ def _without_error_reports() -> Iterator[None]:
         reports.disabled = was_disabled
 
 
+def _steps(statements: Iterable[Row]) -> Iterator[list[Row]]:
+    """Cut ordered statements into runs of views of which none may read an earlier one. Others stand alone."""
+    views, names = [], set()
+    for statement in statements:
+        is_view = statement.action == "create_view"
+        if views and (not is_view or len(views) == _VIEWS_PER_STEP or names & words_of(statement.query)):
+            yield views
+            views, names = [], set()
+        if is_view:
+            views.append(statement)
+            names.add(_unqualified(statement.target))
+        else:
+            yield [statement]
+    if views:
+        yield views
+
+
 def _faults(scope: ScriptScope, statements: DataFrame) -> Iterator[dict]:
-    for statement in statements.orderBy("turn").toLocalIterator():
-        scope.turn = statement.turn
-        try:
+    with ThreadPoolExecutor(_CHECKS_AT_ONCE) as threads:
+        for step in _steps(statements.orderBy("turn").toLocalIterator()):
+            scope.turn = step[0].turn
             with _without_error_reports():
-                _run_whole(scope, statement)
-        except _STATEMENT_FAULTS as fault:
-            yield statement.turn.asDict() | {"fault": str(fault).strip().splitlines()[0].partition(" SQLSTATE")[0]}
+                if step[0].action == "create_view":
+                    faults = scope.define([(view.target, view.query) for view in step], threads)
+                else:
+                    faults = [_fault_of(_run_whole, scope, step[0])]
+            for statement, fault in zip(step, faults, strict=True):
+                if fault is not None:
+                    yield statement.turn.asDict() | {"fault": fault}
     scope.turn = None
 
 
@@ -159,9 +268,9 @@ def replay_scripts(
 
     `database` is the scripts' default database; tables of others are named `database.table` in
     `source`. Changes with constants, of which there may be any number, are applied together as joins.
-    Statements on whole tables run in order, each as a Spark job. A view's query is checked at its
-    turn, and only a valid view takes its name and is stored in `script_views`. The source stays as it
-    is, so a restart gives the same result.
+    Statements on whole tables run in order, each as a Spark job. A view's query is checked against
+    what exists at its turn, together with neighbours that it does not read. Only a valid view takes its
+    name and is stored in `script_views`. The source stays as it is, so a restart gives the same result.
     """
     text = without_comments(F.col("statement_text")).alias("text")
     recognised = recognise(statements.select(F.struct("file_id", "statement_no").alias("turn"), text))

@@ -5,7 +5,9 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
+from tablework.operators import sql as sql_module
 from tablework.plans.loads import replay as replay_module
 from tablework.plans.loads.replay import query_replayed, replay_maintenance, replay_scripts, sql_script_replay
 from tablework.plans.loads.scripts import uploaded_statements
@@ -103,6 +105,83 @@ def test_table_is_staged_only_if_it_is_read_and_has_changed(replay):
     assert applied.call_count == 1
 
 
+def test_views_over_a_missing_table_are_checked_together(replay):
+    # The faulty statements are made up for the test.
+    views = [f"CREATE VIEW v{number} AS SELECT n + {number} AS m FROM gone;" for number in range(200)]
+    with patch.object(replay_module, "run_sql", wraps=sql_module.run_sql) as analysed:
+        _, reasons = replay(*views)
+    assert len(reasons) == 200 and all("`gone` cannot be found" in reason for reason in reasons)
+    assert analysed.call_count <= 10
+
+
+def test_long_views_are_not_gathered_into_one_huge_query(replay):
+    # The faulty statements are made up for the test.
+    views = [f"CREATE VIEW v{number} AS SELECT '{'x' * 10_000}' AS m{number} FROM gone;" for number in range(12)]
+    with patch.object(replay_module, "run_sql", wraps=sql_module.run_sql) as analysed:
+        _, reasons = replay(*views)
+    assert len(reasons) == 12 and all("`gone` cannot be found" in reason for reason in reasons)
+    assert max(len(call.args[1]) for call in analysed.call_args_list) < 40_000
+
+
+def test_views_checked_together_keep_their_own_faults(spark, frame, replay):
+    # The faulty statements are made up for the test.
+    queries = [
+        "SELECT a FROM gone",
+        "SELECT b, 'FROM t' FROM gone JOIN t",
+        "SELECT a b c FROM gone",
+        "SELECT no_such_function(a) FROM gone",
+        "SELECT a, FROM gone",
+        "SELECT a * FROM gone",
+        "SELECT a FROM gone WHERE a IN (1",
+        "SELECT a FROM gone)",
+        "SELECT a FROM Gone",
+        "SELECT a FROM old.`gone`",
+        "SELECT b FROM old.`gone`",
+        "SELECT 1 AS a /* FROM gone */",
+        "SELECT 1 AS gone, 2 IS DISTINCT FROM gone",
+        "SELECT current_date AS gone, extract(YEAR FROM gone)",
+        "SELECT * FROM VALUES 1",
+        "SELECT * FROM VALUES 2",
+        "SELECT id FROM range(3)",
+        "SELECT n FROM t",
+    ]
+
+    def fault_alone(query):
+        try:
+            sql_module.run_sql(spark, query, {"t": frame("id int, note string, n int", [])})
+        except AnalysisException as fault:
+            return str(fault).strip().splitlines()[0].partition(" SQLSTATE")[0]
+        return None
+
+    _, reasons = replay(*(f"CREATE VIEW v{number} AS {query};" for number, query in enumerate(queries)))
+    assert reasons == list(map(fault_alone, queries))
+
+
+def test_neighbouring_views_see_only_earlier_ones(replay):
+    target, reasons = replay(
+        "CREATE VIEW b AS SELECT n FROM a;",
+        "CREATE VIEW c AS SELECT id FROM a;",
+        "CREATE VIEW a AS SELECT * FROM t WHERE n > 1;",
+        "CREATE VIEW a AS SELECT * FROM gone;",
+        "CREATE VIEW b AS SELECT n FROM a;",
+        "CREATE VIEW c AS SELECT n + 1 FROM B;",
+    )
+    assert all("`a` cannot be found" in reason for reason in reasons[:2])
+    assert reasons[2:] == [None, "the name is taken", None, None]
+    assert_rows(query_replayed("TABLE c", target), [(3,), (4,)])
+
+
+def test_query_does_not_go_through_all_views(frame):
+    views = {f"v{number}": f"SELECT n + {number} FROM t" for number in range(1000)}
+    scope = replay_module.ScriptScope({"t": frame("n int", [(1,)])}, views)
+    with (
+        patch.object(sql_module, "words_of", wraps=sql_module.words_of) as looked_at,
+        patch.object(replay_module, "words_of", looked_at, create=True),
+    ):
+        assert_rows(scope.query("TABLE v700"), [(701,)])
+    assert looked_at.call_count < 20
+
+
 def run_one_by_one(folder, statements):
     """A database `shop` with an empty `archive` after the statements, and the turns of those that failed."""
     database, failed = duckdb_over(folder), []
