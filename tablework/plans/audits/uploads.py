@@ -14,6 +14,9 @@ from tablework.sources.uploads import by_file_id
 from tablework.tasks.files import write_files
 from tablework.workspace import stage, work_folder
 
+# One task lists a folder, and tasks that write into the same one wait for each other.
+FILES_PER_FOLDER = 2000
+
 
 def find_copies(files: DataFrame) -> DataFrame:
     """Add `copy_count`, `first_file_id` and `is_repeat` to files with a `file_id`, `upload_time` and `digest`.
@@ -34,7 +37,8 @@ def duplicate_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all uploads, compare their bytes, and store for each which file it repeats, for loads to consult."""
     uploads, folder = FolderDatabase(spark, data_dir)["upload_files"], work_folder(spark, "uploads")
     folders.create_folder(spark, folder)
-    contents = uploads.selectExpr("string(file_id) AS name", "coalesce(workbook, binary(body)) AS content").dropna()
+    name = f"concat(pmod(xxhash64(file_id), {1 + uploads.count() // FILES_PER_FOLDER}), '/', file_id)"
+    contents = uploads.selectExpr(f"{name} AS name", "coalesce(workbook, binary(body)) AS content").dropna()
     contents.mapInArrow(partial(write_files, folders.qualify(spark, folder)), "name string").count()
 
     digests = by_file_id(file_digests(spark, folder)).withColumnRenamed("file", "file_id")

@@ -1,6 +1,7 @@
 """Reports and audits of the books on hand-made rows, with the results worked out by hand."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -197,3 +198,17 @@ def test_uploads_are_copies_by_their_bytes_alone(spark, shop, tmp_path):
     assert_rows(
         found, [(1, 1, 2, 2), (2, 1, 2, 2), (3, 4, 1, 3), (4, 0, 2, 4), (5, 0, 2, 4), (6, None, 1, 6), (7, None, 1, 7)]
     )
+
+
+def test_uploads_are_spread_over_folders_that_tasks_list(spark, shop, tmp_path):
+    uploads = ["file_id body", *((number, str(number % 7)) for number in range(70))]
+    FolderDatabase(spark, tmp_path).table("upload_files").replace(shop(upload_files=uploads)["upload_files"])
+    with (
+        patch("tablework.plans.audits.uploads.work_folder", return_value=str(tmp_path / "unpacked")),
+        patch("tablework.plans.audits.uploads.FILES_PER_FOLDER", 10, create=True),
+        patch("tablework.folders.walk", side_effect=AssertionError("the application lists the files")),
+    ):
+        found = plainly(duplicate_upload_audit(spark, str(tmp_path)), "file_id", "copy_count", "first_file_id")
+    assert_rows(found, [(number, 10, number % 7) for number in range(70)])
+    sizes = [len(list(folder.iterdir())) for folder in (tmp_path / "unpacked").iterdir()]
+    assert sum(sizes) == 70 and max(sizes) <= 20

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import hashlib
 import io
 import random
 from datetime import datetime
@@ -16,7 +17,7 @@ from tablework.operators.ordering import BLOCK
 from tablework.session import settings
 from tablework.sinks.loader import FileLoader
 from tablework.sources.delimited import split_records
-from tablework.sources.files import list_files
+from tablework.sources.files import file_digests, list_files
 from tablework.sources.text import LINES_PER_BLOCK, lines_of, read_lines, split_statements
 from tablework.sources.uploads import Inbox
 from tests.support import assert_rows, stopping_before_publish
@@ -195,3 +196,16 @@ def test_unpacked_bodies_keep_their_first_and_last_character(like_sample, tmp_pa
     )
     statements = split_statements(Inbox(uploads, str(tmp_path), "sql").script_lines())
     assert_rows(statements.select("file", "statement_text"), [(-3, "\ufeffa;\r")])
+
+
+def test_every_file_has_a_digest_whatever_its_name_depth_or_size(spark, tmp_path):
+    contents = {"empty": b"", "_a": b"a", "b c/.d": b"b", "b c/_e/[f]%20#=+.gz": b"c", "long": bytes(range(256)) * 999}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "bare").mkdir()
+    found = file_digests(spark, str(tmp_path))
+    assert_rows(found.select("file", "byte_count"), list_files(spark, str(tmp_path)))
+    assert {unquote(row.file): row.digest for row in found.collect()} == {
+        f"file:{tmp_path / name}": hashlib.sha256(content).hexdigest() for name, content in contents.items()
+    }
