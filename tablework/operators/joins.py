@@ -44,7 +44,7 @@ def _salt_counts(rows: DataFrame, key_hash: str) -> str | None:
     """SQL for the number of salts that each key needs, by its share of a sample; None if no key is hot."""
     partitions = shuffle_partitions(rows.sparkSession)
     hot_share = max(MIN_HOT_SHARE, 0.5 / partitions)
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=1)
+    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction=SAMPLE_FRACTION, seed=1)
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(1 + int(1 / hot_share)))
     total, hot = counts.pop(None, 0), defaultdict(list)
     for key, count in counts.items():

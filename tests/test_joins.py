@@ -54,6 +54,13 @@ def test_evenly_spread_keys_get_no_salt_and_unique_ones_no_sample(spark, as_if_l
     sampled.assert_not_called()
 
 
+def test_the_same_rows_get_the_same_salts_every_time(spark, as_if_large, lookup):
+    barely_hot = spark.range(20_000).selectExpr("id % 40 AS k", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        first, second = (join_lookup(barely_hot, lookup, "k", row_id="id") for _ in range(2))
+        assert "_salt" in plan_of(first) and first.sameSemantics(second)
+
+
 def test_filters_and_column_choices_reach_the_scans_through_a_salted_join(spark, as_if_large, rough_dir):
     rough = FolderDatabase(spark, rough_dir)
     tables = {**rough, "guides": FolderDatabase(spark, data_dir("sf0.01"))["guides"]}
